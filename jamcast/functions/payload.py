@@ -21,7 +21,8 @@ SPEED_WIDTH = 3
 _PLAIN = rf'\A\{{"{ID_FIELD}":"\w*+","{SPEED_FIELD}":"\d{{1,9}}"\}}\z'
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _TAG = "s"
-_DOCUMENT = f"array<struct<{_TAG}{ID_FIELD}: string, {_TAG}{SPEED_FIELD}: string, done: boolean>>"
+_ITEM = f"struct<{_TAG}{ID_FIELD}: string, {_TAG}{SPEED_FIELD}: string, done: boolean>"
+_DOCUMENT = f"items array<{_ITEM}>, damaged string"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -52,13 +53,14 @@ def plain_reading(payload: Column) -> Column:
 def tagged_document(payload: Column) -> Column:
     """Any payload, parsed for ``checked_reading``. Of a repeated field the last counts."""
     tagged = F.regexp_replace(payload, _STRING_LITERAL, f'"{_TAG}$1')
-    framed = F.concat(F.lit("["), tagged, F.lit(',{"done":true}]'))
-    return F.when(payload.rlike(r"\A\s*+\{"), F.from_json(framed, _DOCUMENT, _STANDARD_JSON))
+    framed = F.concat(F.lit('{"items":['), tagged, F.lit(',{"done":true}]}'))
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "damaged"}
+    return F.when(payload.rlike(r"\A\s*+\{"), F.from_json(framed, _DOCUMENT, options))
 
 
 def checked_reading(document: Column) -> Column:
     """``struct<monitor_id, speed, reason>`` of a tagged document. A valid one has no reason."""
-    fields = F.get(document, 0)
+    fields = F.get(document["items"], 0)
     id_token, speed_token = fields[_TAG + ID_FIELD], fields[_TAG + SPEED_FIELD]
     monitor_id, speed_text = _string_or_integer(id_token), _string_or_integer(speed_token)
     speed = F.when(speed_text.rlike(r"\A[+-]?\d++\z"), speed_text.try_cast("int"))
@@ -98,7 +100,7 @@ def _plain_speed(payload: Column) -> Column:
 
 
 def _is_one_object(document: Column) -> Column:
-    return F.coalesce(F.get(document, 1)["done"], F.lit(False))
+    return F.get(document["items"], 1)["done"].isNotNull() & document["damaged"].isNull()
 
 
 def _string_or_integer(token: Column) -> Column:

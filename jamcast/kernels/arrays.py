@@ -31,11 +31,16 @@ def one_value(values: np.ndarray | float) -> pa.Array:
     return column
 
 
+def in_utc(column: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    """A column fit to be returned: Spark sends times in its session zone but wants them in UTC."""
+    return column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
+
+
 def keyed_row(
     source: pa.Table | pa.RecordBatch, keys: Sequence[str], **values: np.ndarray | float
 ) -> pa.Table:
     """One row: the ``keys`` of the first row of ``source``, followed by ``values``."""
-    columns = {key: source.column(key).slice(0, 1) for key in keys}
+    columns = {key: in_utc(source.column(key).slice(0, 1)) for key in keys}
     return pa.table(columns | {name: one_value(value) for name, value in values.items()})
 
 
