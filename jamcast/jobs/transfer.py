@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from jamcast.operators import packed
 from jamcast.operators.messages import encode_messages, is_usable_reading
 from jamcast.operators.windows import minute_totals
+from jamcast.session import side_by_side
 from jamcast.sources.store import Store
 from jamcast.sources.topic import Topic, publish_messages
 
@@ -44,8 +45,12 @@ def backfill_series(readings: DataFrame, store: Store) -> None:
 
 def import_packed_series(dump: DataFrame, store: Store) -> None:
     """Upsert a dump of packed totals into the series, setting invalid entries aside."""
-    store.rejected_series_entries.upsert(packed.rejected_entries(packed.check_series_dump(dump)))
-    store.series.upsert(packed.unpack_series(dump))
+    rejects = packed.rejected_entries(packed.check_series_dump(dump))
+    side_by_side(
+        store.spark,
+        lambda: store.rejected_series_entries.upsert(rejects),
+        lambda: store.series.upsert(packed.unpack_series(dump)),
+    )
 
 
 def export_packed_series(series: DataFrame, path: str) -> None:
@@ -56,7 +61,10 @@ def export_packed_series(series: DataFrame, path: str) -> None:
 def import_forecast_dump(dump: DataFrame, store: Store) -> DataFrame:
     """Upsert a dump of forecasts, setting invalid entries aside. Returns what was imported."""
     rejects = packed.rejected_entries(packed.check_forecast_dump(dump))
-    store.rejected_forecast_entries.upsert(rejects)
     forecasts = packed.unpack_forecasts(dump)
-    store.forecasts.upsert(forecasts)
+    side_by_side(
+        store.spark,
+        lambda: store.rejected_forecast_entries.upsert(rejects),
+        lambda: store.forecasts.upsert(forecasts),
+    )
     return forecasts

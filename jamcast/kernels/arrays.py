@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 TableFunction = Callable[[pa.Table], pa.Table]
@@ -20,28 +21,33 @@ def flat_values(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
-def one_value(values: np.ndarray | float) -> pa.Array:
-    """A column of one row that holds a number, or an array as nested lists."""
+def as_column(values: np.ndarray | list) -> pa.Array:
+    """A column with a row per entry of the first axis. Further axes become nested lists."""
     values = np.asarray(values)
     column = pa.array(values.ravel())
-    for axis in reversed(range(values.ndim)):
+    for axis in reversed(range(1, values.ndim)):
         n_lists = int(np.prod(values.shape[:axis]))
         offsets = np.arange(n_lists + 1, dtype=np.int32) * values.shape[axis]
         column = pa.ListArray.from_arrays(offsets, column)
     return column
 
 
-def in_utc(column: pa.Array | pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
-    """A column fit to be returned: Spark sends times in its session zone but wants them in UTC."""
-    return column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
+def keyed_rows(
+    source: pa.Table | pa.RecordBatch,
+    keys: Sequence[str],
+    rows: np.ndarray | Sequence[int] = (0,),
+    **values: np.ndarray | list,
+) -> pa.Table:
+    """The ``keys`` of some ``rows`` of ``source``, by default the first, followed by ``values``."""
 
+    def key_column(name: str) -> pa.Array:
+        column = source.column(name).take(np.asarray(rows, np.int64))
+        # Spark sends times in its session zone, but wants them back in UTC.
+        is_time = pa.types.is_timestamp(column.type)
+        return column.cast(pa.timestamp("us", "UTC")) if is_time else column
 
-def keyed_row(
-    source: pa.Table | pa.RecordBatch, keys: Sequence[str], **values: np.ndarray | float
-) -> pa.Table:
-    """One row: the ``keys`` of the first row of ``source``, followed by ``values``."""
-    columns = {key: in_utc(source.column(key).slice(0, 1)) for key in keys}
-    return pa.table(columns | {name: one_value(value) for name, value in values.items()})
+    columns = {name: key_column(name) for name in keys}
+    return pa.table(columns | {name: as_column(value) for name, value in values.items()})
 
 
 def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,6 +57,29 @@ def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(index, 1)
 
 
+def group_starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:
+    """The first row of each run of equal, non-null keys."""
+    changes = [flat_values(pc.not_equal(table[key][1:], table[key][:-1])) for key in keys]
+    return np.flatnonzero(np.concatenate([[True], np.any(changes, axis=0)]))
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], n_bytes: int
+) -> Iterator[pa.Table]:
+    """Batches sorted by ``keys``, cut anew into tables of about ``n_bytes`` that split no group."""
+    held, held_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        held_bytes += batch.nbytes
+        if held_bytes >= n_bytes:
+            table = pa.Table.from_batches(held)
+            if last_start := group_starts(table, keys)[-1]:
+                yield table.slice(0, last_start)
+            held, held_bytes = table.slice(last_start).to_batches(), 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def add_up(batches: Iterable[pa.RecordBatch]) -> tuple[pa.RecordBatch, np.ndarray]:
     """One batch of a group, for its keys, and the element-wise total of its ``sums`` arrays."""
     total = 0.0
@@ -64,6 +93,6 @@ def sum_adder(keys: Sequence[str]) -> BatchFunction:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         source, total = add_up(batches)
-        yield from keyed_row(source, keys, sums=total).to_batches()
+        yield from keyed_rows(source, keys, sums=[total]).to_batches()
 
     return add

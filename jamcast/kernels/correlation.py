@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from jamcast.kernels.arrays import BatchFunction, TableFunction, add_up, flat_values, keyed_row
+from jamcast.kernels.arrays import BatchFunction, TableFunction, add_up, flat_values, keyed_rows
 
 # A spread this far below the sum of squares is floating-point noise: the side is constant.
 _CONSTANT_BELOW = 1e-12
@@ -35,7 +35,8 @@ def moment_summer(keys: Sequence[str]) -> TableFunction:
         y, has_y = side("target", speeds[:, 1:])
         x, has_x = side("candidate", speeds[:, :-1])
         factors = [(has_y, has_x), (has_y, x), (y, has_x), (has_y, x * x), (y * y, has_x), (y, x)]
-        return keyed_row(blocks, keys, sums=np.ravel([left @ right.T for left, right in factors]))
+        sums = np.ravel([left @ right.T for left, right in factors])
+        return keyed_rows(blocks, keys, sums=[sums])
 
     return sum_moments
 
@@ -58,15 +59,15 @@ def leader_picker(keys: Sequence[str], top: int, min_pairs: int) -> BatchFunctio
         leaders = np.argsort(-strength, axis=1, kind="stable")[:, :top]
         target, place = np.nonzero(np.take_along_axis(usable, leaders, axis=1))
         pair = (target, leaders[target, place])
-        yield pa.record_batch(
-            {key: pa.repeat(source[key][0], len(target)) for key in keys}
-            | {
-                "target_slot": pair[0].astype(np.int32),
-                "candidate_slot": pair[1].astype(np.int32),
-                "n_pairs": n[pair].astype(np.int64),
-                "correlation": correlation[pair].clip(-1.0, 1.0),
-                "strength": strength[pair],
-            }
-        )
+        yield from keyed_rows(
+            source,
+            keys,
+            np.zeros(len(target)),
+            target_slot=pair[0].astype(np.int32),
+            candidate_slot=pair[1].astype(np.int32),
+            n_pairs=n[pair].astype(np.int64),
+            correlation=correlation[pair].clip(-1.0, 1.0),
+            strength=strength[pair],
+        ).to_batches()
 
     return pick

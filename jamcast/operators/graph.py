@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jamcast.kernels.graph import block_components, block_distances
-from jamcast.session import materialize
+from jamcast.session import materialize, write_scratch
 
 EDGES_PER_BLOCK = 500_000
 
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
         lowest = F.min(F.struct("root_rank", "root"))["root"]
         merged = materialize(stars.groupBy("node").agg(lowest.alias("component")))
         merges.append(merged)
-        edges = materialize(
+        edges = write_scratch(
             stars.join(merged.toDF("node", "src"), "node")
             .join(merged.toDF("root", "dst"), "root")
             .where(is_link)
@@ -93,7 +93,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, near: Sequence[str] =
             .applyInArrow(block_distances, "node string, hops int, nearest string, found_in bigint")
         )
         # Null sorts first, so a path counts as news only if it is strictly better.
-        known = materialize(
+        known = write_scratch(
             known.withColumn("found_in", F.lit(None))
             .unionByName(found)
             .groupBy("node")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from jamcast.functions.clock import add_minutes, epoch_minute, minute_start
 from jamcast.operators.neighbors import hub_sensors, send_to_targets
 from jamcast.operators.series import observed_minutes
-from jamcast.operators.skew import salted_join
+from jamcast.operators.skew import salted_join, spread
 
 BLOCK_MINUTES = 60
 BY_TARGET = ("target_id",)
@@ -122,7 +122,9 @@ def build_panels(
     sensors = F.when(F.array_contains(listed, target), listed).otherwise(
         F.array_append(listed, target)
     )
-    slots = masks.join(lists.select(*keys, "neighbor_ids"), list(keys)).select(
+    wanted = masks.join(lists.select(*keys, "neighbor_ids"), list(keys))
+    # Block comes first, or Spark would drop this shuffle as a repeat of the one that made the masks.
+    slots = spread(wanted, "block", *keys).select(
         *keys,
         "block",
         "mask",

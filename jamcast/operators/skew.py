@@ -15,6 +15,14 @@ MAX_SHARDS = 4096
 MAX_HOT_KEYS = 1000
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into the full number of partitions, ahead of work that dwarfs the rows.
+
+    Left to itself, Spark would merge partitions by their bytes and so starve that work of cores.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The most frequent values of ``key``, with the ``n_shards`` to spread each one over.
 

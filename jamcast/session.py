@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -18,6 +21,8 @@ SETTINGS = {
     # Split a skewed join even where the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A micro-batch runs more plans than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column would dominate the planning of a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -58,6 +63,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_scratch(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a table in the shared folder, for use in loops.
+
+    A checkpoint inherits the size estimate of its plan, which joins multiply from pass to pass
+    until planning grinds to a halt. A written table starts afresh from its true size.
+    """
+    path = new_workspace(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block. Lost partitions are computed again."""
@@ -68,3 +84,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of independent Spark actions, run at once. All end before a failure is raised."""
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jamcast.functions.clock import add_minutes, floor_time
 from jamcast.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, sliding_stats
-from jamcast.session import cached
+from jamcast.session import cached, side_by_side
 from jamcast.sources.keyed_table import Batch, KeyedTable
 from jamcast.sources.store import Store
 from jamcast.streaming.ingest import reading_sink, series_sink
@@ -113,13 +113,16 @@ def start_late_cutoff(
     is_late = F.col("received_at") >= add_minutes(minute, 1 + grace_minutes)
 
     def write(readings: DataFrame, batch: Batch) -> None:
-        store.late_messages.upsert(readings.where(is_late), batch)
         totals = readings.groupBy("monitor_id", minute.alias("bucket_ts")).agg(
             F.sum(F.when(is_late, 0).otherwise(F.col("speed"))).alias("speed_sum"),
             F.count_if(~is_late).alias("car_count"),
             F.count_if(is_late).alias("n_late"),
         )
-        store.closed_minutes.add(totals, batch)
+        side_by_side(
+            store.spark,
+            lambda: store.closed_minutes.add(totals, batch),
+            lambda: store.late_messages.upsert(readings.where(is_late), batch),
+        )
 
     sink = reading_sink(store, once_only(store.seen_messages, write))
     return start_stream(messages, sink, checkpoint or store.checkpoint("late_cutoff"), interval)
