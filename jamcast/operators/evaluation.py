@@ -61,7 +61,7 @@ def compare_versions(series: DataFrame, models: DataFrame) -> DataFrame:
     versions = models.select(*MODEL_KEY)
     newest = versions.groupBy("target_id").agg(F.max("trained_at").alias("trained_at"))
     hot = hot_keys(versions, "target_id")
-    masks = salted_join(versions, _unseen_masks(series, newest), ["target_id"], hot, MODEL_KEY)
+    masks = salted_join(versions, _unseen_masks(series, newest), hot, MODEL_KEY)
     measured = accuracy(predict(series, models, masks, MODEL_KEY), *MODEL_KEY)
     ranking = Window.partitionBy("target_id").orderBy(F.desc("n_correct"), F.desc("trained_at"))
     return (

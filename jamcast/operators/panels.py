@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from jamcast.functions.clock import add_minutes, epoch_minute, minute_start
 from jamcast.operators.neighbors import hub_sensors, send_to_targets
 from jamcast.operators.series import observed_minutes
-from jamcast.operators.skew import salted_join, spread
+from jamcast.operators.skew import spread, to_every_shard, to_one_shard
 
 BLOCK_MINUTES = 60
 BY_TARGET = ("target_id",)
 
+_QUARTER = BLOCK_MINUTES // 4
+
 
 def block_of(minute: Column) -> Column:
     """The block that holds an epoch minute."""
@@ -82,27 +84,41 @@ def merge_masks(masks: DataFrame) -> DataFrame:
     return masks.groupBy("target_id", "block").agg(F.bit_or("mask").alias("mask"))
 
 
-def speed_blocks(series: DataFrame, depth: int) -> DataFrame:
-    """Per sensor and block, its ``speeds`` from ``depth`` minutes before the block to its end."""
+def speed_blocks(series: DataFrame, depth: int, hubs: DataFrame | None = None) -> DataFrame:
+    """Per sensor and block, its ``speeds`` from ``depth`` minutes before the block to its end.
+
+    Quarter hours are packed on the map side, with one fixed-width aggregate per minute, and then
+    put together. With ``hubs``, there is a block for every ``shard`` of a sensor.
+    """
     if not 0 <= depth <= BLOCK_MINUTES:
         raise ValueError(f"Features reach back at most {BLOCK_MINUTES} minutes, not {depth}.")
-    minute = F.col("minute")
-    own, last = block_of(minute), block_of(minute + depth)
-    # One fixed-width aggregate per minute keeps this in Spark's generated hash aggregation.
-    places = [f"max(speed) FILTER (WHERE place = {i})" for i in range(depth + BLOCK_MINUTES)]
-    return (
+    minute, start = epoch_minute("bucket_ts"), F.col("start")
+    places = [f"max(speed) FILTER (WHERE place = {place})" for place in range(_QUARTER)]
+    blocks_fed = F.sequence(block_of(start), block_of(start + (_QUARTER - 1 + depth)))
+    quarters = (
         observed_minutes(series)
         .select(
             "monitor_id",
-            epoch_minute("bucket_ts").alias("minute"),
+            (F.floor(minute / _QUARTER) * _QUARTER).alias("start"),
+            F.pmod(minute, F.lit(_QUARTER)).alias("place"),
             F.col("avg_speed").cast("float").alias("speed"),
         )
-        .withColumn(
-            "block", F.explode(F.when(own == last, F.array(own)).otherwise(F.array(own, last)))
-        )
-        .withColumn("place", (minute + depth - F.col("block") * BLOCK_MINUTES).cast("int"))
-        .groupBy("monitor_id", "block")
-        .agg(F.expr(f"array({', '.join(places)})").alias("speeds"))
+        .groupBy("monitor_id", "start")
+        .agg(F.expr(f"array({', '.join(places)}) AS speeds"))
+        .withColumn("block", F.explode(blocks_fed))
+    )
+    keys = ["monitor_id", "block"]
+    if hubs is not None:
+        quarters, keys = to_every_shard(quarters, hubs), [*keys, "shard"]
+
+    offsets = range(-depth // _QUARTER * _QUARTER, BLOCK_MINUTES, _QUARTER)
+    parts = [f"coalesce(quarters[{at}], array_repeat(float(NULL), {_QUARTER}))" for at in offsets]
+    by_offset = f"map_from_entries(collect_list(struct(start - block * {BLOCK_MINUTES}, speeds)))"
+    length = depth + BLOCK_MINUTES
+    return (
+        quarters.groupBy(*keys)
+        .agg(F.expr(f"{by_offset} AS quarters"))
+        .selectExpr(*keys, f"slice(concat({', '.join(parts)}), {-length}, {length}) AS speeds")
     )
 
 
@@ -132,9 +148,11 @@ def build_panels(
         F.array_position(sensors, target).cast("int").alias("own_place"),
         F.posexplode(sensors).alias("pos", "monitor_id"),
     )
-    blocks = speed_blocks(series, depth)
+    hubs = hub_sensors(lists)
+    blocks = speed_blocks(series, depth, hubs)
+    filled = to_one_shard(slots, hubs, keys).join(blocks, ["monitor_id", "block", "shard"], "left")
     return (
-        salted_join(slots, blocks, ["monitor_id", "block"], hub_sensors(lists), keys, "left")
+        spread(filled, "block", *keys)
         .groupBy(*keys, "block", "mask", "n_listed", "own_place")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "speeds")))["speeds"].alias("speeds"))
         .select(

@@ -40,31 +40,34 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
+def to_one_shard(rows: DataFrame, hot: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``shard`` to the side of a join that holds the ``hot_keys``.
+
+    It is a hash of ``spread_by``, so a retried task chooses alike. Null keys, which match nothing,
+    are scattered too.
+    """
+    key, draw = hot.columns[0], F.hash(*spread_by)
+    shard = F.when(F.col(key).isNull(), draw).otherwise(F.pmod(draw, _n_shards()))
+    return rows.join(F.broadcast(hot), key, "left").withColumn("shard", shard).drop("n_shards")
+
+
+def to_every_shard(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    """Add ``shard`` to the other side of the join, copying the rows of ``hot_keys`` to each."""
+    shard = F.explode(F.sequence(F.lit(0), _n_shards() - 1))
+    salted = rows.join(F.broadcast(hot), hot.columns[0], "left")
+    return salted.withColumn("shard", shard).drop("n_shards")
+
+
 def salted_join(
     many: DataFrame,
     other: DataFrame,
-    on: Sequence[str],
     hot: DataFrame,
     spread_by: Sequence[str],
     how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
-    """``many.join(other, on, how)``, with the rows of each hot key spread over its shards.
-
-    ``hot`` comes from ``hot_keys`` for the first join column. Rows of ``many`` choose a shard by
-    a hash of ``spread_by``, so a retried task chooses alike; rows of ``other`` go to every shard.
-    """
-    key = on[0]
-    n_shards = F.col("n_shards")
-    draw = F.hash(*spread_by)
-    chosen = F.when(F.col(key).isNull(), draw).otherwise(F.pmod(draw, n_shards))
-    every = F.explode_outer(F.sequence(F.lit(0), n_shards - 1))
-
-    def with_shard(rows: DataFrame, shard: Column) -> DataFrame:
-        salted = rows.join(F.broadcast(hot), key, "left").withColumn("shard", shard)
-        return salted.withColumn("shard", F.coalesce("shard", F.lit(0))).drop("n_shards")
-
-    joined = with_shard(many, chosen).join(with_shard(other, every), [*on, "shard"], how)
-    return joined.drop("shard")
+    """Join on the key of ``hot``, spreading the rows that ``many`` has for each of the hot keys."""
+    salted = to_one_shard(many, hot, spread_by)
+    return salted.join(to_every_shard(other, hot), [hot.columns[0], "shard"], how).drop("shard")
 
 
 def with_previous(rows: DataFrame, key: str, time: str, value: Column | str) -> DataFrame:
@@ -86,3 +89,7 @@ def with_previous(rows: DataFrame, key: str, time: str, value: Column | str) ->
         .withColumn("previous", F.coalesce(F.lag(value).over(within_day), "carried"))
         .drop("calendar_day", "carried")
     )
+
+
+def _n_shards() -> Column:
+    return F.coalesce("n_shards", F.lit(1))

@@ -25,7 +25,7 @@ from jamcast.session import cached
 from jamcast.sources.files import Folder
 
 FOLD_WIDTH = 8
-TARGET_FILE_BYTES = 128 * 2**20
+TARGET_FILE_BYTES = 64 * 2**20
 _UNDATED = "undated"
 
 # Per day, its writes from oldest to newest, each as its id and the number of upserts it holds.
@@ -73,22 +73,22 @@ class KeyedTable:
 
     def read(self, spans: Sequence[Span] | None = None) -> DataFrame:
         """The current rows. With ``spans``, only those in range; other days are not even listed."""
-        return self._current(spans).select(*self.columns, *self._partitions)
+        return self._resolve(self._latest().writes, spans).select(*self.columns, *self._partitions)
 
     def read_with_origin(self) -> DataFrame:
         """The current rows, each ``inserted``, ``replaced`` or ``kept`` by the latest upsert."""
-        latest = self._latest().last_write
+        commit = self._latest()
         origin = (
-            F.when(F.col("write_id") < latest, "kept")
-            .when(F.col("first_write_id") < latest, "replaced")
+            F.when(F.col("write_id") < commit.last_write, "kept")
+            .when(F.col("first_write_id") < commit.last_write, "replaced")
             .otherwise("inserted")
         )
-        return self._current().select(*self.columns, origin.alias("origin"))
+        return self._resolve(commit.writes).select(*self.columns, origin.alias("origin"))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose keys occur in ``wanted``, read from only the times it touches."""
         spans = spans_of(wanted, self.time_column) if self.time_column else None
-        return self._current(spans, wanted).select(*self.columns)
+        return self._resolve(self._latest().writes, spans, wanted).select(*self.columns)
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -158,8 +158,8 @@ class KeyedTable:
         files_of = F.from_json(F.lit(json.dumps(n_files)), "map<string, int>")
         spread_by = [name for name in self.keys if name != self.time_column] or self.columns
         slot = F.pmod(F.xxhash64(*spread_by), files_of[F.col("day").cast("string")])
-        rows = self._newest(self._scan(chosen)).where(~F.col("is_deleted"))
-        self._rewrite(chosen, rows.repartition(sum(n_files.values()), "day", slot), commit)
+        rows = self._resolve(chosen).repartition(sum(n_files.values()), "day", slot)
+        self._rewrite(chosen, rows, commit)
 
     def file_sizes(self) -> dict[str, list[int]]:
         """Per ISO date, the sizes in bytes of the data files that make up the day."""
@@ -185,19 +185,21 @@ class KeyedTable:
         ]
         return [f"{self.folder.path}/{name}" for name in present if name not in used]
 
-    def _current(
-        self, spans: Sequence[Span] | None = None, wanted: DataFrame | None = None
+    def _resolve(
+        self, writes: Writes, spans: Sequence[Span] | None = None, wanted: DataFrame | None = None
     ) -> DataFrame:
-        def scan(writes: Writes) -> DataFrame:
-            rows = self._scan(writes)
+        """The rows that some writes leave standing, narrowed before anything is shuffled."""
+
+        def scan(chosen: Writes) -> DataFrame:
+            rows = self._scan(chosen)
             if spans is not None:
                 rows = within(rows, spans, self.time_column)
             return rows if wanted is None else rows.join(wanted, self.keys, "left_semi")
 
         settled, layered = {}, {}
-        for day, writes in self._latest().writes.items():
+        for day, layers in writes.items():
             if spans is None or _touches(day, spans):
-                (layered if len(writes) > 1 else settled)[day] = writes
+                (layered if len(layers) > 1 else settled)[day] = layers
         # A day made of one write has no older rows to hide, so reading it takes no shuffle.
         rows = scan(settled)
         if layered:
@@ -230,11 +232,11 @@ class KeyedTable:
         return rows.withColumn("day", utc_day(self.time_column)) if self.time_column else rows
 
     def _rebalance(self, rows: DataFrame) -> DataFrame:
-        """Let Spark size the files, keeping each hour together so that time filters skip files."""
+        """Let Spark size the files, keeping close times together so that filters can skip files."""
         if not self.time_column:
             return rows.hint("rebalance", *self.keys or self.columns[:1])
-        hours = rows.withColumn("hour", floor_time(self.time_column, HOUR))
-        return hours.hint("rebalance", "hour").drop("hour")
+        quarters = rows.withColumn("quarter_hour", floor_time(self.time_column, HOUR // 4))
+        return quarters.hint("rebalance", "quarter_hour").drop("quarter_hour")
 
     def _write(self, rows: DataFrame, commit: _Commit) -> list[str]:
         """Write to an unused folder, note its id in ``commit`` and return the days it holds."""
