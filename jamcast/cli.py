@@ -60,7 +60,11 @@ _STREAM: Options = {
     "--once": {"action": "store_true", "help": "end when the available messages are done"},
 }
 _SETTINGS: Options = {
-    f"--{name.replace('_', '-')}": {"type": type(value), "default": value, "help": f"default: {value}"}
+    f"--{name.replace('_', '-')}": {
+        "type": type(value),
+        "default": value,
+        "help": "default: %(default)s",
+    }
     for name, value in asdict(TrainingSettings()).items()
 }
 
@@ -254,6 +258,14 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.compact_closed_days(Store(spark, args.store))
 
 
+@_command("unused", _STORE)
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of superseded writes, which housekeeping may remove."""
+    for table in Store(spark, args.store).tables():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 @_command(
     "query",
     {"name": {"choices": named_queries(), "metavar": "NAME", "help": "one of: %(choices)s"}}

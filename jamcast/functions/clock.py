@@ -41,9 +41,14 @@ def floor_time(ts: Column | str, seconds: int = MINUTE) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / seconds) * seconds)
 
 
+def add_seconds(ts: Column | str, seconds: Column | int) -> Column:
+    """``ts`` moved by a number of elapsed seconds."""
+    return F.timestamp_micros(F.unix_micros(ts) + F.lit(seconds).cast("bigint") * 1_000_000)
+
+
 def add_minutes(ts: Column | str, minutes: Column | int) -> Column:
     """``ts`` moved by a number of elapsed minutes."""
-    return F.timestamp_micros(F.unix_micros(ts) + F.lit(minutes).cast("bigint") * 60_000_000)
+    return add_seconds(ts, minutes * MINUTE)
 
 
 def utc_day(ts: Column | str) -> Column:

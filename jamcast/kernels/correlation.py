@@ -26,7 +26,8 @@ def moment_summer(keys: Sequence[str]) -> TableFunction:
         slot, tile = flat_values(blocks["slot"]), flat_values(blocks["tile"])
 
         def side(name: str, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            size, chosen = blocks[f"n_{name}s"][0].as_py(), tile == blocks[f"{name}_tile"][0].as_py()
+            size = blocks[f"n_{name}s"][0].as_py()
+            chosen = tile == blocks[f"{name}_tile"][0].as_py()
             grid = np.full((size, len(times), values.shape[1]), np.nan)
             grid[slot[chosen], column[chosen]] = values[chosen]
             grid = grid.reshape(size, -1)

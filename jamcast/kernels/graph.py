@@ -29,7 +29,7 @@ def block_components(edges: pa.Table) -> pa.Table:
 
 
 def block_distances(edges: pa.Table) -> pa.Table:
-    """Spread the ``hops`` and ``nearest`` known for some ``dst`` nodes back along a block's edges."""
+    """Spread the ``hops`` and ``nearest`` known for some ``dst`` nodes back through a block."""
     nodes, src, dst = _number_nodes(edges)
     by_dst = np.argsort(dst)
     starts = np.searchsorted(dst[by_dst], np.arange(len(nodes) + 1)).tolist()

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamcast.functions.clock import HOUR, floor_time
+from jamcast.functions.clock import HOUR, floor_time, utc_day
 from jamcast.functions.speed import is_clear
 from jamcast.operators.models import MODEL_KEY
 from jamcast.operators.panels import observed_masks
 from jamcast.operators.samples import attach_label
 from jamcast.operators.scoring import minutes_after, predict, split_by_model_in_force
 from jamcast.operators.skew import hot_keys, salted_join
+from jamcast.session import materialize
 
 
 def accuracy(scored: DataFrame, *keys: Column | str) -> DataFrame:
@@ -63,13 +64,12 @@ def compare_versions(series: DataFrame, models: DataFrame) -> DataFrame:
     hot = hot_keys(versions, "target_id")
     masks = salted_join(versions, _unseen_masks(series, newest), hot, MODEL_KEY)
     measured = accuracy(predict(series, models, masks, MODEL_KEY), *MODEL_KEY)
-    ranking = Window.partitionBy("target_id").orderBy(F.desc("n_correct"), F.desc("trained_at"))
-    return (
+    results = materialize(
         versions.join(measured, MODEL_KEY, "left")
         .select(*MODEL_KEY, F.col("n_scored").alias("n_test"), "n_correct")
         .fillna(0, ["n_test", "n_correct"])
-        .withColumn("place", F.row_number().over(ranking))
     )
+    return _with_places(results)
 
 
 def verify_forecasts(forecasts: DataFrame, series: DataFrame) -> DataFrame:
@@ -89,6 +89,18 @@ def verify_forecasts(forecasts: DataFrame, series: DataFrame) -> DataFrame:
     )
 
 
+def _with_places(results: DataFrame) -> DataFrame:
+    """Rank each target's versions, sorting only those of equal score and day in one task."""
+    band = ["target_id", "n_correct", "day"]
+    banded = results.withColumn("day", utc_day("trained_at"))
+    better_first = Window.partitionBy("target_id").orderBy(F.desc("n_correct"), F.desc("day"))
+    n_ahead = F.sum("count").over(better_first) - F.col("count")
+    bands = banded.groupBy(*band).count().select(*band, n_ahead.alias("n_ahead"))
+    within_band = F.row_number().over(Window.partitionBy(*band).orderBy(F.desc("trained_at")))
+    place = (F.col("n_ahead") + within_band).cast("int")
+    return banded.join(bands, band).select(*results.columns, place.alias("place"))
+
+
 def _unseen_masks(series: DataFrame, models: DataFrame) -> DataFrame:
     unseen = F.col("mask").bitwiseAND(minutes_after("trained_at"))
     return (

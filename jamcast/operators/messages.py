@@ -27,14 +27,16 @@ def check_messages(messages: DataFrame) -> DataFrame:
 
 
 def stamp_time(messages: DataFrame, source: TimeSource = "sent_at") -> DataFrame:
-    """Add ``ts``, the time a vehicle is taken to have passed, since payloads carry none."""
+    """Add ``ts``, the time a vehicle is taken to have passed, since payloads carry none.
+
+    On a stream, ``clock`` is the time of the micro-batch, which a replay of that batch keeps.
+    """
     return messages.withColumn("ts", F.current_timestamp() if source == "clock" else F.col(source))
 
 
-def accepted(checked: DataFrame, time_source: TimeSource = "sent_at") -> DataFrame:
-    """The valid rows of ``check_messages``, stamped with a time."""
-    valid = checked.where(F.col("reason").isNull())
-    return stamp_time(valid, time_source).drop("payload", "reason")
+def accepted(checked: DataFrame) -> DataFrame:
+    """The valid rows of ``check_messages``."""
+    return checked.where(F.col("reason").isNull()).drop("payload", "reason")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -50,12 +52,12 @@ def extract_readings(
     """One reading per valid message. With ``on_error="fail"`` an invalid one stops the job."""
     if on_error not in ("skip", "fail"):
         raise ValueError(f"on_error must be 'skip' or 'fail', not {on_error!r}")
-    checked = check_messages(messages)
+    checked = check_messages(stamp_time(messages, time_source))
     if on_error == "fail":
         complaint = F.format_string("Invalid message %d: %s", "message_id", "reason")
         failure = F.when(F.col("reason").isNotNull(), F.raise_error(complaint))
         checked = checked.withColumn("reason", failure)
-    return accepted(checked, time_source).select("message_id", "monitor_id", "speed", "ts")
+    return accepted(checked).select("message_id", "monitor_id", "speed", "ts")
 
 
 def is_usable_reading() -> Column:

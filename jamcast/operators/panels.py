@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jamcast.functions.bits import bit_at
 from jamcast.functions.clock import add_minutes, epoch_minute, minute_start
 from jamcast.operators.neighbors import hub_sensors, send_to_targets
 from jamcast.operators.series import observed_minutes
@@ -40,11 +41,6 @@ def offset_of(minute: Column) -> Column:
     return F.pmod(minute, F.lit(BLOCK_MINUTES)).cast("int")
 
 
-def bit_at(offset: Column) -> Column:
-    """The mask that selects only the minute at ``offset``."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
-
-
 def anchor_time() -> Column:
     """``anchor_ts`` of a row that has ``block`` and ``offset``."""
     return minute_start(F.col("block") * BLOCK_MINUTES + F.col("offset")).alias("anchor_ts")
@@ -139,7 +135,7 @@ def build_panels(
         F.array_append(listed, target)
     )
     wanted = masks.join(lists.select(*keys, "neighbor_ids"), list(keys))
-    # Block comes first, or Spark would drop this shuffle as a repeat of the one that made the masks.
+    # Block comes first, or Spark would drop this as a repeat of the shuffle that made the masks.
     slots = spread(wanted, "block", *keys).select(
         *keys,
         "block",

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jamcast.functions.bits import bit_at
 from jamcast.functions.clock import add_minutes, floor_time, instant
 from jamcast.functions.model import (
     LAGS,
@@ -21,7 +22,7 @@ from jamcast.functions.model import (
 from jamcast.functions.speed import FREE_FLOW_SPEED, speed_level
 from jamcast.operators.features import masked_features
 from jamcast.operators.neighbors import valid_lists
-from jamcast.operators.panels import bit_at, observed_anchors, observed_masks
+from jamcast.operators.panels import observed_anchors, observed_masks
 from jamcast.operators.spans import lookback
 
 HOLDOUT_MINUTES = 60
@@ -54,7 +55,7 @@ def anchor_times(
     ages = F.explode(F.sequence(F.lit(0), F.lit(settings.lookback - settings.lags)))
     anchor = add_minutes(floor_time(instant(as_of)), -F.col("age"))
     candidates = targets.select("target_id").distinct().withColumn("age", ages)
-    return candidates.select("target_id", anchor.alias("anchor_ts"))
+    return candidates.select("target_id", anchor.alias("anchor_ts")).dropna()
 
 
 def observed_labels(series: DataFrame) -> DataFrame:

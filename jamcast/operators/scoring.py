@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jamcast.functions.bits import bit_at
 from jamcast.functions.clock import epoch_minute
 from jamcast.functions.model import predict_level
 from jamcast.functions.speed import CLEAR_LEVEL, is_clear, speed_level, verdict
@@ -21,7 +22,6 @@ from jamcast.operators.panels import (
     BLOCK_MINUTES,
     BY_TARGET,
     anchor_time,
-    bit_at,
     block_of,
     build_panels,
 )

@@ -175,6 +175,22 @@ def sensor_outages(series: DataFrame, monitors: DataFrame, min_minutes: int = 30
     )
 
 
+def stuck_hours(series: DataFrame, min_minutes: int = 10) -> DataFrame:
+    """The hours in which a sensor reported one and the same mean for at least ``min_minutes``."""
+    return (
+        observed_minutes(series)
+        .groupBy("monitor_id", floor_time("bucket_ts", HOUR).alias("hour_ts"))
+        .agg(
+            F.min("avg_speed").alias("avg_speed"),
+            F.max("avg_speed").alias("fastest"),
+            F.count("*").alias("n_minutes"),
+            F.sum("car_count").alias("car_count"),
+        )
+        .where((F.col("avg_speed") == F.col("fastest")) & (F.col("n_minutes") >= min_minutes))
+        .drop("fastest")
+    )
+
+
 def number_daily_runs(cells: DataFrame, keys: Sequence[str] = ("monitor_id",)) -> DataFrame:
     """Add ``day``, ``minute`` and ``run``, which consecutive minutes of one key and day share."""
     within_day = Window.partitionBy(*keys, "day").orderBy("minute")

@@ -4,18 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.functions.clock import MINUTE, as_utc, epoch_minute, minute_start, utc_day
+from jamcast.functions.bits import bit_at
+from jamcast.functions.clock import MINUTE, MINUTES_PER_DAY, as_utc, epoch_minute, utc_day
 from jamcast.functions.model import LOOKBACK_MINUTES
 
 MAX_SPANS = 16
 
+_SLOT_MINUTES = 30
+
 # The last whole minute that a timestamp can hold.
 _END_OF_TIME = (2**63 - 1) // 60_000_000 - 1
 
@@ -45,13 +46,15 @@ def newest_minute(rows: DataFrame, column: str = "bucket_ts") -> datetime | None
 def spans_of(rows: DataFrame, column: str, before: int = 0, after: int = 0) -> list[Span]:
     """A few spans that cover every time in ``column``, with a margin of minutes on both sides.
 
-    One pair of numbers per calendar day is collected. The spans part at the widest gaps, so a
-    stray clock from years ago does not drag the years between into a scan.
+    One row per calendar day is collected, with a bit for each half hour in use. The spans part at
+    the widest gaps, so a stray clock from years ago does not drag the years between into a scan.
     """
     minute = epoch_minute(column)
-    days = rows.where(F.col(column).isNotNull()).groupBy(utc_day(column))
-    bounds = days.agg(F.min(minute) - before, F.max(minute) + after).collect()
-    spans = sorted(Span(first, last) for _, first, last in bounds)
+    slot = (F.pmod(minute, F.lit(MINUTES_PER_DAY)) / _SLOT_MINUTES).cast("int")
+    days = rows.where(F.col(column).isNotNull()).groupBy(utc_day(column).alias("day"))
+    bounds = days.agg(F.min(minute), F.max(minute), F.bit_or(bit_at(slot))).drop("day").collect()
+    used = sorted(span for day in bounds for span in _used_slots(*day))
+    spans = [Span(first - before, last + after) for first, last in used]
     if not spans:
         return []
     gaps = sorted((spans[i - 1].last - spans[i].first, i) for i in range(1, len(spans)))
@@ -77,14 +80,23 @@ def lookback_spans(as_of: datetime | None, minutes: int = LOOKBACK_MINUTES) -> l
 
 def within(rows: DataFrame, spans: Sequence[Span], column: str = "bucket_ts") -> DataFrame:
     """The rows whose time lies in one of the spans."""
-    time = F.col(column)
-    times = [(time >= minute_start(first)) & (time < minute_start(last + 1)) for first, last in spans]
-    rows = rows.where(reduce(or_, times, F.lit(False)))
-    if "day" not in rows.columns:
-        return rows
+
+    def any_of(conditions: list[str]) -> str:
+        return " OR ".join(conditions) or "false"
+
+    times = [
+        f"{column} >= timestamp_seconds({first * MINUTE})"
+        f" AND {column} < timestamp_seconds({(last + 1) * MINUTE})"
+        for first, last in spans
+    ]
     # Spark cannot tell by itself that the partition column follows from the time.
-    days = [F.col("day").between(*(utc_day(minute_start(end)) for end in span)) for span in spans]
-    return rows.where(reduce(or_, days, F.lit(False)))
+    days = [
+        f"day >= date_from_unix_date({first // MINUTES_PER_DAY})"
+        f" AND day <= date_from_unix_date({last // MINUTES_PER_DAY})"
+        for first, last in spans
+    ]
+    rows = rows.where(any_of(times))
+    return rows.where(any_of(days)) if "day" in rows.columns else rows
 
 
 def lookback(
@@ -92,3 +104,9 @@ def lookback(
 ) -> DataFrame:
     """The series from ``minutes`` before ``as_of`` to ``as_of``, both included."""
     return within(series, lookback_spans(as_of, minutes))
+
+
+def _used_slots(first: int, last: int, slots: int) -> list[Span]:
+    starts = range(first - first % MINUTES_PER_DAY, last + 1, _SLOT_MINUTES)
+    used = [start for slot, start in enumerate(starts) if slots >> slot & 1]
+    return [Span(max(first, start), min(last, start + _SLOT_MINUTES - 1)) for start in used]

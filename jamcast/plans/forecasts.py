@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from jamcast.jobs.forecast import forecast
+from jamcast.jobs.train import train_shared_model
 from jamcast.jobs.transfer import import_forecast_dump
-from jamcast.operators import evaluation, forecasting
+from jamcast.operators import evaluation, fallback, forecasting
+from jamcast.operators.neighbors import valid_lists
 from jamcast.operators.packed import unpack_forecasts
 from jamcast.operators.spans import newest_minute
-from jamcast.plans.inputs import series_and_models
+from jamcast.operators.training import fit_congestion_risk
+from jamcast.plans.inputs import (
+    models_in_force,
+    series_and_lists,
+    series_and_models,
+    training_tables,
+)
 from jamcast.plans.shared_sql import (
     DUMPED_FORECASTS,
     MODELS,
@@ -61,14 +69,15 @@ FROM stored FULL JOIN predictions USING (target_id, anchor_ts)
 def forecast_next_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coming minute at every registered sensor, as for a live congestion map."""
     series, models = series_and_models(spark, data_dir)
-    targets = read_table(spark, data_dir, "monitors").withColumnRenamed("monitor_id", "target_id")
+    targets = _registered_sensors(spark, data_dir)
     return forecasting.forecast_next_minute(targets, series, models, newest_minute(series))
 
 
 _NEXT_MINUTE = f"{NEWEST_MINUTE} + INTERVAL 1 MINUTE AS anchor_ts"
 
 FORECAST_NEXT_MINUTE_SQL = f"""
-WITH {SERIES}, {MODELS}, {predictions(f"SELECT target_id, trained_at, {_NEXT_MINUTE} FROM in_force")}
+WITH {SERIES}, {MODELS},
+{predictions(f"SELECT target_id, trained_at, {_NEXT_MINUTE} FROM in_force")}
 SELECT monitor_id AS target_id, {_NEXT_MINUTE}, level, n_observed, {_VERDICT} AS status
 FROM monitors LEFT JOIN predictions ON monitor_id = predictions.target_id
 """
@@ -98,6 +107,22 @@ def forecast_ten_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_ahead(series, models, newest_minute(series), minutes=10)
 
 
+def forecast_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coming minute without blanks: sensors that lack a model use the network-wide one."""
+    series, relations, targets = training_tables(spark, data_dir)
+    shared = train_shared_model(series, relations, targets, Store.scratch(spark))
+    sensors, models = _registered_sensors(spark, data_dir), models_in_force(spark, data_dir)
+    lists, as_of = valid_lists(relations), newest_minute(series)
+    return fallback.forecast_with_fallback(sensors, series, lists, models, shared, as_of)
+
+
+def forecast_congestion_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each target's chance of congestion in the coming minute, by which warnings are ranked."""
+    series, lists = series_and_lists(spark, data_dir)
+    as_of = newest_minute(series)
+    return fallback.congestion_risk(series, lists, fit_congestion_risk(series, lists, as_of), as_of)
+
+
 def verify_stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts that were given out against what was then measured: hits, misses, false alarms."""
     dump, series = read_tables(spark, data_dir, "forecast_dump", "minute_series")
@@ -114,3 +139,7 @@ SELECT target_id, count(*) AS n_forecasts, count(observed.level) AS n_verified,
 FROM stored LEFT JOIN observed ON monitor_id = target_id AND bucket_ts = anchor_ts
 GROUP BY ALL
 """
+
+
+def _registered_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "monitors").withColumnRenamed("monitor_id", "target_id")

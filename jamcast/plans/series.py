@@ -114,6 +114,19 @@ FROM silent GROUP BY monitor_id, run HAVING count(*) >= 30
 """
 
 
+def stuck_sensor_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which a sensor's mean never moved, a fault that teaches its model a false calm."""
+    return series.stuck_hours(read_table(spark, data_dir, "minute_series"))
+
+
+STUCK_SENSOR_HOURS_SQL = f"""
+WITH {SERIES}
+SELECT monitor_id, date_trunc('hour', bucket_ts) AS hour_ts, any_value(avg_speed) AS avg_speed,
+       count(*) AS n_minutes, sum(car_count)::BIGINT AS car_count
+FROM observed GROUP BY ALL HAVING count(*) >= 10 AND count(DISTINCT observed.avg_speed) = 1
+"""
+
+
 def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken spell of congestion at a sensor, with its length, depth and vehicles."""
     return series.congestion_episodes(read_table(spark, data_dir, "minute_series"))

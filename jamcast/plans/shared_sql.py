@@ -101,8 +101,8 @@ dumped AS (
 
 def typed_minute(text: str) -> str:
     """An expression for the minute that a typed time names, or null."""
-    return f"""CASE
-        WHEN regexp_full_match({text}, '[0-9]{{4}}(-[0-9][0-9]?){{2}} [0-9][0-9]?(:[0-9][0-9]?){{2}}')
+    shape = "[0-9]{4}(-[0-9][0-9]?){2} [0-9][0-9]?(:[0-9][0-9]?){2}"
+    return f"""CASE WHEN regexp_full_match({text}, '{shape}')
         THEN date_trunc('minute', try_strptime({text}, '%Y-%m-%d %H:%M:%S')) END"""
 
 
@@ -135,7 +135,7 @@ def entries(lists: str) -> str:
 
 
 def windows(rows: str, time: str) -> str:
-    """``windows`` of 20 seconds every 10 over some readings, and each minute's last, ``snapshots``."""
+    """``windows`` of 20 seconds every 10, and ``snapshots``, the last of them in each minute."""
     return f"""
 windows AS (
     SELECT monitor_id, window_start, window_start + INTERVAL 20 SECOND AS window_end,
@@ -156,7 +156,7 @@ snapshots AS (
 
 
 def vectors(cases: str) -> str:
-    """``vectors``: the rows of a query, with features of their ``neighbor_ids`` at ``anchor_ts``."""
+    """``vectors``: the rows of a query, with the features of their list and anchor."""
     return f"""
 cases AS MATERIALIZED (SELECT row_number() OVER () AS case_id, * FROM ({cases})),
 slots AS (
@@ -181,7 +181,8 @@ def predictions(cases: str) -> str:
 predictions AS (
     SELECT *, list_position(margins, list_max(margins)) - 1 AS level
     FROM (
-        SELECT vectors.*, list_transform(weights, lambda w: list_dot_product(w, features)) AS margins
+        SELECT vectors.*,
+               list_transform(weights, lambda w: list_dot_product(w, features)) AS margins
         FROM vectors JOIN models USING (target_id, trained_at)
     )
 )"""

@@ -25,8 +25,9 @@ from jamcast.plans.shared_sql import (
     windows,
 )
 from jamcast.sources.store import Store
-from jamcast.sources.tables import read_tables, stream_table
-from jamcast.streaming import alerts, ingest, live, serving, status, totals
+from jamcast.sources.tables import read_tables, stream_table, table_path
+from jamcast.sources.topic import Topic, read_messages
+from jamcast.streaming import alerts, ingest, live, relay, serving, status, totals
 from jamcast.streaming.runner import Sink
 
 
@@ -53,6 +54,24 @@ SELECT {PACKED_COLUMNS} FROM snapshots
 """
 
 
+def relay_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series after uploaded logs were streamed onto a topic and ingested from it."""
+    store = Store.scratch(spark)
+    topic = Topic(f"{store.path}/topic")
+    readings = stream_table(spark, data_dir, "vehicle_readings")
+    relay.start_relay(readings, topic, store.checkpoint("relay"), interval=None).awaitTermination()
+    ingest.start_ingest(read_messages(spark, topic), store, interval=None).awaitTermination()
+    return store.series.read().drop("day")
+
+
+RELAY_READINGS_SQL = f"""
+WITH {READINGS}
+SELECT repeat('0', 4 - length(monitor_id)) || monitor_id AS monitor_id,
+       date_trunc('minute', ts) AS bucket_ts, sum(speed)::BIGINT AS speed_sum, count(*) AS car_count
+FROM readings GROUP BY 1, 2
+"""
+
+
 def stream_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 20-second totals per sensor, kept current over the stream however late it runs."""
     store = Store.scratch(spark)
@@ -123,7 +142,9 @@ def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_SENSOR_STATUS_SQL = f"""
 WITH {READINGS},
-sensors AS (SELECT monitor_id, max(ts) AS last_ts, count(*) AS total_cars FROM readings GROUP BY ALL)
+sensors AS (
+    SELECT monitor_id, max(ts) AS last_ts, count(*) AS total_cars FROM readings GROUP BY ALL
+)
 SELECT monitor_id, last_ts, total_cars, count(*) AS car_count,
        (sum(speed)::FLOAT / count(*)::FLOAT)::DOUBLE AS avg_speed,
        least(floor(avg_speed / 10), 10)::INTEGER AS level, avg_speed >= 40 AS is_clear
@@ -209,7 +230,7 @@ def messages_to_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "topic_messages")
+    return read_messages(spark, Topic(table_path(data_dir, "topic_messages")))
 
 
 def _ingest(data_dir: str, store: Store, *followers: Sink) -> None:

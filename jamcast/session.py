@@ -21,6 +21,8 @@ SETTINGS = {
     # Split a skewed join even where the next step could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Let Spark drop the checkpoints of a long-running session once nothing uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch runs more plans than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column would dominate the planning of a micro-batch.

@@ -31,6 +31,11 @@ class Folder:
         sizes = {entry.getPath().getName(): entry.getLen() for entry in listing}
         return {entry: size for entry, size in sizes.items() if not entry.startswith(("_", "."))}
 
+    def partition_values(self, column: str, name: str = "") -> list[str]:
+        """The values in the names of a subfolder's ``column=value`` entries."""
+        entries = (entry.partition("=") for entry in self.sizes(name))
+        return [value for prefix, _, value in entries if prefix == column]
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._at(name))

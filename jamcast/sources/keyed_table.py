@@ -1,9 +1,9 @@
 """Upserts on plain Parquet, for clusters without a table format that offers ``MERGE``.
 
 Each write is an ordinary Spark write to a folder of its own, ``write_id=N/day=D``, and counts
-only once a small commit file lists it. Readers take the newest row per key. So a write costs what
-it changes, a stop at any moment leaves the table as it was, and no file is changed or deleted.
-A table has one writer at a time and any number of readers.
+only once a small commit file lists it. Readers take the newest row per key, plus any increments
+written since. So a write costs what it changes, a stop at any moment leaves the table as it was,
+and no file is changed or deleted. A table has one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,7 @@ from jamcast.sources.files import Folder
 FOLD_WIDTH = 8
 TARGET_FILE_BYTES = 64 * 2**20
 _UNDATED = "undated"
+_FLAGS = ("is_deleted", "is_increment")
 
 # Per day, its writes from oldest to newest, each as its id and the number of upserts it holds.
 Writes = dict[str, list[tuple[int, int]]]
@@ -43,6 +44,7 @@ class Batch(NamedTuple):
 class _Commit:
     number: int = 0
     last_write: int = 0
+    has_increments: bool = False
     writes: Writes = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
@@ -66,8 +68,8 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
         self.time_column = time_column
-        self._fields = StructType.fromDDL(schema).fields
-        self.columns = [column.name for column in self._fields]
+        self._types = {c.name: c.dataType.simpleString() for c in StructType.fromDDL(schema)}
+        self.columns = list(self._types)
         self._partitions = ["day"] if time_column else []
         self._known_commit = 0
 
@@ -76,7 +78,7 @@ class KeyedTable:
         return self._resolve(self._latest().writes, spans).select(*self.columns, *self._partitions)
 
     def read_with_origin(self) -> DataFrame:
-        """The current rows, each ``inserted``, ``replaced`` or ``kept`` by the latest upsert."""
+        """The current rows, each ``inserted``, ``replaced`` or ``kept`` by the latest write."""
         commit = self._latest()
         origin = (
             F.when(F.col("write_id") < commit.last_write, "kept")
@@ -108,6 +110,7 @@ class KeyedTable:
             return
         self._fold()
         commit = self._latest()
+        commit.has_increments |= "is_increment" in rows.columns
         rows = self._conform(rows)
         for day in self._write(self._rebalance(rows) if rebalance else rows, commit):
             commit.writes.setdefault(day, []).append((commit.last_write, 1))
@@ -128,9 +131,8 @@ class KeyedTable:
             self.upsert(combine(self.lookup(rows).unionByName(rows.select(*self.columns))), batch)
 
     def add(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Upsert counters: every column outside the key is added to its stored value."""
-        sums = [F.sum(name).alias(name) for name in self.columns if name not in self.keys]
-        self.merge(rows, lambda both: both.groupBy(*self.keys).agg(*sums), batch)
+        """Upsert counters without reading them: each column outside the key is added on."""
+        self.upsert(rows.withColumn("is_increment", F.lit(True)), batch)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -144,7 +146,7 @@ class KeyedTable:
         return sorted(self._latest().writes, key=_midnight)
 
     def compact(self, days: Collection[str], target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Rewrite those of ``days`` that need it into files of about ``target_bytes``, in one job."""
+        """In one job, rewrite the ``days`` that need it into files of about ``target_bytes``."""
         commit = self._latest()
         n_files = {}
         for day, sizes in self.file_sizes().items():
@@ -176,7 +178,7 @@ class KeyedTable:
         """Folders of superseded or abandoned writes, which housekeeping may remove."""
         commit = self._latest()
         used = set(self._folders(commit.writes))
-        write_ids = [int(name.removeprefix("write_id=")) for name in self.folder.sizes()]
+        write_ids = map(int, self.folder.partition_values("write_id"))
         present = [
             self._folder_name(write_id, day)
             for write_id in sorted(write_ids)
@@ -207,7 +209,7 @@ class KeyedTable:
         return rows.where(~F.col("is_deleted"))
 
     def _scan(self, writes: Writes) -> DataFrame:
-        schema = f"{self.schema}, is_deleted boolean, write_id bigint"
+        schema = f"{self.schema}, is_deleted boolean, is_increment boolean, write_id bigint"
         schema += ", day date" if self.time_column else ""
         paths = [f"{self.folder.path}/{name}" for name in self._folders(writes)]
         reader = self.spark.read.schema(schema)
@@ -216,19 +218,29 @@ class KeyedTable:
         return reader.parquet(*paths).withColumn("first_write_id", F.col("write_id"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
+        """One row per key that has the same effect as all of its rows in order."""
         if not self.keys:
             return rows
-        values = [name for name in (*self.columns, "is_deleted") if name not in self.keys]
-        return rows.groupBy(*self.keys, *self._partitions).agg(
-            *[F.max_by(name, "write_id").alias(name) for name in values],
+        group = [*self.keys, *self._partitions]
+        values = [name for name in self.columns if name not in self.keys]
+        combined = [F.max_by(name, "write_id").alias(name) for name in values]
+        if self._latest().has_increments:
+            last_set = F.max(F.when(~F.col("is_increment"), F.col("write_id")).otherwise(0))
+            rows = rows.withColumn("last_set", last_set.over(Window.partitionBy(*group)))
+            counts = (F.col("write_id") >= F.col("last_set")) & ~F.col("is_deleted")
+            combined = [F.sum(F.when(counts, F.col(name))).alias(name) for name in values]
+        return rows.groupBy(*group).agg(
+            *combined,
+            F.max_by("is_deleted", "write_id").alias("is_deleted"),
+            F.bool_and("is_increment").alias("is_increment"),
             F.max("write_id").alias("write_id"),
             F.min("write_id").alias("first_write_id"),
         )
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        deleted = F.col("is_deleted") if "is_deleted" in rows.columns else F.lit(False)
-        typed = [F.col(column.name).cast(column.dataType) for column in self._fields]
-        rows = rows.select(*typed, deleted.alias("is_deleted"))
+        flags = [name if name in rows.columns else f"false AS {name}" for name in _FLAGS]
+        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items()]
+        rows = rows.selectExpr(*typed, *flags)
         return rows.withColumn("day", utc_day(self.time_column)) if self.time_column else rows
 
     def _rebalance(self, rows: DataFrame) -> DataFrame:
@@ -245,7 +257,7 @@ class KeyedTable:
             commit.last_write += 1
         # Spark's default timestamp encoding has no statistics, so filters could skip nothing.
         rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        rows = rows.select(*self.columns, "is_deleted", *self._partitions)
+        rows = rows.select(*self.columns, *_FLAGS, *self._partitions)
         if self.time_column:
             rows = rows.sortWithinPartitions("day", self.time_column)
         path = f"{self.folder.path}/write_id={commit.last_write}"
@@ -283,7 +295,7 @@ class KeyedTable:
     def _days_in(self, write_id: int) -> list[str]:
         if not self.time_column:
             return [_UNDATED]
-        return [name.removeprefix("day=") for name in self.folder.sizes(f"write_id={write_id}")]
+        return self.folder.partition_values("day", f"write_id={write_id}")
 
     def _folder_name(self, write_id: int, day: str) -> str:
         return f"write_id={write_id}" + (f"/day={day}" if self.time_column else "")

@@ -54,7 +54,7 @@ class ModelRegistry:
         return self.load_models().join(self.pointers.read(), MODEL_KEY, "left_semi")
 
     def states(self, models: DataFrame) -> DataFrame:
-        """Whether each model is ``current``, ``replaced`` or ``rejected``, with its saved content."""
+        """Each model as ``current``, ``replaced`` or ``rejected``, with its saved content."""
         saved = self.load_models().select(*MODEL_KEY, "neighbor_ids", "weights")
         pointers = self.pointers.read().select(*MODEL_KEY, F.lit(True).alias("is_current"))
         state = (

@@ -112,6 +112,12 @@ class Store:
         """The saved per-target models."""
         return ModelRegistry(self.spark, f"{self.path}/models")
 
+    def tables(self) -> list[KeyedTable]:
+        """Every table of the store, written or not."""
+        declared = [name for name, value in vars(Store).items() if isinstance(value, _Table)]
+        saved_models = [self.registry.versions, self.registry.pointers]
+        return [getattr(self, name) for name in declared] + saved_models
+
     def checkpoint(self, job: str) -> str:
         """The default checkpoint folder of a streaming job."""
         return f"{self.path}/checkpoints/{job}"

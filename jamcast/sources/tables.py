@@ -10,9 +10,14 @@ from jamcast.schemas import INPUT_TABLES
 from jamcast.sources.files import Folder
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -22,7 +27,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, read as a stream with its declared schema."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
+    return stream_files(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
 def stream_files(

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from jamcast.schemas import MESSAGES
 from jamcast.sources.tables import stream_files
@@ -44,6 +45,19 @@ def publish_messages(messages: DataFrame, topic: Topic) -> None:
     writer.format(topic.format).options(**topic.options).mode("append").save()
 
 
+def publish_stream(messages: DataFrame, topic: Topic) -> DataStreamWriter:
+    """A writer that appends a stream of ``payload`` and ``sent_at`` to a topic.
+
+    A folder gets each message exactly once, but then takes no other writer. Kafka gets each
+    message at least once.
+    """
+    if topic.format == "kafka":
+        writer = to_kafka_records(messages).writeStream.option("topic", topic.location)
+    else:
+        writer = _as_delivered(messages).writeStream.option("path", topic.location)
+    return writer.format(topic.format).options(**topic.options)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages. Partition and offset identify a record.
 
@@ -73,7 +87,10 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 def _as_delivered(messages: DataFrame) -> DataFrame:
     """Add what a broker would: an identity that differs between uploads, and the arrival time."""
-    identity = F.monotonically_increasing_id().bitwiseXOR(F.lit(secrets.randbits(63)))
+    if messages.isStreaming:
+        identity = F.xxhash64(F.uuid())
+    else:
+        identity = F.monotonically_increasing_id().bitwiseXOR(F.lit(secrets.randbits(63)))
     return messages.select(
         identity.alias("message_id"),
         "payload",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jamcast.functions.clock import add_minutes, floor_time
+from jamcast.operators.messages import stamp_time
 from jamcast.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, sliding_stats
 from jamcast.session import cached, side_by_side
 from jamcast.sources.keyed_table import Batch, KeyedTable
@@ -62,28 +63,7 @@ def start_sliding_stats(
         store.windows.add(sliding_stats(readings, size, slide), batch)
 
     checkpoint = checkpoint or store.checkpoint("sliding_stats")
-    return start_stream(messages, reading_sink(store, write), checkpoint, interval)
-
-
-def once_only(seen: KeyedTable, sink: Sink) -> Sink:
-    """A sink for readings that hands each message on to ``sink`` only on its first delivery.
-
-    A redelivery repeats the arrival time too, so a batch is checked against only the stretches of
-    ``seen`` that it touches. That table is written last: until then a replay finds the same
-    messages new, and after that there is nothing left to replay.
-    """
-
-    def write(readings: DataFrame, batch: Batch) -> None:
-        if seen.holds(batch):
-            return
-        fresh = readings.distinct()
-        if not seen.is_new():
-            fresh = fresh.join(seen.lookup(readings), seen.keys, "left_anti")
-        with cached(fresh):
-            sink(fresh, batch)
-            seen.upsert(fresh, batch)
-
-    return write
+    return start_stream(stamp_time(messages), reading_sink(store, write), checkpoint, interval)
 
 
 def start_deduplicated_ingest(
@@ -91,10 +71,14 @@ def start_deduplicated_ingest(
     store: Store,
     checkpoint: str | None = None,
     interval: str | None = BATCH_INTERVAL,
+    disorder: str | None = None,
 ) -> StreamingQuery:
-    """Keep ``store.series`` current, counting a message once however often it is delivered."""
-    sink = reading_sink(store, once_only(store.seen_messages, series_sink(store)))
-    return start_stream(messages, sink, checkpoint or store.checkpoint("deduplicated"), interval)
+    """Keep ``store.series`` current, counting a message once however often it is delivered.
+
+    ``disorder`` is as in ``first_deliveries``.
+    """
+    stream, sink = first_deliveries(messages, store, series_sink(store), disorder)
+    return start_stream(stream, sink, checkpoint or store.checkpoint("deduplicated"), interval)
 
 
 def start_late_cutoff(
@@ -103,11 +87,13 @@ def start_late_cutoff(
     checkpoint: str | None = None,
     interval: str | None = BATCH_INTERVAL,
     grace_minutes: int = 1,
+    disorder: str | None = None,
 ) -> StreamingQuery:
     """Keep ``store.closed_minutes``, whose totals are final ``grace_minutes`` after a minute ends.
 
     Later messages go to ``store.late_messages`` for backfill. Lateness follows from a message's
     own two times and not from a watermark, so a replay of the topic draws the same line.
+    Redeliveries count once; ``disorder`` is as in ``first_deliveries``.
     """
     minute = floor_time("ts")
     is_late = F.col("received_at") >= add_minutes(minute, 1 + grace_minutes)
@@ -124,5 +110,49 @@ def start_late_cutoff(
             lambda: store.late_messages.upsert(readings.where(is_late), batch),
         )
 
-    sink = reading_sink(store, once_only(store.seen_messages, write))
-    return start_stream(messages, sink, checkpoint or store.checkpoint("late_cutoff"), interval)
+    stream, sink = first_deliveries(messages, store, write, disorder)
+    return start_stream(stream, sink, checkpoint or store.checkpoint("late_cutoff"), interval)
+
+
+def first_deliveries(
+    messages: DataFrame, store: Store, sink: Sink, disorder: str | None = None
+) -> tuple[DataFrame, Sink]:
+    """A stream and its sink, which together hand each message's reading to ``sink`` only once.
+
+    By default every id is kept in ``store.seen_messages``, which is right for any row order. If
+    first deliveries follow their arrival times to within ``disorder``, such as ``"10 minutes"``,
+    Spark's state does the same with no table and bounded memory: a redelivery repeats the arrival
+    time, so it is either still remembered or behind the watermark.
+    """
+    stamped = stamp_time(messages)
+    if disorder is None:
+        return stamped, reading_sink(store, _unless_seen(store.seen_messages, sink))
+
+    def write(fresh: DataFrame, batch: Batch) -> None:
+        # Spark saves its state when a batch is read, which must happen once, on a replay too.
+        with cached(fresh):
+            if fresh.count():
+                reading_sink(store, sink)(fresh, batch)
+
+    watermarked = stamped.withWatermark("received_at", disorder)
+    return watermarked.dropDuplicates(["message_id", "received_at"]), write
+
+
+def _unless_seen(seen: KeyedTable, sink: Sink) -> Sink:
+    """A sink that checks readings against just the stretches of ``seen`` that they arrived in.
+
+    That table is written last: until then a replay finds the same messages new, and after that
+    there is nothing left to replay.
+    """
+
+    def write(readings: DataFrame, batch: Batch) -> None:
+        if seen.holds(batch):
+            return
+        fresh = readings.distinct()
+        if not seen.is_new():
+            fresh = fresh.join(seen.lookup(readings), seen.keys, "left_anti")
+        with cached(fresh):
+            sink(fresh, batch)
+            seen.upsert(fresh, batch)
+
+    return write

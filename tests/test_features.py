@@ -62,7 +62,8 @@ def test_salting_hub_sensors_changes_no_row(odd_tables, monkeypatch):
 def test_an_anchor_without_data_is_all_fill_and_later_data_never_leaks(spark):
     series = frame(spark, schemas.SERIES, [("b", at(minute), 10, 1) for minute in (-4, 0, 1)])
     lists = frame(spark, schemas.RELATIONS, ODD_LISTS.items())
-    anchors = frame(spark, "target_id string, anchor_ts timestamp", [("b", at(0))] * 2 + [("x", at())])
+    asked = [("b", at(0)), ("b", at(0)), ("x", at(0))]
+    anchors = frame(spark, "target_id string, anchor_ts timestamp", asked)
     assert rows(features.features_at(series, lists, anchors)) == [("b", at(0), [60] * 3, 0)] * 2
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from jamcast import schemas
 from jamcast.jobs.forecast import forecast
-from jamcast.operators import evaluation, forecasting, skew
+from jamcast.operators import evaluation, fallback, forecasting, skew
 from jamcast.operators.models import gate_sweep, latest_models
 from jamcast.operators.samples import history_samples
 from jamcast.operators.scoring import score
@@ -133,7 +133,8 @@ def test_gates_that_nothing_passes_stay_in_the_sweep(spark):
 
 def test_looking_ahead_feeds_predictions_back_by_each_models_settings(spark, series, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_SHARD", 1)
-    outlook = forecasting.forecast_ahead(series, frame(spark, TUNED_SCHEMA, TUNED_MODELS), at(-2), 4)
+    tuned = frame(spark, TUNED_SCHEMA, TUNED_MODELS)
+    outlook = forecasting.forecast_ahead(series, tuned, at(-2), 4)
     models = [(model[0], *model[3:]) for model in TUNED_MODELS]
     assert rows(outlook) == looked_ahead(SPEEDS, models, at(-2), 4)
 
@@ -144,3 +145,36 @@ def test_ten_minute_outlook_matches_brute_force(spark, data_dir, duck):
     as_of = max(minute for _, minute, _, _ in series)
     expected = looked_ahead(brute_force.means(series), models.fetchall(), as_of, 10)
     assert rows(forecasts.forecast_ten_minutes(spark, data_dir)) == expected
+
+
+def test_each_sensor_falls_back_to_the_best_source_it_has(spark):
+    series = frame(spark, schemas.SERIES, [(sensor, at(0), 15, 1) for sensor in "abc"])
+    lists = [("a", [*"xxaxx"]), ("b", [*"xabcx"]), ("c", [*"cxxxx"])]
+    inputs = (
+        frame(spark, schemas.TARGETS, [(sensor,) for sensor in "abcd"]),
+        series,
+        frame(spark, schemas.RELATIONS, lists),
+        frame(spark, schemas.MODELS, [("a", at(-9), 0.5, ["a"], constant_weights(8, 3))]),
+    )
+    layout = "weights array<array<double>>, intercepts array<double>"
+    shared = [(constant_weights(5, 15), [800.0 * (level == 2) for level in range(11)])]
+    assert rows(fallback.forecast_with_fallback(*inputs, frame(spark, layout, shared), at(0))) == [
+        ("a", at(1), 8, "clear", "own_model"),
+        ("b", at(1), 2, "congested", "shared_model"),
+        ("c", at(1), 1, "congested", "last_minute"),
+        ("d", at(1), 6, "clear", "free_flow"),
+    ]
+    unshared = fallback.forecast_with_fallback(*inputs, frame(spark, layout, []), at(0))
+    assert rows(unshared, "target_id", "source")[1] == ("b", "last_minute")
+
+
+def test_congestion_risk_is_the_logistic_of_the_margin(spark, series):
+    lists = frame(spark, schemas.RELATIONS, [(sensor, [sensor]) for sensor in "abc"])
+    weights = [0.01, -0.02, -0.03]
+    models = [("a", weights, 2.0), ("b", [-1e6] * 3, 0.0)]
+    models = frame(spark, "target_id string, weights array<double>, intercept double", models)
+    margin = 2.0 + sum(w * x for w, x in zip(weights, features(SPEEDS, ["a"], at(1))))
+    assert rows(fallback.congestion_risk(series, lists, models, at(0)), "target_id", "risk") == [
+        ("a", pytest.approx(1 / (1 + math.exp(-margin)))),
+        ("b", 0.0),
+    ]

@@ -24,7 +24,8 @@ def test_mean_is_divided_in_single_precision(spark):
 def test_levels_and_verdicts_at_their_boundaries(spark):
     speeds = [(value,) for value in (0, 9.99, 10, 39.9, 40, 99.9, 100, 189, 1e18, None)]
     level = speed.speed_level()
-    assert evaluate(spark, "avg_speed double", speeds, level) == [0, 0, 1, 3, 4, 9, 10, 10, 10, None]
+    levels = evaluate(spark, "avg_speed double", speeds, level)
+    assert levels == [0, 0, 1, 3, 4, 9, 10, 10, 10, None]
     verdicts = evaluate(spark, "avg_speed double", speeds, speed.verdict(level))
     assert verdicts == ["congested"] * 4 + ["clear"] * 5 + ["no_model"]
 
@@ -32,7 +33,8 @@ def test_levels_and_verdicts_at_their_boundaries(spark):
 def test_only_missing_speeds_are_imputed(spark):
     values = [(0.0, "highway"), (None, "highway"), (None, "Highway"), (None, None)]
     imputed = speed.impute_speed("avg_speed", speed.free_flow_speed("road_class"))
-    assert evaluate(spark, "avg_speed double, road_class string", values, imputed) == [0, 120, 60, 60]
+    speeds = evaluate(spark, "avg_speed double, road_class string", values, imputed)
+    assert speeds == [0, 120, 60, 60]
 
 
 def test_request_times_are_read_strictly(spark):
@@ -55,7 +57,8 @@ def test_request_times_are_read_strictly(spark):
 
 def test_version_names_the_target_and_the_utc_second(spark):
     models = [("0005", datetime(2019, 1, 26, 20, 30)), ("a_b", datetime(1969, 12, 31, 0, 0, 7))]
-    versions = evaluate(spark, "target_id string, trained_at timestamp", models, model.model_version())
+    schema = "target_id string, trained_at timestamp"
+    versions = evaluate(spark, schema, models, model.model_version())
     assert versions == ["0005_20190126203000", "a_b_19691231000007"]
 
 
@@ -67,7 +70,7 @@ def test_gate_is_strict_and_refuses_null_and_nan(spark):
 
 def test_split_follows_the_hash_of_the_key(spark):
     samples = [(target, at(minute)) for target in ("0142", "é") for minute in range(100)]
-    keys = [f"7|{target}|{1749081600 + 60 * minute}" for target in ("0142", "é") for minute in range(100)]
+    keys = [f"7|{target}|{1749081600 + (anchor - at()).seconds}" for target, anchor in samples]
     expected = [int(hashlib.md5(key.encode()).hexdigest()[:8], 16) < 0.3 * 2**32 for key in keys]
     side = model.is_training_row(train_share=0.3, seed=7)
     assert evaluate(spark, "target_id string, anchor_ts timestamp", samples, side) == expected

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from jamcast import schemas
@@ -13,6 +14,7 @@ from jamcast.operators.spans import MAX_SPANS, lookback, spans_of, within
 from jamcast.sources import keyed_table
 from jamcast.sources.files import Folder
 from jamcast.sources.keyed_table import Batch
+from jamcast.sources.reports import read_metrics, write_metrics
 from jamcast.sources.store import Store
 from tests.brute_force import random_series, random_weights
 from tests.support import at, count_shuffles, frame, plan_of, rows
@@ -100,6 +102,17 @@ def test_frequent_upserts_fold_without_reviving_deleted_rows(store, series, monk
     assert len(store.series.read().inputFiles()) == 3
 
 
+@pytest.mark.parametrize("fold_width", [2, 100])
+def test_increments_count_from_the_last_value_that_was_set(store, series, monkeypatch, fold_width):
+    monkeypatch.setattr(keyed_table, "FOLD_WIDTH", fold_width)
+    store.series.add(series(*[(sensor, at(0), 1, 1) for sensor in "abc"]))
+    store.series.upsert(series(("a", at(0), 10, 1)))
+    store.series.upsert(series(("b", at(0), 7, 7)).withColumn("is_deleted", F.lit(True)))
+    for _ in range(4):
+        store.series.add(series(*[(sensor, at(0), 100, 1) for sensor in "abc"]))
+    assert content(store) == [("a", at(0), 410, 5), ("b", at(0), 400, 4), ("c", at(0), 401, 5)]
+
+
 def test_a_log_keeps_repeated_rows_and_can_be_replaced(spark, store, monkeypatch):
     monkeypatch.setattr(keyed_table, "FOLD_WIDTH", 2)
     entry = frame(spark, store.quarantine.schema, [(1, None, at(), at(), "not_json_object")] * 2)
@@ -158,7 +171,7 @@ def test_compaction_survives_a_stop_and_rewrites_closed_days_only(store, series,
 
 def test_the_registry_points_at_the_newest_accepted_model_in_any_order(spark, store):
     accuracies = {0: 0.8, 30: 0.4, 45: 0.0, 50: None, 55: math.nan}
-    models = [("a", at(m), value, [None, "a"], random_weights(6, m)) for m, value in accuracies.items()]
+    models = [("a", at(m), a, [None, "a"], random_weights(6, m)) for m, a in accuracies.items()]
     for published in (models[1:], models[:1], models):
         store.registry.publish(frame(spark, schemas.MODELS, published))
         assert rows(store.registry.current_models(), "version") == [("a_20250605003000",)]
@@ -175,3 +188,16 @@ def test_a_stop_while_publishing_leaves_the_old_model_in_force(spark, store, int
         assert rows(store.registry.current_models(), "trained_at") == [(at(0),)]
     store.registry.publish(new)
     assert rows(store.registry.current_models(), "trained_at") == [(at(1),)]
+
+
+def test_a_report_is_replaced_only_by_a_complete_one(spark, store):
+    def metrics(*values):
+        return frame(spark, "target_id string, accuracy double", values)
+
+    write_metrics(metrics(("gone", 0.1)), store.reports)
+    write_metrics(metrics((' 0,"1" ', 0.5), ("0002", None)), store.reports)
+    with pytest.raises(PySparkException):
+        failing = metrics(("a", 0.2)).withColumn("accuracy", F.raise_error("stop").cast("double"))
+        write_metrics(failing, store.reports)
+    Path(store.reports, "accuracy", "edition=9").mkdir()
+    assert rows(read_metrics(spark, store.reports)) == [(' 0,"1" ', 0.5), ("0002", None)]

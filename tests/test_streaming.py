@@ -3,6 +3,7 @@
 import random
 import time
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -37,8 +38,9 @@ def disorderly_messages():
     """A made-up feed around midnight, with late, redelivered and damaged messages, shuffled."""
     draw = random.Random(4)
     times = [at(0, draw.uniform(-900, 900)) for _ in range(170)] + [at(-9000), at(3000)]
+    delays = [1, 2, 70, 7200]
     messages = [
-        message(i, draw.choice("aabc"), draw.randint(-3, 85), sent_at, draw.choice([1, 2, 70, 7200]))
+        message(i, draw.choice("aabc"), draw.randint(-3, 85), sent_at, draw.choice(delays))
         for i, sent_at in enumerate(times)
     ]
     messages += [(-1, None, at(), at()), (-2, "{", at(), at()), message(-3, "a", 9, at(), 120)]
@@ -169,6 +171,20 @@ def test_redeliveries_count_once_even_if_everything_comes_twice(rehearsal, store
     rehearsal.assert_matches(store.series.read(), streams.STREAM_DEDUP_TOTALS_SQL)
 
 
+def test_an_orderly_topic_is_deduplicated_without_a_table_of_ids(rehearsal, store):
+    once = sorted(set(disorderly_messages()), key=lambda row: row[3])
+    size = len(once) // 3
+    parts = [once[part * size : (part + 1) * size] + once[size - 9 : size] for part in range(3)]
+    rehearsal.run(
+        partial(totals.start_deduplicated_ingest, store=store, interval=None, disorder="1 minute"),
+        "topic_messages",
+        [row for one_of_each in zip(*parts) for row in one_of_each],
+        stop_after=["series"],
+    )
+    rehearsal.assert_matches(store.series.read(), streams.STREAM_DEDUP_TOTALS_SQL)
+    assert store.seen_messages.is_new()
+
+
 def test_late_cutoff_sets_each_late_message_aside_once(rehearsal, store):
     rehearsal.run(
         lambda stream: totals.start_late_cutoff(stream, store, interval=None),
@@ -179,7 +195,8 @@ def test_late_cutoff_sets_each_late_message_aside_once(rehearsal, store):
     rehearsal.assert_matches(store.closed_minutes.read(), streams.STREAM_LATE_CUTOFF_SQL)
     late = rows(store.late_messages.read(), "message_id")
     assert (-3,) in late
-    assert len(late) == len(set(late)) == sum(n for (n,) in rows(store.closed_minutes.read(), "n_late"))
+    n_late = sum(n for (n,) in rows(store.closed_minutes.read(), "n_late"))
+    assert len(late) == len(set(late)) == n_late
 
 
 def test_sensor_status(rehearsal, store):
@@ -243,7 +260,7 @@ def steady_traffic():
     return [*messages, message(99, "a", 5, at(30, 10))]
 
 
-def test_all_three_stages_run_in_a_row_and_resume_between_them(spark, rehearsal, store, monkeypatch):
+def test_three_stages_run_in_a_row_and_resume_between_them(spark, rehearsal, store, monkeypatch):
     rehearsal.provide("topic_messages", steady_traffic())
     deliver(rehearsal.folder, schemas.MESSAGES, steady_traffic())
     relations = frame(spark, schemas.RELATIONS, [("a", ["x", "a"]), ("b", ["b"]), ("c", ["a"])])

@@ -6,6 +6,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from jamcast import schemas
 from jamcast.jobs.train import retrain_weak_models, train
 from jamcast.operators.samples import TrainingSettings
 from jamcast.plans import features, models, training
@@ -15,7 +16,7 @@ from jamcast.sources.reports import read_metrics, read_report
 from jamcast.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import log_loss, lowest_log_loss, prediction
-from tests.support import records, rows
+from tests.support import at, frame, records, rows
 
 HOUR = timedelta(hours=1)
 
@@ -104,10 +105,12 @@ def test_a_run_reports_and_publishes_once_and_leaves_other_models(spark, tiny_di
 
     accepted = {target: fit["version"] for target, fit in fits.items() if fit["accepted"]}
     assert 0 < len(accepted) < len(fits)
-    assert dict(rows(store.registry.current_models(), "target_id", "version")) == pointers | accepted
+    current = rows(store.registry.current_models(), "target_id", "version")
+    assert dict(current) == pointers | accepted
     saved = store.registry.load_models()
     assert saved.count() == n_saved + len(accepted)
-    assert set(rows(saved.where(saved.version.isin(*accepted.values())), "lags", "fill")) == {(2, 80)}
+    fresh = saved.where(saved.version.isin(*accepted.values()))
+    assert set(rows(fresh, "lags", "fill")) == {(2, 80)}
     accuracies = {target: fit["accuracy"] for target, fit in fits.items()}
     assert rows(read_metrics(spark, store.reports)) == sorted(accuracies.items())
     skipped = dict(rows(read_report(spark, store.reports, "skipped_targets", "a string, b string")))
@@ -138,8 +141,8 @@ def test_walk_forward_models_see_only_the_hour_before(spark, tiny_dir, history):
 def test_lag_tuning_marks_one_winner_per_target(spark, tiny_dir, tiny_duck, history, lists, as_of):
     speeds = brute_force.means(tiny_duck.sql(f"WITH {SERIES} FROM series").fetchall())
     samples = [
-        ((t, lags), brute_force.features(speeds, lists[t], anchor, lags), label, anchor <= as_of - HOUR)
-        for t, anchor, _, label in history
+        ((t, lags), brute_force.features(speeds, lists[t], a, lags), label, a <= as_of - HOUR)
+        for t, a, _, label in history
         for lags in (1, 3, 5)
     ]
     splits = {key: split for key, split in splits_of(samples).items() if split.test}
@@ -156,14 +159,15 @@ def test_congestion_risk(spark, tiny_dir, history, as_of):
     fits = by_target(training.train_congestion_risk(spark, tiny_dir))
     for target, fit in fits.items():
         log_odds = np.array([*fit["weights"], fit["intercept"]])
-        errors = [(np.exp(-np.logaddexp(0, -log_odds @ x)) - y) ** 2 for x, y in splits[target].test]
+        tested = splits[target].test
+        errors = [(np.exp(-np.logaddexp(0, -log_odds @ x)) - y) ** 2 for x, y in tested]
         assert fit["brier_score"] == (pytest.approx(np.mean(errors)) if errors else None)
         assert fit["n_congested"] == sum(splits[target].labels)
         fit["weights"] = [0 * log_odds, log_odds]
     assert_fits(fits, splits)
 
 
-def test_shared_model_pools_the_targets_with_a_standard_list(spark, tiny_dir, history, lists, as_of):
+def test_shared_model_pools_the_standard_lists(spark, tiny_dir, history, lists, as_of):
     pooled = [row for row in history if len(lists[row[0]]) == 5 and lists[row[0]][2] == row[0]]
     splits = splits_of(("all", [*x, 1.0], label, a <= as_of - HOUR) for _, a, x, label in pooled)
     (fit,) = records(training.train_shared_model(spark, tiny_dir))
@@ -175,7 +179,7 @@ def test_shared_model_pools_the_targets_with_a_standard_list(spark, tiny_dir, hi
     assert fit["train_loss"] == pytest.approx(loss / fit["n_train"])
 
 
-def test_weak_models_are_replaced_only_by_better_ones(spark, tiny_dir, tiny_duck, held_out, as_of, store):
+def test_weak_models_yield_only_to_better_ones(spark, tiny_dir, tiny_duck, held_out, as_of, store):
     stored = dict(rows(tiny_duck.sql(models.CURRENT_MODELS_SQL), "target_id", "accuracy"))
     scored = tiny_duck.sql(models.SCORE_HISTORY_SQL).fetchall()
     old_hits = Counter(t for t, a, level, label in scored if a > as_of - HOUR and level == label)
@@ -196,3 +200,13 @@ def test_weak_models_are_replaced_only_by_better_ones(spark, tiny_dir, tiny_duck
     assert rows(store.registry.load_models(), "version") == versions
     current = rows(store.registry.current_models(), "target_id", "trained_at")
     assert dict(current) == pointers | promoted
+
+
+def test_a_promoted_model_replaces_one_from_the_same_minute(spark, store):
+    series = [("a", at(m), 75 if m // 3 % 2 else 25, 1) for m in range(-150, 1)]
+    weak = [("a", at(0), 0.1, ["a"], brute_force.constant_weights(10, 3))]
+    store.registry.publish(frame(spark, schemas.MODELS, weak))
+    relations = frame(spark, schemas.RELATIONS, [("a", ["x", "a"])])
+    retrain_weak_models(frame(spark, schemas.SERIES, series), relations, relations, store)
+    current = rows(store.registry.current_models(), "trained_at", "accuracy", "neighbor_ids")
+    assert current == [(at(0, 1), 1.0, ["x", "a"])]
