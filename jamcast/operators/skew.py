@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamcast.functions.clock import utc_day
+from jamcast.session import task_count
 
 ROWS_PER_SHARD = 256
 MAX_SHARDS = 4096
@@ -16,11 +17,11 @@ MAX_HOT_KEYS = 1000
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by ``keys`` into the full number of partitions, ahead of work that dwarfs the rows.
+    """Shuffle by ``keys`` into a fixed number of partitions, ahead of work that dwarfs the rows.
 
     Left to itself, Spark would merge partitions by their bytes and so starve that work of cores.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(task_count(rows), *keys)
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:

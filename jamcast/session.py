@@ -29,6 +29,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+INPUT_BYTES_PER_TASK = 2**20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -59,6 +61,18 @@ def new_workspace(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/jamcast-{uuid.uuid4().hex}"
 
 
+def task_count(rows: DataFrame) -> int:
+    """How many tasks to spread heavy work on ``rows`` over, judged by the size of their inputs.
+
+    That is every core at least, and the session's number of shuffle partitions at most.
+    """
+    spark = rows.sparkSession
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
+    wanted = max(spark.sparkContext.defaultParallelism, n_bytes // INPUT_BYTES_PER_TASK)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
@@ -82,6 +96,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
+    # Spark may leave the partitions of a cached plan unmerged, however small they are.
+    rows = rows.coalesce(task_count(rows))
     try:
         yield rows.persist()
     finally:
