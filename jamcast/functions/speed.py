@@ -20,12 +20,16 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def _single(value: Column | str) -> Column:
+    # Division widens to double, and Spark would drop a bare cast to float under it as lossless.
+    return _column(value).cast("float") * F.expr("1F")
+
+
 def average_speed(
     speed_sum: Column | str = "speed_sum", car_count: Column | str = "car_count"
 ) -> Column:
     """The mean speed per vehicle, at the 32-bit precision that models are trained on."""
-    quotient = F.try_divide(_column(speed_sum).cast("float"), _column(car_count).cast("float"))
-    return quotient.cast("float").cast("double")
+    return F.try_divide(_single(speed_sum), _single(car_count)).cast("float").cast("double")
 
 
 def impute_speed(avg_speed: Column | str, fill: Column | float = FREE_FLOW_SPEED) -> Column:

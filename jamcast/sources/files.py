@@ -23,17 +23,10 @@ class Folder:
         """Whether the location itself is a file."""
         return self._system.isFile(self._at(""))
 
-    def sizes(self, name: str = "") -> dict[str, int]:
-        """The entries of a subfolder with their sizes in bytes, without hidden ones."""
-        if not self.exists(name):
-            return {}
-        listing = self._system.listStatus(self._at(name))
-        sizes = {entry.getPath().getName(): entry.getLen() for entry in listing}
-        return {entry: size for entry, size in sizes.items() if not entry.startswith(("_", "."))}
-
     def partition_values(self, column: str, name: str = "") -> list[str]:
         """The values in the names of a subfolder's ``column=value`` entries."""
-        entries = (entry.partition("=") for entry in self.sizes(name))
+        listing = self._system.listStatus(self._at(name)) if self.exists(name) else []
+        entries = (entry.getPath().getName().partition("=") for entry in listing)
         return [value for prefix, _, value in entries if prefix == column]
 
     def read_text(self, name: str) -> str:

@@ -26,6 +26,7 @@ from jamcast.sources.files import Folder
 
 FOLD_WIDTH = 8
 TARGET_FILE_BYTES = 64 * 2**20
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _UNDATED = "undated"
 _FLAGS = ("is_deleted", "is_increment")
 
@@ -148,12 +149,14 @@ class KeyedTable:
     def compact(self, days: Collection[str], target_bytes: int = TARGET_FILE_BYTES) -> None:
         """In one job, rewrite the ``days`` that need it into files of about ``target_bytes``."""
         commit = self._latest()
-        n_files = {}
-        for day, sizes in self.file_sizes().items():
-            needed = math.ceil(sum(sizes) / target_bytes)
-            n_small = sum(size < target_bytes / 2 for size in sizes)
-            if day in days and (n_small > 1 or len(commit.writes[day]) > 1):
-                n_files[day] = min(needed, len(sizes) - 1)
+        is_small = F.col("length") < target_bytes / 2
+        files = self.files(days).groupBy(F.col("day").cast("string"))
+        census = files.agg(F.count("*"), F.count_if(is_small), F.sum("length")).collect()
+        n_files = {
+            day: min(math.ceil(n_bytes / target_bytes), n_before - 1)
+            for day, n_before, n_small, n_bytes in census
+            if n_small > 1 or len(commit.writes[day]) > 1
+        }
         if not n_files:
             return
         chosen = {day: commit.writes[day] for day in n_files}
@@ -163,16 +166,11 @@ class KeyedTable:
         rows = self._resolve(chosen).repartition(sum(n_files.values()), "day", slot)
         self._rewrite(chosen, rows, commit)
 
-    def file_sizes(self) -> dict[str, list[int]]:
-        """Per ISO date, the sizes in bytes of the data files that make up the day."""
-        return {
-            day: [
-                size
-                for name in self._folders({day: writes})
-                for size in self.folder.sizes(name).values()
-            ]
-            for day, writes in self._latest().writes.items()
-        }
+    def files(self, days: Collection[str] | None = None) -> DataFrame:
+        """The data files that now make up some days, or all, with their ``length`` in bytes."""
+        writes = self._latest().writes
+        chosen = writes if days is None else {day: writes[day] for day in days}
+        return self._load(chosen, "binaryFile", _FILE).drop("content")
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or abandoned writes, which housekeeping may remove."""
@@ -209,13 +207,15 @@ class KeyedTable:
         return rows.where(~F.col("is_deleted"))
 
     def _scan(self, writes: Writes) -> DataFrame:
-        schema = f"{self.schema}, is_deleted boolean, is_increment boolean, write_id bigint"
-        schema += ", day date" if self.time_column else ""
+        stored = f"{self.schema}, is_deleted boolean, is_increment boolean"
+        return self._load(writes, "parquet", stored).withColumn("first_write_id", F.col("write_id"))
+
+    def _load(self, writes: Writes, file_format: str, schema: str) -> DataFrame:
+        schema += ", write_id bigint" + (", day date" if self.time_column else "")
         paths = [f"{self.folder.path}/{name}" for name in self._folders(writes)]
-        reader = self.spark.read.schema(schema)
-        if paths:
-            reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*paths).withColumn("first_write_id", F.col("write_id"))
+        if not paths:
+            return self.spark.read.schema(schema).parquet()
+        return self.spark.read.load(paths, file_format, schema, basePath=self.folder.path)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         """One row per key that has the same effect as all of its rows in order."""

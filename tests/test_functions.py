@@ -11,14 +11,15 @@ from tests.support import at, frame, records
 
 
 def evaluate(spark, schema, values, expression):
-    result = frame(spark, schema, values).select(expression.alias("value"))
+    # Spark evaluates straight on local rows before it optimises, unless something lies between.
+    result = frame(spark, schema, values).coalesce(1).select(expression.alias("value"))
     return [row["value"] for row in records(result)]
 
 
 def test_mean_is_divided_in_single_precision(spark):
-    totals = [(100, 3), (200, 3), (1872, 15), (190, 2), (16_777_217, 1), (5, 0)]
+    totals = [(100, 3), (200, 3), (1872, 15), (190, 2), (10_737_427_928, 185), (5, 0)]
     means = evaluate(spark, "speed_sum bigint, car_count bigint", totals, speed.average_speed())
-    assert means == [33.33333206176758, 66.66666412353516, 124.80000305175781, 95, 2**24, None]
+    assert means == [33.33333206176758, 66.66666412353516, 124.80000305175781, 95, 58_040_148, None]
 
 
 def test_levels_and_verdicts_at_their_boundaries(spark):
