@@ -11,7 +11,7 @@ from jamcast.operators.models import MODEL_KEY
 from jamcast.operators.panels import observed_masks
 from jamcast.operators.samples import attach_label
 from jamcast.operators.scoring import minutes_after, predict, split_by_model_in_force
-from jamcast.operators.skew import hot_keys, salted_join
+from jamcast.operators.skew import fan_out_join, hot_keys
 from jamcast.session import materialize
 
 
@@ -62,7 +62,7 @@ def compare_versions(series: DataFrame, models: DataFrame) -> DataFrame:
     versions = models.select(*MODEL_KEY)
     newest = versions.groupBy("target_id").agg(F.max("trained_at").alias("trained_at"))
     hot = hot_keys(versions, "target_id")
-    masks = salted_join(versions, _unseen_masks(series, newest), hot, MODEL_KEY)
+    masks = fan_out_join(versions, _unseen_masks(series, newest), hot, MODEL_KEY)
     measured = accuracy(predict(series, models, masks, MODEL_KEY), *MODEL_KEY)
     results = materialize(
         versions.join(measured, MODEL_KEY, "left")

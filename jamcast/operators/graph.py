@@ -103,6 +103,7 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, near: Sequence[str] =
 
 
 def _in_blocks(edges: DataFrame, near: Sequence[str]) -> DataFrame:
+    """Cut the edges into numbered blocks. The order is total, so a retried task cuts alike."""
     order = [*near, "src", "dst"]
     block = F.call_function("div", F.monotonically_increasing_id(), F.lit(EDGES_PER_BLOCK))
     ordered = edges.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)

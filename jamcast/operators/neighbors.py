@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jamcast.operators.series import observed_minutes
-from jamcast.operators.skew import hot_keys, salted_join
+from jamcast.operators.skew import fan_out_join, hot_keys
 
 
 def list_status() -> Column:
@@ -44,7 +44,7 @@ def hub_sensors(lists: DataFrame) -> DataFrame:
 def send_to_targets(rows: DataFrame, lists: DataFrame) -> DataFrame:
     """Copy each sensor's rows to every list entry that names it, adding ``target_id``, ``pos``."""
     entries = expand_neighbors(lists).withColumnRenamed("neighbor_id", "monitor_id")
-    return salted_join(entries, rows, hub_sensors(lists), ["target_id", "pos"])
+    return fan_out_join(entries, rows, hub_sensors(lists), ["target_id", "pos"])
 
 
 def neighbor_series(series: DataFrame, lists: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from jamcast.functions.speed import (
     is_clear,
     speed_level,
 )
-from jamcast.operators.skew import with_previous
+from jamcast.operators.skew import spread, with_previous
 from jamcast.operators.spans import time_bounds
 
 
@@ -125,11 +125,10 @@ def fill_missing_minutes(series: DataFrame, monitors: DataFrame) -> DataFrame:
         .where(first <= last)
         .withColumn("first", F.explode(F.sequence(first, last, F.lit(MINUTES_PER_DAY))))
         .select("monitor_id", first, F.least(last, first + MINUTES_PER_DAY - 1).alias("last"))
-        .repartition("monitor_id", "first")
     )
     speed = F.when(minute == last, F.col("avg_speed"))
     return (
-        leading_up.unionByName(overnight, allowMissingColumns=True)
+        leading_up.unionByName(spread(overnight, "monitor_id", "first"), allowMissingColumns=True)
         .join(monitors.select("monitor_id", "road_class"), "monitor_id", "left")
         .withColumn("minute", F.explode(F.sequence(first, last)))
         .select(

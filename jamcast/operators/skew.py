@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,16 +58,19 @@ def to_every_shard(rows: DataFrame, hot: DataFrame) -> DataFrame:
     return salted.withColumn("shard", shard).drop("n_shards")
 
 
-def salted_join(
-    many: DataFrame,
-    other: DataFrame,
-    hot: DataFrame,
-    spread_by: Sequence[str],
-    how: Literal["inner", "left"] = "inner",
+def fan_out_join(
+    many: DataFrame, other: DataFrame, hot: DataFrame, spread_by: Sequence[str]
 ) -> DataFrame:
-    """Join on the key of ``hot``, spreading the rows that ``many`` has for each of the hot keys."""
-    salted = to_one_shard(many, hot, spread_by)
-    return salted.join(to_every_shard(other, hot), [hot.columns[0], "shard"], how).drop("shard")
+    """An inner join on the key of ``hot``, in which each row of ``other`` can match very many.
+
+    The copies of hot rows are shuffled apart first. Salt alone would not do, for if Spark chose to
+    broadcast ``many``, all their matches would come out of the one task that read them.
+    """
+    key = hot.columns[0]
+    ordinary = other.join(F.broadcast(hot), key, "left_anti").withColumn("shard", F.lit(0))
+    copies = to_every_shard(other.join(F.broadcast(hot), key, "left_semi"), hot)
+    salted = ordinary.unionByName(spread(copies, key, "shard"))
+    return to_one_shard(many, hot, spread_by).join(salted, [key, "shard"]).drop("shard")
 
 
 def with_previous(rows: DataFrame, key: str, time: str, value: Column | str) -> DataFrame:

@@ -214,7 +214,7 @@ class KeyedTable:
         schema += ", write_id bigint" + (", day date" if self.time_column else "")
         paths = [f"{self.folder.path}/{name}" for name in self._folders(writes)]
         if not paths:
-            return self.spark.read.schema(schema).parquet()
+            return self.spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
         return self.spark.read.load(paths, file_format, schema, basePath=self.folder.path)
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "3g",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.sql.maxMetadataStringLength": "2000",
             # Lets the many short-lived streams share their generated code.
             "spark.sql.artifact.isolation.enabled": "false",
             # An awkward zone, with summer time and a half-hour offset, that must change nothing.
