@@ -160,7 +160,8 @@ def _ingest_packed(spark: SparkSession, args: Namespace) -> None:
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train, test, gate and publish one model per target."""
     store = Store(spark, args.store)
-    return train(_series(store, args), *_targets(spark, args), store, args.as_of, _settings(args))
+    as_of = args.as_of or (None if args.series else store.series.newest_minute())
+    return train(_series(store, args), *_targets(spark, args), store, as_of, _settings(args))
 
 
 @_command("retrain-weak", _STORE | _TARGETS | _SERIES | _OUTPUT)

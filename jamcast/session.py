@@ -62,7 +62,7 @@ def new_workspace(spark: SparkSession) -> str:
 
 
 def task_count(rows: DataFrame) -> int:
-    """How many tasks to spread heavy work on ``rows`` over, judged by the size of their inputs.
+    """How many tasks to spread heavy work on ``rows`` over, going by the size of their inputs.
 
     That is every core at least, and the session's number of shuffle partitions at most.
     """

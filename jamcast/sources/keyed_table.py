@@ -12,6 +12,7 @@ import json
 import math
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jamcast.functions.clock import HOUR, MINUTES_PER_DAY, floor_time, utc_day
-from jamcast.operators.spans import Span, spans_of, within
+from jamcast.operators.spans import Span, newest_minute, spans_of, within
 from jamcast.session import cached
 from jamcast.sources.files import Folder
 
@@ -49,6 +50,9 @@ class _Commit:
     writes: Writes = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
+    def holds(self, batch: Batch | None) -> bool:
+        return batch is not None and batch.number <= self.batches.get(batch.stream, -1)
+
 
 class KeyedTable:
     """A Parquet table with one row per ``keys``. Without keys it is a log that keeps every row.
@@ -99,7 +103,7 @@ class KeyedTable:
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether a micro-batch has been written already."""
-        return batch is not None and batch.number <= self._latest().batches.get(batch.stream, -1)
+        return self._latest().holds(batch)
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
         """Insert or replace rows, which must be unique by key. A replayed ``batch`` is skipped.
@@ -107,10 +111,10 @@ class KeyedTable:
         A row with a true ``is_deleted`` column removes its key. With ``rebalance=False`` the
         partitioning of ``rows`` decides which files are written.
         """
-        if self.holds(batch):
-            return
-        self._fold()
         commit = self._latest()
+        if commit.holds(batch):
+            return
+        self._fold(commit)
         commit.has_increments |= "is_increment" in rows.columns
         rows = self._conform(rows)
         for day in self._write(self._rebalance(rows) if rebalance else rows, commit):
@@ -146,6 +150,11 @@ class KeyedTable:
         """The ISO dates that hold rows, oldest first."""
         return sorted(self._latest().writes, key=_midnight)
 
+    def newest_minute(self) -> datetime | None:
+        """The last minute that has a row, found by reading the last day alone."""
+        days = [Span(start, start + MINUTES_PER_DAY - 1) for start in map(_midnight, self.days())]
+        return newest_minute(self.read(days[-1:]), self.time_column)
+
     def compact(self, days: Collection[str], target_bytes: int = TARGET_FILE_BYTES) -> None:
         """In one job, rewrite the ``days`` that need it into files of about ``target_bytes``."""
         commit = self._latest()
@@ -264,14 +273,13 @@ class KeyedTable:
         rows.write.partitionBy(*self._partitions).parquet(path)
         return self._days_in(commit.last_write)
 
-    def _fold(self) -> None:
+    def _fold(self, commit: _Commit) -> None:
         """Merge a day's newest writes whenever ``FOLD_WIDTH`` of one generation have piled up.
 
         The number of files that a reader opens, and the number of times that a row is rewritten,
         then grow only with the logarithm of the number of upserts.
         """
         while True:
-            commit = self._latest()
             tails = {
                 day: writes[-FOLD_WIDTH:]
                 for day, writes in commit.writes.items()

@@ -118,7 +118,7 @@ def test_each_kind_of_payload_gets_its_reading_or_reason(spark):
     assert dict(zip(PAYLOADS, outcomes(spark, PAYLOADS))) == PAYLOADS
 
 
-def test_mutated_payloads_are_judged_like_a_standard_parser_does(spark):
+def test_mutated_payloads_fare_as_with_a_standard_parser(spark):
     payloads = mutated_payloads(20_000)
     expected = [expected_outcome(payload) for payload in payloads]
     kinds = Counter(outcome if isinstance(outcome, str) else "valid" for outcome in expected)

@@ -56,6 +56,7 @@ def content(store):
 
 def test_a_table_that_was_never_written_is_empty(store):
     assert content(store) == []
+    assert store.series.newest_minute() is None
 
 
 def test_backfill_replaces_inserts_and_keeps(spark, store, series):
@@ -132,6 +133,7 @@ def test_a_lookback_touches_only_its_days(spark, store, series):
     days = {Path(file).parent.name for file in scanned.inputFiles()}
     assert days == {"day=2025-06-04", "day=2025-06-05"}
 
+    assert store.series.newest_minute().replace(tzinfo=None) == at(DAY)
     filtered = lookback(store.series.read(), at(20))
     assert "2025-06-04" in plan_of(filtered).split("PartitionFilters")[1].split("]")[0]
     assert count_shuffles(filtered) == 0
