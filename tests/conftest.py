@@ -1,6 +1,7 @@
 """The session and data that all tests share."""
 
 import os
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -8,6 +9,8 @@ import pytest
 from jamcast.schemas import INPUT_TABLES
 from jamcast.session import build_session
 from jamcast.sources.store import Store
+from tests import odd_tables
+from tests.support import deliver
 
 
 @pytest.fixture(scope="session")
@@ -56,8 +59,23 @@ def tiny_duck(tiny_dir):
     return _with_views(tiny_dir)
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd_tables")
+    for name, values in odd_tables.build().items():
+        for half in (values[::2], values[1::2]):
+            deliver(folder / f"{name}.parquet", INPUT_TABLES[name], half)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def odd_duck(odd_dir):
+    return _with_views(odd_dir)
+
+
 def _with_views(folder):
     connection = duckdb.connect()
-    for name in INPUT_TABLES:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for table in Path(folder).glob("*.parquet"):
+        files = table / "*.parquet" if table.is_dir() else table
+        connection.read_parquet(str(files)).create_view(table.stem)
     return connection

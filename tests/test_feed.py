@@ -11,11 +11,11 @@ def assert_percentile(value, values, share, tolerance):
     assert sum(other <= value for other in values) >= (share - tolerance) * len(values)
 
 
-def test_speed_percentiles_are_within_a_percent_of_rank(spark, data_dir, duck):
+def test_speed_percentiles_are_within_a_percent_of_rank(spark, odd_dir, odd_duck):
     sql = f"""WITH {READINGS}
         SELECT monitor_id, date_trunc('hour', ts), list(speed) FROM readings GROUP BY ALL"""
-    speeds = {(sensor, hour): values for sensor, hour, values in duck.sql(sql).fetchall()}
-    result = records(feed.speed_percentiles(spark, data_dir))
+    speeds = {(sensor, hour): values for sensor, hour, values in odd_duck.sql(sql).fetchall()}
+    result = records(feed.speed_percentiles(spark, odd_dir))
     assert len(result) == len(speeds)
     for row in result:
         values = speeds[row["monitor_id"], row["hour_ts"]]
@@ -24,13 +24,13 @@ def test_speed_percentiles_are_within_a_percent_of_rank(spark, data_dir, duck):
             assert_percentile(row[name], values, share, 0.01)
 
 
-def test_delay_percentiles_are_within_a_thousandth_of_rank(spark, data_dir, duck):
+def test_delay_percentiles_are_within_a_thousandth_of_rank(spark, odd_dir, odd_duck):
     sql = f"""WITH {MESSAGES}
         SELECT time_bucket(INTERVAL 10 MINUTE, received_at),
                list(epoch_us(received_at) - epoch_us(sent_at))
         FROM checked GROUP BY ALL"""
-    delays = dict(duck.sql(sql).fetchall())
-    result = records(feed.delivery_delay_percentiles(spark, data_dir))
+    delays = dict(odd_duck.sql(sql).fetchall())
+    result = records(feed.delivery_delay_percentiles(spark, odd_dir))
     assert len(result) == len(delays)
     for row in result:
         values = delays[row["window_start"]]
@@ -39,13 +39,13 @@ def test_delay_percentiles_are_within_a_thousandth_of_rank(spark, data_dir, duck
             assert_percentile(row[name], values, share, 0.001)
 
 
-def test_active_sensor_counts_are_within_five_percent(spark, data_dir, duck):
-    exact = duck.sql(
+def test_active_sensor_counts_are_within_five_percent(spark, odd_dir, odd_duck):
+    exact = odd_duck.sql(
         f"""WITH {READINGS}
         SELECT grain, date_trunc(grain, ts) AS start, count(*) AS n, count(DISTINCT monitor_id) AS d
         FROM (SELECT *, unnest(['minute', 'hour', 'day']) AS grain FROM readings) GROUP BY ALL"""
     )
-    estimated = feed.active_sensor_counts(spark, data_dir)
+    estimated = feed.active_sensor_counts(spark, odd_dir)
     for (*period, estimate), (*expected, truth) in zip(rows(estimated), rows(exact), strict=True):
         assert period == expected
         assert abs(estimate - truth) <= max(2, 0.05 * truth)

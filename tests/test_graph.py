@@ -97,3 +97,16 @@ def test_hops_to_congestion_match_brute_force(spark, data_dir, duck):
     assert rows(queries.hops_to_congestion(spark, data_dir)) == [
         (sensor, *best.get(sensor, (None, None))) for sensor in sorted(sensors)
     ]
+
+
+def test_hops_skip_unregistered_sensors_and_jams_of_other_minutes(spark):
+    series = [("a", at(0), 5, 1), ("x", at(0), 5, 1), ("d", at(-1), 5, 1), ("e", at(0), -5, 1)]
+    lists = [("a", ["e"]), ("b", [None, "a", "a"]), ("c", ["b", "x"]), ("d", ["x"]), ("x", ["a"])]
+    reached = network.hops_to_congestion(
+        frame(spark, schemas.SERIES, series),
+        frame(spark, schemas.RELATIONS, lists),
+        frame(spark, schemas.MONITORS, [(sensor, None, None) for sensor in "abcde"]),
+        at(0),
+    )
+    unreachable = [("d", None, None), ("e", None, None)]
+    assert rows(reached) == [("a", 0, "a"), ("b", 1, "a"), ("c", 2, "a"), *unreachable]

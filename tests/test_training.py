@@ -9,14 +9,14 @@ import pytest
 from jamcast import schemas
 from jamcast.jobs.train import retrain_weak_models, train
 from jamcast.operators.samples import TrainingSettings
-from jamcast.plans import features, models, training
+from jamcast.plans import features, forecasts, models, streams, training
 from jamcast.plans.inputs import training_tables
-from jamcast.plans.shared_sql import IS_TRAIN, SERIES
+from jamcast.plans.shared_sql import IS_TRAIN, LIVE_SERIES, SERIES
 from jamcast.sources.reports import read_metrics, read_report
 from jamcast.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import log_loss, lowest_log_loss, prediction
-from tests.support import at, frame, records, rows
+from tests.support import MINUTE, at, frame, records, rows
 
 HOUR = timedelta(hours=1)
 
@@ -60,13 +60,13 @@ def assert_fits(fits, splits, max_gap=0.005):
 
 
 @pytest.fixture(scope="module")
-def as_of(tiny_duck):
-    return tiny_duck.sql(f"WITH {SERIES} SELECT max(bucket_ts) FROM series").fetchall()[0][0]
+def as_of(odd_duck):
+    return odd_duck.sql(f"WITH {SERIES} SELECT max(bucket_ts) FROM series").fetchall()[0][0]
 
 
 @pytest.fixture(scope="module")
-def history(tiny_duck):
-    return tiny_duck.sql(features.HISTORY_SAMPLES_SQL).fetchall()
+def history(odd_duck):
+    return odd_duck.sql(features.HISTORY_SAMPLES_SQL).fetchall()
 
 
 @pytest.fixture(scope="module")
@@ -75,27 +75,32 @@ def held_out(history, as_of):
 
 
 @pytest.fixture(scope="module")
-def lists(tiny_duck):
-    return dict(tiny_duck.sql("FROM monitor_relations").fetchall())
+def lists(odd_duck):
+    return dict(odd_duck.sql("FROM monitor_relations").fetchall())
+
+
+@pytest.fixture(scope="module")
+def speeds(odd_duck):
+    return brute_force.means(odd_duck.sql(f"WITH {SERIES} FROM series").fetchall())
 
 
 def by_target(result):
     return {row["target_id"]: row for row in records(result)}
 
 
-def test_last_hour_models(spark, tiny_dir, tiny_duck, as_of):
+def test_last_hour_models(spark, odd_dir, odd_duck, as_of):
     sql = f"SELECT target_id, features, label, {IS_TRAIN} FROM ({features.TRAINING_SAMPLES_SQL})"
-    fits = by_target(training.train_sensor_models(spark, tiny_dir))
-    assert_fits(fits, splits_of(tiny_duck.sql(sql).fetchall()))
+    fits = by_target(training.train_sensor_models(spark, odd_dir))
+    assert_fits(fits, splits_of(odd_duck.sql(sql).fetchall()))
     for target, fit in fits.items():
         assert fit["version"] == f"{target}_{as_of:%Y%m%d%H%M%S}"
         assert fit["accepted"] is bool(fit["accuracy"])
 
 
-def test_a_run_reports_and_publishes_once_and_leaves_other_models(spark, tiny_dir, store, as_of):
-    series, relations, targets = training_tables(spark, tiny_dir)
+def test_a_run_reports_and_publishes_once_and_leaves_other_models(spark, odd_dir, store, as_of):
+    series, relations, targets = training_tables(spark, odd_dir)
     targets = targets.union(spark.sql("SELECT 'unlisted '"))
-    store.registry.publish(read_table(spark, tiny_dir, "trained_models"))
+    store.registry.publish(read_table(spark, odd_dir, "trained_models"))
     pointers = dict(rows(store.registry.current_models(), "target_id", "version"))
     n_saved = store.registry.load_models().count()
 
@@ -118,8 +123,8 @@ def test_a_run_reports_and_publishes_once_and_leaves_other_models(spark, tiny_di
     assert sorted([*skipped, *fits]) == [target for (target,) in rows(targets.distinct())]
 
 
-def test_history_models(spark, tiny_dir, held_out):
-    fits = by_target(training.train_history_models(spark, tiny_dir))
+def test_history_models(spark, odd_dir, held_out):
+    fits = by_target(training.train_history_models(spark, odd_dir))
     assert_fits(fits, held_out)
     for target, split in held_out.items():
         majority = np.bincount(split.labels).argmax()
@@ -127,36 +132,35 @@ def test_history_models(spark, tiny_dir, held_out):
         assert fits[target]["majority_accuracy"] == (pytest.approx(np.mean(hits)) if hits else None)
 
 
-def test_walk_forward_models_see_only_the_hour_before(spark, tiny_dir, history):
+def test_walk_forward_models_see_only_the_hour_before(spark, odd_dir, history):
     samples = [
         ((target, anchor.replace(minute=0) + is_train * HOUR), x, label, is_train)
         for target, anchor, x, label in history
         for is_train in (False, True)
     ]
     splits = {key: split for key, split in splits_of(samples).items() if split.test}
-    result = records(training.walk_forward_backtest(spark, tiny_dir))
+    result = records(training.walk_forward_backtest(spark, odd_dir))
     assert_fits({(row["target_id"], row["hour_ts"]): row for row in result}, splits)
 
 
-def test_lag_tuning_marks_one_winner_per_target(spark, tiny_dir, tiny_duck, history, lists, as_of):
-    speeds = brute_force.means(tiny_duck.sql(f"WITH {SERIES} FROM series").fetchall())
+def test_lag_tuning_marks_one_winner_per_target(spark, odd_dir, history, speeds, lists, as_of):
     samples = [
         ((t, lags), brute_force.features(speeds, lists[t], a, lags), label, a <= as_of - HOUR)
         for t, a, _, label in history
         for lags in (1, 3, 5)
     ]
     splits = {key: split for key, split in splits_of(samples).items() if split.test}
-    result = records(training.tune_lag_count(spark, tiny_dir))
+    result = records(training.tune_lag_count(spark, odd_dir))
     fits = {(row["target_id"], row["lags"]): row for row in result}
     assert_fits(fits, splits)
     for (target, lags), fit in fits.items():
         assert fit["is_best"] == (lags == max((1, 3, 5), key=lambda n: fits[target, n]["accuracy"]))
 
 
-def test_congestion_risk(spark, tiny_dir, history, as_of):
+def test_congestion_risk(spark, odd_dir, history, speeds, lists, as_of):
     samples = [(t, [*x, 1.0], int(label < 4), a <= as_of - HOUR) for t, a, x, label in history]
     splits = {t: split for t, split in splits_of(samples).items() if len(set(split.labels)) == 2}
-    fits = by_target(training.train_congestion_risk(spark, tiny_dir))
+    fits = by_target(training.train_congestion_risk(spark, odd_dir))
     for target, fit in fits.items():
         log_odds = np.array([*fit["weights"], fit["intercept"]])
         tested = splits[target].test
@@ -166,11 +170,17 @@ def test_congestion_risk(spark, tiny_dir, history, as_of):
         fit["weights"] = [0 * log_odds, log_odds]
     assert_fits(fits, splits)
 
+    risks = dict(rows(forecasts.forecast_congestion_risk(spark, odd_dir), "target_id", "risk"))
+    assert risks.keys() == fits.keys()
+    for target, risk in risks.items():
+        vector = [*brute_force.features(speeds, lists[target], as_of + MINUTE), 1.0]
+        assert risk == pytest.approx(np.exp(-np.logaddexp(0, -fits[target]["weights"][1] @ vector)))
 
-def test_shared_model_pools_the_standard_lists(spark, tiny_dir, history, lists, as_of):
+
+def test_shared_model_pools_the_standard_lists(spark, odd_dir, history, speeds, lists, as_of):
     pooled = [row for row in history if len(lists[row[0]]) == 5 and lists[row[0]][2] == row[0]]
     splits = splits_of(("all", [*x, 1.0], label, a <= as_of - HOUR) for _, a, x, label in pooled)
-    (fit,) = records(training.train_shared_model(spark, tiny_dir))
+    (fit,) = records(training.train_shared_model(spark, odd_dir))
     assert np.shape(fit["weights"]) == (11, 15)
     assert fit["n_targets"] == len({target for target, a, _, _ in pooled if a <= as_of - HOUR})
     fit["weights"] = np.column_stack([fit["weights"], fit["intercepts"]])
@@ -178,15 +188,41 @@ def test_shared_model_pools_the_standard_lists(spark, tiny_dir, history, lists,
     loss = log_loss(fit["weights"], splits["all"].x, splits["all"].labels)
     assert fit["train_loss"] == pytest.approx(loss / fit["n_train"])
 
-
-def test_weak_models_yield_only_to_better_ones(spark, tiny_dir, tiny_duck, held_out, as_of, store):
-    stored = dict(rows(tiny_duck.sql(models.CURRENT_MODELS_SQL), "target_id", "accuracy"))
-    scored = tiny_duck.sql(models.SCORE_HISTORY_SQL).fetchall()
+    outlook = by_target(forecasts.forecast_with_fallback(spark, odd_dir))
+    assert len(outlook) == 10
+    assert {t: row["level"] for t, row in outlook.items() if row["source"] == "shared_model"} == {
+        t: prediction(fit["weights"], [*brute_force.features(speeds, lists[t], as_of + MINUTE), 1])
+        for t in ("0003", "0004")
+    }
+
+
+def test_models_trained_straight_from_the_topic(spark, odd_dir, odd_duck, lists):
+    sql = f"""WITH {LIVE_SERIES}
+        SELECT monitor_id AS target_id, bucket_ts AS anchor_ts, avg_speed, level, {IS_TRAIN}
+        FROM observed"""
+    minutes = odd_duck.sql(sql).fetchall()
+    speeds = {(sensor, minute): speed for sensor, minute, speed, _, _ in minutes}
+    results = by_target(streams.messages_to_forecasts(spark, odd_dir))
+    assert {row["anchor_ts"] for row in results.values()} == {at(14)}
+    splits = splits_of(
+        (target, brute_force.features(speeds, lists[target], anchor), label, is_train)
+        for target, anchor, _, label, is_train in minutes
+        if target in results and anchor < at(14)
+    )
+    assert_fits({t: row for t, row in results.items() if row["weights"]}, splits)
+    for target, row in results.items():
+        vector = brute_force.features(speeds, lists[target], at(14))
+        assert row["level"] == (prediction(row["weights"], vector) if row["accuracy"] else None)
+
+
+def test_weak_models_yield_only_to_better_ones(spark, odd_dir, odd_duck, held_out, as_of, store):
+    stored = dict(rows(odd_duck.sql(models.CURRENT_MODELS_SQL), "target_id", "accuracy"))
+    scored = odd_duck.sql(models.SCORE_HISTORY_SQL).fetchall()
     old_hits = Counter(t for t, a, level, label in scored if a > as_of - HOUR and level == label)
-    store.registry.publish(read_table(spark, tiny_dir, "trained_models"))
+    store.registry.publish(read_table(spark, odd_dir, "trained_models"))
     pointers = dict(rows(store.registry.current_models(), "target_id", "trained_at"))
 
-    fits = by_target(retrain_weak_models(*training_tables(spark, tiny_dir), store))
+    fits = by_target(retrain_weak_models(*training_tables(spark, odd_dir), store))
     assert_fits(fits, {t: s for t, s in held_out.items() if s.test and stored.get(t, 0) <= 0.7})
     for target, fit in fits.items():
         old = old_hits[target] / fit["n_test"] if target in stored else None
@@ -196,7 +232,7 @@ def test_weak_models_yield_only_to_better_ones(spark, tiny_dir, tiny_duck, held_
     promoted = {target: as_of for target, fit in fits.items() if fit["promoted"]}
     assert promoted
     versions = rows(store.registry.load_models(), "version")
-    retrain_weak_models(*training_tables(spark, tiny_dir), store)
+    retrain_weak_models(*training_tables(spark, odd_dir), store)
     assert rows(store.registry.load_models(), "version") == versions
     current = rows(store.registry.current_models(), "target_id", "trained_at")
     assert dict(current) == pointers | promoted
