@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamcast.functions.clock import HOUR, floor_time, utc_day
-from jamcast.functions.speed import is_clear
+from jamcast.functions.speed import impute_speed, is_clear, speed_level
 from jamcast.operators.models import MODEL_KEY
-from jamcast.operators.panels import observed_masks
+from jamcast.operators.panels import BLOCK_MINUTES, observed_masks, speed_blocks
 from jamcast.operators.samples import attach_label
 from jamcast.operators.scoring import minutes_after, predict, split_by_model_in_force
 from jamcast.operators.skew import fan_out_join, hot_keys
@@ -20,6 +20,22 @@ def accuracy(scored: DataFrame, *keys: Column | str) -> DataFrame:
     return scored.groupBy(*keys).agg(*_hit_counts(), _hit_rate())
 
 
+def persistence_baseline(series: DataFrame) -> DataFrame:
+    """Per sensor, the accuracy of guessing that each minute repeats the level of the one before."""
+    own_minutes = F.posexplode(F.slice("speeds", 2, BLOCK_MINUTES)).alias("offset", "avg_speed")
+    guess = speed_level(impute_speed(F.get("speeds", "offset")))
+    right_verdicts = F.count_if(is_clear("level") == is_clear("label")) / F.count("*")
+    return (
+        speed_blocks(series, depth=1)
+        .select("monitor_id", "speeds", own_minutes)
+        .dropna(subset="avg_speed")
+        .select("monitor_id", guess.alias("level"), speed_level().alias("label"))
+        .groupBy("monitor_id")
+        .agg(*_hit_counts(), _hit_rate(), right_verdicts.alias("verdict_accuracy"))
+        .withColumnRenamed("n_scored", "n_minutes")
+    )
+
+
 def score_history(series: DataFrame, models: DataFrame) -> DataFrame:
     """The predicted ``level`` and true ``label`` of every observed minute. One model per target."""
     return predict(series, models, observed_masks(series)).drop("n_observed")

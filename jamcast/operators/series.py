@@ -18,7 +18,6 @@ from jamcast.functions.clock import (
     utc_day,
 )
 from jamcast.functions.speed import (
-    FREE_FLOW_SPEED,
     average_speed,
     free_flow_speed,
     impute_speed,
@@ -237,29 +236,6 @@ def congestion_episodes(series: DataFrame) -> DataFrame:
     return minute_runs(cells, ["monitor_id"], {"car_count": F.sum, "min_level": F.min})
 
 
-def persistence_baseline(series: DataFrame) -> DataFrame:
-    """Per sensor, the accuracy of guessing that each minute repeats the level of the one before."""
-    levels = observed_minutes(series).select(
-        "monitor_id",
-        "bucket_ts",
-        epoch_minute("bucket_ts").alias("minute"),
-        speed_level().alias("level"),
-    )
-    follows = F.col("previous.minute") == F.col("minute") - 1
-    guess = F.when(follows, F.col("previous.level")).otherwise(speed_level(F.lit(FREE_FLOW_SPEED)))
-    n_correct = F.count_if(guess == F.col("level"))
-    return (
-        with_previous(levels, "monitor_id", "bucket_ts", F.struct("minute", "level"))
-        .groupBy("monitor_id")
-        .agg(
-            F.count("*").alias("n_minutes"),
-            n_correct.alias("n_correct"),
-            (n_correct / F.count("*")).alias("accuracy"),
-            (F.count_if(is_clear(guess) == is_clear()) / F.count("*")).alias("verdict_accuracy"),
-        )
-    )
-
-
 def _is_congested() -> Column:
     return ~is_clear(speed_level())
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jamcast.operators import series
+from jamcast.operators import evaluation, series
 from jamcast.plans.shared_sql import NEWEST_MINUTE, SERIES
 from jamcast.sources.tables import read_table, read_tables
 
@@ -143,7 +143,7 @@ GROUP BY monitor_id, run
 
 def persistence_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor, the accuracy of repeating the last minute's level, which a model must beat."""
-    return series.persistence_baseline(read_table(spark, data_dir, "minute_series"))
+    return evaluation.persistence_baseline(read_table(spark, data_dir, "minute_series"))
 
 
 PERSISTENCE_BASELINE_SQL = f"""

@@ -24,8 +24,9 @@ from jamcast.plans.shared_sql import (
     predictions,
     windows,
 )
+from jamcast.session import task_count
 from jamcast.sources.store import Store
-from jamcast.sources.tables import read_tables, stream_table, table_path
+from jamcast.sources.tables import read_table, read_tables, stream_table, table_path
 from jamcast.sources.topic import Topic, read_messages
 from jamcast.streaming import alerts, ingest, live, relay, serving, status, totals
 from jamcast.streaming.runner import Sink
@@ -85,7 +86,11 @@ STREAM_SLIDING_STATS_SQL = f"WITH {MESSAGES}, {windows('valid', 'sent_at')} SELE
 def stream_window_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding 20-second totals on arrival time, held in Spark's state behind a watermark."""
     store = Store.scratch(spark)
-    readings = extract_readings(_topic(spark, data_dir), time_source="received_at")
+    # Every shuffle partition gets a state store, so their number is fitted to the input.
+    sized = spark.newSession()
+    n_partitions = task_count(read_table(spark, data_dir, "topic_messages"))
+    sized.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    readings = extract_readings(_topic(sized, data_dir), time_source="received_at")
     totals.start_watermarked_stats(readings, store, interval=None).awaitTermination()
     return store.windows.read().drop("day")
 

@@ -2,6 +2,7 @@
 
 from jamcast import schemas
 from jamcast.operators import series as operators
+from jamcast.operators.evaluation import persistence_baseline
 from tests.support import at, frame, plan_of, rows
 
 DAY = 1440
@@ -51,7 +52,7 @@ def test_outages_start_at_thirty_minutes_and_reach_the_ends_of_the_period(spark)
 def test_persistence_looks_back_exactly_one_minute(spark):
     series = [("a", at(-1), 20, 1), ("a", at(0), 25, 1), ("a", at(2), 20, 1), ("a", at(9), 65, 1)]
     series += [("a", at(10), 45, 1)]
-    baseline = operators.persistence_baseline(frame(spark, schemas.SERIES, series))
+    baseline = persistence_baseline(frame(spark, schemas.SERIES, series))
     assert rows(baseline) == [("a", 5, 2, 0.4, 0.6)]
 
 
