@@ -10,6 +10,8 @@ Edges have the string columns ``src`` and ``dst``.
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 from jamcast.kernels.graph import block_components, block_distances
 from jamcast.session import materialize, write_scratch
 
-EDGES_PER_BLOCK = 500_000
+EDGES_PER_BLOCK = 1_000_000
+PASSES_ON_SMALL_BLOCKS = 4
 
 _NO_BLOCK = -1
 
@@ -81,7 +84,12 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, near: Sequence[str] =
             F.lit(_NO_BLOCK).cast("bigint").alias("found_in"),
         )
     )
-    while True:
+    for n_passes in itertools.count():
+        if n_passes == PASSES_ON_SMALL_BLOCKS:
+            # Paths keep changing blocks, so fewer and fuller blocks are worth the lost parallelism.
+            n_blocks = math.ceil(edges.count() / EDGES_PER_BLOCK)
+            edges = materialize(_in_blocks(edges, near, n_blocks))
+            known = known.withColumn("found_in", F.when(F.col("found_in").isNotNull(), _NO_BLOCK))
         news = known.where(F.col("found_in").isNotNull()).withColumnRenamed("node", "dst")
         seeds = materialize(edges.join(news, "dst").where(F.col("found_in") != F.col("block")))
         if seeds.isEmpty():
@@ -102,9 +110,9 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, near: Sequence[str] =
         )
 
 
-def _in_blocks(edges: DataFrame, near: Sequence[str]) -> DataFrame:
+def _in_blocks(edges: DataFrame, near: Sequence[str], n_tasks: int | None = None) -> DataFrame:
     """Cut the edges into numbered blocks. The order is total, so a retried task cuts alike."""
     order = [*near, "src", "dst"]
     block = F.call_function("div", F.monotonically_increasing_id(), F.lit(EDGES_PER_BLOCK))
-    ordered = edges.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.select("src", "dst", block.alias("block"))
+    ranges = edges.select(*order).repartitionByRange(*([n_tasks, *order] if n_tasks else order))
+    return ranges.sortWithinPartitions(*order).withColumn("block", block)

@@ -63,6 +63,12 @@ def test_distances_follow_direction_and_prefer_the_smallest_source(spark, monkey
     assert rows(reached) == sorted((node, *best) for node, best in expected.items())
 
 
+def test_a_long_chain_with_scattered_ids_does_not_take_a_pass_per_hop(spark):
+    chain = spark.range(60_000).selectExpr("md5(string(id + 1)) AS src", "md5(string(id)) AS dst")
+    reached = graph.nearest_sources(chain, spark.sql("SELECT md5('0') AS node"))
+    assert rows(reached, "hops") == [(hops,) for hops in range(60_001)]
+
+
 def test_sensors_without_usable_links_are_networks_of_one(spark):
     monitors = frame(spark, schemas.MONITORS, [(sensor, None, None) for sensor in "abc"])
     lists = [("a", ["a", "x", None]), ("b", ["x"]), ("x", ["a", "b"]), ("c", None)]
