@@ -5,7 +5,7 @@ are instead cut into blocks of bounded size that keep nearby edges together. A t
 can inside its block, and Spark passes are spent only on what crosses between blocks. A node with
 a huge number of edges is simply split over many blocks.
 
-Edges have the string columns ``src`` and ``dst``.
+Edges have the columns ``src`` and ``dst``, of one type.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
     """
     is_link = F.col("src") != F.col("dst")
     edges = materialize(edges.where(is_link))
+    node = edges.schema["src"].dataType.simpleString()
     merges: list[DataFrame] = []
     while not edges.isEmpty():
         ranks = {f"{end}_rank": F.xxhash64(end, F.lit(len(merges))) for end in ("src", "dst")}
@@ -44,7 +45,7 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
             _in_blocks(edges, () if merges else near)
             .withColumns(ranks)
             .groupBy("block")
-            .applyInArrow(block_components, "node string, root string, root_rank bigint")
+            .applyInArrow(block_components, f"node {node}, root {node}, root_rank bigint")
         )
         lowest = F.min(F.struct("root_rank", "root"))["root"]
         merged = materialize(stars.groupBy("node").agg(lowest.alias("component")))
