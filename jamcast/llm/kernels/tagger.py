@@ -20,6 +20,7 @@ _NO_CUE = 0
 _BLAME_STEPS = 15
 _BLAME_PRIOR_DOCUMENTS = 3.0
 _MIN_BLAME = 0.04
+_BACKGROUND = 0.01
 _SCORE_PENALTY = 0.02
 _SCORE_STEPS = 40
 
@@ -169,7 +170,8 @@ def _apply_marks(tagged: np.ndarray, tokens: Tokens, marked: Sequence[list[dict]
 
 def _summaries(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Per text: a constant, the expected number of toxic tokens, and the number of all tokens."""
-    expected = reduce_lists(np.add, marginals, offsets)
+    # Left in, the slight chance of every ordinary word would add up in a long text.
+    expected = reduce_lists(np.add, marginals * (marginals > _BACKGROUND), offsets)
     return np.c_[np.ones(len(expected)), np.log1p(expected), np.log1p(np.diff(offsets) / 1000)]
 
 
