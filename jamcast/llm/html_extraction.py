@@ -46,11 +46,11 @@ def fit_block_labeller(
 
 
 def extract_main_text(pages: DataFrame, labeller: Network) -> DataFrame:
-    """Add or replace ``text``, ``n_chars``, ``n_blocks`` and ``n_kept_blocks``, from whole ``html``.
+    """Add or replace ``text``, ``n_chars``, ``n_blocks`` and ``n_kept_blocks``, from ``html``.
 
-    The text is the article without menus, headers, footers, sidebars, notices, adverts, forms,
-    scripts and reader comments. Character references are decoded, white space becomes one space,
-    and blocks are joined by one space in page order.
+    Pages are read whole. The text is the article without menus, headers, footers, sidebars,
+    notices, adverts, forms, scripts and reader comments. Character references are decoded, white
+    space becomes one space, and blocks are joined by one space in page order.
 
     A null page, or one without an article, has the empty text. Rows are handled one by one.
     """

@@ -49,7 +49,9 @@ _FURNITURE_WORDS = frozenset(
 )
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # The groups of tags that a path vector tells apart. Any other tag counts as a plain container.
-_TAG_GROUPS = ("p", "h1", "h2 h3 h4 h5 h6", "ul ol dl", "li dd dt", "table", "td th", "blockquote pre")
+_TAG_GROUPS = (
+    "p", "h1", "h2 h3 h4 h5 h6", "ul ol dl", "li dd dt", "table", "td th", "blockquote pre"
+)
 _GROUP_BIT = {tag: 1 << bit for bit, tags in enumerate(_TAG_GROUPS) for tag in tags.split()}
 
 _MARKUP = re.compile(
@@ -64,7 +66,7 @@ _LAYOUT_SWITCH = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # A vector begins with what the markup itself says: furniture, main content, and content elsewhere.
-FURNITURE, CONTENT, OUTSIDE_CONTENT = MARKUP_CLUES = range(3)
+FURNITURE, CONTENT, OUTSIDE_CONTENT = range(3)
 
 
 class Blocks(NamedTuple):
@@ -105,7 +107,7 @@ def read_blocks(pages: Sequence[str | None]) -> Blocks:
         n_blocks.append(len(leaves))
     column = pa.array(texts, pa.string())
     described = np.array(rows, np.float32).reshape(-1, 14)
-    tags = described[:, -2:, None].astype(np.int32) >> np.arange(len(_TAG_GROUPS), dtype=np.int32) & 1
+    tags = described[:, -2:, None].astype(int) >> np.arange(len(_TAG_GROUPS)) & 1
     parts = [
         described[:, :-5],
         np.log1p(np.minimum(described[:, -5:-2], (4, 4, 1000))) / (1.6, 1.6, 7),
@@ -157,7 +159,8 @@ def _scan(page: str) -> tuple[list[_Element], list[_Leaf]]:
         elif tag not in _INLINE or (attributes and current.tag != "pre" and _clues(attributes)[0]):
             if pieces:
                 end_leaf()
-            while (current.tag == "p" and tag not in _INLINE) or tag in _ENDED_BY.get(current.tag, ()):
+            is_block = tag not in _INLINE
+            while (current.tag == "p" and is_block) or tag in _ENDED_BY.get(current.tag, ()):
                 close()
             if tag not in _VOID:
                 elements.append(current := _open(tag, attributes, current))
@@ -202,7 +205,9 @@ def _describe(elements: list[_Element], leaves: list[_Leaf]) -> list[tuple]:
     n_chars = elements[0].n_chars
     for element in elements[1:]:
         wraps_page = element.holds_headline and element.n_chars > 0.8 * n_chars
-        element.is_furniture = element.parent.is_furniture or (element.is_furniture and not wraps_page)
+        element.is_furniture = element.parent.is_furniture or (
+            element.is_furniture and not wraps_page
+        )
 
     ranks = (leaf.element.content_rank for leaf in leaves if not leaf.element.is_furniture)
     best_rank = max(ranks, default=0)
@@ -235,6 +240,7 @@ def _word_vectors(column: pa.Array) -> np.ndarray:
     """The share of each block's words that falls into each hash bucket."""
     texts = Texts(column, lower_ascii=True)
     starts, ends, offsets = texts.words()
-    cells = owners(offsets) * WORD_BUCKETS + (texts.hash(starts, ends) % WORD_BUCKETS).view(np.int64)
+    buckets = (texts.hash(starts, ends) % WORD_BUCKETS).view(np.int64)
+    cells = owners(offsets) * WORD_BUCKETS + buckets
     counts = np.bincount(cells, minlength=len(column) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     return counts / (np.diff(offsets)[:, None] + 4)

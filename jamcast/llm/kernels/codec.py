@@ -37,7 +37,11 @@ class Codec:
         model = definition["model"]
         self.special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         self.byte_of = {character: byte for byte, character in enumerate(_byte_alphabet())}
-        names = [character + end for end in ("", model["end_of_word_suffix"]) for character in self.byte_of]
+        names = [
+            character + end
+            for end in ("", model["end_of_word_suffix"])
+            for character in self.byte_of
+        ]
         numbers = {name: number for number, name in enumerate(names)}
         merges = []
         for left, right in model["merges"]:
@@ -59,7 +63,9 @@ class Codec:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The labels of the arcs that the ids name, joined by spaces. Unknown ids are skipped."""
         numbers = ids.flatten().fill_null(-1).to_numpy()
-        labels = self.labels.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(self.labels))))
+        labels = self.labels.take(
+            pa.array(numbers, mask=(numbers < 0) | (numbers >= len(self.labels)))
+        )
         offsets = list_offsets(ids)
         skipped = np.flatnonzero(labels.is_null().to_numpy(zero_copy_only=False))
         known = as_lists(labels.drop_null(), offsets - np.searchsorted(skipped, offsets))

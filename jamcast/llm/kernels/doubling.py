@@ -64,7 +64,9 @@ class _Block:
         """Begin the round of ``offsets[0]``."""
         positions = self.positions(offsets[1:])
         codes, n_codes = _codes(ranks)
-        self.pair_numbers, n_pairs = _codes(codes[positions] * np.int64(n_codes) + codes[positions + offsets[0]])
+        self.pair_numbers, n_pairs = _codes(
+            codes[positions] * np.int64(n_codes) + codes[positions + offsets[0]]
+        )
         # Stretches ascend by document, so a pair's first and last position bound its documents.
         first, last = np.full(n_pairs, len(ranks)), np.zeros(n_pairs, np.int64)
         np.minimum.at(first, self.pair_numbers, positions)
@@ -155,7 +157,8 @@ def _resume(rows: pa.Table) -> tuple[_Block, np.ndarray]:
     packed = pickle.loads(rows.filter(is_state)["content"][0].as_py())
     stretches, is_open, steps, pair_buckets = (unpack(*array) for array in packed)
     answers = np.empty(len(pair_buckets), np.int64)
-    answers[np.argsort(pair_buckets, kind="stable")] = receive(rows.filter(pc.invert(is_state)), np.int64)[0]
+    replies, _, _ = receive(rows.filter(pc.invert(is_state)), np.int64)
+    answers[np.argsort(pair_buckets, kind="stable")] = replies
     return _Block(rows["destination"][0].as_py(), stretches, is_open), answers[np.cumsum(steps)]
 
 

@@ -24,8 +24,8 @@ _SHARE_WITHOUT_ANY_CLUES = 0.35
 
 
 def training_batches(blocks: Blocks, random: np.random.Generator) -> Iterator[tuple]:
-    """Endless batches of vectors, offsets, labels and weights. Blocks without clues weigh nothing."""
-    is_furniture, is_content, is_outside = blocks.vectors[:, [FURNITURE, CONTENT, OUTSIDE_CONTENT]].T
+    """Endless batches of vectors, offsets, labels and weights. A block without clues weighs 0."""
+    is_furniture, is_content, is_outside = blocks.vectors.T[[FURNITURE, CONTENT, OUTSIDE_CONTENT]]
     labels = is_content * (1 - is_furniture)
     is_known = is_furniture + is_content + is_outside > 0
     n_blocks = np.diff(blocks.offsets)
@@ -69,7 +69,9 @@ class Composer:
                 body.append(pick([self._insert, self._insert, self._advert])())
         parts.append(self._wrapped("".join(body)))
         if self.random.random() < 0.25:
-            parts.append(pick([self._comments, self._menu, self._form, self._sidebar, self._notice])())
+            parts.append(
+                pick([self._comments, self._menu, self._form, self._sidebar, self._notice])()
+            )
         return f"<article>{''.join(parts)}</article>"
 
     def _insert(self) -> str:
@@ -90,7 +92,8 @@ class Composer:
     def _menu(self) -> str:
         if self.random.random() < 0.6:
             return f"<nav><ul>{self._list('<li><a>{}</a></li>', 2)}</ul></nav>"
-        return f"<nav>{self._list(self.random.choice(['<a>{}</a> | ', '<div><a>{}</a></div>']), 2)}</nav>"
+        item = self.random.choice(["<a>{}</a> | ", "<div><a>{}</a></div>"])
+        return f"<nav>{self._list(item, 2)}</nav>"
 
     def _sidebar(self) -> str:
         items = self.random.choice(
@@ -102,7 +105,10 @@ class Composer:
         shape = self.random.choice(
             ["<div><b>{}</b><p>{}</p></div>", "<li><a>{}</a> {}</li>", "<div><p>{} {}</p></div>"]
         )
-        posts = (shape.format(self._phrase(1, 3), self._prose()) for _ in range(self.random.randint(1, 5)))
+        posts = (
+            shape.format(self._phrase(1, 3), self._prose())
+            for _ in range(self.random.randint(1, 5))
+        )
         return f'<section id="comments"><h3>{self._phrase(0, 3)}</h3>{"".join(posts)}</section>'
 
     def _advert(self) -> str:
@@ -111,7 +117,8 @@ class Composer:
 
     def _notice(self) -> str:
         tag = self.random.choice(["div", "p"])
-        return f'<div class="notice"><{tag}>{self._phrase(5, 30)}. <a>{self._phrase(0, 2)}</a></{tag}></div>'
+        text = f"{self._phrase(5, 30)}. <a>{self._phrase(0, 2)}</a>"
+        return f'<div class="notice"><{tag}>{text}</{tag}></div>'
 
     def _form(self) -> str:
         return f"<form><p>{self._phrase(0, 12)}</p>{self._list('<label>{}</label>', 3)}</form>"
@@ -134,4 +141,6 @@ class Composer:
         return self._phrase(1, self.random.choice([12, 60, 120])) + self.random.choice("...?\n")
 
     def _phrase(self, min_words: int, max_words: int) -> str:
-        return " ".join(self.random.choices(self.words, k=self.random.randint(min_words, max_words)))
+        return " ".join(
+            self.random.choices(self.words, k=self.random.randint(min_words, max_words))
+        )

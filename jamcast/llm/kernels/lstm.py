@@ -89,7 +89,9 @@ class _Pass:
         # The rows of each step, and the rows of the same sequences one step before. The first
         # step reads the zero rows that follow the real ones.
         befores = np.append(len(vectors), cuts[:-2])
-        self.steps = [(slice(a, a + n), slice(b, b + n)) for a, b, n in zip(cuts, befores, n_running)]
+        self.steps = [
+            (slice(a, a + n), slice(b, b + n)) for a, b, n in zip(cuts, befores, n_running)
+        ]
 
         self.embedded = np.maximum(vectors @ network.embedding + network.embedding_bias, 0)
         self.gates = self.embedded[self.order] @ network.input_gates + network.gate_bias

@@ -80,7 +80,8 @@ def _hashes_per_text(texts: Texts, spans: Spans) -> np.ndarray:
 def _count_lines(texts: Texts, words: Spans) -> tuple[np.ndarray, np.ndarray]:
     """The lines that hold a word, and those of them that equal an earlier line."""
     lines = texts.runs(texts.data != ord("\n"))
-    has_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
+    first_words, next_words = np.searchsorted(words.starts, [lines.starts, lines.ends])
+    has_word = next_words > first_words
     is_repeat = has_word & pd.Index(_hashes_per_text(texts, lines)).duplicated()
     return tuple(reduce_lists(np.add, flags, lines.offsets) for flags in (has_word, is_repeat))
 

@@ -27,7 +27,7 @@ class Pattern(NamedTuple):
 
 
 def plan_patterns(histogram: np.ndarray) -> list[Pattern]:
-    """Patterns with exactly ``histogram[n]`` places of length ``n``, the last being the capacity."""
+    """Patterns with exactly ``histogram[n]`` places of length ``n``, up to the capacity."""
     candidates = enumerate_patterns(histogram)
     repeats = fit_repeats(candidates, histogram, _COARSE_STEPS)
     if repeats.any():

@@ -56,11 +56,13 @@ def find_segments(
 
 
 def judge_bucket(rows: pa.Table, n_buckets: int) -> pa.Table:
-    """Decide the segments of a bucket, and send the copied and contested ones to their documents."""
+    """Decide a bucket's segments, and send the copied and contested ones to their documents."""
     segments, _, _ = receive(rows, SEGMENT)
     places = segments["place"]
     undecided = np.flatnonzero(places["state"] == UNDECIDED)
-    keys = (column[undecided] for column in (segments["anchor"], segments["digest"], places["doc_id"]))
+    keys = (
+        column[undecided] for column in (segments["anchor"], segments["digest"], places["doc_id"])
+    )
     shared, is_copy, _, n_forms = _compare(*keys)
     places["state"][undecided[shared]] = np.where(is_copy, COPY, (n_forms > 1) * CONTESTED)
 
@@ -90,11 +92,18 @@ def gather_runs(rows: pa.Table) -> pa.Table:
     )
     offsets = run_offsets(firsts["doc_id"], firsts["variant"])
     docs = firsts.take(offsets[:-1])
-    return pa.table({"doc_id": docs["doc_id"], "variant": docs["variant"], "runs": as_lists(runs, offsets)})
+    return pa.table(
+        {"doc_id": docs["doc_id"], "variant": docs["variant"], "runs": as_lists(runs, offsets)}
+    )
 
 
-def _dispatch(texts: Texts, docs: pa.RecordBatch, span: range, width: int, n_buckets: int) -> pa.Table:
-    scans = [_scan(texts, at, min(at + _BYTES_PER_SCAN, span.stop), width) for at in span[::_BYTES_PER_SCAN]]
+def _dispatch(
+    texts: Texts, docs: pa.RecordBatch, span: range, width: int, n_buckets: int
+) -> pa.Table:
+    scans = [
+        _scan(texts, at, min(at + _BYTES_PER_SCAN, span.stop), width)
+        for at in span[::_BYTES_PER_SCAN]
+    ]
     rows, starts, n_windows, anchors, digests = map(np.concatenate, zip(*scans))
     doc_ids = docs["doc_id"].to_numpy()[rows]
     shared, is_copy, form, _ = _compare(anchors, digests, doc_ids)
@@ -112,7 +121,7 @@ def _dispatch(texts: Texts, docs: pa.RecordBatch, span: range, width: int, n_buc
 
 
 def _scan(texts: Texts, first: int, last: int, width: int) -> tuple[np.ndarray, ...]:
-    """Text number, start, windows, anchor hash and digest of the segments in a range of positions."""
+    """Text number, start, windows, anchor hash and digest of each segment in a range."""
     n_choices = anchor_choices(width)
     anchor_bytes = width - n_choices + 1
     last = max(first, min(last, len(texts.data) - width + 1))
@@ -141,8 +150,10 @@ def _scan(texts: Texts, first: int, last: int, width: int) -> tuple[np.ndarray,
     return rows, starts - texts.offsets[rows], n_windows, anchors, digests
 
 
-def _hash_strings(octets: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int, longest: int) -> np.ndarray:
-    """Hashes of strings of similar length, read eight bytes at a time without passing their ends."""
+def _hash_strings(
+    octets: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int, longest: int
+) -> np.ndarray:
+    """Hashes of strings of similar length, read eight bytes at a time up to their ends."""
     hashes = np.full(len(starts), lengths, np.uint64) * GOLDEN
     final = starts + np.maximum(lengths - 8, 0)
     unused_bits = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
@@ -155,7 +166,9 @@ def _hash_strings(octets: np.ndarray, starts: np.ndarray, lengths: np.ndarray |
     return hashes
 
 
-def _compare(anchors: np.ndarray, digests: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+def _compare(anchors: np.ndarray, digests: np.ndarray, doc_ids: np.ndarray) -> tuple[
+    np.ndarray, ...
+]:
     """The segments whose anchor recurs, and for each of them three facts.
 
     These are whether an earlier document has the same segment, which of the anchor's distinct forms

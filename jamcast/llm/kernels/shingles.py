@@ -8,7 +8,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from jamcast.llm.kernels.ragged import as_lists, as_struct, changes, list_offsets, offsets_of, owners, ranges, reduce_lists
+from jamcast.llm.kernels.ragged import (
+    as_lists,
+    as_struct,
+    changes,
+    list_offsets,
+    offsets_of,
+    owners,
+    ranges,
+    reduce_lists,
+)
 from jamcast.llm.kernels.text import GOLDEN, Texts, mix, window_hashes
 
 HASHES_PER_HALF_KEY = 3
@@ -17,7 +26,7 @@ _COLUMNS_PER_PRODUCT = 2048
 
 
 def shingle_sets(column: pa.Array, width: int) -> pa.ListArray:
-    """Each text's distinct shingles as sorted hashes. Fewer words than ``width`` are one shingle."""
+    """Each text's distinct shingles as sorted hashes. Under ``width`` words are one shingle."""
     texts = Texts(column, lower_ascii=True)
     starts, ends, word_offsets = texts.words()
     n_words = np.diff(word_offsets)
@@ -46,7 +55,9 @@ def sketch(column: pa.Array, width: int, n_half_keys: int) -> pa.StructArray:
         np.add(np.multiply(low, factor, out=permuted), high, out=permuted)
         row = number % n_half_keys
         keys[row] = mix(keys[row] + reduce_lists(np.minimum, permuted, offsets))
-    digests = [hashlib.blake2b(part, digest_size=16).digest() for part in np.split(hashes, offsets[1:])]
+    digests = [
+        hashlib.blake2b(part, digest_size=16).digest() for part in np.split(hashes, offsets[1:])
+    ]
     return as_struct(
         n_shingles=np.diff(offsets),
         set_id=pa.array(digests[:-1], pa.binary()),
@@ -62,7 +73,9 @@ def link_tiles(tiles: pa.Table, percent: int) -> pa.Table:
     sets = tiles["shingles"].combine_chunks()
     sizes = np.diff(list_offsets(sets))
     common = _intersection_sizes(sets.take(first), sets.take(second), same=second is first)
-    rows, columns = np.nonzero(100 * common >= percent * (sizes[first, None] + sizes[second] - common))
+    rows, columns = np.nonzero(
+        100 * common >= percent * (sizes[first, None] + sizes[second] - common)
+    )
 
     labels, codes = np.unique(tiles["label"].to_numpy(), return_inverse=True)
     src, dst, root = codes[first[rows]], codes[second[columns]], np.arange(len(labels))

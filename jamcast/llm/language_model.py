@@ -86,7 +86,9 @@ def train_language_model(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     )
     counts = settle(partial.groupBy("gram", "word").agg(F.sum("n").alias("n")))
     pair = F.col("gram").bitwiseAND(0xFFFF).alias("pair")
-    totals = {row[0]: row[1:] for row in counts.groupBy(pair).agg(F.sum("n"), F.count("*")).collect()}
+    totals = {
+        row[0]: row[1:] for row in counts.groupBy(pair).agg(F.sum("n"), F.count("*")).collect()
+    }
     n_words, n_distinct_words = totals.pop(None, (0, 0))
     pair_counts = np.zeros(256**2)
     pair_counts[list(totals)] = [total for total, _ in totals.values()]
@@ -123,7 +125,9 @@ def score_documents(
     order = model.order
     short_words = model.words.where(F.octet_length("key") <= MAX_SHIPPED_WORD_BYTES)
     word_prices = model.price_word(F.col("n")).alias("value")
-    words_at_hand = _collect(_most_frequent(short_words, max_shipped_keys).select("key", word_prices))
+    words_at_hand = _collect(
+        _most_frequent(short_words, max_shipped_keys).select("key", word_prices)
+    )
     grams_at_hand = _collect(model.price_grams(_most_frequent(model.grams, max_shipped_keys)))
 
     def score_at_hand(texts: pa.Array) -> pa.StructArray:
@@ -132,7 +136,9 @@ def score_documents(
         return as_struct(words=look_up(words, words_at_hand), grams=look_up(grams, grams_at_hand))
 
     found = "struct<n_keys: long, total: double, missing: array<{}>>".format
-    sums = in_slices(score_at_hand, "text", f"words {found('string')}, grams {found('long')}", 2 * _SLICE_BYTES)
+    sums = in_slices(
+        score_at_hand, "text", f"words {found('string')}, grams {found('long')}", 2 * _SLICE_BYTES
+    )
     rows = docs.select("doc_id", sums.alias("sums")).select("doc_id", "sums.*")
     rows = settle(rows.withColumn("row", F.monotonically_increasing_id()))
 
@@ -173,8 +179,12 @@ def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
     tallies = {"gram": Tally(), "word": Tally()}
 
     def rows(kind: str, counted: pa.StructArray) -> pa.RecordBatch:
-        blank = {"gram": pa.nulls(len(counted), pa.int64()), "word": pa.nulls(len(counted), pa.string())}
-        return pa.record_batch({**blank, kind: counted.field("values"), "n": counted.field("counts")})
+        blank = {
+            "gram": pa.nulls(len(counted), pa.int64()), "word": pa.nulls(len(counted), pa.string())
+        }
+        return pa.record_batch(
+            {**blank, kind: counted.field("values"), "n": counted.field("counts")}
+        )
 
     for batch in batches:
         for texts in slices(batch["text"], _SLICE_BYTES):

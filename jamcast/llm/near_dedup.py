@@ -62,10 +62,14 @@ def near_duplicate_groups(
         "n_shingles long, set_id binary, half_keys array<long>",
     )
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    sketches = settle(texts.withColumn("sketch", sketched).select("doc_id", "text_hash", "sketch.*"))
+    sketches = settle(
+        texts.withColumn("sketch", sketched).select("doc_id", "text_hash", "sketch.*")
+    )
     can_link = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     first_copy = F.min(F.struct("doc_id", "text_hash", "n_shingles", "half_keys")).alias("first")
-    sets = settle(sketches.where(can_link).groupBy("set_id").agg(first_copy).select("set_id", "first.*"))
+    sets = settle(
+        sketches.where(can_link).groupBy("set_id").agg(first_copy).select("set_id", "first.*")
+    )
 
     candidates = _fetch_shingles(_with_centres(_colliding_nodes(sets)), texts, shingle_words)
     labelled = _label_by_centre(candidates, percent)
@@ -126,7 +130,10 @@ def _colliding_nodes(sets: DataFrame) -> DataFrame:
     return settle(
         salted_join(halves, shared, "half_key", ["set_id"])
         .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list("half_key")).alias("half_keys"), centrality.alias("centrality"))
+        .agg(
+            F.sort_array(F.collect_list("half_key")).alias("half_keys"),
+            centrality.alias("centrality"),
+        )
         .where(F.size("half_keys") > 1)
         .join(sets.drop("half_keys"), "set_id")
         .withColumn("node", node)
@@ -168,7 +175,9 @@ def _label_by_centre(candidates: DataFrame, percent: int) -> DataFrame:
     centres = candidates.select(F.col("node").alias("centre"), F.col("shingles").alias("other"))
     n_common = F.size(F.array_intersect("shingles", "other"))
     is_linked = _reaches(percent, n_common, F.size("shingles"), F.size("other"))
-    followers = candidates.where(F.col("node") != F.col("centre")).select("node", "centre", "shingles")
+    followers = candidates.where(F.col("node") != F.col("centre")).select(
+        "node", "centre", "shingles"
+    )
     labels = settle(
         salted_join(followers, centres, "centre", ["node"])
         .where(is_linked)
@@ -206,7 +215,9 @@ def _open_buckets(labelled: DataFrame, percent: int) -> DataFrame:
         salted_join(members, mixed.where("bottom_label < top_label"), "bucket", ["node"])
         .where(_reaches(percent, F.col("n_shared"), F.col("n_shingles"), smallest_partner))
         .groupBy("node", "label", "n_shingles")
-        .agg(F.collect_list("bucket").alias("buckets"), F.mode("top_label", True).alias("top_label"))
+        .agg(
+            F.collect_list("bucket").alias("buckets"), F.mode("top_label", True).alias("top_label")
+        )
     )
 
 
@@ -232,10 +243,14 @@ def _link_labels(members: DataFrame, labelled: DataFrame, percent: int) -> DataF
         .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
         .withColumn("other_number", F.explode(F.sequence(F.lit(0), F.col("n_other_tiles") - 1)))
         .where(~same_crowd | (F.col("number") <= F.col("other_number")))
-        .select(F.array(_tile("crowd", "number"), _tile("other_crowd", "other_number")).alias("pair"))
+        .select(
+            F.array(_tile("crowd", "number"), _tile("other_crowd", "other_number")).alias("pair")
+        )
         .select("pair", F.posexplode(F.array_distinct("pair")).alias("side", "tile"))
     )
-    tiles = members.select("node", _tile("crowd", F.pmod(F.xxhash64("node"), "n_tiles")).alias("tile"))
+    tiles = members.select(
+        "node", _tile("crowd", F.pmod(F.xxhash64("node"), "n_tiles")).alias("tile")
+    )
     return settle(
         labelled.join(tiles, "node")
         .join(tile_pairs, "tile")

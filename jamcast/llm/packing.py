@@ -57,7 +57,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """Per ``sequence_id`` of packed pieces: its ``ids``, and the ``doc_ids`` and ``offsets`` in it."""
+    """Per ``sequence_id`` of packed pieces: its ``ids``, ``doc_ids`` and their ``offsets``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         pieces.groupBy("sequence_id")

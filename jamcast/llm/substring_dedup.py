@@ -71,7 +71,9 @@ def mark_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, output: str = "rep
     key, found = unused_name(docs, "key"), unused_name(docs, f"{output}_found")
     # Rows that can have no spans are scattered, so that a flood of null ids is no hot key.
     own_key = F.when(is_eligible, identity).otherwise(
-        F.struct(F.lit(None).cast("long").alias("doc_id"), F.hash("doc_id", "text").alias("variant"))
+        F.struct(
+            F.lit(None).cast("long").alias("doc_id"), F.hash("doc_id", "text").alias("variant")
+        )
     )
     return (
         docs.withColumn(key, own_key)
@@ -118,17 +120,25 @@ def bytes_outside(content: Column, spans: Column) -> Column:
         return F.struct(F.concat(so_far.kept, gap).alias("kept"), span.end.alias("end"))
 
     nothing = F.struct(F.lit(b"").alias("kept"), F.lit(0).alias("end"))
-    return F.aggregate(spans, nothing, skip, lambda last: F.concat(last.kept, F.substr(content, last.end + 1)))
+    return F.aggregate(
+        spans, nothing, skip, lambda last: F.concat(last.kept, F.substr(content, last.end + 1))
+    )
 
 
 def _shared_runs(texts: DataFrame, n_bytes: int, width: int) -> DataFrame:
     """Per document, the runs of windows that are copies or else have to be ranked."""
     n_segments = 2 * n_bytes / (segments.anchor_choices(width) + 1)
     n_buckets = _n_groups(texts, n_segments / SEGMENTS_PER_BUCKET)
-    sent = texts.mapInArrow(partial(segments.find_segments, width=width, n_buckets=n_buckets), PARCEL_SCHEMA)
+    sent = texts.mapInArrow(
+        partial(segments.find_segments, width=width, n_buckets=n_buckets), PARCEL_SCHEMA
+    )
     judged = _deliver(sent, n_buckets, partial(segments.judge_bucket, n_buckets=n_buckets))
     run = "struct<start: int, n_windows: int, is_copy: boolean, anchor: long>"
-    return settle(_deliver(judged, n_buckets, segments.gather_runs, f"doc_id long, variant int, runs array<{run}>"))
+    return settle(
+        _deliver(
+            judged, n_buckets, segments.gather_runs, f"doc_id long, variant int, runs array<{run}>"
+        )
+    )
 
 
 def _contested_stretches(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
@@ -141,7 +151,9 @@ def _contested_stretches(texts: DataFrame, runs: DataFrame, width: int) -> DataF
         texts.select("doc_id", "variant", F.col("text").cast("binary").alias("content"))
         .join(contested, ["doc_id", "variant"])
         .withColumn("run", F.explode("runs"))
-        .withColumn("start", F.explode(F.sequence("run.start", end - 1, F.lit(WINDOWS_PER_STRETCH))))
+        .withColumn(
+            "start", F.explode(F.sequence("run.start", end - 1, F.lit(WINDOWS_PER_STRETCH)))
+        )
         .select(
             "doc_id",
             "variant",
@@ -166,7 +178,12 @@ def _rank_and_compare(stretches: DataFrame, width: int) -> DataFrame:
         double = partial(doubling.double_block, offsets=offsets[n_done:], n_buckets=n_blocks)
         pairs = _deliver(ranks, n_blocks, double)
     first_docs = _deliver(pairs, n_blocks, partial(doubling.rank_pairs, is_last_round=True))
-    return _deliver(first_docs, n_blocks, doubling.finish_block, "doc_id long, variant int, start int, n_windows int")
+    return _deliver(
+        first_docs,
+        n_blocks,
+        doubling.finish_block,
+        "doc_id long, variant int, start int, n_windows int",
+    )
 
 
 def _deliver(
@@ -178,7 +195,9 @@ def _deliver(
 ) -> DataFrame:
     """Shuffle rows to a task for each of their ``n_groups`` keys, and let it handle them."""
     rows = rows.withColumn(key, F.col(key).cast("int"))
-    return rows.repartitionById(n_groups, key).groupBy(key).applyInArrow(lambda group: handle(group), schema)
+    return rows.repartitionById(n_groups, key).groupBy(key).applyInArrow(
+        lambda group: handle(group), schema
+    )
 
 
 def _n_groups(rows: DataFrame, needed: float) -> int:
@@ -188,5 +207,9 @@ def _n_groups(rows: DataFrame, needed: float) -> int:
 def _merged(spans: Column) -> Column:
     """Unite spans that overlap or touch. Both their starts and their ends must ascend."""
     firsts = F.filter(spans, lambda span, i: (i == 0) | (F.get(spans, i - 1).end < span.start))
-    lasts = F.filter(spans, lambda span, i: F.coalesce(F.get(spans, i + 1).start > span.end, F.lit(True)))
-    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first.start, last.end)).cast(_SPANS)
+    lasts = F.filter(
+        spans, lambda span, i: F.coalesce(F.get(spans, i + 1).start > span.end, F.lit(True))
+    )
+    return F.zip_with(
+        firsts, lasts, lambda first, last: F.struct(first.start, last.end)
+    ).cast(_SPANS)

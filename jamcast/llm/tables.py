@@ -26,7 +26,7 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def is_held_out(n_folds: int) -> Column:
-    """True for the one document in ``n_folds`` that models do not learn from; null without an id."""
+    """True for one document in ``n_folds`` that models do not learn from; null without an id."""
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == 0
 
 

@@ -45,7 +45,9 @@ def fit_toxicity_model(
     labels = settle(labels.join(docs.select("doc_id").distinct(), "doc_id"))
     n_labelled = dict(labels.groupBy("toxic").count().collect())
     clean, toxic = (
-        labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_documents_per_class)
+        labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(
+            max_documents_per_class
+        )
         for label in (False, True)
     )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

@@ -58,7 +58,9 @@ def test_ties_and_null_sequence_numbers_have_a_fixed_order(spark):
 @pytest.mark.parametrize("template", [chat.DEFAULT_TEMPLATE, ANGLES])
 def test_hostile_turns_are_read_back_from_the_rendered_parts(spark, template):
     draw = random.Random(1)
-    fragments = [*template.controls(), "\\", "\\\\", "[", "<", "/s>", "|end|>", "\n", "$1", "😀", " "]
+    fragments = [
+        *template.controls(), "\\", "\\\\", "[", "<", "/s>", "|end|>", "\n", "$1", "😀", " "
+    ]
     roles = ["user", "assistant", "assistant", "system", "tool", "", *template.controls()[:3]]
     turns = [
         (conv_id, turn, draw.choice(roles), "".join(draw.choices(fragments, k=draw.randint(0, 6))))
@@ -86,7 +88,9 @@ def test_an_empty_log_gives_no_rows(spark):
     assert not rows(chat.render(chat.fold_events(frame(spark, EVENTS, []))))
 
 
-@pytest.mark.parametrize("marks", [("<", "</s>"), ("[a[", "</s>"), ("[ROLE]", "</s>"), ("<s>", "<s>")])
+@pytest.mark.parametrize(
+    "marks", [("<", "</s>"), ("[a[", "</s>"), ("[ROLE]", "</s>"), ("<s>", "<s>")]
+)
 def test_an_ambiguous_template_is_refused(marks):
     with pytest.raises(ValueError):
         chat.Template(roles=(("user", *marks),))

@@ -45,7 +45,10 @@ def test_a_sketch_is_exactly_the_low_hashes_and_merges_by_union(spark):
 def test_odd_rows_have_sketches_that_survive_being_written_as_text(spark):
     docs = documents(spark, enumerate(ODD_TEXTS * 2)).withColumn("sketch", sketch("text", scale=2))
     written = docs.withColumn("fingerprint", fingerprints.to_fingerprint("sketch")).withColumns(
-        {"again": fingerprints.from_fingerprint("fingerprint"), "own": similarity("sketch", "sketch")}
+        {
+            "again": fingerprints.from_fingerprint("fingerprint"),
+            "own": similarity("sketch", "sketch"),
+        }
     )
     found = records(written.withColumn("n_single", F.size(sketch("text", 1, 1))))
     assert len({(row["text"], row["fingerprint"]) for row in found}) == len(ODD_TEXTS)

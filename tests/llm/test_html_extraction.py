@@ -26,7 +26,8 @@ SEMANTIC = """<!DOCTYPE html><html><head><title>{short}</title><style>p{{color:r
 <footer>{short}</footer></article><section id="comments"><article><p>{long}</p></article></section>
 </main><aside><p>{long}</p></aside><form><label>{word}</label></form><footer>{short}</footer>"""
 NAMED = """<form><div id="page"><div id="header">{short}</div><div class="topMenu">{links}</div>
-<div class="sidebar"><p>{long}</p></div><div class="post-content"><h1>{title}</h1>{start}{rest}</div>
+<div class="sidebar"><p>{long}</p></div>
+<div class="post-content"><h1>{title}</h1>{start}{rest}</div>
 <div class="comment"><div class="content">{short}</div></div><div id="footer">{short}</div></div>"""
 BARE = """<body><div><ul>{links}</ul></div><div><h1>{title}</h1>{start}{rest}</div>
 <div><h3>{word}</h3><ul>{links}</ul></div><div>{short}</div></body>"""

@@ -72,7 +72,9 @@ def test_half_keys_agree_as_often_as_theory_says():
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     words = prose(random.Random(2), 104).split()
     whole, at_threshold, below = (" ".join(words[:n]) for n in (104, 84, 67))
-    values = [(5, whole), (3, at_threshold), (3, at_threshold), (4, below), (7, None), (None, whole)]
+    values = [
+        (5, whole), (3, at_threshold), (3, at_threshold), (4, below), (7, None), (None, whole)
+    ]
     docs = documents(spark, values).selectExpr("*", "'mine' AS identity", "2 AS number")
     kept = [(None, whole), (3, at_threshold), (4, below), (7, None)]
     assert rows(near_dedup.drop_near_duplicates(docs)) == [(*row, "mine", 2) for row in kept]

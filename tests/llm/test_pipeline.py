@@ -42,7 +42,9 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
         result = settle(stage(spark, docs, folder))
         assert result.dtypes == docs.dtypes
         docs, left = result, left - set(gone)
-        assert set(rows(docs, "doc_id", *CLASHING)) == {(n, *["mine"] * len(CLASHING)) for n in left}
+        assert set(rows(docs, "doc_id", *CLASHING)) == {
+            (n, *["mine"] * len(CLASHING)) for n in left
+        }
     kept = clean | {500: f"{own}\n"}
     assert rows(docs, "doc_id", "text", "n_chars") == [(n, t, len(t)) for n, t in kept.items()]
 

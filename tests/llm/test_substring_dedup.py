@@ -34,7 +34,9 @@ def tangled_corpus(width):
     """Copies, edits, a passage in many texts, excerpts around the threshold, and odd rows."""
     draw = random.Random(width)
     base, passage, long = prose(draw, 300), prose(draw, 25), prose(draw, 25_000)
-    texts = [*ODD_TEXTS * 2, "\x00" * 200, "\x00" * 120, long, edited(draw, long, 200), *[base] * 20]
+    texts = [
+        *ODD_TEXTS * 2, "\x00" * 200, "\x00" * 120, long, edited(draw, long, 200), *[base] * 20
+    ]
     texts += [edited(draw, base, draw.randint(1, 40)) for _ in range(30)]
     texts += [f"{prose(draw, 9)} {passage} {prose(draw, 9)}" for _ in range(100)]
     texts += [f"<{long[n * 200 :][:n]}>" for n in range(width - 8, width + 8)]
@@ -69,7 +71,9 @@ def test_cutting_leaves_whole_characters(spark):
     passage = prose(random.Random(0), 30)
     # The characters on either side differ from the first document's in one byte only.
     values = [(1, f"é{passage}😀"), (2, f"ĩ{passage}😁"), (3, passage), (4, None), (5, "short")]
-    trimmed = substring_dedup.remove_repeats(documents(spark, values).selectExpr("*", "1 AS content"))
+    trimmed = substring_dedup.remove_repeats(
+        documents(spark, values).selectExpr("*", "1 AS content")
+    )
     expected = [values[0], (2, "ĩ😁"), (3, ""), (4, None), (5, "short")]
     assert rows(trimmed) == [(*row, 1) for row in expected]
 

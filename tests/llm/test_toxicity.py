@@ -35,7 +35,9 @@ def test_marginals_and_gradient_equal_enumeration_of_all_taggings():
     def chances(values, first, last):
         scores = np.append(values[:4], 0)[chains.features[:, first:last]].sum(axis=0)
         odds = {
-            tagging: np.exp(scores @ tagging + values[4:].reshape(3, 2)[(2, *tagging[:-1]), tagging].sum())
+            tagging: np.exp(
+                scores @ tagging + values[4:].reshape(3, 2)[(2, *tagging[:-1]), tagging].sum()
+            )
             for tagging in itertools.product(range(2), repeat=last - first)
         }
         return {tagging: value / sum(odds.values()) for tagging, value in odds.items()}
@@ -76,8 +78,12 @@ def test_annotated_spans_are_learnt_as_given(spark):
     starts = [text.index("utter") for text in texts]
     labels = [(n, 1, [{"start": start, "end": start + 10}]) for n, start in enumerate(starts)]
     docs = documents(spark, enumerate(texts))
-    model = toxicity.fit_toxicity_model(docs, frame(spark, LABELS, labels[:20]), spans_column="marks")
-    assert all(quoted(row) == ["utter dolt"] for row in records(toxicity.score_toxicity(docs, model)))
+    model = toxicity.fit_toxicity_model(
+        docs, frame(spark, LABELS, labels[:20]), spans_column="marks"
+    )
+    assert all(
+        quoted(row) == ["utter dolt"] for row in records(toxicity.score_toxicity(docs, model))
+    )
 
 
 def test_a_model_without_examples_finds_nothing(spark):
@@ -90,6 +96,8 @@ def test_a_model_without_examples_finds_nothing(spark):
 
 def test_held_out_documents_of_a_whole_table_are_classified(spark, data_dir):
     scores = queries.toxicity_scores(spark, data_dir).where("held_out")
-    judged = rows(scores.join(read_corpus(spark, data_dir, "labels"), "doc_id"), "predicted", "toxic")
+    judged = rows(
+        scores.join(read_corpus(spark, data_dir, "labels"), "doc_id"), "predicted", "toxic"
+    )
     assert np.mean([predicted == label for predicted, label in judged]) > 0.94
     assert np.mean([predicted for predicted, label in judged if label]) > 0.6
