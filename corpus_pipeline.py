@@ -19,7 +19,7 @@ MIN_PASSAGE_BYTES = 100
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model learnt from the folder's labelled documents calls toxic. Null texts stay."""
+    """Drop what a model fitted to the folder's labels calls toxic. Null texts stay."""
     examples, labels = (read_corpus(spark, sf_dir, name) for name in ("documents", "labels"))
     scored = toxicity.score_toxicity(_boxed(docs), toxicity.fit_toxicity_model(examples, labels))
     return scored.where(F.col("predicted") == 0).select("row.*")
