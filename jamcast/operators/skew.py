@@ -58,6 +58,32 @@ def to_every_shard(rows: DataFrame, hot: DataFrame) -> DataFrame:
     return salted.withColumn("shard", shard).drop("n_shards")
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` with one row per ``key``, splitting the keys that are hot.
+
+    Unless the ``hot_keys`` are given, ``rows`` is read twice and should be cheap to derive.
+    """
+    hot = hot_keys(rows, key) if hot is None else hot
+    # Spark estimates exploded rows by their source, and might broadcast them whatever their size.
+    copies = to_every_shard(table, hot).hint("merge")
+    return to_one_shard(rows, hot, spread_by).join(copies, [key, "shard"], how).drop("shard")
+
+
+def join_by_question(asked: DataFrame, answers: DataFrame, how: str = "inner") -> DataFrame:
+    """Join requests to one row per target and minute, even if most of them ask the same."""
+    question = F.struct("target_id", "anchor_ts")
+    answers = answers.withColumn("question", question).drop("target_id", "anchor_ts")
+    keyed = asked.withColumn("question", question)
+    return salted_join(keyed, answers, "question", asked.columns, how).drop("question")
+
+
 def fan_out_join(
     many: DataFrame, other: DataFrame, hot: DataFrame, spread_by: Sequence[str]
 ) -> DataFrame:
