@@ -7,16 +7,26 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from jamcast.kernels.arrays import BatchFunction, TableFunction, add_up, flat_values, keyed_rows
+from jamcast.kernels.arrays import (
+    BatchFunction,
+    TableFunction,
+    flat_values,
+    keyed_rows,
+    single_rows,
+)
 
-# A spread this far below the sum of squares is floating-point noise: the side is constant.
-_CONSTANT_BELOW = 1e-12
 RANKING_DECIMALS = 6
 
+# A spread this far below the sum of squares has lost digits, and is worked out again pair by pair.
+_IMPRECISE_BELOW = 1e-4
+
 
 def moment_summer(keys: Sequence[str]) -> TableFunction:
     """A group function for the six ``sums`` behind each target's correlation with each candidate.
 
+    They are the number of pairs, both means, both sums of squared deviations, and the sum of their
+    products. A constant side has a spread of exactly zero.
+
     A block of speeds starts one minute early, so dropping its last value gives the lagged series.
     """
 
@@ -36,8 +46,16 @@ def moment_summer(keys: Sequence[str]) -> TableFunction:
         y, has_y = side("target", speeds[:, 1:])
         x, has_x = side("candidate", speeds[:, :-1])
         factors = [(has_y, has_x), (has_y, x), (y, has_x), (has_y, x * x), (y * y, has_x), (y, x)]
-        sums = np.ravel([left @ right.T for left, right in factors])
-        return keyed_rows(blocks, keys, sums=[sums])
+        n, sum_x, sum_y, xx, yy, xy = (left @ right.T for left, right in factors)
+        mean_x, mean_y = sum_x / np.maximum(n, 1), sum_y / np.maximum(n, 1)
+        spreads = xx - sum_x * mean_x, yy - sum_y * mean_y, xy - sum_x * mean_y
+        sums = np.array([n, mean_x, mean_y, *spreads])
+        imprecise = (spreads[0] < _IMPRECISE_BELOW * xx) | (spreads[1] < _IMPRECISE_BELOW * yy)
+        for target in np.flatnonzero(imprecise.any(axis=1)):
+            chosen = imprecise[target]
+            both = has_x[chosen] * has_y[target]
+            sums[1:, target, chosen] = _centred_moments(x[chosen], y[target] * both, both)
+        return keyed_rows(blocks, keys, sums=[sums.ravel()])
 
     return sum_moments
 
@@ -46,15 +64,16 @@ def leader_picker(keys: Sequence[str], top: int, min_pairs: int) -> BatchFunctio
     """A group function that keeps each target's ``top`` candidates of one tile, ties by slot."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        source, sums = add_up(batches)
-        tiles = source.select(keys).slice(0, 1).to_pylist()[0]
-        n, x, y, xx, yy, xy = sums.reshape(6, tiles["n_targets"], tiles["n_candidates"])
-        x_spread, y_spread = n * xx - x * x, n * yy - y * y
-        varies = (x_spread > _CONSTANT_BELOW * n * xx) & (y_spread > _CONSTANT_BELOW * n * yy)
-        usable = varies & (n >= min_pairs)
+        total = None
+        for source in single_rows(batches):
+            week = flat_values(source["sums"]).reshape(6, -1)
+            total = week if total is None else _merge_moments(total, week)
+        tiles = source.select(keys).to_pylist()[0]
+        n, _, _, xx, yy, xy = total.reshape(6, tiles["n_targets"], tiles["n_candidates"])
+        usable = (xx > 0) & (yy > 0) & (n >= min_pairs)
         if tiles["target_tile"] == tiles["candidate_tile"]:
             np.fill_diagonal(usable, False)
-        correlation = (n * xy - x * y) / np.sqrt(np.where(usable, x_spread * y_spread, 1.0))
+        correlation = xy / np.sqrt(np.where(usable, xx * yy, 1.0))
         strength = np.where(usable, correlation.round(RANKING_DECIMALS), -np.inf)
 
         leaders = np.argsort(-strength, axis=1, kind="stable")[:, :top]
@@ -72,3 +91,21 @@ def leader_picker(keys: Sequence[str], top: int, min_pairs: int) -> BatchFunctio
         ).to_batches()
 
     return pick
+
+
+def _centred_moments(x: np.ndarray, y: np.ndarray, both: np.ndarray) -> list[np.ndarray]:
+    """Means and spreads of each row where ``both`` is set, measured from its own first pair."""
+    n, first = both.sum(axis=1), both.argmax(axis=1, keepdims=True)
+    origins = [np.take_along_axis(side, first, axis=1) for side in (x, y)]
+    dx, dy = ((side - origin) * both for side, origin in zip((x, y), origins))
+    means = [origin[:, 0] + side.sum(axis=1) / n for side, origin in zip((dx, dy), origins)]
+    pairs = (dx, dx), (dy, dy), (dx, dy)
+    return means + [(a * b).sum(axis=1) - a.sum(axis=1) * b.sum(axis=1) / n for a, b in pairs]
+
+
+def _merge_moments(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The sums of two periods together (Chan, Golub and LeVeque, 1979)."""
+    n = first[0] + second[0]
+    share, (dx, dy) = second[0] / np.maximum(n, 1), second[1:3] - first[1:3]
+    spreads = first[3:] + second[3:] + first[0] * share * np.array([dx * dx, dy * dy, dx * dy])
+    return np.array([n, first[1] + share * dx, first[2] + share * dy, *spreads])
