@@ -21,6 +21,9 @@ SPEED_WIDTH = 3
 _PLAIN = rf'\A\{{"{ID_FIELD}":"\w*+","{SPEED_FIELD}":"\d{{1,9}}"\}}\z'
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _TAG = "s"
+# The tagged id field, with any letter escaped or not, and a bare -0 that the parser would make 0.
+_ID_SPELLINGS = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in ID_FIELD)
+_NEGATIVE_ZERO_ID = rf'("{_TAG}{_ID_SPELLINGS}"\s*+:\s*+)-0(?=\s*+[,}}])'
 _ITEM = f"struct<{_TAG}{ID_FIELD}: string, {_TAG}{SPEED_FIELD}: string, done: boolean>"
 _DOCUMENT = f"items array<{_ITEM}>, damaged string"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -53,6 +56,7 @@ def plain_reading(payload: Column) -> Column:
 def tagged_document(payload: Column) -> Column:
     """Any payload, parsed for ``checked_reading``. Of a repeated field the last counts."""
     tagged = F.regexp_replace(payload, _STRING_LITERAL, f'"{_TAG}$1')
+    tagged = F.regexp_replace(tagged, _NEGATIVE_ZERO_ID, f'$1"{_TAG}-0"')
     framed = F.concat(F.lit('{"items":['), tagged, F.lit(',{"done":true}]}'))
     options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "damaged"}
     return F.when(payload.rlike(r"\A\s*+\{"), F.from_json(framed, _DOCUMENT, options))

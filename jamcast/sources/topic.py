@@ -14,25 +14,31 @@ from jamcast.schemas import MESSAGES
 from jamcast.sources.tables import stream_files
 
 _OFFSET_BITS = 48
+# Kafka's ``timestampType`` of a record that the broker, and not its sender, has stamped.
+_LOG_APPEND_TIME = 1
 
 
 @dataclass(frozen=True)
 class Topic:
     """Where messages travel: a topic name with format ``kafka``, or else a folder.
 
-    ``options`` go to Spark's connector, for example ``kafka.bootstrap.servers``.
+    ``options`` go to Spark's connector, for example ``kafka.bootstrap.servers``. ``batch_size``
+    limits a micro-batch to so many Kafka records or files. The rest wait for the next one.
     """
 
     location: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    batch_size: int | None = None
 
 
 def read_messages(spark: SparkSession, topic: Topic) -> DataFrame:
     """The stream of a topic's messages."""
+    limit = "maxOffsetsPerTrigger" if topic.format == "kafka" else "maxFilesPerTrigger"
+    options = {**topic.options, **({limit: str(topic.batch_size)} if topic.batch_size else {})}
     if topic.format != "kafka":
-        return stream_files(spark, topic.location, MESSAGES, topic.format, topic.options)
-    options = {"subscribe": topic.location, "includeHeaders": "true", **topic.options}
+        return stream_files(spark, topic.location, MESSAGES, topic.format, options)
+    options = {"subscribe": topic.location, "includeHeaders": "true", **options}
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
@@ -61,9 +67,11 @@ def publish_stream(messages: DataFrame, topic: Topic) -> DataStreamWriter:
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages. Partition and offset identify a record.
 
-    A record has one timestamp, which is taken as its arrival. It is the sending time as well,
-    unless the record has a ``sent_at`` header.
+    A record's timestamp is its sending time, unless it has a ``sent_at`` header. It is the arrival
+    time only if the broker has set it, since a sender's clock must not move the feed's. Otherwise
+    the record arrives with its micro-batch.
     """
+    by_broker = F.when(F.col("timestampType") == _LOG_APPEND_TIME, F.col("timestamp"))
     sent_at = F.col("timestamp")
     if "headers" in records.columns:
         header = F.get(F.filter("headers", lambda entry: entry["key"] == "sent_at"), 0)
@@ -74,7 +82,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         position.alias("message_id"),
         F.col("value").cast("string").alias("payload"),
         sent_at.alias("sent_at"),
-        F.col("timestamp").alias("received_at"),
+        F.coalesce(by_broker, F.current_timestamp()).alias("received_at"),
     )
 
 

@@ -27,6 +27,8 @@ PAYLOADS = {
     '{"monitorId":"true","speed":"0000000000002147483647"}': ("true", 2147483647),
     '{"monitorId":"a","speed":"x","speed":"-0","monitorId":"b"}': ("b", 0),
     '{"monitorId":"a","speed":1,"done":7,"log":"' + '\\"x' * 20_000 + '"}': ("a", 1),
+    '{"monitorId" : -0 ,"speed":-0}': ("-0", 0),
+    '{"speed":5,"monit\\u006Fr\\u0049d":-0}': ("-0", 5),
     None: "not_json_object",
     "": "not_json_object",
     "null": "not_json_object",
@@ -190,7 +192,17 @@ def test_kafka_records_keep_payload_and_sending_time(spark):
             "partition": F.lit(2),
             "offset": F.lit(5).cast("bigint"),
             "timestamp": F.lit("2025-06-05 00:01:00Z").cast("timestamp"),
+            "timestampType": F.lit(1),
         }
     )
     assert rows(from_kafka_records(delivered)) == [(2**49 + 5, "é", at(0, 0.25), at(1))]
     assert rows(from_kafka_records(delivered.drop("headers")), "sent_at") == [(at(1),)]
+
+
+def test_a_senders_clock_does_not_set_the_arrival_time(spark):
+    record = spark.sql(
+        "SELECT 0 AS partition, 0L AS offset, binary('') AS value, 0 AS timestampType, "
+        "TIMESTAMP '2999-01-01 00:00:00Z' AS timestamp"
+    )
+    message = from_kafka_records(record).selectExpr("sent_at > now()", "received_at = now()")
+    assert rows(message) == [(True, True)]
