@@ -10,11 +10,11 @@ A text of ``n`` words keeps about ``n / scale`` hashes, so choose a smaller scal
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jamcast.llm.columns import computed_once
+
 SHINGLE_WORDS = 5
 SCALE = 8
 
@@ -42,7 +42,7 @@ def sketch(text: Column | str, shingle_words: int = SHINGLE_WORDS, scale: int =
         has_words = F.size(padded) > 2 * (shingle_words - 1)
         return F.when(has_words, F.sort_array(F.array_distinct(kept))).otherwise(F.array())
 
-    return _computed_once(F.concat(margin, words, margin), kept_hashes)
+    return computed_once(F.concat(margin, words, margin), kept_hashes)
 
 
 def merge(first: Column | str, second: Column | str) -> Column:
@@ -72,8 +72,3 @@ def from_fingerprint(fingerprint: Column | str) -> Column:
     """The sketch that ``to_fingerprint`` wrote."""
     digits = F.regexp_extract_all(fingerprint, F.lit(f".{{{_HEX_DIGITS}}}"), 0)
     return F.transform(digits, lambda value: F.conv(value, 16, 10).cast("long"))
-
-
-def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Bind ``value`` to a lambda variable, or Spark would compute it for every array element."""
-    return F.transform(F.array(value), use)[0]

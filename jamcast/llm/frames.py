@@ -74,11 +74,6 @@ def salted_join(
     return salted.join(to_every_shard(table, hot), [key, "shard"], how).drop("shard")
 
 
-def quotient(dividend: Column | str, divisor: Column | int) -> Column:
-    """Integer division, exact for all 64-bit values."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
 def bounded_sample(rows: DataFrame, column: str, max_rows: int, max_bytes: int) -> pa.Table:
     """Distinct rows for fitting a model: those of lowest hash whose ``column`` fits the budget.
 

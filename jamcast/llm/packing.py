@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jamcast.llm.bpe import ENCODE_SLICE_BYTES
-from jamcast.llm.frames import in_slices, quotient, settle
+from jamcast.llm.columns import quotient
+from jamcast.llm.frames import in_slices, settle
 from jamcast.llm.kernels.codec import Codec
 from jamcast.llm.kernels.patterns import plan_patterns, slot_table
 from jamcast.llm.kernels.ragged import as_lists, as_struct, list_offsets, offsets_of, ranges

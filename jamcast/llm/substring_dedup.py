@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jamcast.llm.columns import computed_once
 from jamcast.llm.frames import settle, unused_name
 from jamcast.llm.kernels import doubling, segments
 from jamcast.llm.kernels.parcels import PARCEL_SCHEMA
@@ -57,6 +58,7 @@ def mark_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, output: str = "rep
     identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), variant.alias("variant"))
     is_eligible = F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes)
     texts = docs.where(is_eligible).select(identity.alias("key"), "text").select("key.*", "text")
+    texts = texts.distinct() if ids_repeat else texts
 
     runs = _shared_runs(texts, n_bytes or 0, min_bytes)
     copied = runs.select("doc_id", "variant", F.inline("runs")).where("is_copy")
@@ -88,41 +90,41 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     A character that a span covers only in part stays, so texts remain valid UTF-8. Null stays null.
     """
-    repeats, content = unused_name(docs, "repeats"), unused_name(docs, "content")
+    repeats = unused_name(docs, "repeats")
 
-    def character_edge(offset: Column, direction: int) -> Column:
-        edge = offset + 3 * direction
-        for distance in (2, 1, 0):
-            byte = F.substr(F.col(content), offset + distance * direction + 1, F.lit(1))
-            is_inside = byte.between(F.lit(b"\x80"), F.lit(b"\xbf"))
-            edge = F.when(is_inside, edge).otherwise(offset + distance * direction)
-        return edge
-
-    def whole_characters(span: Column) -> Column:
-        start, end = character_edge(span.start, 1), character_edge(span.end, -1)
-        return F.struct(start.alias("start"), end.alias("end"))
+    def trimmed(content: Column) -> Column:
+        spans = F.transform(repeats, lambda span: _whole_characters(content, span))
+        return bytes_outside(content, spans).cast("string")
 
-    kept = bytes_outside(F.col(content), F.col(repeats)).cast("string")
-    return (
-        mark_repeats(docs, min_bytes, repeats)
-        .withColumn(content, F.col("text").cast("binary"))
-        .withColumn(repeats, F.transform(repeats, whole_characters))
-        .withColumn("text", F.when(F.size(repeats) > 0, kept).otherwise(F.col("text")))
-        .drop(repeats, content)
-    )
+    kept = F.when(F.size(repeats) > 0, computed_once(F.col("text").cast("binary"), trimmed))
+    marked = mark_repeats(docs, min_bytes, repeats)
+    return marked.withColumn("text", F.coalesce(kept, "text")).drop(repeats)
 
 
 def bytes_outside(content: Column, spans: Column) -> Column:
     """The bytes of ``content`` that no span covers, concatenated."""
 
-    def skip(so_far: Column, span: Column) -> Column:
-        gap = F.substr(content, so_far.end + 1, span.start - so_far.end)
-        return F.struct(F.concat(so_far.kept, gap).alias("kept"), span.end.alias("end"))
+    def gaps(content: Column) -> Column:
+        starts = F.array_prepend(spans["end"], 0)
+        ends = F.array_append(spans["start"], F.length(content))
+        return F.zip_with(starts, ends, lambda a, b: F.substr(content, a + 1, b - a))
 
-    nothing = F.struct(F.lit(b"").alias("kept"), F.lit(0).alias("end"))
-    return F.aggregate(
-        spans, nothing, skip, lambda last: F.concat(last.kept, F.substr(content, last.end + 1))
-    )
+    # Only strings can be joined, and the casts there and back keep any bytes as they are.
+    return F.array_join(computed_once(content, gaps).cast("array<string>"), "").cast("binary")
+
+
+def _whole_characters(content: Column, span: Column) -> Column:
+    """A span with both ends moved inwards, past any UTF-8 continuation bytes."""
+
+    def edge(offset: Column, direction: int) -> Column:
+        found = offset + 3 * direction
+        for distance in (2, 1, 0):
+            byte = F.substr(content, offset + distance * direction + 1, F.lit(1))
+            is_inside = byte.between(F.lit(b"\x80"), F.lit(b"\xbf"))
+            found = F.when(is_inside, found).otherwise(offset + distance * direction)
+        return found
+
+    return F.struct(edge(span.start, 1).alias("start"), edge(span.end, -1).alias("end"))
 
 
 def _shared_runs(texts: DataFrame, n_bytes: int, width: int) -> DataFrame:
@@ -143,25 +145,26 @@ def _shared_runs(texts: DataFrame, n_bytes: int, width: int) -> DataFrame:
 
 def _contested_stretches(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
     """The bytes under the windows that have to be ranked, in stretches of bounded length."""
-    contested = runs.withColumn("runs", F.filter("runs", lambda run: ~run.is_copy))
-    end = F.col("run.start") + F.col("run.n_windows")
-    n_windows = F.least(end - F.col("start"), F.lit(WINDOWS_PER_STRETCH))
-    content = F.substr(F.col("content"), F.col("start") + 1, n_windows + width - 1)
-    return settle(
-        texts.select("doc_id", "variant", F.col("text").cast("binary").alias("content"))
-        .join(contested, ["doc_id", "variant"])
-        .withColumn("run", F.explode("runs"))
-        .withColumn(
-            "start", F.explode(F.sequence("run.start", end - 1, F.lit(WINDOWS_PER_STRETCH)))
-        )
-        .select(
-            "doc_id",
-            "variant",
-            "start",
-            content.alias("content"),
-            (F.col("run.anchor") + F.col("start") - F.col("run.start")).alias("likeness"),
-        )
+
+    def stretches_of(content: Column, run: Column) -> Column:
+        def stretch(skipped: Column) -> Column:
+            n_windows = F.least(run.n_windows - skipped, F.lit(WINDOWS_PER_STRETCH))
+            return F.struct(
+                (run.start + skipped).alias("start"),
+                F.substr(content, run.start + skipped + 1, n_windows + width - 1).alias("content"),
+                (run.anchor + skipped).alias("likeness"),
+            )
+
+        skips = F.sequence(F.lit(0), run.n_windows - 1, F.lit(WINDOWS_PER_STRETCH))
+        return F.transform(skips, stretch)
+
+    stretches = computed_once(
+        F.col("text").cast("binary"),
+        lambda content: F.flatten(F.transform("runs", lambda run: stretches_of(content, run))),
     )
+    contested = runs.withColumn("runs", F.filter("runs", lambda run: ~run.is_copy))
+    joined = texts.join(contested, ["doc_id", "variant"])
+    return settle(joined.select("doc_id", "variant", F.inline(stretches)))
 
 
 def _rank_and_compare(stretches: DataFrame, width: int) -> DataFrame:

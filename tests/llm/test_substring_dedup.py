@@ -78,6 +78,19 @@ def test_cutting_leaves_whole_characters(spark):
     assert rows(trimmed) == [(*row, 1) for row in expected]
 
 
+def test_a_very_long_text_with_very_many_spans_is_cut(spark):
+    passage = prose(random.Random(1), 12)
+    values = [(1, passage), (2, "".join(f"{passage}<{n}>" for n in range(40_000)))]
+    trimmed = substring_dedup.remove_repeats(documents(spark, values))
+    assert rows(trimmed) == [(1, passage), (2, values[1][1].replace(passage, ""))]
+
+
+def test_bytes_that_are_no_valid_text_are_kept_exactly(spark):
+    row = spark.sql("SELECT binary('é😀é') AS content, array(struct(1 AS start, 4 AS end)) AS spans")
+    kept = substring_dedup.bytes_outside(row["content"], row["spans"])
+    assert rows(row.select(kept)) == [(b"\xc3\x98\x80\xc3\xa9",)]
+
+
 def test_the_digests_of_a_whole_table_match_the_lookup(spark, tiny_dir):
     values = rows(read_corpus(spark, tiny_dir, "documents"), "doc_id", "text")
     expected = []
