@@ -187,7 +187,10 @@ def _label_by_centre(candidates: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_buckets(labelled: DataFrame, percent: int) -> DataFrame:
-    """``bucket``, its ``top_label``, and the members that could still link to another label."""
+    """The nodes that could still link to another label, and the ``buckets`` in which they could.
+
+    ``top_label`` is the most central label of the largest of those buckets.
+    """
     # All nodes of a label can share no more shingles with other labels than the label as a whole.
     holders = labelled.select("label", F.explode("shingles").alias("shingle")).distinct()
     n_held = holders.groupBy("label").agg(F.count("shingle").alias("n"))
@@ -209,23 +212,23 @@ def _open_buckets(labelled: DataFrame, percent: int) -> DataFrame:
         F.min("label").alias("bottom_label"),
         F.max("label").alias("top_label"),
         F.min("n_shingles").alias("smallest"),
+        F.count("*").alias("n_members"),
     )
     smallest_partner = F.greatest("smallest", "n_shared")
+    top_label = F.max(F.struct("n_members", "top_label"))["top_label"]
     return settle(
         salted_join(members, mixed.where("bottom_label < top_label"), "bucket", ["node"])
         .where(_reaches(percent, F.col("n_shared"), F.col("n_shingles"), smallest_partner))
         .groupBy("node", "label", "n_shingles")
-        .agg(
-            F.collect_list("bucket").alias("buckets"), F.mode("top_label", True).alias("top_label")
-        )
+        .agg(F.collect_list("bucket").alias("buckets"), top_label.alias("top_label"))
     )
 
 
 def _link_labels(members: DataFrame, labelled: DataFrame, percent: int) -> DataFrame:
     """Edges ``src`` and ``dst`` that connect all labels with similar nodes in a common bucket.
 
-    Nodes form *crowds* by the label that leads most of their buckets. The nodes of that label
-    itself, which need no comparison with each other, are a crowd apart with a negative number.
+    Nodes form *crowds* by their top label, so a large bucket holds few crowds. The nodes of that
+    label itself, which need no comparison with each other, are a crowd apart of negative number.
     """
     top = F.col("top_label")
     members = members.withColumn("crowd", F.when(F.col("label") == top, -1 - top).otherwise(top))
