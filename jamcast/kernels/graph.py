@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from jamcast.kernels.arrays import flat_values
 
@@ -29,30 +28,36 @@ def block_components(edges: pa.Table) -> pa.Table:
 
 
 def block_distances(edges: pa.Table) -> pa.Table:
-    """Spread the ``hops`` and ``nearest`` known for some ``dst`` nodes back through a block."""
+    """Spread the ``hops`` and ``nearest`` offered to some ``src`` nodes back through a block.
+
+    A path is one number that orders by hops and then by source, and all nodes that have just
+    improved pass theirs on together.
+    """
     nodes, src, dst = _number_nodes(edges)
+    seeds = edges.filter(edges["hops"].is_valid())
+    sources = pc.unique(seeds["nearest"]).sort()
     by_dst = np.argsort(dst)
-    starts = np.searchsorted(dst[by_dst], np.arange(len(nodes) + 1)).tolist()
-    upstream = src[by_dst].tolist()
-
-    is_seeded = flat_values(edges["hops"].is_valid())
-    seeds = edges.filter(is_seeded)
-    first_hops = (flat_values(seeds["hops"]) + 1).tolist()
-    queue = sorted(zip(first_hops, seeds["nearest"].to_pylist(), src[is_seeded].tolist()))
-    best = {}
-    while queue:
-        hops, nearest, node = heapq.heappop(queue)
-        if node not in best:
-            best[node] = (hops, nearest)
-            for other in upstream[starts[node] : starts[node + 1]]:
-                if other not in best:
-                    heapq.heappush(queue, (hops + 1, nearest, other))
+    starts = np.searchsorted(dst[by_dst], np.arange(len(nodes) + 1))
+    costs = flat_values(edges["length"]) * np.int64(len(sources))
+
+    unreached = np.iinfo(np.int64).max
+    best = np.full(len(nodes), unreached)
+    takers = src[flat_values(edges["hops"].is_valid())]
+    offers = flat_values(seeds["hops"]) * np.int64(len(sources))
+    offers += flat_values(pc.index_in(seeds["nearest"], sources))
+    while len(improved := np.unique(takers[offers < best[takers]])):
+        np.minimum.at(best, takers, offers)
+        counts = starts[improved + 1] - starts[improved]
+        places = np.arange(counts.sum()) + np.repeat(starts[improved + 1] - counts.cumsum(), counts)
+        inward = by_dst[places]
+        takers, offers = src[inward], best[dst[inward]] + costs[inward]
+    reached = np.flatnonzero(best < unreached)
+    hops, source = np.divmod(best[reached], len(sources))
     return pa.table(
         {
-            "node": nodes.take(np.fromiter(best, np.int64)),
-            "hops": pa.array([hops for hops, _ in best.values()], pa.int32()),
-            "nearest": pa.array([nearest for _, nearest in best.values()], nodes.type),
-            "found_in": pa.repeat(edges["block"][0], len(best)),
+            "node": nodes.take(reached),
+            "hops": hops.astype(np.int32),
+            "nearest": sources.take(source),
         }
     )
 

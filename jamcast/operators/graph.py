@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jamcast.kernels.graph import block_components, block_distances
-from jamcast.session import materialize, write_scratch
+from jamcast.operators.skew import hot_keys, salted_join
+from jamcast.session import materialize, side_by_side, task_count, write_scratch
 
 EDGES_PER_BLOCK = 1_000_000
-PASSES_ON_SMALL_BLOCKS = 4
-
-_NO_BLOCK = -1
+PASSES_BEFORE_CONTRACTION = 6
+MAX_SHORTCUTS_PER_NODE = 36
 
 
 def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFrame:
@@ -51,8 +51,8 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
         merged = materialize(stars.groupBy("node").agg(lowest.alias("component")))
         merges.append(merged)
         edges = write_scratch(
-            stars.join(merged.toDF("node", "src"), "node")
-            .join(merged.toDF("root", "dst"), "root")
+            salted_join(stars, merged.toDF("root", "dst"), "root", ["node"])
+            .join(merged.toDF("node", "src"), "node")
             .where(is_link)
             .select("src", "dst")
             .distinct()
@@ -63,7 +63,7 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
     components = merges.pop()
     for merged in reversed(merges):
         later = components.toDF("component", "final")
-        components = merged.join(later, "component", "left").select(
+        components = salted_join(merged, later, "component", ["node"], "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return components
@@ -73,47 +73,114 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, near: Sequence[str] =
     """``node``, ``hops`` and the ``nearest`` source, for every node with a path to a source.
 
     Paths lead from ``src`` to ``dst``, and ties go to the smallest source. ``sources`` has the
-    column ``node``. After the first pass, a block works again only when another has found a
-    better path for one of its nodes.
+    column ``node``. In each pass, the blocks spread the better paths that have reached them.
+
+    Where paths keep changing blocks, the graph is also contracted between passes: a share of the
+    nodes is bypassed by longer edges, so a chain takes passes logarithmic in its length. Blocks
+    keep their size throughout. The bypassed nodes get their paths from their neighbours at the end.
     """
-    edges = materialize(_in_blocks(edges.where(F.col("src") != F.col("dst")), near))
-    known = materialize(
-        sources.select(
-            "node",
-            F.lit(0).alias("hops"),
-            F.col("node").alias("nearest"),
-            F.lit(_NO_BLOCK).cast("bigint").alias("found_in"),
-        )
+    known = write_scratch(
+        sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("nearest"))
     )
+    sources = known.select("node")
+    edges = edges.where(F.col("src") != F.col("dst")).join(sources.toDF("src"), "src", "left_anti")
+    edges = write_scratch(edges.select(*near, "src", "dst", F.lit(1).alias("length")))
+    n_edges = edges.count()
+    block_size = min(max(math.ceil(n_edges / task_count(edges)), 1), EDGES_PER_BLOCK)
+    blocks, hubs = _blocks_and_hubs(edges, near, math.ceil(n_edges / block_size))
+    bypassed: list[DataFrame] = []
     for n_passes in itertools.count():
-        if n_passes == PASSES_ON_SMALL_BLOCKS:
-            # Paths keep changing blocks, so fewer and fuller blocks are worth the lost parallelism.
-            n_blocks = math.ceil(edges.count() / EDGES_PER_BLOCK)
-            edges = materialize(_in_blocks(edges, near, n_blocks))
-            known = known.withColumn("found_in", F.when(F.col("found_in").isNotNull(), _NO_BLOCK))
-        news = known.where(F.col("found_in").isNotNull()).withColumnRenamed("node", "dst")
-        seeds = materialize(edges.join(news, "dst").where(F.col("found_in") != F.col("block")))
+        seeds = write_scratch(_better_offers(blocks, known, hubs))
         if seeds.isEmpty():
-            return known.drop("found_in")
+            break
         found = (
-            edges.join(seeds.select("block").distinct(), "block", "left_semi")
+            blocks.join(seeds.select("block").distinct(), "block", "left_semi")
             .unionByName(seeds, allowMissingColumns=True)
             .groupBy("block")
-            .applyInArrow(block_distances, "node string, hops int, nearest string, found_in bigint")
+            .applyInArrow(block_distances, known.schema)
         )
-        # Null sorts first, so a path counts as news only if it is strictly better.
-        known = write_scratch(
-            known.withColumn("found_in", F.lit(None))
-            .unionByName(found)
-            .groupBy("node")
-            .agg(F.min(F.struct("hops", "nearest", "found_in")).alias("best"))
-            .select("node", "best.*")
+        known = write_scratch(_shortest(known.unionByName(found)))
+        if n_passes >= PASSES_BEFORE_CONTRACTION:
+            edges, exits = _contract(edges, sources, near, hubs, n_passes)
+            bypassed.append(exits)
+            blocks, hubs = _blocks_and_hubs(edges, near, math.ceil(edges.count() / block_size))
+
+    for exits in reversed(bypassed):
+        offers = _offers(exits, known, hubs).select(F.col("src").alias("node"), "hops", "nearest")
+        known = write_scratch(_shortest(known.unionByName(offers)))
+    return known
+
+
+def _blocks_and_hubs(edges: DataFrame, near: Sequence[str], n_blocks: int) -> list[DataFrame]:
+    return side_by_side(
+        edges.sparkSession,
+        lambda: write_scratch(_in_blocks(edges, near, max(n_blocks, 1))),
+        lambda: write_scratch(hot_keys(edges, "dst")),
+    )
+
+
+def _offers(edges: DataFrame, known: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The edges into nodes that have a path, with that path made longer by the edge."""
+    paths = known.withColumnRenamed("node", "dst")
+    offers = salted_join(edges, paths, "dst", ["src"], hot=hubs)
+    return offers.withColumn("hops", F.col("hops") + F.col("length"))
+
+
+def _better_offers(edges: DataFrame, known: DataFrame, hubs: DataFrame) -> DataFrame:
+    path = F.struct("hops", "nearest")
+    own = known.select(F.col("node").alias("src"), path.alias("own"))
+    offers = _offers(edges, known, hubs).join(own, "src", "left")
+    return offers.where(F.col("own").isNull() | (path < F.col("own"))).drop("own")
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    best = F.min(F.struct("hops", "nearest")).alias("best")
+    return paths.groupBy("node").agg(best).select("node", "best.*")
+
+
+def _contract(
+    edges: DataFrame, sources: DataFrame, near: Sequence[str], hubs: DataFrame, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """The graph without some nodes but with all distances, and the edges out of those nodes.
+
+    A node goes if it needs few shortcuts, and fewer than its neighbours, so no two are adjacent.
+    """
+    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("is_in", "node"))
+    n_shortcuts = F.sum("is_in") * F.sum(1 - F.col("is_in"))
+    ranks = write_scratch(
+        ends.groupBy("node")
+        .agg(
+            F.struct(n_shortcuts.alias("n"), F.xxhash64("node", F.lit(seed)), "node").alias("rank")
         )
+        .where(F.col("rank.n") <= MAX_SHORTCUTS_PER_NODE)
+        .join(sources, "node", "left_anti")
+    )
+    outranked = (
+        salted_join(edges, ranks.toDF("dst", "dst_rank"), "dst", ["src"], hot=hubs)
+        .join(ranks.toDF("src", "src_rank"), "src")
+        .select(F.greatest("src_rank", "dst_rank")["node"].alias("node"))
+    )
+    gone = ranks.join(outranked, "node", "left_anti").select("node", F.lit(True))
+    marked = write_scratch(
+        salted_join(edges, gone.toDF("dst", "enters"), "dst", ["src"], "left", hubs)
+        .join(gone.toDF("src", "leaves"), "src", "left")
+    )
+    exits = marked.where("leaves").select(*edges.columns)
+    onward = exits.selectExpr("src AS via", "dst", "length AS rest")
+    entries = marked.where("enters").withColumnRenamed("dst", "via")
+    shortcuts = entries.join(onward, "via").withColumn("length", F.col("length") + F.col("rest"))
+    contracted = (
+        marked.where("enters IS NULL AND leaves IS NULL")
+        .unionByName(shortcuts.where(F.col("src") != F.col("dst")), allowMissingColumns=True)
+        .groupBy(*near, "src", "dst")
+        .agg(F.min("length").alias("length"))
+    )
+    return write_scratch(contracted), exits
 
 
 def _in_blocks(edges: DataFrame, near: Sequence[str], n_tasks: int | None = None) -> DataFrame:
     """Cut the edges into numbered blocks. The order is total, so a retried task cuts alike."""
     order = [*near, "src", "dst"]
     block = F.call_function("div", F.monotonically_increasing_id(), F.lit(EDGES_PER_BLOCK))
-    ranges = edges.select(*order).repartitionByRange(*([n_tasks, *order] if n_tasks else order))
+    ranges = edges.repartitionByRange(*([n_tasks, *order] if n_tasks else order))
     return ranges.sortWithinPartitions(*order).withColumn("block", block)

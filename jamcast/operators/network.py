@@ -11,29 +11,28 @@ from jamcast.functions.clock import MINUTES_PER_DAY, minute_start
 from jamcast.operators.graph import connected_components, nearest_sources
 from jamcast.operators.neighbors import expand_neighbors
 from jamcast.operators.series import congested_minutes, number_daily_runs
+from jamcast.operators.skew import salted_join
 from jamcast.operators.spans import lookback
 from jamcast.session import materialize
 
 
 def sensor_links(monitors: DataFrame, relations: DataFrame) -> DataFrame:
     """An edge from each registered sensor to every registered entry of its list."""
-    return (
-        expand_neighbors(relations)
-        .select(F.col("target_id").alias("src"), F.col("neighbor_id").alias("dst"))
-        .join(monitors.select(F.col("monitor_id").alias("dst")), "dst", "left_semi")
-        .join(monitors.select(F.col("monitor_id").alias("src"), "road_id"), "src")
+    entries = expand_neighbors(relations).selectExpr("target_id AS src", "neighbor_id AS dst")
+    links = salted_join(
+        entries, monitors.selectExpr("monitor_id AS dst"), "dst", ["src"], "left_semi"
     )
+    return links.join(monitors.selectExpr("monitor_id AS src", "road_id"), "src")
 
 
 def sensor_networks(monitors: DataFrame, relations: DataFrame) -> DataFrame:
     """Each registered sensor with the smallest id and the size of the network it is linked into."""
     components = connected_components(sensor_links(monitors, relations), near=["road_id"])
-    members = _with_component(monitors.select(F.col("monitor_id").alias("node")), components)
+    members = materialize(_with_component(monitors.selectExpr("monitor_id AS node"), components))
     networks = members.groupBy("component").agg(
         F.min("node").alias("network_id"), F.count("*").alias("n_sensors")
     )
-    # One network can hold most sensors. Spark splits such a join only between finished tables.
-    return members.join(materialize(networks), "component").select(
+    return salted_join(members, networks, "component", ["node"]).select(
         F.col("node").alias("monitor_id"), "network_id", "n_sensors"
     )
 

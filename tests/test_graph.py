@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 
@@ -69,6 +70,22 @@ def test_a_long_chain_with_scattered_ids_does_not_take_a_pass_per_hop(spark):
     assert rows(reached, "hops") == [(hops,) for hops in range(60_001)]
 
 
+def test_a_scattered_road_in_many_small_blocks_takes_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(graph, "EDGES_PER_BLOCK", 150)
+    monkeypatch.setattr(graph, "PASSES_BEFORE_CONTRACTION", 0)
+    monkeypatch.setattr(graph, "_better_offers", passes := Mock(wraps=graph._better_offers))
+    names = [str(number) for number in random.Random(1).sample(range(10_000), 500)]
+    edges = [edge for gap in (1, 2) for edge in zip(names, names[gap:])]
+    edges += [edge[::-1] for edge in edges]
+    sources = [names[0], names[80]]
+    reached = graph.nearest_sources(
+        frame(spark, EDGES, edges), frame(spark, "node string", [(node,) for node in sources])
+    )
+    expected = brute_force.distances(edges, sources)
+    assert rows(reached) == sorted((node, *best) for node, best in expected.items())
+    assert passes.call_count < max(expected.values())[0] / 10
+
+
 def test_sensors_without_usable_links_are_networks_of_one(spark):
     monitors = frame(spark, schemas.MONITORS, [(sensor, None, None) for sensor in "abc"])
     lists = [("a", ["a", "x", None]), ("b", ["x"]), ("x", ["a", "b"]), ("c", None)]
