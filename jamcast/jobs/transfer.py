@@ -12,6 +12,7 @@ from jamcast.operators import packed
 from jamcast.operators.messages import encode_messages, is_usable_reading
 from jamcast.operators.windows import minute_totals
 from jamcast.session import side_by_side
+from jamcast.sources.keyed_table import Capture
 from jamcast.sources.store import Store
 from jamcast.sources.topic import Topic, publish_messages
 
@@ -39,8 +40,8 @@ def publish_readings(readings: DataFrame, topic: Topic) -> Published:
 
 
 def backfill_series(readings: DataFrame, store: Store) -> None:
-    """Total uploaded logs by minute. Each total replaces the stored one and never adds to it."""
-    store.series.upsert(minute_totals(readings))
+    """Total uploaded logs by minute. A total replaces the stored one, and no message alters it."""
+    store.series.upsert(minute_totals(readings), capture=Capture.LOG)
 
 
 def import_packed_series(dump: DataFrame, store: Store) -> None:

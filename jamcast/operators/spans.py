@@ -1,4 +1,4 @@
-"""Stretches of time that a job touches, turned into filters that reach the Parquet scan."""
+"""The times and sensors that a job touches, turned into filters that reach the Parquet scan."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ from jamcast.functions.clock import MINUTE, MINUTES_PER_DAY, as_utc, epoch_minut
 from jamcast.functions.model import LOOKBACK_MINUTES
 
 MAX_SPANS = 16
+MAX_DAYS_COLLECTED = 1000
+MAX_SENSORS_IN_FILTER = 256
 
 _SLOT_MINUTES = 30
 
@@ -46,14 +48,20 @@ def newest_minute(rows: DataFrame, column: str = "bucket_ts") -> datetime | None
 def spans_of(rows: DataFrame, column: str, before: int = 0, after: int = 0) -> list[Span]:
     """A few spans that cover every time in ``column``, with a margin of minutes on both sides.
 
-    One row per calendar day is collected, with a bit for each half hour in use. The spans part at
-    the widest gaps, so a stray clock from years ago does not drag the years between into a scan.
+    Spark reduces the times to a row per calendar day, with a bit for each half hour in use, and
+    merges the oldest of very many days. The spans part at the widest gaps, so a stray clock from
+    years ago does not drag the years between into a scan.
     """
     minute = epoch_minute(column)
     slot = (F.pmod(minute, F.lit(MINUTES_PER_DAY)) / _SLOT_MINUTES).cast("int")
     days = rows.where(F.col(column).isNotNull()).groupBy(utc_day(column).alias("day"))
-    bounds = days.agg(F.min(minute), F.max(minute), F.bit_or(bit_at(slot))).drop("day").collect()
-    used = sorted(span for day in bounds for span in _used_slots(*day))
+    bounds = days.agg(
+        F.min(minute).alias("first"), F.max(minute).alias("last"), F.bit_or(bit_at(slot))
+    )
+    newest = bounds.drop("day").orderBy(F.desc("first")).limit(MAX_DAYS_COLLECTED).collect()
+    used = sorted(span for day in newest for span in _used_slots(*day))
+    if len(newest) == MAX_DAYS_COLLECTED:
+        used[0] = Span(bounds.agg(F.min("first")).first()[0], used[0].last)
     spans = [Span(first - before, last + after) for first, last in used]
     if not spans:
         return []
@@ -99,6 +107,19 @@ def within(rows: DataFrame, spans: Sequence[Span], column: str = "bucket_ts") ->
     return rows.where(any_of(days)) if "day" in rows.columns else rows
 
 
+def of_sensors(rows: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The rows whose ``monitor_id`` is among the distinct ``sensors``.
+
+    A few sensors become a filter on the scan, and more of them a join.
+    """
+    few = [
+        row[0] for row in sensors.orderBy("monitor_id").limit(MAX_SENSORS_IN_FILTER + 1).collect()
+    ]
+    if len(few) <= MAX_SENSORS_IN_FILTER:
+        return rows.where(F.col("monitor_id").isin(few))
+    return rows.join(sensors, "monitor_id", "left_semi")
+
+
 def lookback(
     series: DataFrame, as_of: datetime | None, minutes: int = LOOKBACK_MINUTES
 ) -> DataFrame:

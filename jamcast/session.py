@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default timestamp encoding has no statistics, so filters on time could skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the next step could have reused its partitioning.
@@ -92,7 +94,7 @@ def write_scratch(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lost partitions are computed again."""
+    """A cached copy of ``rows`` for the length of a block. Lost partitions are computed again."""
     if rows.is_cached:
         yield rows
         return

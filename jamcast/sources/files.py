@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A location on a Hadoop file system. Names are relative to it. Nothing is ever deleted."""
+    """A location on a Hadoop file system. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
@@ -37,16 +38,36 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a small text file that appears whole or not at all, and only if it is new."""
+    def create_text(self, name: str, text: str) -> bool:
+        """Create a small text file that appears whole or not at all. False if the name is taken."""
+        return self._create(name, text)
+
+    def claim(self, name: str) -> bool:
+        """Reserve a name. Of several writers that try at once, exactly one succeeds."""
+        return not self.exists(name) and self._create(name, "")
+
+    def _create(self, name: str, text: str) -> bool:
         draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._system.rename(draft, self._at(name)):
-            raise FileExistsError(f"Another writer has created {self.path}/{name}.")
+        location = self._system.resolvePath(draft).toUri()
+        if location.getScheme() != "file":
+            is_renamed = not self.exists(name) and self._system.rename(draft, self._at(name))
+            if not is_renamed and not self.exists(name):
+                raise OSError(f"Could not create {self.path}/{name}.")
+            return is_renamed
+        # On a mounted disk a rename overwrites, whereas a link fails if the name is taken.
+        source = Path(location.getPath())
+        try:
+            source.with_name(Path(name).name).hardlink_to(source)
+        except FileExistsError:
+            return False
+        finally:
+            self._system.delete(draft, False)
+        return True
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -3,7 +3,11 @@
 Each write is an ordinary Spark write to a folder of its own, ``write_id=N/day=D``, and counts
 only once a small commit file lists it. Readers take the newest row per key, plus any increments
 written since. So a write costs what it changes, a stop at any moment leaves the table as it was,
-and no file is changed or deleted. A table has one writer at a time and any number of readers.
+and no file is changed or deleted.
+
+Any number of jobs may upsert, add, compact and read at once. Commits are numbered, and a writer
+that loses a number to another reads that commit and tries the next. ``merge`` reads the rows that
+it changes, so only one job at a time should merge into the same keys.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ import math
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from enum import IntEnum
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +25,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jamcast.functions.clock import HOUR, MINUTES_PER_DAY, floor_time, utc_day
-from jamcast.operators.spans import Span, newest_minute, spans_of, within
+from jamcast.functions.clock import (
+    HOUR,
+    MINUTE,
+    MINUTES_PER_DAY,
+    as_utc,
+    floor_time,
+    instant,
+    utc_day,
+)
+from jamcast.operators.spans import Span, newest_minute, onwards, spans_of, within
 from jamcast.session import cached
 from jamcast.sources.files import Folder
 
@@ -29,10 +42,31 @@ FOLD_WIDTH = 8
 TARGET_FILE_BYTES = 64 * 2**20
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _UNDATED = "undated"
-_FLAGS = ("is_deleted", "is_increment")
+_FLAGS = {"is_deleted": "boolean", "is_increment": "boolean", "capture": "int"}
+_ORDER_BITS = 48
+
+
+class Capture(IntEnum):
+    """Where figures come from. Different captures of the same traffic must never be added up.
+
+    For each key, only the writes of the highest capture count, in whatever order they were made.
+    """
+
+    STORED = 0
+    TOPIC = 1
+    LOG = 2
+
+
+class Write(NamedTuple):
+    """A write's folder, how many upserts it holds, and the commit of the newest of them."""
 
-# Per day, its writes from oldest to newest, each as its id and the number of upserts it holds.
-Writes = dict[str, list[tuple[int, int]]]
+    write_id: int
+    n_upserts: int
+    order: int
+
+
+# Per day, its writes from oldest to newest.
+Writes = dict[str, list[Write]]
 
 
 class Batch(NamedTuple):
@@ -46,6 +80,7 @@ class Batch(NamedTuple):
 class _Commit:
     number: int = 0
     last_write: int = 0
+    last_upsert: int = 0
     has_increments: bool = False
     writes: Writes = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
@@ -86,12 +121,17 @@ class KeyedTable:
         """The current rows, each ``inserted``, ``replaced`` or ``kept`` by the latest write."""
         commit = self._latest()
         origin = (
-            F.when(F.col("write_id") < commit.last_write, "kept")
-            .when(F.col("first_write_id") < commit.last_write, "replaced")
+            F.when(F.col("write_order") < commit.last_upsert, "kept")
+            .when(F.col("first_order") < commit.last_upsert, "replaced")
             .otherwise("inserted")
         )
         return self._resolve(commit.writes).select(*self.columns, origin.alias("origin"))
 
+    def read_with_capture(self) -> DataFrame:
+        """The current rows, each with the name of the ``capture`` that it comes from."""
+        name = F.lit([capture.name.lower() for capture in Capture])[F.col("capture")]
+        return self._resolve(self._latest().writes).select(*self.columns, name.alias("capture"))
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows whose keys occur in ``wanted``, read from only the times it touches."""
         spans = spans_of(wanted, self.time_column) if self.time_column else None
@@ -101,27 +141,45 @@ class KeyedTable:
         """Whether nothing has been written yet."""
         return not self._latest().writes
 
+    def revision(self) -> int:
+        """A number that changes with every commit."""
+        return self._latest().number
+
     def holds(self, batch: Batch | None) -> bool:
         """Whether a micro-batch has been written already."""
         return self._latest().holds(batch)
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None, rebalance: bool = True) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        capture: Capture = Capture.STORED,
+        rebalance: bool = True,
+    ) -> None:
         """Insert or replace rows, which must be unique by key. A replayed ``batch`` is skipped.
 
         A row with a true ``is_deleted`` column removes its key. With ``rebalance=False`` the
         partitioning of ``rows`` decides which files are written.
         """
-        commit = self._latest()
-        if commit.holds(batch):
+        if self.holds(batch):
             return
-        self._fold(commit)
-        commit.has_increments |= "is_increment" in rows.columns
-        rows = self._conform(rows)
-        for day in self._write(self._rebalance(rows) if rebalance else rows, commit):
-            commit.writes.setdefault(day, []).append((commit.last_write, 1))
-        if batch is not None:
-            commit.batches[batch.stream] = batch.number
-        self._publish(commit)
+        self._fold()
+        has_increments = "is_increment" in rows.columns
+        rows = self._conform(rows.withColumn("capture", F.lit(int(capture))))
+        write_id, days = self._write(self._rebalance(rows) if rebalance else rows)
+
+        def append(commit: _Commit) -> bool:
+            if commit.holds(batch):
+                return False
+            for day in days:
+                commit.writes.setdefault(day, []).append(Write(write_id, 1, commit.number))
+            if batch is not None:
+                commit.batches[batch.stream] = batch.number
+            commit.has_increments |= has_increments
+            commit.last_upsert = commit.number
+            return True
+
+        self._commit(write_id, append)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None
@@ -132,19 +190,42 @@ class KeyedTable:
         if self.is_new():
             self.upsert(rows, batch)
             return
-        with cached(rows):
+        with cached(rows) as rows:
             self.upsert(combine(self.lookup(rows).unionByName(rows.select(*self.columns))), batch)
 
-    def add(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def add(
+        self, rows: DataFrame, batch: Batch | None = None, capture: Capture = Capture.STORED
+    ) -> None:
         """Upsert counters without reading them: each column outside the key is added on."""
-        self.upsert(rows.withColumn("is_increment", F.lit(True)), batch)
+        self.upsert(rows.withColumn("is_increment", F.lit(True)), batch, capture)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        commit = self._latest()
-        days = self._write(self._rebalance(self._conform(rows)), commit)
-        commit.writes = {day: [(commit.last_write, 1)] for day in days}
-        self._publish(commit)
+    def replace(self, rows: DataFrame, if_revision: int | None = None) -> bool:
+        """Make ``rows`` the whole content. False if the table has moved on from ``if_revision``."""
+        write_id, days = self._write(self._rebalance(self._conform(rows)))
+
+        def swap(commit: _Commit) -> bool:
+            commit.writes = {day: [Write(write_id, 1, commit.number)] for day in days}
+            commit.last_upsert = commit.number
+            return if_revision in (None, commit.number - 1)
+
+        return self._commit(write_id, swap)
+
+    def expire(self, before: datetime, spared: DataFrame | None = None) -> None:
+        """Take the rows older than ``before`` out of the table's files, but for ``spared`` keys.
+
+        Only days that begin before that time are rewritten, and without ``spared`` keys those that
+        also end before it are not even read.
+        """
+        minute = as_utc(before).timestamp() / MINUTE
+        is_recent = F.col(self.time_column) >= instant(before)
+        while True:
+            seen = self._latest()
+            old = {day: writes for day, writes in seen.writes.items() if _midnight(day) < minute}
+            kept = self._resolve(old, onwards([Span(int(minute), int(minute))])).where(is_recent)
+            if spared is not None:
+                kept = kept.unionByName(self._resolve(old, wanted=spared).where(~is_recent))
+            if not old or self._rewrite(old, self._rebalance(kept), seen):
+                return
 
     def days(self) -> list[str]:
         """The ISO dates that hold rows, oldest first."""
@@ -159,7 +240,8 @@ class KeyedTable:
         """In one job, rewrite the ``days`` that need it into files of about ``target_bytes``."""
         commit = self._latest()
         is_small = F.col("length") < target_bytes / 2
-        files = self.files(days).groupBy(F.col("day").cast("string"))
+        listed = {day: commit.writes[day] for day in days if day in commit.writes}
+        files = self._load(listed, "binaryFile", _FILE).groupBy(F.col("day").cast("string"))
         census = files.agg(F.count("*"), F.count_if(is_small), F.sum("length")).collect()
         n_files = {
             day: min(math.ceil(n_bytes / target_bytes), n_before - 1)
@@ -182,7 +264,7 @@ class KeyedTable:
         return self._load(chosen, "binaryFile", _FILE).drop("content")
 
     def unused_folders(self) -> list[str]:
-        """Folders of superseded or abandoned writes, which housekeeping may remove."""
+        """Folders that no commit uses now. With no job running, housekeeping may remove them."""
         commit = self._latest()
         used = set(self._folders(commit.writes))
         write_ids = map(int, self.folder.partition_values("write_id"))
@@ -216,8 +298,14 @@ class KeyedTable:
         return rows.where(~F.col("is_deleted"))
 
     def _scan(self, writes: Writes) -> DataFrame:
-        stored = f"{self.schema}, is_deleted boolean, is_increment boolean"
-        return self._load(writes, "parquet", stored).withColumn("first_write_id", F.col("write_id"))
+        stored = ", ".join([self.schema, *(f"{name} {kind}" for name, kind in _FLAGS.items())])
+        orders = {write.write_id: write.order for layers in writes.values() for write in layers}
+        entries = ", ".join(f"{key}L, {order}L" for key, order in (orders or {0: 0}).items())
+        order = f"map({entries})[write_id]"
+        rows = self._load(writes, "parquet", stored)
+        return rows.selectExpr(
+            "*", f"{order} AS write_order", f"{order} AS first_order"
+        ).drop("write_id")
 
     def _load(self, writes: Writes, file_format: str, schema: str) -> DataFrame:
         schema += ", write_id bigint" + (", day date" if self.time_column else "")
@@ -232,22 +320,28 @@ class KeyedTable:
             return rows
         group = [*self.keys, *self._partitions]
         values = [name for name in self.columns if name not in self.keys]
-        combined = [F.max_by(name, "write_id").alias(name) for name in values]
+        floor = F.shiftleft(F.col("capture").cast("bigint"), _ORDER_BITS)
+        rows = rows.withColumn("precedence", floor + F.col("write_order"))
+        last_set = F.max(F.when(F.col("is_increment"), floor).otherwise(F.col("precedence")))
+        combined = [F.max_by(name, "precedence").alias(name) for name in values]
         if self._latest().has_increments:
-            last_set = F.max(F.when(~F.col("is_increment"), F.col("write_id")).otherwise(0))
             rows = rows.withColumn("last_set", last_set.over(Window.partitionBy(*group)))
-            counts = (F.col("write_id") >= F.col("last_set")) & ~F.col("is_deleted")
+            counts = (F.col("precedence") >= F.col("last_set")) & ~F.col("is_deleted")
             combined = [F.sum(F.when(counts, F.col(name))).alias(name) for name in values]
         return rows.groupBy(*group).agg(
             *combined,
-            F.max_by("is_deleted", "write_id").alias("is_deleted"),
-            F.bool_and("is_increment").alias("is_increment"),
-            F.max("write_id").alias("write_id"),
-            F.min("write_id").alias("first_write_id"),
+            F.max_by("is_deleted", "precedence").alias("is_deleted"),
+            (last_set == F.max(floor)).alias("is_increment"),
+            F.max("capture").alias("capture"),
+            F.max_by("write_order", "precedence").alias("write_order"),
+            F.min("first_order").alias("first_order"),
         )
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        flags = [name if name in rows.columns else f"false AS {name}" for name in _FLAGS]
+        flags = [
+            name if name in rows.columns else f"CAST(0 AS {kind}) AS {name}"
+            for name, kind in _FLAGS.items()
+        ]
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self._types.items()]
         rows = rows.selectExpr(*typed, *flags)
         return rows.withColumn("day", utc_day(self.time_column)) if self.time_column else rows
@@ -259,46 +353,57 @@ class KeyedTable:
         quarters = rows.withColumn("quarter_hour", floor_time(self.time_column, HOUR // 4))
         return quarters.hint("rebalance", "quarter_hour").drop("quarter_hour")
 
-    def _write(self, rows: DataFrame, commit: _Commit) -> list[str]:
-        """Write to an unused folder, note its id in ``commit`` and return the days it holds."""
-        commit.last_write += 1
-        while self.folder.exists(f"write_id={commit.last_write}"):
-            commit.last_write += 1
-        # Spark's default timestamp encoding has no statistics, so filters could skip nothing.
-        rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    def _write(self, rows: DataFrame) -> tuple[int, list[str]]:
+        """Write to a folder that no other writer has. Returns its id and the days it holds."""
+        write_id = self._latest().last_write + 1
+        while not self.folder.claim(f"_claims/{write_id}"):
+            write_id += 1
         rows = rows.select(*self.columns, *_FLAGS, *self._partitions)
         if self.time_column:
-            rows = rows.sortWithinPartitions("day", self.time_column)
-        path = f"{self.folder.path}/write_id={commit.last_write}"
-        rows.write.partitionBy(*self._partitions).parquet(path)
-        return self._days_in(commit.last_write)
+            quarter_hour = floor_time(self.time_column, HOUR // 4)
+            rows = rows.sortWithinPartitions("day", quarter_hour, *self.keys or [self.time_column])
+        rows.write.partitionBy(*self._partitions).parquet(f"{self.folder.path}/write_id={write_id}")
+        return write_id, self._days_in(write_id)
 
-    def _fold(self, commit: _Commit) -> None:
+    def _fold(self) -> None:
         """Merge a day's newest writes whenever ``FOLD_WIDTH`` of one generation have piled up.
 
         The number of files that a reader opens, and the number of times that a row is rewritten,
         then grow only with the logarithm of the number of upserts.
         """
         while True:
+            seen = self._latest()
             tails = {
                 day: writes[-FOLD_WIDTH:]
-                for day, writes in commit.writes.items()
-                if len(writes) >= FOLD_WIDTH and writes[-FOLD_WIDTH][1] <= writes[-1][1]
+                for day, writes in seen.writes.items()
+                if len(writes) >= FOLD_WIDTH and writes[-FOLD_WIDTH].n_upserts <= writes[
+                    -1
+                ].n_upserts
             }
             if not tails:
                 return
-            self._rewrite(tails, self._rebalance(self._newest(self._scan(tails))), commit)
-
-    def _rewrite(self, tails: Writes, rows: DataFrame, commit: _Commit) -> None:
-        """Put ``rows`` in the place of the newest writes of some days."""
-        written = self._write(rows, commit)
-        for day, tail in tails.items():
-            kept = commit.writes.pop(day)[: -len(tail)]
-            if day in written:
-                kept.append((commit.last_write, sum(n_upserts for _, n_upserts in tail)))
-            if kept:
-                commit.writes[day] = kept
-        self._publish(commit)
+            self._rewrite(tails, self._rebalance(self._newest(self._scan(tails))), seen)
+
+    def _rewrite(self, tails: Writes, rows: DataFrame, seen: _Commit) -> bool:
+        """Put ``rows`` in the place of what were the newest writes of some days in ``seen``.
+
+        Writes that were committed meanwhile stay on top. False if another rewrite came first.
+        """
+        write_id, written = self._write(rows)
+
+        def substitute(commit: _Commit) -> bool:
+            for day, tail in tails.items():
+                writes = commit.writes.pop(day, [])
+                if not set(tail) <= set(writes):
+                    return False
+                merged = Write(write_id, sum(write.n_upserts for write in tail), seen.last_upsert)
+                start = writes.index(tail[0])
+                writes[start : start + len(tail)] = [merged] if day in written else []
+                if writes:
+                    commit.writes[day] = writes
+            return True
+
+        return self._commit(write_id, substitute)
 
     def _days_in(self, write_id: int) -> list[str]:
         if not self.time_column:
@@ -309,7 +414,7 @@ class KeyedTable:
         return f"write_id={write_id}" + (f"/day={day}" if self.time_column else "")
 
     def _folders(self, writes: Writes) -> Iterable[str]:
-        return (self._folder_name(write_id, day) for day in writes for write_id, _ in writes[day])
+        return (self._folder_name(write.write_id, day) for day in writes for write in writes[day])
 
     def _latest(self) -> _Commit:
         """The newest commit, found by galloping ahead, since listing them all grows slow."""
@@ -322,11 +427,22 @@ class KeyedTable:
         self._known_commit = number
         if number == 0:
             return _Commit()
-        return _Commit(**json.loads(self.folder.read_text(_commit_name(number))))
+        commit = _Commit(**json.loads(self.folder.read_text(_commit_name(number))))
+        commit.writes = {
+            day: [Write(*write) for write in commit.writes[day]] for day in commit.writes
+        }
+        return commit
 
-    def _publish(self, commit: _Commit) -> None:
-        commit.number += 1
-        self.folder.create_text(_commit_name(commit.number), json.dumps(asdict(commit)))
+    def _commit(self, write_id: int, change: Callable[[_Commit], bool]) -> bool:
+        """Publish the newest commit as altered by ``change``, again and again until it is next."""
+        while True:
+            commit = self._latest()
+            commit.number += 1
+            commit.last_write = max(commit.last_write, write_id)
+            if not change(commit):
+                return False
+            if self.folder.create_text(_commit_name(commit.number), json.dumps(asdict(commit))):
+                return True
 
 
 def _commit_name(number: int) -> str:
