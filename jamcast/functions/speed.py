@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ CLEAR_LEVEL = 4
 
 # Speeds in km/h assumed for a minute without vehicles, since an empty road flows freely.
 FREE_FLOW_SPEED = 60.0
-HIGHWAY_FREE_FLOW_SPEED = 120.0
+ROAD_CLASS_FILLS = MappingProxyType({"highway": 120.0})
 
 
 def _column(value: Column | str) -> Column:
@@ -37,10 +40,16 @@ def impute_speed(avg_speed: Column | str, fill: Column | float = FREE_FLOW_SPEED
     return F.coalesce(_column(avg_speed).cast("double"), F.lit(fill).cast("double"))
 
 
-def free_flow_speed(road_class: Column | str) -> Column:
+def free_flow_speed(
+    road_class: Column | str,
+    by_class: Mapping[str, float] = ROAD_CLASS_FILLS,
+    default: float = FREE_FLOW_SPEED,
+) -> Column:
     """The speed of an empty road of the given class."""
-    is_highway = _column(road_class) == "highway"
-    return F.when(is_highway, HIGHWAY_FREE_FLOW_SPEED).otherwise(FREE_FLOW_SPEED)
+    if min([default, *by_class.values()]) < 0:
+        raise ValueError("A free-flow speed cannot be negative.")
+    named = [F.when(_column(road_class) == name, float(speed)) for name, speed in by_class.items()]
+    return F.coalesce(*named, F.lit(float(default)))
 
 
 def speed_level(

@@ -15,7 +15,7 @@ PANELS_AT_ONCE = 512
 
 
 def panel_scorer(keys: Sequence[str], depth: int, block_minutes: int) -> BatchFunction:
-    """A batch function from panels with ``weights``, ``lags`` and ``fill`` to one row a minute."""
+    """A batch function from panels with ``weights``, ``lags`` and ``fills`` to one row a minute."""
 
     def score_alike(panels: pa.RecordBatch, n_listed: int, lags: int) -> pa.RecordBatch:
         length = depth + block_minutes
@@ -24,7 +24,7 @@ def panel_scorer(keys: Sequence[str], depth: int, block_minutes: int) -> BatchFu
         weights = flat_values(panels["weights"]).reshape(len(panels), n_levels, lags * n_listed)
         wanted = (flat_values(panels["mask"])[:, None] >> np.arange(block_minutes)) & 1
         row, offset = np.nonzero(wanted)
-        fill = flat_values(panels["fill"])[row]
+        fills = flat_values(panels["fills"]).reshape(len(panels), n_listed)
 
         # Summing feature by feature gives the same bits, and so the same ties, as Spark SQL.
         margins = np.zeros((len(row), n_levels))
@@ -33,7 +33,8 @@ def panel_scorer(keys: Sequence[str], depth: int, block_minutes: int) -> BatchFu
             step, pos = divmod(feature, n_listed)
             speed = grid[row, pos, offset + depth - lags + step]
             is_observed = ~np.isnan(speed)
-            margins += column.take(row, axis=0) * np.where(is_observed, speed, fill)[:, None]
+            speed = np.where(is_observed, speed, fills[row, pos])
+            margins += column.take(row, axis=0) * speed[:, None]
             n_observed += is_observed
 
         own = _speed_rows(panels["own"], length)[row, offset + depth]

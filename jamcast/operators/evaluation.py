@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from jamcast.functions.clock import HOUR, floor_time, utc_day
 from jamcast.functions.speed import impute_speed, is_clear, speed_level
-from jamcast.operators.models import MODEL_KEY
+from jamcast.operators.models import MODEL_KEY, history_depth
+from jamcast.operators.neighbors import needed_sensors
 from jamcast.operators.panels import BLOCK_MINUTES, observed_masks, speed_blocks
 from jamcast.operators.samples import attach_label
 from jamcast.operators.scoring import minutes_after, predict, split_by_model_in_force
 from jamcast.operators.skew import fan_out_join, hot_keys
+from jamcast.operators.spans import lookback_spans, of_sensors, onwards, time_bounds, within
 from jamcast.session import materialize
 
 
@@ -43,7 +45,9 @@ def score_history(series: DataFrame, models: DataFrame) -> DataFrame:
 
 def score_unseen(series: DataFrame, models: DataFrame) -> DataFrame:
     """As ``score_history``, for only the minutes after each model was trained."""
-    return predict(series, models, _unseen_masks(series, models)).drop("n_observed")
+    depth = history_depth(models)
+    series = _since_training(series, models, models, depth)
+    return predict(series, models, _unseen_masks(series, models), depth=depth).drop("n_observed")
 
 
 def model_accuracy(series: DataFrame, models: DataFrame) -> DataFrame:
@@ -77,9 +81,10 @@ def compare_versions(series: DataFrame, models: DataFrame) -> DataFrame:
     """Rank all versions of each target on the minutes that none of them has seen."""
     versions = models.select(*MODEL_KEY)
     newest = versions.groupBy("target_id").agg(F.max("trained_at").alias("trained_at"))
-    hot = hot_keys(versions, "target_id")
+    hot, depth = hot_keys(versions, "target_id"), history_depth(models)
+    series = _since_training(series, models, newest, depth)
     masks = fan_out_join(versions, _unseen_masks(series, newest), hot, MODEL_KEY)
-    measured = accuracy(predict(series, models, masks, MODEL_KEY), *MODEL_KEY)
+    measured = accuracy(predict(series, models, masks, MODEL_KEY, depth), *MODEL_KEY)
     results = materialize(
         versions.join(measured, MODEL_KEY, "left")
         .select(*MODEL_KEY, F.col("n_scored").alias("n_test"), "n_correct")
@@ -117,6 +122,15 @@ def _with_places(results: DataFrame) -> DataFrame:
     return banded.join(bands, band).select(*results.columns, place.alias("place"))
 
 
+def _since_training(
+    series: DataFrame, lists: DataFrame, models: DataFrame, depth: int
+) -> DataFrame:
+    """The listed sensors' minutes from ``depth`` before the oldest of the ``models`` on."""
+    oldest, _ = time_bounds(models, "trained_at")
+    recent = within(series, onwards(lookback_spans(oldest, depth)))
+    return of_sensors(recent, needed_sensors(lists, models))
+
+
 def _unseen_masks(series: DataFrame, models: DataFrame) -> DataFrame:
     unseen = F.col("mask").bitwiseAND(minutes_after("trained_at"))
     return (

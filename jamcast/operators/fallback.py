@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jamcast.functions.clock import instant
 from jamcast.functions.model import LAGS, dot_product, predict_level
-from jamcast.functions.speed import FREE_FLOW_SPEED, speed_level, verdict
+from jamcast.functions.speed import FREE_FLOW_SPEED, is_clear, speed_level, verdict
 from jamcast.operators.features import masked_features
 from jamcast.operators.forecasting import forecast_next_minute, next_minute
 from jamcast.operators.panels import anchor_masks
-from jamcast.operators.samples import observed_labels
+from jamcast.operators.samples import observed_labels, sample_labels
 from jamcast.operators.spans import lookback
 from jamcast.operators.training import standard_lists
 
@@ -39,14 +40,12 @@ def forecast_with_fallback(
         .select("target_id", "shared_model")
     )
     latest = observed_labels(lookback(series, as_of, 0)).drop("anchor_ts")
-    candidates = {
-        "own_model": F.col("level"),
-        "shared_model": F.col("shared_model"),
-        "last_minute": F.col("label"),
-        "free_flow": speed_level(F.lit(FREE_FLOW_SPEED)),
-    }
-    level = F.coalesce(*candidates.values())
-    source = F.coalesce(*[F.when(value.isNotNull(), name) for name, value in candidates.items()])
+    level, source = _first_available(
+        own_model=F.col("level"),
+        shared_model=F.col("shared_model"),
+        last_minute=F.col("label"),
+        free_flow=speed_level(F.lit(FREE_FLOW_SPEED)),
+    )
     return (
         own.join(shared, "target_id", "left")
         .join(latest, "target_id", "left")
@@ -55,7 +54,7 @@ def forecast_with_fallback(
             "anchor_ts",
             level.alias("level"),
             verdict(level).alias("status"),
-            source.alias("source"),
+            source,
         )
     )
 
@@ -63,15 +62,37 @@ def forecast_with_fallback(
 def congestion_risk(
     series: DataFrame, lists: DataFrame, risk_models: DataFrame, as_of: datetime | None
 ) -> DataFrame:
-    """Per target with a risk model, the chance that the minute after ``as_of`` is congested."""
+    """Per listed target, the ``risk`` that the minute after ``as_of`` is congested.
+
+    Its ``source`` is the target's ``model``. A target that has seen only one outcome has none, and
+    gets its ``observed_rate``, or the ``network_rate`` if it has seen nothing at all. The observed
+    rate is smoothed with one minute at the network's rate.
+    """
+    labels = sample_labels(series, lists).where(F.col("anchor_ts") <= instant(as_of))
+    seen = labels.groupBy("target_id").agg(
+        F.count("*").alias("n_seen"), F.count_if(~is_clear("label")).alias("n_jammed")
+    )
+    network_rate = seen.agg((F.sum("n_jammed") + 0.5) / (F.sum("n_seen") + 1)).first()[0] or 0.5
     log_odds = dot_product("weights", "features") + F.col("intercept")
+    risk, source = _first_available(
+        model=1 / (1 + F.exp(-log_odds)),
+        observed_rate=(F.col("n_jammed") + network_rate) / (F.col("n_seen") + 1),
+        network_rate=F.lit(network_rate),
+    )
     return (
         _next_features(series, lists, as_of)
-        .join(risk_models, "target_id")
-        .select("target_id", "anchor_ts", "n_observed", (1 / (1 + F.exp(-log_odds))).alias("risk"))
+        .join(risk_models, "target_id", "left")
+        .join(seen, "target_id", "left")
+        .select("target_id", "anchor_ts", "n_observed", risk.alias("risk"), source)
     )
 
 
+def _first_available(**candidates: Column) -> tuple[Column, Column]:
+    """The first of the candidates that is not null, and its name as ``source``."""
+    names = [F.when(value.isNotNull(), name) for name, value in candidates.items()]
+    return F.coalesce(*candidates.values()), F.coalesce(*names).alias("source")
+
+
 def _next_features(series: DataFrame, lists: DataFrame, as_of: datetime | None) -> DataFrame:
     masks = anchor_masks(next_minute(lists, as_of))
     return masked_features(lookback(series, as_of, LAGS), lists, masks)

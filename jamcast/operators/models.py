@@ -18,18 +18,35 @@ def accept_models(models: DataFrame, min_accuracy: float = MIN_ACCURACY) -> Data
     return models.where(passes_gate(F.col("accuracy"), min_accuracy))
 
 
+def newest_models(models: DataFrame) -> DataFrame:
+    """Each target's model with the latest ``trained_at``."""
+    newest = [F.max_by(name, "trained_at").alias(name) for name in models.drop("target_id").columns]
+    return models.groupBy("target_id").agg(*newest)
+
+
 def latest_models(models: DataFrame, min_accuracy: float = MIN_ACCURACY) -> DataFrame:
     """Each target's current model: its newest accepted one, which need not be its best."""
-    newest = [F.max_by(name, "trained_at").alias(name) for name in models.drop("target_id").columns]
-    return accept_models(models, min_accuracy).groupBy("target_id").agg(*newest)
+    return newest_models(accept_models(models, min_accuracy))
 
 
 def with_feature_settings(models: DataFrame) -> DataFrame:
-    """Add the default ``lags`` and ``fill`` to models that do not state their own."""
-    defaults = {"lags": F.lit(LAGS), "fill": F.lit(FREE_FLOW_SPEED)}
+    """Add the default ``lags``, ``fill`` and ``fill_speeds`` to models that do not state their own.
+
+    ``fill_speeds`` has a speed for each list entry. Where it is null, ``fill`` serves them all.
+    """
+    defaults = {
+        "lags": F.lit(LAGS),
+        "fill": F.lit(FREE_FLOW_SPEED),
+        "fill_speeds": F.lit(None).cast("array<double>"),
+    }
     return models.withColumns({k: v for k, v in defaults.items() if k not in models.columns})
 
 
+def entry_fills() -> Column:
+    """The speed that a model with feature settings assumes for each unobserved list entry."""
+    return F.coalesce("fill_speeds", F.array_repeat("fill", F.size("neighbor_ids"))).alias("fills")
+
+
 def history_depth(models: DataFrame) -> int:
     """The minutes of history that the most demanding of the models needs."""
     stated = models.agg(F.max("lags")).first()[0] if "lags" in models.columns else None

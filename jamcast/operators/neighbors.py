@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jamcast.functions.speed import free_flow_speed
 from jamcast.operators.series import observed_minutes
-from jamcast.operators.skew import fan_out_join, hot_keys
+from jamcast.operators.skew import fan_out_join, hot_keys, salted_join
 
 
 def list_status() -> Column:
@@ -36,6 +39,24 @@ def listed_sensors(lists: DataFrame) -> DataFrame:
     return lists.select(F.explode("neighbor_ids").alias("monitor_id")).dropna().distinct()
 
 
+def needed_sensors(lists: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct ``monitor_id`` values of the targets in ``wanted`` and of their lists."""
+    chosen = lists.join(wanted.select("target_id").distinct(), "target_id", "left_semi")
+    with_own = F.array_append("neighbor_ids", F.col("target_id"))
+    return listed_sensors(chosen.select(with_own.alias("neighbor_ids")))
+
+
+def with_fill_speeds(
+    lists: DataFrame, monitors: DataFrame, by_class: Mapping[str, float], default: float
+) -> DataFrame:
+    """Add ``fill_speeds``: for each entry, the speed of its own road class or else ``default``."""
+    fill = free_flow_speed("road_class", by_class, default).alias("fill")
+    entries = expand_neighbors(lists).withColumnRenamed("neighbor_id", "monitor_id")
+    classed = salted_join(entries, monitors, "monitor_id", ["target_id", "pos"], "left")
+    fills = F.sort_array(F.collect_list(F.struct("pos", fill)))["fill"].alias("fill_speeds")
+    return lists.join(classed.groupBy("target_id").agg(fills), "target_id")
+
+
 def hub_sensors(lists: DataFrame) -> DataFrame:
     """The sensors named by so many lists that joins on them must be salted."""
     return hot_keys(lists.select(F.explode("neighbor_ids").alias("monitor_id")), "monitor_id")
@@ -58,9 +79,9 @@ def neighbor_series(series: DataFrame, lists: DataFrame) -> DataFrame:
 def validate_lists(targets: DataFrame, relations: DataFrame, monitors: DataFrame) -> DataFrame:
     """Per chosen target: whether its list is usable, its length and its unregistered entries."""
     lists = targets.select("target_id").distinct().join(relations, "target_id", "left")
+    registered = monitors.select(F.col("monitor_id").alias("neighbor_id"))
     unknown = (
-        expand_neighbors(lists)
-        .join(monitors, F.col("neighbor_id") == F.col("monitor_id"), "left_anti")
+        salted_join(expand_neighbors(lists), registered, "neighbor_id", ["target_id"], "left_anti")
         .groupBy("target_id")
         .agg(F.count("*").cast("int").alias("n_unknown"))
     )

@@ -15,6 +15,7 @@ from jamcast.kernels.scoring import panel_scorer
 from jamcast.operators.models import (
     MODEL_KEY,
     accept_models,
+    entry_fills,
     history_depth,
     with_feature_settings,
 )
@@ -25,12 +26,14 @@ from jamcast.operators.panels import (
     block_of,
     build_panels,
 )
+from jamcast.operators.skew import salted_join
 from jamcast.schemas import extend_schema
 
 
 def attach_model(features: DataFrame, models: DataFrame) -> DataFrame:
     """Add the ``weights`` of each row's target, null without a model. One model per target."""
-    return features.join(models.select("target_id", "weights"), "target_id", "left")
+    weights = models.select("target_id", "weights")
+    return salted_join(features, weights, "target_id", features.columns, "left")
 
 
 def score(features: DataFrame, models: DataFrame) -> DataFrame:
@@ -59,7 +62,7 @@ def predict(
     is the ``history_depth`` of the models, for callers that know it already.
     """
     depth = depth or history_depth(models)
-    settings = with_feature_settings(models).select(*keys, "weights", "lags", "fill")
+    settings = with_feature_settings(models).select(*keys, "weights", "lags", entry_fills())
     panels = build_panels(series, models, masks, depth, keys).join(settings, list(keys))
     results = "block bigint, offset int, level int, n_observed int, avg_speed double"
     scored = panels.mapInArrow(

@@ -31,7 +31,7 @@ def sliding_stats(
     """Totals per sensor and epoch-aligned window, for a table or a stream of readings."""
     return (
         usable_readings(readings)
-        .groupBy("monitor_id", _window(size, slide))
+        .groupBy("monitor_id", sliding_window(size, slide))
         .agg(*speed_totals())
         .select(
             "monitor_id",
@@ -80,7 +80,7 @@ def minute_snapshot(
     last = F.coalesce(*[totals_of(slot) for slot in range(math.ceil(MINUTE / slide))])
     return (
         usable_readings(readings)
-        .select("monitor_id", "speed", _window(size, slide)["end"].alias("window_end"))
+        .select("monitor_id", "speed", sliding_window(size, slide)["end"].alias("window_end"))
         .withColumn("slot", F.floor(second / slide))
         .groupBy("monitor_id", floor_time("window_end").alias("bucket_ts"))
         .agg(F.max("window_end").alias("window_end"), last.alias("last"))
@@ -114,5 +114,6 @@ def snapshot_bias(
     )
 
 
-def _window(size: int, slide: int) -> Column:
+def sliding_window(size: int, slide: int) -> Column:
+    """Each epoch-aligned ``window`` that holds a reading."""
     return F.window("ts", f"{size} seconds", f"{slide} seconds")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jamcast.operators.models import latest_models
 from jamcast.operators.neighbors import valid_lists
+from jamcast.session import write_scratch
 from jamcast.sources.tables import read_table, read_tables
 
 
@@ -21,8 +22,8 @@ def series_and_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def models_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each target's current model among the saved ones."""
-    return latest_models(read_table(spark, data_dir, "trained_models"))
+    """Each target's current model, chosen once so that no later step reads the other versions."""
+    return write_scratch(latest_models(read_table(spark, data_dir, "trained_models")))
 
 
 def series_and_models(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -1,49 +1,53 @@
-"""Saved model versions, and the pointer from each target to the one in force."""
+"""Saved model versions, and a copy of the one in force for each target."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jamcast.functions.model import MIN_ACCURACY, model_version
-from jamcast.operators.models import MODEL_KEY, accept_models, with_feature_settings
+from jamcast.functions.clock import instant
+from jamcast.functions.model import MIN_ACCURACY, model_version, passes_gate
+from jamcast.operators.models import MODEL_KEY, accept_models, newest_models, with_feature_settings
 from jamcast.schemas import MODELS
 from jamcast.sources.keyed_table import KeyedTable
 
+_SAVED_MODEL = f"version string, {MODELS}, lags int, fill double, fill_speeds array<double>"
+
 
 class ModelRegistry:
-    """Two tables under one folder: every saved version, and each target's current version."""
+    """Two tables under one folder: every saved version, and each target's current model.
+
+    Serving reads only the second, whose size does not grow with the number of training runs.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.versions = KeyedTable(
-            spark,
-            f"{path}/versions",
-            f"version string, {MODELS}, lags int, fill double",
-            keys=MODEL_KEY,
-            time_column="trained_at",
-        )
-        self.pointers = KeyedTable(
-            spark,
-            f"{path}/current",
-            "target_id string, trained_at timestamp, version string",
-            keys=["target_id"],
-        )
+        self.versions = KeyedTable(spark, f"{path}/versions", _SAVED_MODEL, MODEL_KEY, "trained_at")
+        self.current = KeyedTable(spark, f"{path}/current", _SAVED_MODEL, ["target_id"])
 
     def publish(self, models: DataFrame, min_accuracy: float = MIN_ACCURACY) -> None:
-        """Save the models that pass the gate, and point each of their targets at its newest.
+        """Save the models that pass the gate, and put each target's newest in force.
 
-        Versions are saved first, so a stop in between never leaves a pointer to nothing. Neither
-        the order of publishing nor publishing a model again changes the outcome.
+        A version is what was last published under its name, so one that now fails the gate is
+        withdrawn. A stop at any moment leaves in force only versions that are saved, and
+        publishing the same models again changes nothing.
         """
-        accepted = accept_models(models, min_accuracy)
+        if not self.versions.is_new():
+            self._withdraw(models.where(~passes_gate(F.col("accuracy"), min_accuracy)))
+        accepted = self._as_saved(accept_models(models, min_accuracy))
         self.save_models(accepted)
-        self.pointers.merge(_newest_versions(accepted), _newest_versions)
+        self._update_current(
+            lambda current: current.join(accepted, MODEL_KEY, "left_anti").unionByName(accepted)
+        )
 
     def save_models(self, models: DataFrame) -> None:
-        """Save each model under its version. A version that is saved already stays as it is."""
+        """Save each model under its version, writing only those that are new or have changed."""
+        models = self._as_saved(models)
         if not self.versions.is_new():
-            models = models.join(self.versions.lookup(models), MODEL_KEY, "left_anti")
-        self.versions.upsert(with_feature_settings(models).withColumn("version", model_version()))
+            models = models.subtract(self.versions.lookup(models))
+        self.versions.upsert(models)
 
     def load_models(self) -> DataFrame:
         """Every saved version, with its weights and feature settings."""
@@ -51,12 +55,17 @@ class ModelRegistry:
 
     def current_models(self) -> DataFrame:
         """The version in force for each target."""
-        return self.load_models().join(self.pointers.read(), MODEL_KEY, "left_semi")
+        return self.current.read()
+
+    def expire(self, cutoff: datetime) -> None:
+        """Drop the versions that a newer one had replaced before ``cutoff``."""
+        earlier = self.load_models().where(F.col("trained_at") < instant(cutoff))
+        self.versions.expire(cutoff, spared=newest_models(earlier.select(*MODEL_KEY)))
 
     def states(self, models: DataFrame) -> DataFrame:
         """Each model as ``current``, ``replaced`` or ``rejected``, with its saved content."""
         saved = self.load_models().select(*MODEL_KEY, "neighbor_ids", "weights")
-        pointers = self.pointers.read().select(*MODEL_KEY, F.lit(True).alias("is_current"))
+        in_force = self.current.read().select(*MODEL_KEY, F.lit(True).alias("is_current"))
         state = (
             F.when(F.col("weights").isNull(), "rejected")
             .when(F.col("is_current"), "current")
@@ -65,11 +74,27 @@ class ModelRegistry:
         return (
             models.select(*MODEL_KEY, model_version().alias("version"))
             .join(saved, MODEL_KEY, "left")
-            .join(pointers, MODEL_KEY, "left")
+            .join(in_force, MODEL_KEY, "left")
             .select(*MODEL_KEY, "version", state.alias("state"), "neighbor_ids", "weights")
         )
 
+    def _as_saved(self, models: DataFrame) -> DataFrame:
+        named = with_feature_settings(models).withColumn("version", model_version())
+        return named.select(*self.versions.columns)
+
+    def _withdraw(self, rejected: DataFrame) -> None:
+        withdrawn = self.versions.lookup(rejected.select(*MODEL_KEY))
+        if withdrawn.isEmpty():
+            return
+        others = self.load_models().join(withdrawn, "target_id", "left_semi")
+        self._update_current(
+            lambda current: current.unionByName(others).join(withdrawn, MODEL_KEY, "left_anti")
+        )
+        self.versions.upsert(withdrawn.withColumn("is_deleted", F.lit(True)))
 
-def _newest_versions(models: DataFrame) -> DataFrame:
-    newest = models.groupBy("target_id").agg(F.max("trained_at").alias("trained_at"))
-    return newest.withColumn("version", model_version())
+    def _update_current(self, candidates: Callable[[DataFrame], DataFrame]) -> None:
+        """Put the newest candidates in force, starting over if another job publishes meanwhile."""
+        while True:
+            revision = self.current.revision()
+            if self.current.replace(newest_models(candidates(self.current.read())), revision):
+                return

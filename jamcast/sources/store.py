@@ -48,6 +48,9 @@ class Store:
         ("monitor_id", "window_start", "window_end"),
         "window_start",
     )
+    window_ledger = _Table(
+        "stream string, n_received bigint, n_counted bigint, n_dropped bigint", ("stream",)
+    )
     sensor_status = _Table(
         "monitor_id string, last_ts timestamp, total_cars bigint, "
         "speed_sum bigint, car_count bigint",
@@ -62,6 +65,7 @@ class Store:
 
     # Forecasts and their outcomes.
     forecasts = _Table(_FORECAST, _TARGET_MINUTE, "anchor_ts")
+    packed_forecasts = _Table(schemas.PACKED, _ENTRY)
     answers = _Table(
         f"{_FORECAST}, is_clear boolean, n_requests bigint, trained_at timestamp",
         _TARGET_MINUTE,
@@ -115,7 +119,7 @@ class Store:
     def tables(self) -> list[KeyedTable]:
         """Every table of the store, written or not."""
         declared = [name for name, value in vars(Store).items() if isinstance(value, _Table)]
-        saved_models = [self.registry.versions, self.registry.pointers]
+        saved_models = [self.registry.versions, self.registry.current]
         return [getattr(self, name) for name in declared] + saved_models
 
     def checkpoint(self, job: str) -> str:

@@ -7,8 +7,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from jamcast.operators import neighbors, panels
+from jamcast.operators import evaluation, forecasting, neighbors, panels
 from jamcast.plans import features, feed, series, windows
+from jamcast.plans.inputs import series_and_models
 from jamcast.session import shared_folder, side_by_side, write_scratch
 from tests.support import count_shuffles, plan_of, rows
 
@@ -62,6 +63,26 @@ def test_a_training_run_pushes_its_lookback_into_every_scan_of_the_series(spark,
     assert pushed and all("GreaterThanOrEqual(bucket_ts" in filters for filters in pushed)
 
 
+@pytest.mark.parametrize("name", ["model_accuracy", "score_unseen", "compare_versions"])
+def test_evaluation_reads_no_minutes_from_before_the_models(spark, tiny_dir, monkeypatch, name):
+    monkeypatch.setattr(evaluation, "materialize", lambda rows: rows)
+    plan = plan_of(getattr(evaluation, name)(*series_and_models(spark, tiny_dir)))
+    scans = [line for line in plan.splitlines() if "minute_series" in line]
+    assert scans and all("GreaterThanOrEqual(bucket_ts" in scan for scan in scans)
+
+
+def test_one_request_reads_only_the_sensors_of_its_own_list(spark, data_dir):
+    minutes, current = series_and_models(spark, data_dir)
+    target, listed = rows(current, "target_id", "neighbor_ids")[0]
+    asked = spark.sql(
+        f"SELECT '{target}' AS target_id, TIMESTAMP '2025-06-05 00:00:00Z' AS anchor_ts"
+    )
+    plan = plan_of(forecasting.forecast_questions(asked, minutes, current))
+    (pushed,) = re.findall(r"minute_series.*In\(monitor_id, \[(.*?)\]", plan)
+    assert set(pushed.split(",")) == {target, *listed} - {None}
+    assert "trained_models" not in plan
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = write_scratch(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
