@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jamcast.functions.clock import epoch_minute
 from jamcast.functions.speed import verdict
 from jamcast.operators.series import speed_levels
 from jamcast.operators.skew import with_previous
-from jamcast.operators.spans import onwards, spans_of
+from jamcast.operators.spans import Span, of_sensors, onwards
 from jamcast.session import cached
 from jamcast.sources.keyed_table import Batch, KeyedTable
 from jamcast.sources.store import Store
 from jamcast.streaming.runner import Sink
 
+STALE_MINUTES = 180
+
 _KEY = ["monitor_id", "bucket_ts"]
 
 
@@ -25,13 +30,7 @@ def alert_follower(store: Store) -> Sink:
     """
 
     def follow(changed: DataFrame, batch: Batch) -> None:
-        recent = onwards(spans_of(changed, "bucket_ts"))
-        since = changed.groupBy("monitor_id").agg(F.min("bucket_ts").alias("since"))
-
-        def tail(table: KeyedTable) -> DataFrame:
-            rows = table.read(recent).join(since, "monitor_id")
-            return rows.where(F.col("bucket_ts") >= F.col("since")).select(*table.columns)
-
+        tail = tail_reader(changed)
         stored = tail(store.alerts)
         with cached(speed_levels(tail(store.series))) as minutes:
             fresh = _changes_of_verdict(minutes, _opening_states(store, stored))
@@ -44,6 +43,28 @@ def alert_follower(store: Store) -> Sink:
     return follow
 
 
+def tail_reader(changed: DataFrame) -> Callable[[KeyedTable], DataFrame]:
+    """Reads from a table each changed sensor's rows since its oldest change.
+
+    Sensors whose changes lie far behind the others are read apart, by a filter on their ids, so
+    that one stale clock does not have everyone's history read.
+    """
+    since = changed.groupBy("monitor_id").agg(F.min("bucket_ts").alias("since"))
+    minute = epoch_minute("since")
+    oldest, typical = since.agg(F.min(minute), -F.percentile_approx(-minute, 0.5)).fillna(0).first()
+    horizon = max(oldest, typical - STALE_MINUTES)
+
+    def tail(table: KeyedTable) -> DataFrame:
+        rows = table.read(onwards([Span(horizon, horizon)]))
+        if oldest < horizon:
+            stale = since.where(minute < horizon).select("monitor_id")
+            rows = rows.unionByName(of_sensors(table.read([Span(oldest, horizon - 1)]), stale))
+        rows = rows.join(since, "monitor_id").where(F.col("bucket_ts") >= F.col("since"))
+        return rows.select(*table.columns)
+
+    return tail
+
+
 def _opening_states(store: Store, tail_alerts: DataFrame) -> DataFrame:
     """Whether each known sensor ``was_clear`` before its tail, without looking at older rows.
 

@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jamcast.functions.clock import add_minutes, floor_time
-from jamcast.operators.messages import stamp_time
-from jamcast.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, sliding_stats
+from jamcast.operators.messages import stamp_time, usable_readings
+from jamcast.operators.windows import (
+    SLIDE_SECONDS,
+    WINDOW_SECONDS,
+    sliding_stats,
+    sliding_window,
+    speed_totals,
+)
 from jamcast.session import cached, side_by_side
 from jamcast.sources.keyed_table import Batch, KeyedTable
 from jamcast.sources.store import Store
 from jamcast.streaming.ingest import reading_sink, series_sink
-from jamcast.streaming.runner import BATCH_INTERVAL, Sink, start_stream
+from jamcast.streaming.runner import BATCH_INTERVAL, Sink, read_once, start_stream
 
 
 def stream_window_stats(
@@ -22,8 +28,19 @@ def stream_window_stats(
     slide: int = SLIDE_SECONDS,
     watermark: str = "1 minute",
 ) -> DataFrame:
-    """Sliding totals held in Spark's state store, which forgets windows behind the watermark."""
-    return sliding_stats(readings.withWatermark("ts", watermark), size, slide)
+    """Sliding totals held in Spark's state store, which forgets windows behind the watermark.
+
+    One more row, without sensor or window, totals all that was ever received for any window. It
+    has no time, so the watermark takes nothing from it.
+    """
+    return (
+        usable_readings(readings.withWatermark("ts", watermark))
+        .select("monitor_id", "speed", sliding_window(size, slide))
+        .groupingSets([["monitor_id", "window"], []], "monitor_id", "window")
+        .agg(*speed_totals())
+        .withColumns({f"window_{edge}": F.col("window")[edge] for edge in ("start", "end")})
+        .drop("window")
+    )
 
 
 def start_watermarked_stats(
@@ -35,20 +52,39 @@ def start_watermarked_stats(
     slide: int = SLIDE_SECONDS,
     watermark: str = "1 minute",
 ) -> StreamingQuery:
-    """Keep ``store.windows`` current without ever reading it. Readings behind the watermark drop.
+    """Keep ``store.windows`` current from Spark's state, where time hardly runs backwards.
 
-    This is the cheapest way where time hardly runs backwards, as with arrival time.
+    A reading does not count in a window that is behind the watermark. ``store.window_ledger`` says
+    how many entries of a reading in a window were received, counted and dropped.
     """
     stats = stream_window_stats(readings, size, slide, watermark)
     checkpoint = checkpoint or store.checkpoint("watermarked_stats")
 
     def write(changed: DataFrame, batch: Batch) -> None:
-        # Spark saves its state only for a batch that is read, so a replay is written again.
-        store.windows.upsert(changed)
+        with read_once(changed) as changed:
+            if changed is not None:
+                # The ledger comes first, as it compares the changed windows with the stored ones.
+                store.window_ledger.upsert(_balance(changed, store, batch), batch)
+                store.windows.upsert(changed.dropna(subset="monitor_id"), batch)
 
     return start_stream(stats, write, checkpoint, interval, output_mode="update")
 
 
+def _balance(changed: DataFrame, store: Store, batch: Batch) -> DataFrame:
+    is_window, count = F.col("monitor_id").isNotNull(), F.col("car_count")
+    replaced = store.windows.lookup(changed.where(is_window)).select(F.lit(0), -count)
+    so_far = store.window_ledger.read().where(F.col("stream") == batch.stream)
+    return (
+        changed.select(F.when(~is_window, count), F.when(is_window, count))
+        .union(replaced)
+        .union(so_far.select(F.lit(0), "n_counted"))
+        .toDF("n_received", "n_counted")
+        .agg(*[F.sum(name).alias(name) for name in ("n_received", "n_counted")])
+        .withColumn("n_dropped", F.col("n_received") - F.col("n_counted"))
+        .withColumn("stream", F.lit(batch.stream))
+    )
+
+
 def start_sliding_stats(
     messages: DataFrame,
     store: Store,
@@ -127,15 +163,8 @@ def first_deliveries(
     stamped = stamp_time(messages)
     if disorder is None:
         return stamped, reading_sink(store, _unless_seen(store.seen_messages, sink))
-
-    def write(fresh: DataFrame, batch: Batch) -> None:
-        # Spark saves its state when a batch is read, which must happen once, on a replay too.
-        with cached(fresh):
-            if fresh.count():
-                reading_sink(store, sink)(fresh, batch)
-
     watermarked = stamped.withWatermark("received_at", disorder)
-    return watermarked.dropDuplicates(["message_id", "received_at"]), write
+    return watermarked.dropDuplicates(["message_id", "received_at"]), reading_sink(store, sink)
 
 
 def _unless_seen(seen: KeyedTable, sink: Sink) -> Sink:
@@ -151,7 +180,7 @@ def _unless_seen(seen: KeyedTable, sink: Sink) -> Sink:
         fresh = readings.distinct()
         if not seen.is_new():
             fresh = fresh.join(seen.lookup(readings), seen.keys, "left_anti")
-        with cached(fresh):
+        with cached(fresh) as fresh:
             sink(fresh, batch)
             seen.upsert(fresh, batch)
 
