@@ -12,10 +12,11 @@ from typing import Any, get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from jamcast import schemas
-from jamcast.jobs import maintenance, transfer
+from jamcast.functions.speed import ROAD_CLASS_FILLS
+from jamcast.jobs import maintenance, recovery, transfer
 from jamcast.jobs.end_to_end import messages_to_forecasts
-from jamcast.jobs.forecast import forecast
-from jamcast.jobs.train import retrain_weak_models, train, train_shared_model
+from jamcast.jobs.forecast import forecast, forecast_sensors
+from jamcast.jobs.train import retrain_weak_models, train, train_by_road_class, train_shared_model
 from jamcast.operators.messages import TimeSource
 from jamcast.operators.models import latest_models
 from jamcast.operators.samples import TrainingSettings
@@ -51,11 +52,17 @@ _TOPIC: Options = {
     "--format": {"default": "parquet", "help": "kafka, or a file format (default: parquet)"},
     "--option": {"action": "append", "metavar": "KEY=VALUE", "help": "option for the connector"},
 }
+_BATCH_SIZE: Options = {"--batch-size": {"type": int, "help": "most records or files per batch"}}
+_MODELS = _path("--models", "Parquet models to use instead of the store's", required=False)
+_AS_OF: Options = {
+    "--as-of": {"type": datetime.fromisoformat, "help": "UTC; default: the newest minute"}
+}
 _INTERVAL: Options = {"--interval": {"default": BATCH_INTERVAL, "help": "default: %(default)s"}}
 _STREAM: Options = {
     **_TOPIC,
     **_STORE,
     **_INTERVAL,
+    **_BATCH_SIZE,
     **_path("--checkpoint", "default: a folder in the store", required=False),
     "--once": {"action": "store_true", "help": "end when the available messages are done"},
 }
@@ -148,20 +155,37 @@ def _ingest_packed(spark: SparkSession, args: Namespace) -> None:
     ).awaitTermination()
 
 
+@_command("train", _STORE | _TARGETS | _SERIES | _AS_OF | _SETTINGS | _OUTPUT)
+def _train(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train, test, gate and publish one model per target."""
+    store = Store(spark, args.store)
+    as_of = args.as_of or (None if args.series else store.series.newest_minute())
+    return train(_series(store, args), *_targets(spark, args), store, as_of, _settings(args))
+
+
 @_command(
-    "train",
+    "train-by-class",
     _STORE
     | _TARGETS
+    | _path("--monitors", "Parquet register of sensors and their road classes")
+    | {
+        "--class-fill": {
+            "action": "append", "metavar": "CLASS=SPEED", "help": "default: highway=120"
+        }
+    }
     | _SERIES
-    | {"--as-of": {"type": datetime.fromisoformat, "help": "UTC; default: the newest minute"}}
+    | _AS_OF
     | _SETTINGS
     | _OUTPUT,
 )
-def _train(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Train, test, gate and publish one model per target."""
-    store = Store(spark, args.store)
-    as_of = args.as_of or (None if args.series else store.series.newest_minute())
-    return train(_series(store, args), *_targets(spark, args), store, as_of, _settings(args))
+def _train_by_class(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train models that fill an empty minute with its road class's speed, and forecast."""
+    store, monitors = Store(spark, args.store), _read(spark, args.monitors, schemas.MONITORS)
+    fills = {name: float(speed) for name, speed in _pairs(args.class_fill).items()}
+    tables = _series(store, args), *_targets(spark, args), monitors
+    return train_by_road_class(
+        *tables, store, fills or ROAD_CLASS_FILLS, args.as_of, _settings(args)
+    )
 
 
 @_command("retrain-weak", _STORE | _TARGETS | _SERIES | _OUTPUT)
@@ -180,21 +204,31 @@ def _train_shared(spark: SparkSession, args: Namespace) -> DataFrame:
 
 @_command(
     "forecast",
-    _path("--requests", "Parquet table of requests")
-    | _STORE
-    | _SERIES
-    | _path("--models", "Parquet models to use instead of the store's", required=False)
-    | _OUTPUT,
+    _path("--requests", "Parquet table of requests") | _STORE | _SERIES | _MODELS | _OUTPUT,
 )
 def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a table of requests and store the forecasts."""
     store = Store(spark, args.store)
-    if args.models:
-        models = latest_models(_read(spark, args.models, schemas.MODELS))
-    else:
-        models = store.registry.current_models()
     requests = _read(spark, args.requests, schemas.REQUESTS)
-    return forecast(requests, _series(store, args), models, store)
+    return forecast(requests, _series(store, args), _models(store, args), store)
+
+
+@_command(
+    "forecast-sensors",
+    {
+        "sensors": {"nargs": "+", "metavar": "SENSOR"},
+        "--time": {"required": True, "help": "UTC, such as '2025-6-5 0:00:00'"},
+    }
+    | _STORE
+    | _SERIES
+    | _MODELS
+    | _OUTPUT,
+)
+def _forecast_sensors(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Forecast some sensors at one time, and store the levels in the packed layout."""
+    store = Store(spark, args.store)
+    targets = spark.createDataFrame([(sensor,) for sensor in args.sensors], schemas.TARGETS)
+    return forecast_sensors(targets, args.time, _series(store, args), _models(store, args), store)
 
 
 @_command("run", _TOPIC | _STORE | _TARGETS | _SETTINGS | _OUTPUT)
@@ -211,6 +245,7 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     | _STORE
     | _TARGETS
     | _INTERVAL
+    | _BATCH_SIZE
     | {"--retrain-minutes": {"type": int, "default": 60, "help": "default: %(default)s"}}
     | _SETTINGS,
 )
@@ -235,6 +270,20 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     transfer.backfill_series(readings, Store(spark, args.store))
 
 
+@_command(
+    "recover",
+    _TOPIC
+    | _READINGS
+    | _STORE
+    | _path("--checkpoint", "default: a folder in the store", required=False)
+    | {"--batch-messages": {"type": int, "default": recovery.BATCH_MESSAGES}},
+)
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Work off a backlog in bounded batches, beside a backfill and a compaction."""
+    readings, store = _read(spark, args.readings, schemas.READINGS), Store(spark, args.store)
+    recovery.recover(_topic(args), readings, store, args.checkpoint, args.batch_messages)
+
+
 @_command("import-series", _DUMP | _STORE)
 def _import_series(spark: SparkSession, args: Namespace) -> None:
     """Load packed minute totals into the series."""
@@ -259,6 +308,12 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.compact_closed_days(Store(spark, args.store))
 
 
+@_command("expire", _STORE | {"--cutoff": {"type": datetime.fromisoformat, "required": True}})
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Drop the minutes and model versions that nothing from a UTC cutoff on needs."""
+    maintenance.expire_history(Store(spark, args.store), args.cutoff)
+
+
 @_command("unused", _STORE)
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List the folders of superseded writes, which housekeeping may remove."""
@@ -286,14 +341,23 @@ def _series(store: Store, args: Namespace) -> DataFrame:
     return _read(store.spark, args.series, schemas.SERIES) if args.series else store.series.read()
 
 
+def _models(store: Store, args: Namespace) -> DataFrame:
+    if args.models:
+        return latest_models(_read(store.spark, args.models, schemas.MODELS))
+    return store.registry.current_models()
+
+
 def _targets(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     relations = _read(spark, args.relations, schemas.RELATIONS)
     return relations, _read(spark, args.targets, schemas.TARGETS)
 
 
 def _topic(args: Namespace) -> Topic:
-    options = dict(option.split("=", 1) for option in args.option or ())
-    return Topic(args.topic, args.format, options)
+    return Topic(args.topic, args.format, _pairs(args.option), getattr(args, "batch_size", None))
+
+
+def _pairs(options: Sequence[str] | None) -> dict[str, str]:
+    return dict(option.split("=", 1) for option in options or ())
 
 
 def _settings(args: Namespace) -> TrainingSettings:

@@ -1,10 +1,13 @@
-"""Answering a table of forecast requests."""
+"""Answering forecast requests: a table of them, or a list of sensors at one time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from jamcast.functions.clock import parse_request_time
 from jamcast.operators.forecasting import answer_requests, forecast_questions, parse_requests
+from jamcast.operators.scoring import classify_congestion
 from jamcast.session import materialize
 from jamcast.sources.store import Store
 
@@ -19,3 +22,24 @@ def forecast(requests: DataFrame, series: DataFrame, models: DataFrame, store: S
     forecasts = materialize(forecast_questions(asked, series, models))
     store.forecasts.upsert(forecasts)
     return answer_requests(asked, forecasts)
+
+
+def forecast_sensors(
+    targets: DataFrame, typed_time: str, series: DataFrame, models: DataFrame, store: Store
+) -> DataFrame:
+    """Each distinct target's ``level`` and verdict at a time typed like ``2025-6-5 0:00:00``.
+
+    Levels are upserted to ``store.packed_forecasts`` under the time exactly as typed, where readers
+    of the key-value layout look for them. A target without a model is reported and changes nothing.
+    An unreadable time raises ``ValueError`` before anything is written.
+    """
+    time = F.lit(typed_time).cast("string")
+    if store.spark.sql("SELECT 1").select(parse_request_time(time).isNull()).first()[0]:
+        raise ValueError(f"{typed_time!r} is not a time like 2025-6-5 0:00:00.")
+    asked = parse_requests(targets.select("target_id").distinct().withColumn("request_time", time))
+    levels = materialize(forecast_questions(asked, series, models).drop("anchor_ts"))
+    value = F.format_string("%d.0", "level")
+    store.packed_forecasts.upsert(
+        levels.select(time, "target_id", value).toDF("hash_key", "hash_field", "hash_value")
+    )
+    return classify_congestion(asked.drop("request_time").join(levels, "target_id", "left"))

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jamcast.jobs.forecast import forecast
-from jamcast.jobs.train import train_shared_model
+from jamcast.jobs.forecast import forecast, forecast_sensors
 from jamcast.jobs.transfer import import_forecast_dump
 from jamcast.operators import evaluation, fallback, forecasting
 from jamcast.operators.neighbors import valid_lists
 from jamcast.operators.packed import unpack_forecasts
 from jamcast.operators.spans import newest_minute
-from jamcast.operators.training import fit_congestion_risk
+from jamcast.operators.training import fit_congestion_risk, fit_shared_model
 from jamcast.plans.inputs import (
     models_in_force,
     series_and_lists,
@@ -30,6 +30,8 @@ from jamcast.plans.shared_sql import (
 from jamcast.sources.store import Store
 from jamcast.sources.tables import read_table, read_tables
 
+LIST_FORECAST_TIME = "2025-6-5 00:00:00"
+
 _ANSWERED = f"{SERIES}, {MODELS}, {REQUESTS}, {predictions(REQUESTED_CASES)}"
 _VERDICT = "CASE WHEN level >= 4 THEN 'clear' WHEN level < 4 THEN 'congested' ELSE 'no_model' END"
 
@@ -66,6 +68,38 @@ FROM stored FULL JOIN predictions USING (target_id, anchor_ts)
 """
 
 
+def forecast_sensor_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed forecast store after all training targets were forecast at one typed time."""
+    dump, targets = read_tables(spark, data_dir, "forecast_dump", "training_targets")
+    store = Store.scratch(spark)
+    store.packed_forecasts.upsert(dump)
+    report = forecast_sensors(
+        targets, LIST_FORECAST_TIME, *series_and_models(spark, data_dir), store
+    )
+    written = report.dropna(subset="level").select(
+        F.lit(LIST_FORECAST_TIME).alias("hash_key"), F.col("target_id").alias(
+            "hash_field"
+        ), "status"
+    )
+    return store.packed_forecasts.read().join(written, ["hash_key", "hash_field"], "left")
+
+
+_LISTED_CASES = f"""
+    SELECT target_id, trained_at, TIMESTAMP '{LIST_FORECAST_TIME}' AS anchor_ts
+    FROM in_force WHERE target_id IN (SELECT target_id FROM training_targets)"""
+
+FORECAST_SENSOR_LIST_SQL = f"""
+WITH {SERIES}, {MODELS}, {predictions(_LISTED_CASES)},
+written AS (
+    SELECT '{LIST_FORECAST_TIME}' AS hash_key, target_id AS hash_field,
+           level || '.0' AS new_value, {_VERDICT} AS status
+    FROM predictions
+)
+SELECT hash_key, hash_field, coalesce(new_value, hash_value) AS hash_value, status
+FROM forecast_dump FULL JOIN written USING (hash_key, hash_field)
+"""
+
+
 def forecast_next_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coming minute at every registered sensor, as for a live congestion map."""
     series, models = series_and_models(spark, data_dir)
@@ -110,9 +144,9 @@ def forecast_ten_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coming minute without blanks: sensors that lack a model use the network-wide one."""
     series, relations, targets = training_tables(spark, data_dir)
-    shared = train_shared_model(series, relations, targets, Store.scratch(spark))
     sensors, models = _registered_sensors(spark, data_dir), models_in_force(spark, data_dir)
     lists, as_of = valid_lists(relations), newest_minute(series)
+    shared = fit_shared_model(series, valid_lists(relations, targets), as_of, test_minutes=0)
     return fallback.forecast_with_fallback(sensors, series, lists, models, shared, as_of)
 
 
@@ -120,7 +154,8 @@ def forecast_congestion_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each target's chance of congestion in the coming minute, by which warnings are ranked."""
     series, lists = series_and_lists(spark, data_dir)
     as_of = newest_minute(series)
-    return fallback.congestion_risk(series, lists, fit_congestion_risk(series, lists, as_of), as_of)
+    models = fit_congestion_risk(series, lists, as_of, test_minutes=0)
+    return fallback.congestion_risk(series, lists, models, as_of)
 
 
 def verify_stored_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

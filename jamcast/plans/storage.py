@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jamcast import schemas
-from jamcast.jobs import maintenance, transfer
+from jamcast.jobs import maintenance, recovery, transfer
 from jamcast.operators import packed
 from jamcast.operators.neighbors import listed_sensors
 from jamcast.operators.spans import newest_minute
@@ -14,14 +16,20 @@ from jamcast.plans.shared_sql import (
     DUMPED_FORECASTS,
     DUMPED_SERIES,
     LISTS,
+    MESSAGES,
+    MODELS,
     NEWEST_MINUTE,
     PACKED_COLUMNS,
     READINGS,
     SERIES,
 )
-from jamcast.session import new_workspace
+from jamcast.session import new_workspace, side_by_side
 from jamcast.sources.store import Store
-from jamcast.sources.tables import read_table, read_tables
+from jamcast.sources.tables import read_table, read_tables, table_path
+from jamcast.sources.topic import Topic
+
+RETENTION = timedelta(hours=12)
+RECOVERY_BATCHES = 3
 
 
 def backfill_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +122,76 @@ def compact_series_table(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     maintenance.load_series_by_hour(read_table(spark, data_dir, "minute_series"), store)
     return maintenance.compact_closed_days(store)
+
+
+def expire_old_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor, the minutes and models that stay and go when all but twelve hours expire."""
+    series, models = read_tables(spark, data_dir, "minute_series", "trained_models")
+    store = Store.scratch(spark)
+    side_by_side(spark, lambda: store.series.upsert(series), lambda: store.registry.publish(models))
+    before = maintenance.holdings(store).alias("before")
+    if newest := store.series.newest_minute():
+        maintenance.expire_history(store, newest - RETENTION)
+    columns = [
+        column
+        for kind in ("minute", "model")
+        for column in (
+            f"coalesce(after.n_{kind}s, 0) AS {kind}s_kept",
+            f"before.n_{kind}s - coalesce(after.n_{kind}s, 0) AS {kind}s_expired",
+            f"after.oldest_{kind}",
+        )
+    ]
+    after = maintenance.holdings(store).alias("after")
+    return before.join(after, "monitor_id", "left").selectExpr("monitor_id", *columns)
+
+
+_CUTOFF = f"{NEWEST_MINUTE} - INTERVAL 12 HOUR"
+
+EXPIRE_OLD_HISTORY_SQL = f"""
+WITH {SERIES}, {MODELS},
+held AS (
+    SELECT monitor_id, bucket_ts, NULL AS trained_at,
+           bucket_ts >= {_CUTOFF} - INTERVAL 60 MINUTE AS stays
+    FROM series
+    UNION ALL
+    SELECT target_id, NULL, trained_at, coalesce(trained_at >= max(trained_at)
+               FILTER (trained_at < {_CUTOFF}) OVER (PARTITION BY target_id), true)
+    FROM accepted
+)
+SELECT monitor_id, count(bucket_ts) FILTER (stays) AS minutes_kept,
+       count(bucket_ts) - minutes_kept AS minutes_expired,
+       min(bucket_ts) FILTER (stays) AS oldest_minute,
+       count(trained_at) FILTER (stays) AS models_kept,
+       count(trained_at) - models_kept AS models_expired,
+       min(trained_at) FILTER (stays) AS oldest_model
+FROM held GROUP BY monitor_id
+"""
+
+
+def recover_after_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series after a backlog, a log backfill and a compaction were written to it at once."""
+    names = ("minute_series", "vehicle_readings", "topic_messages")
+    series, readings, messages = read_tables(spark, data_dir, *names)
+    store = Store.scratch(spark)
+    maintenance.load_series_by_hour(series, store)
+    topic = Topic(table_path(data_dir, "topic_messages"))
+    recovery.recover(
+        topic, readings, store, batch_messages=messages.count() // RECOVERY_BATCHES + 1
+    )
+    return store.series.read_with_capture().withColumnRenamed("capture", "origin")
+
+
+RECOVER_AFTER_DOWNTIME_SQL = f"""
+WITH {SERIES}, {READINGS}, {MESSAGES},
+captures AS (
+    SELECT *, 'stored' AS origin, 0 AS precedence FROM series
+    UNION ALL
+    SELECT monitor_id, date_trunc('minute', sent_at), sum(speed)::BIGINT, count(*), 'topic', 1
+    FROM valid GROUP BY 1, 2
+    UNION ALL
+    SELECT monitor_id, date_trunc('minute', ts), sum(speed)::BIGINT, count(*), 'log', 2
+    FROM readings GROUP BY 1, 2
+)
+SELECT * EXCLUDE (precedence) FROM captures
+QUALIFY precedence = max(precedence) OVER (PARTITION BY monitor_id, bucket_ts)
+"""

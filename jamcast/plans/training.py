@@ -19,6 +19,12 @@ def train_sensor_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.train(*training_tables(spark, data_dir), _store_with_models(spark, data_dir))
 
 
+def train_road_class_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, publish and serve models for which an empty highway runs at highway speed."""
+    monitors, store = read_table(spark, data_dir, "monitors"), Store.scratch(spark)
+    return train.train_by_road_class(*training_tables(spark, data_dir), monitors, store)
+
+
 def retrain_weak_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain targets with a missing or weak model, promoting only fits that beat the old one."""
     store = _store_with_models(spark, data_dir)

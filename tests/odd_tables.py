@@ -17,7 +17,7 @@ def build():
         "minute_series": _series(draw),
         "vehicle_readings": _readings(draw),
         "topic_messages": _messages(draw),
-        "monitors": [(sensor, 1, "urban") for sensor in ROAD]
+        "monitors": [(sensor, 1, "highway" if sensor == "0002" else "urban") for sensor in ROAD]
         + [("stuck", None, None), ("rare", 2, "highway"), ("gone", 2, None), ("silent", 2, None)],
         "monitor_relations": [
             ("0001", ["0001", "0002"]),

@@ -174,7 +174,9 @@ def test_congestion_risk_is_the_logistic_of_the_margin(spark, series):
     models = [("a", weights, 2.0), ("b", [-1e6] * 3, 0.0)]
     models = frame(spark, "target_id string, weights array<double>, intercept double", models)
     margin = 2.0 + sum(w * x for w, x in zip(weights, features(SPEEDS, ["a"], at(1))))
+    jams = [speed < 40 for (s, minute), speed in SPEEDS.items() if s == "c" and minute <= at(0)]
     assert rows(fallback.congestion_risk(series, lists, models, at(0)), "target_id", "risk") == [
         ("a", pytest.approx(1 / (1 + math.exp(-margin)))),
         ("b", 0.0),
+        ("c", pytest.approx(sum(jams) / len(jams), abs=1 / len(jams))),
     ]

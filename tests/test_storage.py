@@ -1,6 +1,7 @@
 """Keyed tables, the model registry and the jobs that maintain them."""
 
 import math
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from jamcast import schemas
 from jamcast.jobs import maintenance, transfer
 from jamcast.operators.spans import MAX_SPANS, lookback, spans_of, within
+from jamcast.session import cached, side_by_side
 from jamcast.sources import keyed_table
 from jamcast.sources.files import Folder
-from jamcast.sources.keyed_table import Batch
+from jamcast.sources.keyed_table import Batch, Capture
 from jamcast.sources.reports import read_metrics, write_metrics
 from jamcast.sources.store import Store
 from tests.brute_force import random_series, random_weights
@@ -41,7 +43,7 @@ def interrupted(monkeypatch):
         def stop_or_create(folder, name, text):
             if folder.path.endswith(ending):
                 raise Stop
-            create(folder, name, text)
+            return create(folder, name, text)
 
         with monkeypatch.context() as patch, pytest.raises(Stop):
             patch.setattr(Folder, "create_text", stop_or_create)
@@ -203,3 +205,94 @@ def test_a_report_is_replaced_only_by_a_complete_one(spark, store):
         write_metrics(failing, store.reports)
     Path(store.reports, "accuracy", "edition=9").mkdir()
     assert rows(read_metrics(spark, store.reports)) == [(' 0,"1" ', 0.5), ("0002", None)]
+
+
+def test_very_many_days_are_merged_before_they_are_collected(series, monkeypatch):
+    monkeypatch.setattr("jamcast.operators.spans.MAX_DAYS_COLLECTED", 3)
+    wanted = series(*[("a", at(day * 2 * DAY), 1, 1) for day in range(9)])
+    spans = spans_of(wanted, "bucket_ts")
+    assert len(spans) == 3 and within(wanted, spans).count() == 9
+
+
+def test_a_cached_block_reads_from_the_cache(series):
+    with cached(series(("a", at(), 1, 1)).distinct()) as kept:
+        assert "InMemoryTableScan" in plan_of(kept.select("monitor_id"))
+
+
+def test_a_write_leaves_the_settings_of_its_session_alone(spark, store):
+    session, setting = spark.newSession(), "spark.sql.parquet.outputTimestampType"
+    session.conf.set(setting, "INT96")
+    Store(session, store.path).series.upsert(frame(session, schemas.SERIES, [("a", at(), 1, 1)]))
+    assert session.conf.get(setting) == "INT96" and content(store) == [("a", at(), 1, 1)]
+
+
+def test_simultaneous_writers_lose_and_double_nothing(spark, store, series, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLD_WIDTH", 4)
+
+    def write(stream):
+        table = Store(spark, store.path).series
+        for number in range(3):
+            table.add(series(("a", at(0), 10, 1), (stream, at(-1), 1, 1)), Batch(stream, number))
+            table.compact(table.days()[:1] if stream == "z" else [])
+
+    side_by_side(spark, *(partial(write, stream) for stream in "xxyz"))
+    assert content(store) == [("a", at(0), 90, 9), *((stream, at(-1), 3, 3) for stream in "xyz")]
+
+
+def test_a_write_during_a_compaction_stays_on_top(spark, store, series, monkeypatch):
+    store.series.add(series(("a", at(0), 1, 1), ("b", at(0), 1, 1)))
+    store.series.add(series(("a", at(0), 2, 1), ("b", at(0), 2, 1)))
+    create = Folder.create_text
+
+    def lose_the_race(folder, name, text):
+        monkeypatch.undo()
+        Store(spark, store.path).series.upsert(series(("a", at(0), 50, 5)))
+        return create(folder, name, text)
+
+    monkeypatch.setattr(Folder, "create_text", lose_the_race)
+    store.series.compact(store.series.days())
+    assert content(store) == [("a", at(0), 50, 5), ("b", at(0), 3, 2)]
+    assert len(store.series.read().inputFiles()) == 2
+
+
+@pytest.mark.parametrize(("fold_width", "order"), [(2, "tlts"), (2, "sttl"), (100, "ltst")])
+def test_captures_are_never_added_up_in_any_order(store, series, monkeypatch, fold_width, order):
+    monkeypatch.setattr(keyed_table, "FOLD_WIDTH", fold_width)
+    writes = {
+        "s": (store.series.upsert, "abc", Capture.STORED),
+        "t": (store.series.add, "ab", Capture.TOPIC),
+        "l": (store.series.upsert, "a", Capture.LOG),
+    }
+    for write, sensors, capture in map(writes.get, order):
+        write(series(*[(sensor, at(), 10**capture, 1) for sensor in sensors]), capture=capture)
+    found = rows(store.series.read_with_capture(), "monitor_id", "speed_sum", "capture")
+    assert found == [("a", 100, "log"), ("b", 20, "topic"), ("c", 1, "stored")]
+
+
+def test_a_version_is_what_was_last_published_under_its_name(spark, store):
+    def publish(minute, accuracy, seed):
+        model = ("a", at(minute), accuracy, ["a"], random_weights(3, seed))
+        store.registry.publish(frame(spark, schemas.MODELS, [model]))
+        current = store.registry.current_models()
+        assert not any("/versions/" in file for file in current.inputFiles())
+        return rows(current, "weights"), store.registry.load_models().count()
+
+    first, _ = publish(0, 0.5, 1)
+    publish(9, 0.5, 2)
+    assert publish(9, 0.5, 3) == ([(random_weights(3, 3),)], 2)
+    assert publish(9, 0.0, 4) == (first, 1)
+
+
+def test_expiry_survives_a_stop_and_keeps_what_is_needed(spark, store, series, interrupted):
+    minutes = [-3 * DAY, -DAY, -31, -30, 40]
+    store.series.upsert(series(*[("a", at(minute), 1, 1) for minute in minutes]))
+    versions = [("a", -DAY), ("a", 10), ("a", 20), ("a", 30), ("a", 35), ("b", -9 * DAY)]
+    models = [(target, at(minute), 0.5, [], [[]] * 11) for target, minute in versions]
+    store.registry.publish(frame(spark, schemas.MODELS, models))
+    interrupted(lambda: maintenance.expire_history(store, at(30)), ending="versions")
+    for _ in range(2):
+        maintenance.expire_history(store, at(30))
+        assert content(store) == [("a", at(-30), 1, 1), ("a", at(40), 1, 1)]
+        kept = rows(store.registry.load_models(), "target_id", "trained_at")
+        assert kept == [model[:2] for model in models[2:]]
+    assert spark.read.parquet(*store.series.read().inputFiles()).count() == 2

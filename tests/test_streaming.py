@@ -1,7 +1,6 @@
 """Streams give the batch result whatever the order, the batch boundaries and the restarts."""
 
 import random
-import time
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -12,15 +11,28 @@ from pyspark.errors import StreamingQueryException
 
 from jamcast import schemas
 from jamcast.jobs.end_to_end import messages_to_forecasts
+from jamcast.jobs.recovery import recover
 from jamcast.plans import streams
 from jamcast.plans.feed import QUARANTINE_MESSAGES_SQL
 from jamcast.plans.shared_sql import IS_TRAIN, LIVE_SERIES
+from jamcast.plans.storage import RECOVER_AFTER_DOWNTIME_SQL
 from jamcast.sources.files import Folder
 from jamcast.sources.tables import stream_files
+from jamcast.sources.topic import Topic
 from jamcast.streaming import alerts, ingest, live, service, serving, status, totals
 from tests import brute_force
 from tests.brute_force import constant_weights, random_series, random_weights
-from tests.support import MINUTE, arrow_table, assert_same_rows, at, deliver, frame, records, rows
+from tests.support import (
+    MINUTE,
+    arrow_table,
+    assert_same_rows,
+    at,
+    deliver,
+    frame,
+    plan_of,
+    records,
+    rows,
+)
 
 MODELS = [
     ("a", at(-99), 0.5, ["b", "a", None], random_weights(9)),
@@ -66,7 +78,9 @@ class Rehearsal:
         schema = schemas.INPUT_TABLES[name]
 
         def run_once():
-            start(stream_files(self.spark, self.folder, schema)).awaitTermination()
+            query = start(stream_files(self.spark, self.folder, schema))
+            query.awaitTermination()
+            return sum(progress.numInputRows for progress in query.recentProgress)
 
         for part in range(3):
             deliver(self.folder, schema, values[part::3])
@@ -75,7 +89,9 @@ class Rehearsal:
                     patch.setattr(Folder, "create_text", stopping_after(table))
                     with pytest.raises(StreamingQueryException, match="stopped after"):
                         run_once()
-            run_once()
+            n_read = run_once()
+            # A batch is fetched once. A replay that every table has already need not be fetched.
+            assert n_read == len(values[part::3]) or (part, n_read) == (1, 0)
 
     def assert_matches(self, table, sql):
         expected = self.duck.sql(sql)
@@ -85,9 +101,10 @@ class Rehearsal:
 
 def stopping_after(table, create=Folder.create_text):
     def create_then_stop(folder, name, text):
-        create(folder, name, text)
+        is_created = create(folder, name, text)
         if Path(folder.path).name == table:
             raise RuntimeError(f"stopped after {table}")
+        return is_created
 
     return create_then_stop
 
@@ -252,6 +269,49 @@ def test_watermarked_stats_resume_and_drop_only_what_is_behind(spark, store, tmp
         (at(4), 2),
         (at(5), 23),
     ]
+    assert rows(store.window_ledger.read().drop("stream")) == [(5, 4, 1)]
+
+
+def test_counted_and_dropped_entries_account_for_six_batches(spark, store, tmp_path):
+    draw = random.Random(3)
+    for batch in range(6):
+        passing = [(draw.choice("ab"), 50, at(batch - draw.expovariate(0.7))) for _ in range(30)]
+        deliver(tmp_path / "inbox", schemas.READINGS, passing)
+    stream = stream_files(
+        spark, f"{tmp_path}/inbox", schemas.READINGS, options={"maxFilesPerTrigger": 1}
+    )
+    totals.start_watermarked_stats(stream, store, interval=None).awaitTermination()
+    n_counted = sum(count for (count,) in rows(store.windows.read(), "car_count"))
+    assert n_counted < 360
+    assert rows(store.window_ledger.read().drop("stream")) == [(360, n_counted, 360 - n_counted)]
+
+
+def test_a_stale_clock_has_only_its_own_sensors_history_read(spark, store):
+    history = [(sensor, at(minute), 5, 1) for sensor in "ab" for minute in (-9000, 500)]
+    store.series.upsert(frame(spark, schemas.SERIES, history))
+    changed = [("a", at().replace(year=2000), 5, 1), ("b", at(500), 5, 1)]
+    tail = alerts.tail_reader(frame(spark, schemas.SERIES, changed))(store.series)
+    assert rows(tail) == [*history[:2], history[3]]
+    scans = [line for line in plan_of(tail).splitlines() if "day=2025-05-29" in line]
+    assert scans and all("EqualTo(monitor_id,a)" in scan for scan in scans)
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_across_a_stop(rehearsal, store, monkeypatch):
+    messages = disorderly_messages()
+    rehearsal.provide("topic_messages", messages)
+    deliver(rehearsal.folder, schemas.MESSAGES, messages)
+    store.series.upsert(rehearsal.provide("minute_series", random_series("abd", range(-30, 30))))
+    readings = rehearsal.provide("vehicle_readings", [("a", 7, at(m)) for m in range(-5, 5)])
+    run = partial(recover, Topic(rehearsal.folder), readings, store, batch_messages=80)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Folder, "create_text", stopping_after("quarantine"))
+        run()
+    from_topic = store.series.read_with_capture().where("capture = 'topic'")
+    assert 0 < sum(count for (count,) in rows(from_topic, "car_count")) <= 80
+    run()
+    recovered = store.series.read_with_capture().withColumnRenamed("capture", "origin")
+    rehearsal.assert_matches(recovered, RECOVER_AFTER_DOWNTIME_SQL)
+    rehearsal.assert_matches(store.quarantine.read(), QUARANTINE_MESSAGES_SQL)
 
 
 def steady_traffic():
@@ -300,7 +360,6 @@ def test_the_service_switches_to_a_new_model_without_a_restart(spark, store, tmp
     store.registry.publish(frame(spark, schemas.MODELS, [old_model]))
     deliver(tmp_path / "requests", schemas.REQUESTS, [(1, "a", str(at(29)))])
     (tmp_path / "messages").mkdir()
-    deadline = time.monotonic() + 300
     with service.start_service(
         stream_files(spark, str(tmp_path / "messages"), schemas.MESSAGES),
         stream_files(spark, str(tmp_path / "requests"), schemas.REQUESTS),
@@ -311,7 +370,9 @@ def test_the_service_switches_to_a_new_model_without_a_restart(spark, store, tmp
     ) as running:
         running.serving.processAllAvailable()
         deliver(tmp_path / "messages", schemas.MESSAGES, steady_traffic())
-        running.run_until(lambda: not store.training_runs.is_new() or time.monotonic() > deadline)
+        running.run_until(lambda: not store.training_runs.is_new(), timeout=300)
+        with pytest.raises(TimeoutError):
+            running.run_until(timeout=0)
         deliver(tmp_path / "requests", schemas.REQUESTS, [(2, "a", str(at(30)))])
         running.serving.processAllAvailable()
     assert rows(store.answers.read(), "anchor_ts", "level", "trained_at") == [

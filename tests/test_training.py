@@ -1,6 +1,7 @@
 """The training queries: right rows, losses near the optimum, and honest test scores."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
@@ -8,9 +9,11 @@ import pytest
 
 from jamcast import schemas
 from jamcast.jobs.train import retrain_weak_models, train
+from jamcast.operators.fallback import congestion_risk
 from jamcast.operators.samples import TrainingSettings
+from jamcast.operators.training import fit_congestion_risk, fit_shared_model
 from jamcast.plans import features, forecasts, models, streams, training
-from jamcast.plans.inputs import training_tables
+from jamcast.plans.inputs import series_and_lists, training_tables
 from jamcast.plans.shared_sql import IS_TRAIN, LIVE_SERIES, SERIES
 from jamcast.sources.reports import read_metrics, read_report
 from jamcast.sources.tables import read_table
@@ -105,13 +108,15 @@ def test_a_run_reports_and_publishes_once_and_leaves_other_models(spark, odd_dir
     n_saved = store.registry.load_models().count()
 
     settings = TrainingSettings(lookback=90, lags=2, fill=80.0, seed=3, min_accuracy=0.4)
-    for _ in range(2):
-        fits = by_target(train(series, relations, targets, store, as_of, settings))
+    for run in (replace(settings, seed=4, lookback=70), settings):
+        fits = by_target(train(series, relations, targets, store, as_of, run))
 
     accepted = {target: fit["version"] for target, fit in fits.items() if fit["accepted"]}
     assert 0 < len(accepted) < len(fits)
     current = rows(store.registry.current_models(), "target_id", "version")
     assert dict(current) == pointers | accepted
+    served = dict(rows(store.registry.current_models(), "target_id", "weights"))
+    assert all(served[target] == fits[target]["weights"] for target in accepted)
     saved = store.registry.load_models()
     assert saved.count() == n_saved + len(accepted)
     fresh = saved.where(saved.version.isin(*accepted.values()))
@@ -123,6 +128,33 @@ def test_a_run_reports_and_publishes_once_and_leaves_other_models(spark, odd_dir
     assert sorted([*skipped, *fits]) == [target for (target,) in rows(targets.distinct())]
 
 
+def test_empty_highways_are_filled_alike_in_training_and_serving(
+    spark, odd_dir, odd_duck, speeds, lists, as_of
+):
+    classes = dict(odd_duck.sql("SELECT monitor_id, road_class FROM monitors").fetchall())
+
+    def fills(target):
+        return [120 if classes.get(sensor) == "highway" else 60 for sensor in lists[target]]
+
+    def vector(target, anchor):
+        measured = brute_force.features(speeds, lists[target], anchor, fill=None)
+        return [
+            fill if speed is None else speed for speed, fill in zip(measured, fills(target) * 3)
+        ]
+
+    sql = f"SELECT target_id, anchor_ts, label, {IS_TRAIN} FROM ({features.TRAINING_SAMPLES_SQL})"
+    fits = by_target(training.train_road_class_models(spark, odd_dir))
+    assert_fits(
+        fits, splits_of((t, vector(t, a), *rest) for t, a, *rest in odd_duck.sql(sql).fetchall())
+    )
+    assert any(120 in fit["fill_speeds"] for fit in fits.values())
+    for target, fit in fits.items():
+        level = prediction(
+            fit["weights"], vector(target, as_of + MINUTE)
+        ) if fit["accuracy"] else None
+        assert (fit["fill_speeds"], fit["level"]) == (fills(target), level)
+
+
 def test_history_models(spark, odd_dir, held_out):
     fits = by_target(training.train_history_models(spark, odd_dir))
     assert_fits(fits, held_out)
@@ -170,11 +202,32 @@ def test_congestion_risk(spark, odd_dir, history, speeds, lists, as_of):
         fit["weights"] = [0 * log_odds, log_odds]
     assert_fits(fits, splits)
 
-    risks = dict(rows(forecasts.forecast_congestion_risk(spark, odd_dir), "target_id", "risk"))
-    assert risks.keys() == fits.keys()
-    for target, risk in risks.items():
-        vector = [*brute_force.features(speeds, lists[target], as_of + MINUTE), 1.0]
-        assert risk == pytest.approx(np.exp(-np.logaddexp(0, -fits[target]["weights"][1] @ vector)))
+
+def test_served_risks_come_from_fits_to_every_minute(spark, odd_dir, history, speeds, lists, as_of):
+    series, chosen = series_and_lists(spark, odd_dir)
+    fits = by_target(fit_congestion_risk(series, chosen, as_of, test_minutes=0))
+    risks = by_target(forecasts.forecast_congestion_risk(spark, odd_dir))
+    assert risks.keys() == by_target(chosen).keys()
+    assert {target for target, row in risks.items() if row["source"] == "model"} == fits.keys()
+    for target, fit in fits.items():
+        assert fit["n_train"] == sum(row[0] == target for row in history)
+        vector = brute_force.features(speeds, lists[target], as_of + MINUTE)
+        log_odds = np.dot(fit["weights"], vector) + fit["intercept"]
+        assert risks[target]["risk"] == pytest.approx(np.exp(-np.logaddexp(0, -log_odds)))
+
+
+def test_lasting_and_new_jams_get_a_high_risk(spark):
+    speeds = {"always": lambda m: 9, "new": lambda m: 9 if m > -50 else 80, "never": lambda m: 80}
+    minutes = [(name, at(m), speed(m), 1) for name, speed in speeds.items() for m in range(-200, 1)]
+    series = frame(spark, schemas.SERIES, minutes)
+    chosen = frame(spark, schemas.RELATIONS, [(name, [name]) for name in [*speeds, "silent"]])
+    fits = fit_congestion_risk(series, chosen, at(0), test_minutes=0)
+    assert rows(congestion_risk(series, chosen, fits, at(0)), "target_id", "source", "risk") == [
+        ("always", "observed_rate", pytest.approx(1, abs=0.01)),
+        ("never", "observed_rate", pytest.approx(0, abs=0.01)),
+        ("new", "model", pytest.approx(1, abs=0.05)),
+        ("silent", "network_rate", pytest.approx(251 / 603, abs=0.01)),
+    ]
 
 
 def test_shared_model_pools_the_standard_lists(spark, odd_dir, history, speeds, lists, as_of):
@@ -188,6 +241,9 @@ def test_shared_model_pools_the_standard_lists(spark, odd_dir, history, speeds,
     loss = log_loss(fit["weights"], splits["all"].x, splits["all"].labels)
     assert fit["train_loss"] == pytest.approx(loss / fit["n_train"])
 
+    (fit,) = records(fit_shared_model(*series_and_lists(spark, odd_dir), as_of, test_minutes=0))
+    assert (fit["n_train"], fit["n_test"]) == (len(pooled), 0)
+    fit["weights"] = np.column_stack([fit["weights"], fit["intercepts"]])
     outlook = by_target(forecasts.forecast_with_fallback(spark, odd_dir))
     assert len(outlook) == 10
     assert {t: row["level"] for t, row in outlook.items() if row["source"] == "shared_model"} == {
