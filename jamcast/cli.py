@@ -120,18 +120,16 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream messages into the series, and optionally keep live results current."""
     store = Store(spark, args.store)
-    followers = {
-        "alerts": alerts.alert_follower(store),
-        "forecasts": live.forecast_follower(store, store.registry.current_models),
-        "accuracy": live.accuracy_follower(store, store.registry.current_models),
-    }
+    followers = [alerts.alert_follower(store)] if "alerts" in args.also else []
+    if any(outputs := [name in args.also for name in ("forecasts", "accuracy")]):
+        followers.append(live.prediction_follower(store, store.registry.current_models, *outputs))
     ingest.start_ingest(
         read_messages(spark, _topic(args)),
         store,
         args.checkpoint,
         None if args.once else args.interval,
         args.time,
-        [followers[name] for name in args.also],
+        followers,
     ).awaitTermination()
 
 

@@ -65,14 +65,20 @@ def observed_masks(series: DataFrame) -> DataFrame:
     return anchor_masks(observed_anchors(series))
 
 
-def dependent_masks(series: DataFrame, lists: DataFrame, lags: int) -> DataFrame:
-    """Masks of the minutes whose features draw on some observed minute of ``series``."""
+def dependent_masks(
+    series: DataFrame, lists: DataFrame, lags: int, with_own: bool = False
+) -> DataFrame:
+    """Masks of the minutes whose features draw on some observed minute of ``series``.
+
+    ``with_own`` adds the observed minutes themselves, whose labels they are.
+    """
     fed = (
         observed_minutes(series)
         .withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(lags))))
         .withColumn("anchor_ts", add_minutes("bucket_ts", F.col("lag")))
     )
-    return merge_masks(send_to_targets(anchor_masks(fed, ["monitor_id"]), lists))
+    masks = send_to_targets(anchor_masks(fed, ["monitor_id"]), lists).drop("monitor_id", "pos")
+    return merge_masks(masks.unionByName(observed_masks(series)) if with_own else masks)
 
 
 def merge_masks(masks: DataFrame) -> DataFrame:

@@ -176,7 +176,7 @@ QUALIFY status <> lag(status, 1, 'clear') OVER (PARTITION BY monitor_id ORDER BY
 def stream_live_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every modelled sensor's next minute, forecast continuously from the message stream."""
     store, models = Store.scratch(spark), models_in_force(spark, data_dir)
-    _ingest(data_dir, store, live.forecast_follower(store, lambda: models))
+    _ingest(data_dir, store, live.prediction_follower(store, lambda: models, outcomes=False))
     return store.live_forecasts.read().drop("day")
 
 
@@ -193,7 +193,7 @@ SELECT target_id, anchor_ts, level, level >= 4 AS is_clear, n_observed FROM pred
 def stream_live_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network-wide accuracy per minute, kept current as the forecast minutes arrive."""
     store, models = Store.scratch(spark), models_in_force(spark, data_dir)
-    _ingest(data_dir, store, live.accuracy_follower(store, lambda: models))
+    _ingest(data_dir, store, live.prediction_follower(store, lambda: models, forecasts=False))
     return store.live_accuracy.read().drop("day")
 
 

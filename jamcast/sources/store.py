@@ -98,7 +98,7 @@ class Store:
     seen_messages = _Table(
         "message_id bigint, received_at timestamp", ("message_id", "received_at"), "received_at"
     )
-    feed_clock = _Table("stream string, received_at timestamp", ("stream",))
+    feed_clock = _Table("received_at timestamp", ("received_at",), "received_at")
     training_runs = _Table("as_of timestamp, n_trained bigint, n_accepted bigint", ("as_of",))
 
     def __init__(self, spark: SparkSession, path: str) -> None:

@@ -132,8 +132,7 @@ def test_ingest_with_alerts(rehearsal, store):
 
 def test_live_forecasts_and_accuracy_are_revised_by_late_messages(rehearsal, store):
     store.registry.publish(rehearsal.provide("trained_models", MODELS))
-    current = store.registry.current_models
-    followers = [live.forecast_follower(store, current), live.accuracy_follower(store, current)]
+    followers = [live.prediction_follower(store, store.registry.current_models)]
     rehearsal.run(
         lambda stream: ingest.start_ingest(stream, store, interval=None, followers=followers),
         "topic_messages",
