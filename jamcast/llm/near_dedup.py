@@ -20,9 +20,10 @@ import itertools
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jamcast.llm.frames import in_slices, salted_join, settle, unused_name
+from jamcast.llm.frames import in_slices, settle, unused_name
 from jamcast.llm.kernels.shingles import HASHES_PER_HALF_KEY, link_tiles, shingle_sets, sketch
 from jamcast.operators.graph import connected_components
+from jamcast.operators.skew import salted_join
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
