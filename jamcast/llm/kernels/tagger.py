@@ -19,7 +19,7 @@ BATCH_BYTES = 2**17
 _NO_CUE = 0
 _BLAME_STEPS = 15
 _BLAME_PRIOR_DOCUMENTS = 3.0
-_MIN_BLAME = 0.04
+_MIN_BLAME = 0.02
 _BACKGROUND = 0.01
 _SCORE_PENALTY = 0.02
 _SCORE_STEPS = 40
@@ -98,17 +98,17 @@ def fit_tagger(
     """Fit the field to labelled tokens, then the document score to the field's marginals.
 
     A token is labelled toxic if it overlaps one of its text's ``marked`` spans. In a toxic text
-    for which none are given, it is if it has a cue that takes the blame for such texts. ``weights``
+    for which none are given, it is if its cues together take the blame for such texts. ``weights``
     say how many documents each text stands for.
     """
-    blamed = blamed_cues(texts, is_toxic)
+    suspects, blame = blame_cues(texts, is_toxic)
     parts = list(slices(texts, BATCH_BYTES))
     tags, supported, n_before = [], [], 0
     for part in parts:
         tokens = Tokens(part)
         cues, text_numbers = tokens.cues(), owners(tokens.offsets)
-        has_blame = (blamed.get_indexer(cues.ravel()) >= 0).reshape(cues.shape).any(axis=0)
-        tagged = has_blame & is_toxic[n_before + text_numbers]
+        shares = np.append(blame, 0.0)[suspects.get_indexer(cues.ravel())].reshape(cues.shape)
+        tagged = (shares.sum(axis=0) >= _MIN_BLAME) & is_toxic[n_before + text_numbers]
         _apply_marks(tagged, tokens, marked[n_before : n_before + len(part)])
         tags.append(tagged)
         supported.append(cues[:, tagged].ravel())
@@ -121,8 +121,8 @@ def fit_tagger(
     return SpanTagger(features, field, _fit_score(summaries, is_toxic, weights))
 
 
-def blamed_cues(texts: pa.Array, is_toxic: np.ndarray) -> pd.Index:
-    """The cues that explain why documents are labelled toxic.
+def blame_cues(texts: pa.Array, is_toxic: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """The cues that could explain why documents are labelled toxic, and the blame of each.
 
     Each toxic document shares one unit of blame among its cues, in proportion to the blame that
     they draw per document they occur in. Repeating this concentrates it on cues that recur in
@@ -141,7 +141,7 @@ def blamed_cues(texts: pa.Array, is_toxic: np.ndarray) -> pd.Index:
     for _ in range(_BLAME_STEPS):
         totals = np.bincount(text_numbers, blame[codes]) + _MIN_BLAME
         blame *= np.bincount(codes, 1 / totals[text_numbers], len(cues)) / n_documents
-    return pd.Index(cues[blame >= _MIN_BLAME])
+    return pd.Index(cues[is_suspect]), blame[is_suspect]
 
 
 def _distinct_cues(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
