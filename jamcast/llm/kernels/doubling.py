@@ -79,9 +79,8 @@ class _Block:
         steps = np.diff(self.pair_numbers, prepend=np.int32(0))
         arrays = self.stretches, self.is_open, steps, self.pair_buckets
         state = pickle.dumps([(pack(array), array.dtype) for array in arrays])
-        return pa.concat_tables(
-            [parcels([self.number], _STATE, [state]), send(pairs, self.pair_buckets, self.number)]
-        )
+        to_itself = parcels(np.array([self.number]), _STATE, np.zeros(1), pa.array([state]))
+        return pa.concat_tables([to_itself, send(pairs, self.pair_buckets, self.number)])
 
 
 def start_block(rows: pa.Table, width: int, n_buckets: int) -> pa.Table:
@@ -102,7 +101,7 @@ def rank_pairs(rows: pa.Table, is_last_round: bool) -> pa.Table:
     """Sort a bucket's pairs, and answer each with its new rank or, at last, its first document."""
     bucket = rows["destination"][0].as_py()
     is_state = pc.equal(rows["sender"], _STATE)
-    pairs, senders, counts = receive(rows.filter(pc.invert(is_state)), PAIR)
+    pairs, senders = receive(rows.filter(pc.invert(is_state)), PAIR)
     order = _sorted_order(pairs)
     pairs = pairs.take(order)
     offsets = run_offsets(pairs["left"], pairs["right"])
@@ -113,8 +112,7 @@ def rank_pairs(rows: pa.Table, is_last_round: bool) -> pa.Table:
         values = np.where(recurs, (bucket << 32) + np.cumsum(recurs), _UNIQUE)
     answers = np.empty(len(pairs), np.int64)
     answers[order] = np.repeat(values, np.diff(offsets))
-    cuts = offsets_of(counts)
-    replies = parcels(senders, bucket, [pack(answers[a:b]) for a, b in zip(cuts, cuts[1:])])
+    replies = send(answers, senders.astype(np.min_scalar_type(senders.max(initial=0))), bucket)
     return pa.concat_tables([rows.filter(is_state).cast(replies.schema), replies])
 
 
@@ -157,7 +155,7 @@ def _resume(rows: pa.Table) -> tuple[_Block, np.ndarray]:
     packed = pickle.loads(rows.filter(is_state)["content"][0].as_py())
     stretches, is_open, steps, pair_buckets = (unpack(*array) for array in packed)
     answers = np.empty(len(pair_buckets), np.int64)
-    replies, _, _ = receive(rows.filter(pc.invert(is_state)), np.int64)
+    replies, _ = receive(rows.filter(pc.invert(is_state)), np.int64)
     answers[np.argsort(pair_buckets, kind="stable")] = replies
     return _Block(rows["destination"][0].as_py(), stretches, is_open), answers[np.cumsum(steps)]
 

@@ -2,19 +2,20 @@
 
 A task sends all its records for one destination as a *parcel*. That spares Spark a row per record,
 and storing the records byte plane by byte plane compresses their sorted and small fields well.
+Where destinations are so many that parcels get tiny, these are cut from the records as they are, so
+a record never costs more than an ordinary row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 
-from jamcast.llm.kernels.ragged import run_offsets
-from jamcast.llm.kernels.text import mix
+from jamcast.llm.kernels.ragged import offsets_of, ranges, run_offsets
+from jamcast.llm.kernels.text import Texts, mix
 
-PARCEL_SCHEMA = "destination int, sender int, content binary"
+PARCEL_SCHEMA = "destination int, sender int, n_records int, content binary"
+MIN_RECORDS_TO_COMPRESS = 32
 
 _CODEC = "zstd"
 _HEADER_BYTES = 8
@@ -40,13 +41,16 @@ def unpack(content: bytes, dtype: np.dtype) -> np.ndarray:
     return np.frombuffer(planes, np.uint8).reshape(width, n_records).T.flatten().view(dtype)
 
 
-def parcels(destinations: Sequence[int], sender: int, contents: Sequence[bytes]) -> pa.Table:
+def parcels(
+    destinations: np.ndarray, sender: int, n_records: np.ndarray, contents: pa.Array
+) -> pa.Table:
     """Rows of ``PARCEL_SCHEMA``."""
     return pa.table(
         {
-            "destination": np.asarray(destinations, np.int32),
+            "destination": destinations.astype(np.int32),
             "sender": np.full(len(contents), sender, np.int32),
-            "content": pa.array(contents, pa.binary()),
+            "n_records": n_records.astype(np.int32),
+            "content": contents,
         }
     )
 
@@ -55,15 +59,34 @@ def send(records: np.ndarray, destinations: np.ndarray, sender: int = 0) -> pa.T
     """One parcel for each destination. Records keep their order within it."""
     order = np.argsort(destinations, kind="stable")
     offsets = run_offsets(destinations[order])
-    contents = [pack(records.take(order[a:b])) for a, b in zip(offsets, offsets[1:])]
-    return parcels(destinations[order[offsets[:-1]]], sender, contents)
-
-
-def receive(rows: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """The records of some parcels by ascending sender, the senders, and how many each one sent."""
-    senders = rows["sender"].to_numpy()
-    order = np.argsort(senders, kind="stable")
-    raw = np.dtype((np.void, np.dtype(dtype).itemsize))
-    parts = [unpack(rows["content"][row].as_py(), raw) for row in order]
-    records = np.concatenate([np.empty(0, raw), *parts]).view(dtype)
-    return records, senders[order], [len(part) for part in parts]
+    starts, counts = offsets[:-1], np.diff(offsets)
+    tiny, large = _by_size(counts)
+    plain = records.take(order[ranges(starts[tiny], counts[tiny])]).view(np.uint8)
+    cuts = offsets_of(counts[tiny] * records.itemsize).astype(np.int32)
+    packed = [pack(records.take(order[offsets[n] : offsets[n + 1]])) for n in large]
+    contents = [
+        pa.Array.from_buffers(pa.binary(), len(tiny), [None, *map(pa.py_buffer, (cuts, plain))]),
+        pa.array(packed, pa.binary()),
+    ]
+    rows = np.concatenate([tiny, large])
+    addresses = destinations[order[starts[rows]]]
+    return parcels(addresses, sender, counts[rows], pa.concat_arrays(contents))
+
+
+def receive(rows: pa.Table, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The records of some parcels by ascending sender, and the sender of each record."""
+    rows = rows.sort_by("sender")
+    contents, counts = rows["content"].combine_chunks(), rows["n_records"].to_numpy()
+    offsets = offsets_of(counts)
+    records = np.empty(offsets[-1], (np.void, np.dtype(dtype).itemsize))
+    tiny, large = _by_size(counts)
+    plain = Texts(contents.take(tiny)).data
+    records[ranges(offsets[tiny], counts[tiny])] = plain.view(records.dtype)
+    for n in large:
+        records[offsets[n] : offsets[n + 1]] = unpack(contents[n].as_py(), records.dtype)
+    return records.view(dtype), np.repeat(rows["sender"].to_numpy(), counts)
+
+
+def _by_size(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    is_tiny = counts < MIN_RECORDS_TO_COMPRESS
+    return np.flatnonzero(is_tiny), np.flatnonzero(~is_tiny)

@@ -57,7 +57,7 @@ def find_segments(
 
 def judge_bucket(rows: pa.Table, n_buckets: int) -> pa.Table:
     """Decide a bucket's segments, and send the copied and contested ones to their documents."""
-    segments, _, _ = receive(rows, SEGMENT)
+    segments, _ = receive(rows, SEGMENT)
     places = segments["place"]
     undecided = np.flatnonzero(places["state"] == UNDECIDED)
     keys = (
@@ -75,7 +75,7 @@ def judge_bucket(rows: pa.Table, n_buckets: int) -> pa.Table:
 
 def gather_runs(rows: pa.Table) -> pa.Table:
     """Per document, the ``runs`` of adjacent segments that have the same verdict."""
-    verdicts, _, _ = receive(rows, VERDICT)
+    verdicts, _ = receive(rows, VERDICT)
     places = verdicts["place"]
     verdicts = verdicts.take(np.lexsort([places[key] for key in ("start", "variant", "doc_id")]))
     places = verdicts["place"]

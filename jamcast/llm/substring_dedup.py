@@ -196,11 +196,11 @@ def _deliver(
     schema: str = PARCEL_SCHEMA,
     key: str = "destination",
 ) -> DataFrame:
-    """Shuffle rows to a task for each of their ``n_groups`` keys, and let it handle them."""
-    rows = rows.withColumn(key, F.col(key).cast("int"))
-    return rows.repartitionById(n_groups, key).groupBy(key).applyInArrow(
-        lambda group: handle(group), schema
-    )
+    """Deal the ``n_groups`` keys out evenly over the tasks, which handle one key at a time."""
+    n_tasks = min(n_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = rows.withColumn(key, F.col(key).cast("int")).repartitionById(n_tasks, key)
+    # Spark inspects the signature of a group function, and would refuse a partial one.
+    return dealt.groupBy(key).applyInArrow(lambda group: handle(group), schema)
 
 
 def _n_groups(rows: DataFrame, needed: float) -> int:

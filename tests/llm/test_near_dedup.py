@@ -34,7 +34,7 @@ def plain_groups(values, width, percent):
 
 
 def tangled_corpus():
-    """Copies, a crowd around the threshold, a long chain, a common passage, and odd rows."""
+    """Copies, a crowd around the threshold, a long chain, a common passage, books and odd rows."""
     draw = random.Random(0)
     base, passage, chain = prose(draw, 200), prose(draw, 100), [prose(draw, 200)]
     for _ in range(40):
@@ -43,6 +43,7 @@ def tangled_corpus():
     texts += [edited(draw, base, draw.randint(2, 6)) for _ in range(150)]
     texts += [" ".join(base.split()[:length]) for length in range(120, 200, 7)]
     texts += [f"{passage} {prose(draw, draw.randint(6, 40))}" for _ in range(60)]
+    texts += [book := prose(draw, 40_000), edited(draw, book, 500), edited(draw, book, 2500)]
     values = list(zip(draw.sample(range(-50, 2000), len(texts)), texts))
     return [*values, *values[:3], (None, base), (None, base), (values[0][0], passage)]
 
@@ -80,6 +81,10 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows(near_dedup.drop_near_duplicates(docs)) == [(*row, "mine", 2) for row in kept]
 
 
+def test_an_empty_table_gives_no_rows(spark):
+    assert not rows(near_dedup.near_duplicate_groups(documents(spark, [])))
+
+
 def test_a_whole_table_matches_sql(spark, tiny_dir, tiny_duck):
     expected = tiny_duck.sql(queries.NEAR_DUPLICATES_SQL)
     assert_same_rows(queries.near_duplicates(spark, tiny_dir), expected)

@@ -4,10 +4,13 @@ import random
 import re
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from jamcast.llm import queries, substring_dedup
-from jamcast.llm.kernels import doubling, segments
+from jamcast.llm.kernels import doubling, parcels, segments
 from jamcast.llm.tables import read_corpus
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose
 from tests.support import in_order, records, rows
@@ -62,6 +65,21 @@ def test_spans_equal_those_of_a_lookup_of_every_window(spark, monkeypatch, width
     assert in_order(found) == in_order(expected)
 
 
+def test_an_empty_table_gives_no_rows(spark):
+    assert not rows(substring_dedup.mark_repeats(documents(spark, [])))
+
+
+def test_tiny_and_large_parcels_arrive_in_the_order_of_their_senders():
+    values = np.arange(1000)
+    sent = [
+        parcels.send(values[20:], values[20:] % 3, 7), parcels.send(values[:20], values[:20] % 3, 2)
+    ]
+    arrived = pa.concat_tables(sent).filter(pc.field("destination") == 1)
+    found, senders = parcels.receive(arrived, values.dtype)
+    assert found.tolist() == values[1::3].tolist()
+    assert senders.tolist() == [2 if value < 20 else 7 for value in found]
+
+
 def test_offsets_double_until_the_threshold():
     assert doubling.doubling_offsets(50) == [8, 16, 18]
     assert doubling.doubling_offsets(128) == [8, 16, 32, 64]
