@@ -22,8 +22,8 @@ from jamcast.llm.kernels.ragged import as_lists, as_struct
 
 MAX_TRAINING_PAGES = 400
 MAX_TRAINING_BYTES = 2**24
-COMPOSED_PAGES = 1200
-TRAINING_STEPS = 250
+COMPOSED_PAGES = 1600
+TRAINING_STEPS = 400
 
 
 def fit_block_labeller(

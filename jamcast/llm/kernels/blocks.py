@@ -65,8 +65,11 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _LAYOUT_SWITCH = re.compile(r"\b(?:has|no|with|without|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# A vector begins with what the markup itself says: furniture, main content, and content elsewhere.
-FURNITURE, CONTENT, OUTSIDE_CONTENT = range(3)
+# A vector begins with what the markup itself says: that the block is furniture, that it is inside
+# or outside the main content, and that this content is marked by less than an article element.
+FURNITURE, CONTENT, OUTSIDE_CONTENT, LOOSELY_MARKED = range(4)
+# How firmly markup names an element as the content.
+_NAMED, _MAIN, _ARTICLE = 1, 2, 3
 
 
 class Blocks(NamedTuple):
@@ -106,7 +109,7 @@ def read_blocks(pages: Sequence[str | None]) -> Blocks:
         rows += _describe(elements, leaves)
         n_blocks.append(len(leaves))
     column = pa.array(texts, pa.string())
-    described = np.array(rows, np.float32).reshape(-1, 14)
+    described = np.array(rows, np.float32).reshape(-1, 15)
     tags = described[:, -2:, None].astype(int) >> np.arange(len(_TAG_GROUPS)) & 1
     parts = [
         described[:, :-5],
@@ -174,13 +177,14 @@ def _open(tag: str, attributes: str, parent: _Element) -> _Element:
     named = attributes and tag not in ("html", "body")
     is_furniture, words = _clues(attributes) if named else (False, ())
     is_page_header = (tag == "header" or "header" in words) and _CONTENT_WORDS.isdisjoint(words)
-    rank = 3 if tag == "article" else 2 if tag == "main" else not _CONTENT_WORDS.isdisjoint(words)
+    by_name = 0 if _CONTENT_WORDS.isdisjoint(words) else _NAMED
+    rank = {"article": _ARTICLE, "main": _MAIN}.get(tag, by_name)
     return _Element(
         tag,
         parent,
         parent.path | _GROUP_BIT.get(tag, 0),
         parent.depth + 1,
-        is_furniture or tag in _FURNITURE_TAGS or (is_page_header and parent.content_rank < 2),
+        is_furniture or tag in _FURNITURE_TAGS or (is_page_header and parent.content_rank < _MAIN),
         max(rank, parent.content_rank),
     )
 
@@ -204,22 +208,29 @@ def _describe(elements: list[_Element], leaves: list[_Leaf]) -> list[tuple]:
         element.parent.holds_headline |= element.holds_headline
     n_chars = elements[0].n_chars
     for element in elements[1:]:
-        wraps_page = element.holds_headline and element.n_chars > 0.8 * n_chars
+        wraps_page = element.holds_headline and element.n_chars > n_chars / 2
         element.is_furniture = element.parent.is_furniture or (
             element.is_furniture and not wraps_page
         )
 
     ranks = (leaf.element.content_rank for leaf in leaves if not leaf.element.is_furniture)
     best_rank = max(ranks, default=0)
+    # The headline belongs to the content even where it stands just above its container.
+    titles = (element for element in elements if element.tag == "h1" and not element.is_furniture)
+    headline = max(titles, key=lambda element: element.content_rank, default=None)
+    if best_rank == _ARTICLE and headline and not headline.content_rank:
+        headline = None
     rows, past_headline = [], False
     for text, element, link_share, n_closed, n_opened in leaves:
         parent = element.parent or element
         past_headline |= element.tag == "h1"
+        rank = best_rank if element is headline else element.content_rank
         rows.append(
             (
                 element.is_furniture,
-                0 < best_rank <= element.content_rank,
-                element.content_rank < best_rank,
+                0 < best_rank <= rank,
+                rank < best_rank,
+                0 < best_rank < _ARTICLE,
                 link_share,
                 parent.n_chars / n_chars,
                 len(text) / parent.n_chars,

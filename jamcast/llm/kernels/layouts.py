@@ -8,19 +8,26 @@ sample may come from few sites, its text is also recomposed into pages of many o
 from __future__ import annotations
 
 import html
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from random import Random
 
 import numpy as np
 
-from jamcast.llm.kernels.blocks import CONTENT, FURNITURE, OUTSIDE_CONTENT, Blocks
+from jamcast.llm.kernels.blocks import CONTENT, FURNITURE, LOOSELY_MARKED, OUTSIDE_CONTENT, Blocks
 from jamcast.llm.kernels.ragged import offsets_of, owners, ranges
 
 PAGES_PER_BATCH = 24
 BLOCKS_PER_EXAMPLE = 64
 
-_SHARE_WITHOUT_CONTENT_CLUES = 0.55
-_SHARE_WITHOUT_ANY_CLUES = 0.35
+# The ways in which a page is shown, and how often.
+_DISGUISES = {
+    "none": 0.22,
+    "no clues": 0.33,
+    "only furniture named": 0.12,
+    "only content named": 0.11,
+    "content loosely named": 0.12,
+    "everything called content": 0.1,
+}
 
 
 def training_batches(blocks: Blocks, random: np.random.Generator) -> Iterator[tuple]:
@@ -36,13 +43,19 @@ def training_batches(blocks: Blocks, random: np.random.Generator) -> Iterator[tu
         skipped = (n_blocks[pages] - lengths) * np.clip(random.uniform(-1, 2, len(pages)), 0, 1)
         rows = ranges(blocks.offsets[pages] + skipped.astype(int), lengths)
         vectors, offsets = blocks.vectors[rows], offsets_of(lengths)
-        draw = random.random(len(pages))[owners(offsets)]
-        vectors[draw < _SHARE_WITHOUT_CONTENT_CLUES, CONTENT : OUTSIDE_CONTENT + 1] = 0
-        is_unnamed = (draw < _SHARE_WITHOUT_ANY_CLUES) | ((draw > 0.85) & (is_outside[rows] > 0))
-        vectors[is_unnamed, FURNITURE] = 0
+        ways = random.choice(list(_DISGUISES), len(pages), p=list(_DISGUISES.values()))
+        _disguise(vectors, ways[owners(offsets)])
         yield vectors, offsets, labels[rows], is_known[rows] / len(rows)
 
 
+def _disguise(vectors: np.ndarray, ways: np.ndarray) -> None:
+    vectors[ways == "no clues", : LOOSELY_MARKED + 1] = 0
+    vectors[ways == "only furniture named", CONTENT : LOOSELY_MARKED + 1] = 0
+    vectors[(ways == "only content named") & (vectors[:, OUTSIDE_CONTENT] > 0), FURNITURE] = 0
+    vectors[ways == "content loosely named", LOOSELY_MARKED] = 1
+    vectors[ways == "everything called content", : LOOSELY_MARKED + 1] = 0, 1, 0, 1
+
+
 class Composer:
     """Sets the words of sampled blocks in random layouts, with markup that names every part."""
 
@@ -55,16 +68,20 @@ class Composer:
         above = self._some(self._notice, self._masthead, self._menu, self._advert, self._sidebar)
         beside = self._some(self._comments, self._sidebar, self._form, self._advert)
         below = self._some(self._footer, self._footer, self._notice)
+        if self.random.random() < 0.15:
+            middle = f"{self._cell(self._menu())}<td>{self._article()}{self._cell(beside)}"
+            return f"<table><tr>{self._cell(above)}<tr>{middle}<tr>{self._cell(below)}</table>"
         middle = self._wrapped(self._article() + beside)
         return f"<html><body>{self._wrapped(above + middle + below)}</body></html>"
 
     def _article(self) -> str:
         pick = self.random.choice
-        tag = pick(["p", "p", "p", "div"])
-        parts = [f"<h1>{self._phrase(1, 12)}</h1>"] * (self.random.random() < 0.85)
+        paragraph = pick(["<p>{}</p>"] * 4 + ["<div>{}</div>", "{}<br><br>"])
+        title = pick(["<h1>{}</h1>"] * 5 + ["<h2>{}</h2>", "<div>{}</div>", ""])
+        parts = [title.format(self._phrase(1, 12))]
         body = []
         for _ in range(pick([1, 1, 2, 3, 4, 6, 9, 14])):
-            body.append(f"<{tag}>{self._prose()}</{tag}>")
+            body.append(paragraph.format(self._prose()))
             if self.random.random() < 0.25:
                 body.append(pick([self._insert, self._insert, self._advert])())
         parts.append(self._wrapped("".join(body)))
@@ -127,7 +144,11 @@ class Composer:
         shape = self.random.choice(["{}", "<p>{}</p>"])
         return f"<footer>{self._some(self._menu)}{shape.format(self._phrase(3, 25))}</footer>"
 
-    def _some(self, *makers) -> str:
+    def _cell(self, markup: str) -> str:
+        content = self.random.choice([markup, self._phrase(2, 20), self._list("<a>{}</a><br>", 2)])
+        return f'<td class="side">{content}'
+
+    def _some(self, *makers: Callable[[], str]) -> str:
         return "".join(make() for make in makers if self.random.random() < 0.4)
 
     def _wrapped(self, markup: str) -> str:

@@ -31,6 +31,8 @@ NAMED = """<form><div id="page"><div id="header">{short}</div><div class="topMen
 <div class="comment"><div class="content">{short}</div></div><div id="footer">{short}</div></div>"""
 BARE = """<body><div><ul>{links}</ul></div><div><h1>{title}</h1>{start}{rest}</div>
 <div><h3>{word}</h3><ul>{links}</ul></div><div>{short}</div></body>"""
+TABLE = """<table><tr><td colspan=3>{word}<tr><td><ul>{links}</ul><td><h1>{title}</h1>{start}{rest}
+<td>{short}<tr><td colspan=3>&copy; {short}</table>"""
 
 
 def page_and_article(draw, layout):
@@ -87,7 +89,9 @@ def test_backpropagation_equals_finite_differences():
     np.testing.assert_allclose(network.probabilities(vectors, offsets)[3:8], alone)
 
 
-@pytest.mark.parametrize("layout", [SEMANTIC, NAMED, BARE], ids=["semantic", "named", "bare"])
+@pytest.mark.parametrize(
+    "layout", [SEMANTIC, NAMED, BARE, TABLE], ids=["semantic", "named", "bare", "table"]
+)
 def test_the_article_is_found_in_unseen_layouts(spark, labeller, layout):
     draw = random.Random(0)
     pages, articles = zip(*(page_and_article(draw, layout) for _ in range(30)))
