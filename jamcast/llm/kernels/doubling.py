@@ -3,8 +3,9 @@
 A *block* holds stretches of text and the current rank of their positions. It pairs each rank with
 the rank some offset further on, and sends its distinct pairs to *buckets*. A bucket sorts its pairs
 and returns their places in that order as the new ranks, which stand for a prefix longer by the
-offset. Positions whose prefix no other document has drop out (Dementiev et al., "Better external
-memory suffix array construction", 2008).
+offset. Only the equality of ranks matters, so buckets are chosen by hash and fill evenly. Positions
+whose prefix no other document has drop out (Dementiev et al., "Better external memory suffix array
+construction", 2008).
 
 Every step sorts its input first, so a recomputed task returns exactly what the lost one did.
 """
@@ -20,14 +21,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from jamcast.llm.kernels.parcels import destination_of, pack, parcels, receive, send, unpack
-from jamcast.llm.kernels.ragged import changes, offsets_of, ranges, run_offsets
+from jamcast.llm.kernels.ragged import offsets_of, ranges, run_offsets
 from jamcast.llm.kernels.text import GOLDEN, Texts
 
 # The first rank of a position is the number that its first bytes spell.
 FIRST_PREFIX_BYTES = 8
 
 PAIR = np.dtype([("left", "u8"), ("right", "u8"), ("first_doc", "i8"), ("in_several", "?")])
-STRETCH = np.dtype([("doc_id", "i8"), ("variant", "i4"), ("start", "i4"), ("n_bytes", "i4")])
+STRETCH = np.dtype([("doc_id", "i8"), ("variant", "i8"), ("start", "i4"), ("n_bytes", "i4")])
+REPEATS_SCHEMA = "doc_id long, variant long, start int, n_windows int"
 
 _UNIQUE = 0
 # The sender of the parcel in which a block passes its own state on to the next round.
@@ -102,7 +104,7 @@ def rank_pairs(rows: pa.Table, is_last_round: bool) -> pa.Table:
     bucket = rows["destination"][0].as_py()
     is_state = pc.equal(rows["sender"], _STATE)
     pairs, senders = receive(rows.filter(pc.invert(is_state)), PAIR)
-    order = _sorted_order(pairs)
+    order = np.lexsort([pairs["right"], pairs["left"]])
     pairs = pairs.take(order)
     offsets = run_offsets(pairs["left"], pairs["right"])
     values = np.minimum.reduceat(pairs["first_doc"], offsets[:-1])
@@ -160,15 +162,6 @@ def _resume(rows: pa.Table) -> tuple[_Block, np.ndarray]:
     return _Block(rows["destination"][0].as_py(), stretches, is_open), answers[np.cumsum(steps)]
 
 
-def _sorted_order(pairs: np.ndarray) -> np.ndarray:
-    """An order that brings equal pairs together: by hash, and by both ranks if hashes collide."""
-    hashes = _pair_hashes(pairs)
-    order = np.argsort(hashes)
-    if (changes(pairs["left"][order], pairs["right"][order]) & ~changes(hashes[order])).any():
-        return np.lexsort([pairs["right"], pairs["left"]])
-    return order
-
-
 def _pair_hashes(pairs: np.ndarray) -> np.ndarray:
     left = pairs["left"] * GOLDEN
     return (left ^ left >> 29) * GOLDEN + pairs["right"]

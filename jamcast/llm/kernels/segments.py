@@ -20,12 +20,16 @@ from jamcast.llm.kernels.ragged import as_lists, as_struct, changes, ranges, run
 from jamcast.llm.kernels.text import GOLDEN, Texts, slices
 
 PLACE = np.dtype(
-    [("doc_id", "i8"), ("variant", "i4"), ("start", "i4"), ("n_windows", "u2"), ("state", "u1")]
+    [("doc_id", "i8"), ("variant", "i8"), ("start", "i4"), ("n_windows", "u2"), ("state", "u1")]
 )
 SEGMENT = np.dtype([("anchor", "u4"), ("digest", "u8"), ("place", PLACE)])
 VERDICT = np.dtype([("anchor", "u4"), ("place", PLACE)])
 UNDECIDED, COPY, CONTESTED = range(3)
 
+RUNS_SCHEMA = (
+    "doc_id long, variant long, "
+    "runs array<struct<start: int, n_windows: int, is_copy: boolean, anchor: long>>"
+)
 BYTES_PER_DISPATCH = 2**22
 
 _BYTES_PER_SCAN = 2**16
@@ -68,9 +72,9 @@ def judge_bucket(rows: pa.Table, n_buckets: int) -> pa.Table:
 
     segments = segments.take(np.flatnonzero(places["state"]))
     verdicts = np.empty(len(segments), VERDICT)
-    verdicts["place"] = segments["place"]
-    verdicts["anchor"] = segments["anchor"] * (segments["place"]["state"] == CONTESTED)
-    return send(verdicts, destination_of(segments["place"]["doc_id"], n_buckets))
+    verdicts["place"] = places = segments["place"]
+    verdicts["anchor"] = segments["anchor"] * (places["state"] == CONTESTED)
+    return send(verdicts, destination_of(places["doc_id"] ^ places["variant"], n_buckets))
 
 
 def gather_runs(rows: pa.Table) -> pa.Table:
@@ -105,7 +109,7 @@ def _dispatch(
         for at in span[::_BYTES_PER_SCAN]
     ]
     rows, starts, n_windows, anchors, digests = map(np.concatenate, zip(*scans))
-    doc_ids = docs["doc_id"].to_numpy()[rows]
+    doc_ids, variants = (docs[key].to_numpy()[rows] for key in ("doc_id", "variant"))
     shared, is_copy, form, _ = _compare(anchors, digests, doc_ids)
     states = np.zeros(len(rows), np.uint8)
     states[shared] = np.where(is_copy, COPY, (form >= _MAX_FORMS_PER_DISPATCH) * CONTESTED)
@@ -113,10 +117,9 @@ def _dispatch(
     segments = np.empty(len(rows), SEGMENT)
     segments["anchor"] = np.choose(states, [anchors, np.uint64(0), digests]) >> 32
     segments["digest"] = digests * (states == UNDECIDED)
-    fields = doc_ids, docs["variant"].to_numpy()[rows], starts, n_windows, states
-    for name, values in zip(PLACE.names, fields):
+    for name, values in zip(PLACE.names, (doc_ids, variants, starts, n_windows, states)):
         segments["place"][name] = values
-    stretches = doc_ids.view(np.uint64) * GOLDEN + (starts >> 12).view(np.uint64)
+    stretches = (doc_ids ^ variants).view(np.uint64) * GOLDEN + (starts >> 12).view(np.uint64)
     return send(segments, destination_of(np.where(states, stretches, anchors), n_buckets))
 
 

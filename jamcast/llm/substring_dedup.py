@@ -54,7 +54,7 @@ def mark_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, output: str = "rep
     sizes = by_id.agg(F.sum(F.octet_length("text")).alias("n_bytes"), F.count("*").alias("n_rows"))
     n_bytes, ids_repeat = sizes.agg(F.sum("n_bytes"), F.max("n_rows") > 1).first()
     # The variant tells apart the texts of one id. A constant costs the shuffles nothing.
-    variant = F.hash("text") if ids_repeat else F.lit(0)
+    variant = F.xxhash64("text") if ids_repeat else F.lit(0).cast("long")
     identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), variant.alias("variant"))
     is_eligible = F.col("doc_id").isNotNull() & (F.octet_length("text") >= min_bytes)
     texts = docs.where(is_eligible).select(identity.alias("key"), "text").select("key.*", "text")
@@ -71,12 +71,9 @@ def mark_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, output: str = "rep
         .withColumn("spans", _merged(F.col("spans")))
     )
     key, found = unused_name(docs, "key"), unused_name(docs, f"{output}_found")
-    # Rows that can have no spans are scattered, so that a flood of null ids is no hot key.
-    own_key = F.when(is_eligible, identity).otherwise(
-        F.struct(
-            F.lit(None).cast("long").alias("doc_id"), F.hash("doc_id", "text").alias("variant")
-        )
-    )
+    # Rows without an id match nothing, and are scattered so that a flood of them is no hot key.
+    scattered = identity.withField("variant", F.xxhash64("text"))
+    own_key = F.when(F.col("doc_id").isNull(), scattered).otherwise(identity)
     return (
         docs.withColumn(key, own_key)
         .join(spans.toDF(key, found), key, "left")
@@ -135,12 +132,7 @@ def _shared_runs(texts: DataFrame, n_bytes: int, width: int) -> DataFrame:
         partial(segments.find_segments, width=width, n_buckets=n_buckets), PARCEL_SCHEMA
     )
     judged = _deliver(sent, n_buckets, partial(segments.judge_bucket, n_buckets=n_buckets))
-    run = "struct<start: int, n_windows: int, is_copy: boolean, anchor: long>"
-    return settle(
-        _deliver(
-            judged, n_buckets, segments.gather_runs, f"doc_id long, variant int, runs array<{run}>"
-        )
-    )
+    return settle(_deliver(judged, n_buckets, segments.gather_runs, segments.RUNS_SCHEMA))
 
 
 def _contested_stretches(texts: DataFrame, runs: DataFrame, width: int) -> DataFrame:
@@ -181,12 +173,7 @@ def _rank_and_compare(stretches: DataFrame, width: int) -> DataFrame:
         double = partial(doubling.double_block, offsets=offsets[n_done:], n_buckets=n_blocks)
         pairs = _deliver(ranks, n_blocks, double)
     first_docs = _deliver(pairs, n_blocks, partial(doubling.rank_pairs, is_last_round=True))
-    return _deliver(
-        first_docs,
-        n_blocks,
-        doubling.finish_block,
-        "doc_id long, variant int, start int, n_windows int",
-    )
+    return _deliver(first_docs, n_blocks, doubling.finish_block, doubling.REPEATS_SCHEMA)
 
 
 def _deliver(
