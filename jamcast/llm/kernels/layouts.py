@@ -19,6 +19,7 @@ from jamcast.llm.kernels.ragged import offsets_of, owners, ranges
 PAGES_PER_BATCH = 24
 BLOCKS_PER_EXAMPLE = 64
 
+_FILLER_WORDS = 2000
 # The ways in which a page is shown, and how often.
 _DISGUISES = {
     "none": 0.22,
@@ -61,7 +62,9 @@ class Composer:
 
     def __init__(self, texts: Sequence[str], seed: int) -> None:
         self.random = Random(seed)
-        self.words = html.escape(" ".join(texts)).split() or ["lorem", "ipsum", "dolor"]
+        # Filler words reach every hash bucket, however little text the sample has.
+        filler = [f"w{number}" for number in range(_FILLER_WORDS)]
+        self.words = html.escape(" ".join(texts)).split() + filler
 
     def page(self) -> str:
         """One page: some furniture, an article, and more furniture."""
