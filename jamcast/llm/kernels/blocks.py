@@ -248,10 +248,13 @@ def _describe(elements: list[_Element], leaves: list[_Leaf]) -> list[tuple]:
 
 
 def _word_vectors(column: pa.Array) -> np.ndarray:
-    """The share of each block's words that falls into each hash bucket."""
+    """The share of each block's words that falls into each hash bucket.
+
+    A few words say little, so the shares of a short block are shrunk towards zero.
+    """
     texts = Texts(column, lower_ascii=True)
     starts, ends, offsets = texts.words()
     buckets = (texts.hash(starts, ends) % WORD_BUCKETS).view(np.int64)
     cells = owners(offsets) * WORD_BUCKETS + buckets
     counts = np.bincount(cells, minlength=len(column) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
-    return counts / (np.diff(offsets)[:, None] + 4)
+    return counts / (np.diff(offsets)[:, None] + WORD_BUCKETS)

@@ -63,7 +63,7 @@ class Composer:
     def __init__(self, texts: Sequence[str], seed: int) -> None:
         self.random = Random(seed)
         # Filler words reach every hash bucket, however little text the sample has.
-        filler = [f"w{number}" for number in range(_FILLER_WORDS)]
+        filler = [f"w{number}" + "." * (number % 6 == 0) for number in range(_FILLER_WORDS)]
         self.words = html.escape(" ".join(texts)).split() + filler
 
     def page(self) -> str:
@@ -81,17 +81,16 @@ class Composer:
         pick = self.random.choice
         paragraph = pick(["<p>{}</p>"] * 4 + ["<div>{}</div>", "{}<br><br>"])
         title = pick(["<h1>{}</h1>"] * 5 + ["<h2>{}</h2>", "<div>{}</div>", ""])
-        parts = [title.format(self._phrase(1, 12))]
+        parts = [self._wrapped(title.format(self._phrase(1, 12)))]
         body = []
         for _ in range(pick([1, 1, 2, 3, 4, 6, 9, 14])):
             body.append(paragraph.format(self._prose()))
             if self.random.random() < 0.25:
                 body.append(pick([self._insert, self._insert, self._advert])())
         parts.append(self._wrapped("".join(body)))
-        if self.random.random() < 0.25:
-            parts.append(
-                pick([self._comments, self._menu, self._form, self._sidebar, self._notice])()
-            )
+        if self.random.random() < 0.35:
+            endings = [self._comments, self._menu, self._form, self._sidebar, self._footer]
+            parts.append(pick([*endings, self._notice, self._advert])())
         return f"<article>{''.join(parts)}</article>"
 
     def _insert(self) -> str:
@@ -162,7 +161,7 @@ class Composer:
         return "".join(shape.format(self._phrase(1, max_words)) for _ in range(n_items))
 
     def _prose(self) -> str:
-        return self._phrase(1, self.random.choice([12, 60, 120])) + self.random.choice("...?\n")
+        return self._phrase(1, self.random.choice([12, 60, 60, 120, 300])) + self.random.choice("...?\n")
 
     def _phrase(self, min_words: int, max_words: int) -> str:
         return " ".join(

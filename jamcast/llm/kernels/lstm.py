@@ -17,6 +17,7 @@ EMBEDDING_SIZE = 32
 HIDDEN_SIZE = 16
 
 _LEARNING_RATE = 0.02
+_WEIGHT_DECAY = 0.05
 _MOMENT_DECAYS = 0.9, 0.99
 
 
@@ -63,7 +64,7 @@ def new_network(n_inputs: int, random: np.random.Generator) -> Network:
 
 
 def train(network: Network, batches: Iterable[tuple], n_steps: int) -> Network:
-    """Improve ``network`` in place by Adam. A batch holds the arguments of ``Network.gradient``."""
+    """Improve ``network`` in place by AdamW. A batch holds the arguments of its ``gradient``."""
     means, squares = ([np.zeros_like(array) for array in network] for _ in range(2))
     first, second = _MOMENT_DECAYS
     for step, batch in zip(range(1, n_steps + 1), batches):
@@ -72,7 +73,7 @@ def train(network: Network, batches: Iterable[tuple], n_steps: int) -> Network:
         for array, gradient, mean, square in zip(network, network.gradient(*batch), means, squares):
             mean += (1 - first) * (gradient - mean)
             square += (1 - second) * (gradient**2 - square)
-            array -= rate * mean / (np.sqrt(square) + 1e-7)
+            array -= rate * (mean / (np.sqrt(square) + 1e-7) + _WEIGHT_DECAY * array)
     return network
 
 
