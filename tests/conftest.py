@@ -18,6 +18,11 @@ def spark():
     session = build_session(
         "local[*]",
         {
+            # The jobs are too short to repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",
