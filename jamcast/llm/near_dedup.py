@@ -74,7 +74,8 @@ def near_duplicate_groups(
 
     candidates = _fetch_shingles(_with_centres(_colliding_nodes(sets)), texts, shingle_words)
     labelled = _label_by_centre(candidates, percent)
-    links = _link_labels(_open_buckets(labelled, percent), labelled, percent)
+    unsettled = _open_buckets(_linkable_nodes(labelled, percent), percent)
+    links = _link_labels(unsettled, labelled, percent)
     firsts = (
         sets.select("set_id", F.col("doc_id").alias("component_id"))
         .union(_first_documents(labelled, connected_components(links)))
@@ -176,23 +177,14 @@ def _label_by_centre(candidates: DataFrame, percent: int) -> DataFrame:
     centres = candidates.select(F.col("node").alias("centre"), F.col("shingles").alias("other"))
     n_common = F.size(F.array_intersect("shingles", "other"))
     is_linked = _reaches(percent, n_common, F.size("shingles"), F.size("other"))
-    followers = candidates.where(F.col("node") != F.col("centre")).select(
-        "node", "centre", "shingles"
-    )
-    labels = settle(
-        salted_join(followers, centres, "centre", ["node"])
-        .where(is_linked)
-        .select("node", F.col("centre").alias("label"))
-    )
-    return candidates.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    label = F.when(is_linked, F.col("centre")).otherwise(F.col("node"))
+    compared = salted_join(candidates, centres, "centre", ["node"])
+    return settle(compared.withColumn("label", label).drop("centre", "other"))
 
 
-def _open_buckets(labelled: DataFrame, percent: int) -> DataFrame:
-    """The nodes that could still link to another label, and the ``buckets`` in which they could.
-
-    ``top_label`` is the most central label of the largest of those buckets.
-    """
-    # All nodes of a label can share no more shingles with other labels than the label as a whole.
+def _linkable_nodes(labelled: DataFrame, percent: int) -> DataFrame:
+    """The nodes whose ``n_shared`` shingles, at most, with other labels could make a link."""
+    # A node can share no more shingles with other labels than its label does as a whole.
     holders = labelled.select("label", F.explode("shingles").alias("shingle")).distinct()
     n_held = holders.groupBy("label").agg(F.count("shingle").alias("n"))
     n_private = (
@@ -203,11 +195,18 @@ def _open_buckets(labelled: DataFrame, percent: int) -> DataFrame:
     )
     n_shared = n_held.union(n_private).groupBy("label").agg(F.sum("n").alias("n_shared"))
     nodes = labelled.select("node", "label", "n_shingles", "half_keys")
-    nodes = settle(
+    return settle(
         salted_join(nodes, n_shared, "label", ["node"])
         .withColumn("n_shared", F.least("n_shared", "n_shingles"))
         .where(_reaches(percent, F.col("n_shared"), F.col("n_shingles"), F.col("n_shared")))
     )
+
+
+def _open_buckets(nodes: DataFrame, percent: int) -> DataFrame:
+    """The nodes that could still link to another label, and the ``buckets`` in which they could.
+
+    ``top_label`` is the most central label of the largest of those buckets.
+    """
     members = _buckets(nodes, "node", "label", "n_shingles", "n_shared")
     mixed = members.groupBy("bucket").agg(
         F.min("label").alias("bottom_label"),
