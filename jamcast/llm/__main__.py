@@ -84,13 +84,14 @@ def _score(docs: DataFrame, args: Namespace) -> DataFrame:
 
 def _encode(docs: DataFrame, args: Namespace) -> DataFrame:
     """Replace each text by its token ids."""
-    return docs.withColumn("ids", bpe.encode("text", bpe.load_codec(args.tokenizer))).drop("text")
+    codec = bpe.load_codec(docs.sparkSession, args.tokenizer)
+    return docs.withColumn("ids", bpe.encode("text", codec)).drop("text")
 
 
 def _pack(docs: DataFrame, args: Namespace) -> DataFrame:
     """Tokenize documents and pack them into training sequences."""
-    pieces = packing.pack_documents(docs, bpe.load_codec(args.tokenizer), args.tokens, args.end_id)
-    return packing.assemble_sequences(pieces)
+    codec = bpe.load_codec(docs.sparkSession, args.tokenizer)
+    return packing.assemble_sequences(packing.pack_documents(docs, codec, args.tokens, args.end_id))
 
 
 def _chat(events: DataFrame, args: Namespace) -> DataFrame:

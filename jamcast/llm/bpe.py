@@ -10,9 +10,9 @@ import functools
 import json
 from pathlib import Path
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 
-from jamcast.llm.frames import in_slices
+from jamcast.llm.frames import build_in_task, in_slices
 from jamcast.llm.kernels.codec import Codec
 
 # A word is encoded once per slice, so larger slices trade memory for speed.
@@ -20,9 +20,10 @@ ENCODE_SLICE_BYTES = 2**24
 
 
 @functools.cache
-def load_codec(path: str) -> Codec:
+def load_codec(spark: SparkSession, path: str) -> Codec:
     """Compile a ``tokenizers`` JSON file. Only the submitting machine needs to have it."""
-    return Codec(json.loads(Path(path).read_text(encoding="utf-8")))
+    definition = Path(path).read_bytes()
+    return build_in_task(spark.range(1), lambda _: Codec(json.loads(definition)))
 
 
 def encode(text: Column | str, codec: Codec) -> Column:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from jamcast.llm.kernels.text import SLICE_BYTES, slices
 from jamcast.session import write_scratch
@@ -61,10 +63,13 @@ def settle(rows: DataFrame) -> DataFrame:
         conf.set(_RELEASE_SHUFFLES, before)
 
 
-def bounded_sample(rows: DataFrame, column: str, max_rows: int, max_bytes: int) -> pa.Table:
-    """Distinct rows for fitting a model: those of lowest hash whose ``column`` fits the budget.
+def fit_on_sample[Model](
+    rows: DataFrame, column: str, max_rows: int, max_bytes: int, fit: Callable[[pa.Table], Model]
+) -> Model:
+    """Fit a model to the distinct rows of lowest hash whose ``column`` stays within the budget.
 
-    A row that would overrun the budget is passed over, never cut. The table is in hash order.
+    A row that would overrun the budget is passed over, never cut. ``fit`` gets the sample in hash
+    order and runs in a task, so only the model is collected.
     """
     drawn = rows.withColumn("draw", F.xxhash64(*rows.columns))
     sizes = drawn.select("draw", F.coalesce(F.octet_length(column), F.lit(0))).distinct()
@@ -73,6 +78,18 @@ def bounded_sample(rows: DataFrame, column: str, max_rows: int, max_bytes: int)
         if size <= max_bytes:
             chosen.append(draw)
             max_bytes -= size
-    draws = rows.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
-    sample = drawn.join(F.broadcast(draws), "draw").distinct().toArrow()
-    return sample.sort_by("draw").drop_columns("draw")
+    if not chosen:
+        return fit(to_arrow_schema(rows.schema).empty_table())
+    draws = rows.sparkSession.createDataFrame(pa.table({"draw": chosen}))
+    sample = drawn.join(F.broadcast(draws), "draw").distinct()
+    return build_in_task(sample, lambda table: fit(table.sort_by("draw").drop_columns("draw")))
+
+
+def build_in_task[Model](rows: DataFrame, build: Callable[[pa.Table], Model]) -> Model:
+    """Build a small model from a bounded, non-empty table with an executor's memory."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [cloudpickle.dumps(build(pa.Table.from_batches(batches)))]})
+
+    [(model,)] = rows.repartition(1).mapInArrow(run, "model binary").collect()
+    return cloudpickle.loads(model)

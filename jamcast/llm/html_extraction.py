@@ -14,14 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.llm.frames import bounded_sample, in_slices, with_fields
+from jamcast.llm.frames import fit_on_sample, in_slices, with_fields
 from jamcast.llm.kernels.blocks import read_blocks
 from jamcast.llm.kernels.layouts import Composer, training_batches
 from jamcast.llm.kernels.lstm import Network, new_network, train
 from jamcast.llm.kernels.ragged import as_lists, as_struct
 
 MAX_TRAINING_PAGES = 400
-MAX_TRAINING_BYTES = 2**24
+MAX_TRAINING_BYTES = 2**23
+PAGES_LENDING_WORDS = 50
 COMPOSED_PAGES = 1600
 TRAINING_STEPS = 400
 
@@ -37,12 +38,16 @@ def fit_block_labeller(
     The sample is drawn by hash, so the same pages give the same network. An empty table still
     gives a working one, trained on composed layouts alone.
     """
-    sample = bounded_sample(pages.select("html"), "html", max_pages, max_bytes)["html"].to_pylist()
-    composer = Composer(read_blocks(sample[:50]).texts.to_pylist(), seed)
-    blocks = read_blocks(sample + [composer.page() for _ in range(COMPOSED_PAGES)])
-    random = np.random.default_rng(seed)
-    network = new_network(blocks.vectors.shape[1], random)
-    return train(network, training_batches(blocks, random), TRAINING_STEPS)
+
+    def fit(table: pa.Table) -> Network:
+        sample = table["html"].to_pylist()
+        composer = Composer(read_blocks(sample[:PAGES_LENDING_WORDS]).texts.to_pylist(), seed)
+        blocks = read_blocks(sample + [composer.page() for _ in range(COMPOSED_PAGES)])
+        random = np.random.default_rng(seed)
+        network = new_network(blocks.vectors.shape[1], random)
+        return train(network, training_batches(blocks, random), TRAINING_STEPS)
+
+    return fit_on_sample(pages.select("html"), "html", max_pages, max_bytes, fit)
 
 
 def extract_main_text(pages: DataFrame, labeller: Network) -> DataFrame:

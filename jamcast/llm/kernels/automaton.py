@@ -35,7 +35,7 @@ class MergeAutomaton:
         self.n_tokens = n_symbols + len(merges)
         columns, family_ends = _table_columns(n_symbols, merges)
         spellings: list[tuple[int, ...] | None] = [(symbol,) for symbol in range(n_symbols)]
-        missing = [array("q") for _ in range(n_symbols)]
+        missing = [array("I") for _ in range(n_symbols)]
         for token, (left, right) in enumerate(merges, n_symbols):
             has_path = bisect_right(missing[left], columns[right]) % 2 == 0
             if has_path and spellings[left] and spellings[right]:
@@ -44,7 +44,7 @@ class MergeAutomaton:
                 _add_range(missing[left], columns[right], family_ends[right])
             else:
                 spellings.append(None)
-                missing.append(array("q"))
+                missing.append(array("I"))
             family_ends[left] = columns[token]
 
         self.columns = np.array(columns)
@@ -158,4 +158,4 @@ def _table_columns(
 def _add_range(bounds: array, start: int, end: int) -> None:
     """Unite a range with sorted, disjoint ones that are listed as ``start, end, start, ...``."""
     first, last = bisect_left(bounds, start), bisect_right(bounds, end)
-    bounds[first:last] = array("q", [start] * (first % 2 == 0) + [end] * (last % 2 == 0))
+    bounds[first:last] = array("I", [start] * (first % 2 == 0) + [end] * (last % 2 == 0))

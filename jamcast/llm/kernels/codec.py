@@ -89,7 +89,7 @@ class Codec:
     def _split_latin(self, chunks: pa.Array) -> pa.ListArray:
         """The words of Latin chunks, found by one search over all of them."""
         lines = "\n".join([*chunks.to_numpy(zero_copy_only=False), ""]).lower()
-        found = pa.array(regex.findall(f"\n|{self.pattern}", lines, concurrent=False), pa.string())
+        found = pa.array(regex.findall(f"\n|{self.pattern}", lines), pa.string())
         is_break = pc.equal(found, "\n").to_numpy(zero_copy_only=False)
         ends = np.flatnonzero(is_break) - np.arange(len(chunks))
         return as_lists(found.filter(~is_break).cast(pa.binary()), np.append(0, ends))

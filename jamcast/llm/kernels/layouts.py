@@ -161,7 +161,9 @@ class Composer:
         return "".join(shape.format(self._phrase(1, max_words)) for _ in range(n_items))
 
     def _prose(self) -> str:
-        return self._phrase(1, self.random.choice([12, 60, 60, 120, 300])) + self.random.choice("...?\n")
+        return self._phrase(
+            1, self.random.choice([12, 60, 60, 120, 300])
+        ) + self.random.choice("...?\n")
 
     def _phrase(self, min_words: int, max_words: int) -> str:
         return " ".join(

@@ -14,6 +14,7 @@ import pyarrow as pa
 
 MAX_CANDIDATES = 500_000
 PATTERNS_PER_LENGTH = 6
+SLOT_COLUMNS = ["length", "first_rank", "end_rank", "first_sequence", "times", "first_offset"]
 
 _COARSE_STEPS = 60
 _FINE_STEPS = 600
@@ -115,8 +116,7 @@ def slot_table(patterns: list[Pattern]) -> pa.Table:
             ranks[length] = end_rank
             offset += length * times
         sequence += repeats
-    names = ["length", "first_rank", "end_rank", "first_sequence", "times", "first_offset"]
-    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(names)).T), names)
+    return pa.table(list(np.array(slots, np.int64).T), SLOT_COLUMNS)
 
 
 def _round_running(values: np.ndarray) -> np.ndarray:

@@ -19,7 +19,7 @@ from jamcast.llm.bpe import ENCODE_SLICE_BYTES
 from jamcast.llm.columns import quotient
 from jamcast.llm.frames import in_slices, settle
 from jamcast.llm.kernels.codec import Codec
-from jamcast.llm.kernels.patterns import plan_patterns, slot_table
+from jamcast.llm.kernels.patterns import SLOT_COLUMNS, plan_patterns, slot_table
 from jamcast.llm.kernels.ragged import as_lists, as_struct, list_offsets, offsets_of, ranges
 
 SEQUENCE_TOKENS = 2048
@@ -73,10 +73,14 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _place(pieces: DataFrame, capacity: int) -> DataFrame:
-    histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in pieces.groupBy("length").count().collect():
-        histogram[length] = count
-    slots = pieces.sparkSession.createDataFrame(slot_table(plan_patterns(histogram)))
+    def plan(counts: pa.Table) -> pa.Table:
+        histogram = np.zeros(capacity + 1, np.int64)
+        histogram[counts["length"].to_numpy()] = counts["count"].to_numpy()
+        return slot_table(plan_patterns(histogram))
+
+    # Both the histogram and the slots are bounded by the capacity, not by the corpus.
+    schema = ", ".join(f"{name} long" for name in SLOT_COLUMNS)
+    slots = settle(pieces.groupBy("length").count().groupBy().applyInArrow(plan, schema))
     place = F.col("rank") - F.col("first_rank")
     return (
         _rank_within_length(pieces)

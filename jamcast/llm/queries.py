@@ -145,12 +145,12 @@ FROM texts LEFT JOIN repeats USING (doc_id)
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     docs = read_corpus(spark, data_dir, "documents")
-    return packing.pack_documents(docs, corpus_codec(), keep_ids=False)
+    return packing.pack_documents(docs, corpus_codec(spark), keep_ids=False)
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text they decode to."""
-    codec = corpus_codec()
+    codec = corpus_codec(spark)
 
     def round_trip(texts: pa.Array) -> pa.StructArray:
         return pa.concat_arrays([digests(ids) for ids in slices(codec.encode(texts), 2**18)])

@@ -30,6 +30,7 @@ def is_held_out(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds == 0
 
 
-def corpus_codec(tokenizer_dir: str | None = None) -> Codec:
+def corpus_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> Codec:
     """The corpus's tokenizer, from a folder that defaults to the variable ``TOKENIZER_DIR``."""
-    return load_codec(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return load_codec(spark, os.path.join(folder, TOKENIZER_FILE))

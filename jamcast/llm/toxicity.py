@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.llm.frames import bounded_sample, in_slices, settle, with_fields
+from jamcast.llm.frames import fit_on_sample, in_slices, settle, with_fields
 from jamcast.llm.kernels.tagger import BATCH_BYTES, SpanTagger, fit_tagger
 
 MAX_DOCUMENTS_PER_CLASS = 2000
@@ -44,22 +44,23 @@ def fit_toxicity_model(
     )
     labels = settle(labels.join(docs.select("doc_id").distinct(), "doc_id"))
     n_labelled = dict(labels.groupBy("toxic").count().collect())
+    class_sizes = np.array([n_labelled.get(label, 0) for label in (False, True)])
     clean, toxic = (
-        labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(
-            max_documents_per_class
-        )
-        for label in (False, True)
+        labels.where(condition).orderBy(F.xxhash64("doc_id")).limit(max_documents_per_class)
+        for condition in ("NOT toxic", "toxic")
     )
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     examples = settle(texts.join(F.broadcast(clean.union(toxic)), "doc_id").drop("doc_id"))
-    sample = bounded_sample(examples, "text", 2 * max_documents_per_class, max_sample_bytes)
 
-    is_toxic = sample["toxic"].to_numpy().astype(bool)
-    n_sampled = np.maximum(np.bincount(is_toxic, minlength=2), 1)
-    stands_for = np.array([n_labelled.get(False, 0), n_labelled.get(True, 0)]) / n_sampled
-    weights = stands_for[is_toxic.astype(int)] * len(sample) / max(sum(n_labelled.values()), 1)
-    column = sample["text"].combine_chunks().cast(pa.string())
-    return fit_tagger(column, is_toxic, weights, sample["marks"].to_pylist())
+    def fit(sample: pa.Table) -> SpanTagger:
+        is_toxic = sample["toxic"].to_numpy().astype(bool)
+        # The weights undo the balancing, so that scores reflect the true share of toxic documents.
+        stands_for = class_sizes / np.maximum(np.bincount(is_toxic, minlength=2), 1)
+        weights = stands_for[is_toxic.astype(int)] * len(sample) / max(class_sizes.sum(), 1)
+        column = sample["text"].combine_chunks()
+        return fit_tagger(column, is_toxic, weights, sample["marks"].to_pylist())
+
+    return fit_on_sample(examples, "text", 2 * max_documents_per_class, max_sample_bytes, fit)
 
 
 def score_toxicity(docs: DataFrame, model: SpanTagger) -> DataFrame:

@@ -60,32 +60,34 @@ LATIN = st.text(st.characters(max_codepoint=0x36F))
 
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.lists(st.text() | LATIN | FRAGMENTS).map("".join), max_size=4))
-def test_any_text_is_encoded_and_decoded_as_by_the_library(texts):
-    ids = corpus_codec().encode(pa.array(texts, pa.string()))
+def test_any_text_is_encoded_and_decoded_as_by_the_library(spark, texts):
+    ids = corpus_codec(spark).encode(pa.array(texts, pa.string()))
     assert ids.to_pylist() == [library_ids(text) for text in texts]
     decoded = LIBRARY.decode_batch(ids.to_pylist(), skip_special_tokens=False)
-    assert corpus_codec().decode(ids).to_pylist() == decoded
+    assert corpus_codec(spark).decode(ids).to_pylist() == decoded
 
 
-def test_every_latin_character_is_split_as_by_the_library():
+def test_every_latin_character_is_split_as_by_the_library(spark):
     texts = [f"a{c}b 1{c}2 !{c}? {c}{c} '{c}" for c in map(chr, range(0x300))]
-    assert corpus_codec().encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+    assert corpus_codec(spark).encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
 
 
 def test_odd_rows_pass_through_the_columns(spark):
     texts = [*ODD_TEXTS, "one", "the quick brown fox " * 60_000]
-    ids = documents(spark, enumerate(texts)).withColumn("ids", bpe.encode("text", corpus_codec()))
-    result = ids.withColumn("text", bpe.decode("ids", corpus_codec()))
+    ids = documents(spark, enumerate(texts)).withColumn(
+        "ids", bpe.encode("text", corpus_codec(spark))
+    )
+    result = ids.withColumn("text", bpe.decode("ids", corpus_codec(spark)))
     assert rows(result, "doc_id", "ids", "text") == [
         (number, ids, LIBRARY.decode(ids, skip_special_tokens=False))
         for number, ids in enumerate(map(library_ids, texts))
     ]
-    assert not rows(documents(spark, []).select(bpe.encode("text", corpus_codec())))
+    assert not rows(documents(spark, []).select(bpe.encode("text", corpus_codec(spark))))
 
 
 def test_decoding_skips_null_and_unknown_ids(spark):
     lists = frame(spark, "n int, ids array<int>", [(0, None), (1, [None, 0, -5, 10**6, 49407])])
-    decoded = lists.select("n", bpe.decode("ids", corpus_codec()))
+    decoded = lists.select("n", bpe.decode("ids", corpus_codec(spark)))
     assert rows(decoded) == [(0, ""), (1, "! <|endoftext|>")]
 
 

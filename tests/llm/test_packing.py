@@ -54,7 +54,7 @@ def test_odd_rows_are_cut_placed_and_assembled_whole(spark):
     values = [*enumerate(texts), (None, "no id"), (None, "no id"), (4, "One  two"), (4, "other")]
     values += [(100, "a " * 63), (101, "a " * 64)]
     docs = documents(spark, values).selectExpr("*", "-1 AS length", "'x' AS sequence_id")
-    pieces = packing.pack_documents(docs, corpus_codec(), capacity=64).cache()
+    pieces = packing.pack_documents(docs, corpus_codec(spark), capacity=64).cache()
     expected = Counter()
     for doc_id, text in values:
         ids = [*library_ids(text), 0]
@@ -73,7 +73,7 @@ def test_odd_rows_are_cut_placed_and_assembled_whole(spark):
 
 
 def test_an_empty_table_gives_no_pieces(spark):
-    assert not rows(packing.pack_documents(documents(spark, []), corpus_codec()))
+    assert not rows(packing.pack_documents(documents(spark, []), corpus_codec(spark)))
 
 
 def test_a_whole_table_needs_hardly_more_sequences_than_its_tokens_fill(spark, tiny_dir):
