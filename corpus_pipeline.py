@@ -46,7 +46,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every piece of every document, with its place in a 2048-token sequence."""
-    return packing.pack_documents(docs, corpus_codec())
+    return packing.pack_documents(docs, corpus_codec(spark))
 
 
 STAGES = [
