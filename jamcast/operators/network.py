@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from jamcast.functions.clock import MINUTES_PER_DAY, minute_start
 from jamcast.operators.graph import connected_components, nearest_sources
-from jamcast.operators.neighbors import expand_neighbors
+from jamcast.operators.neighbors import expand_neighbors, hub_sensors
 from jamcast.operators.series import congested_minutes, number_daily_runs
-from jamcast.operators.skew import salted_join
+from jamcast.operators.skew import salted_join, to_every_shard, to_one_shard
 from jamcast.operators.spans import lookback
 from jamcast.session import materialize
 
@@ -56,9 +56,11 @@ def congestion_clusters(series: DataFrame, relations: DataFrame) -> DataFrame:
     overnight = cells.where((minute + 1) % MINUTES_PER_DAY == 0).select(
         src, "monitor_id", (minute + 1).alias("minute")
     )
+    hubs = hub_sensors(relations)
+    reached = to_every_shard(cells.withColumnRenamed("node", "dst"), hubs)
     edges = (
-        sideways.unionByName(overnight)
-        .join(cells.withColumnRenamed("node", "dst"), ["monitor_id", "minute"])
+        to_one_shard(sideways.unionByName(overnight), hubs, ["src"])
+        .join(reached, ["monitor_id", "minute", "shard"])
         .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
         .agg(F.min(minute).alias("minute"))
     )
