@@ -38,9 +38,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             else:
                 subparser.add_argument(flag, type=int, default=default, help="default: %(default)s")
     args = parser.parse_args(argv)
-    args.command(
-        (spark or build_session()).read.parquet(args.input), args
-    ).write.parquet(args.output)
+    table = (spark or build_session()).read.parquet(args.input)
+    args.command(table, args).write.parquet(args.output)
 
 
 def _extract(pages: DataFrame, args: Namespace) -> DataFrame:
@@ -82,6 +81,11 @@ def _score(docs: DataFrame, args: Namespace) -> DataFrame:
     return language_model.score_documents(docs, model)
 
 
+def _score_adaptively(docs: DataFrame, args: Namespace) -> DataFrame:
+    """Add each text's code length under a model that learns from that text alone."""
+    return language_model.score_adaptively(docs, args.order)
+
+
 def _encode(docs: DataFrame, args: Namespace) -> DataFrame:
     """Replace each text by its token ids."""
     codec = bpe.load_codec(docs.sparkSession, args.tokenizer)
@@ -111,6 +115,7 @@ _COMMANDS = {
     "cut-repeats": (_cut_repeats, {"--min-bytes": substring_dedup.MIN_BYTES}),
     "fingerprint": (_fingerprint, {"--scale": fingerprints.SCALE}),
     "score": (_score, {"--training": None}),
+    "score-adaptively": (_score_adaptively, {"--order": language_model.ORDER}),
     "encode": (_encode, {"--tokenizer": None}),
     "pack": (_pack, {"--tokenizer": None, "--tokens": packing.SEQUENCE_TOKENS, "--end-id": 0}),
     "chat": (_chat, {}),

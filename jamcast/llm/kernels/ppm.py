@@ -8,10 +8,11 @@ high bytes climbs towards its root.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from jamcast.llm.kernels.ragged import as_lists, list_offsets, offsets_of, ranges
+from jamcast.llm.kernels.ragged import as_lists, list_offsets, offsets_of, owners, ranges
 from jamcast.llm.kernels.text import Texts
 
 # No word contains a line feed, so it can mark the end of a text and fill the context before it.
@@ -71,6 +72,62 @@ def log_probabilities(
     return result
 
 
+def adaptive_log_probabilities(grams: pa.ListArray, order: int) -> np.ndarray:
+    """Each text's log10 probability under a trie of its own, which learns a byte after coding it.
+
+    What the trie holds when a byte is coded is the number of like events before that position, so
+    all positions are priced at once, from the longest context to the shortest.
+    """
+    keys, texts = grams.flatten().to_numpy(), owners(list_offsets(grams))
+    n, symbols = len(keys), keys & 0xFF
+    positions = waiting = np.arange(n)
+    result = np.zeros(n)
+    # The bytes that a waiting position's longer context has ruled out are a range of `excluded`.
+    excluded, first_excluded, n_excluded = symbols[:0], np.zeros(n, int), np.zeros(n, int)
+    for length in range(order, -1, -1):
+        preceding = pd.factorize((keys >> 8) & (256**length - 1))[0]
+        contexts = pd.factorize(preceding * len(grams) + texts)[0]
+        leaves = contexts << 8 | symbols
+        debuts = np.unique(leaves, return_index=True)[1]
+        hits, novelties = _Timeline(leaves, positions, n), _Timeline(contexts[debuts], debuts, n)
+        _, total = _Timeline(contexts, positions, n).before(contexts[waiting], waiting)
+        _, count = hits.before(leaves[waiting], waiting)
+        first_seen, n_seen = novelties.before(contexts[waiting], waiting)
+        for rank in range(n_excluded.max(initial=0)):
+            rows = np.flatnonzero(n_excluded > rank)
+            sibling = contexts[waiting[rows]] << 8 | excluded[first_excluded[rows] + rank]
+            total[rows] -= hits.before(sibling, waiting[rows])[1]
+
+        n_symbols, escapes = n_seen - n_excluded, count == 0
+        asked = n_symbols > 0
+        mass = np.where(escapes, n_symbols, count)
+        result[waiting[asked]] += np.log10(mass[asked] / (total + n_symbols)[asked])
+        waiting, first_excluded, n_excluded = waiting[escapes], first_seen[escapes], n_seen[escapes]
+        excluded = symbols[novelties.positions()]
+    result[waiting] -= np.log10(256 - n_excluded)
+    return np.bincount(texts, result, len(grams))
+
+
+class _Timeline:
+    """Events ordered by key and position, so that a key's events before a position are a range."""
+
+    def __init__(self, keys: np.ndarray, positions: np.ndarray, n_positions: int) -> None:
+        if (int(keys.max(initial=0)) + 1) * n_positions >= 2**63:
+            raise OverflowError("The text has too many contexts to be scored adaptively.")
+        self._n_positions = n_positions
+        self._stamps = np.sort(keys * n_positions + positions)
+
+    def before(self, keys: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the length of each such range."""
+        origins = keys * self._n_positions
+        first = np.searchsorted(self._stamps, origins)
+        return first, np.searchsorted(self._stamps, origins + positions) - first
+
+    def positions(self) -> np.ndarray:
+        """The positions of all events, in their order."""
+        return self._stamps % self._n_positions
+
+
 def _totals(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, ...]:
     """The sum and the number of the values under each wanted key. ``keys`` ascend."""
     first, last = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, "right")

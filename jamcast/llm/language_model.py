@@ -1,8 +1,8 @@
-"""Scoring texts by their code length under a pretrained prediction-by-partial-matching model.
+"""Scoring texts by their code length under prediction by partial matching, pretrained or adaptive.
 
-The model is a byte-context trie over all training text. It is never pruned and never leaves the
-cluster: it is a table of counts, and probabilities are computed subtree by subtree. A word unigram
-model with additive smoothing is kept beside it as a baseline.
+The pretrained model is a byte-context trie over all training text. It is never pruned and never
+leaves the cluster: it is a table of counts, and probabilities are computed subtree by subtree. A
+word unigram model with additive smoothing is kept beside it as a baseline.
 
 Only the most frequent grams and words, of bounded number and size, travel with the tasks. They
 cover most of any text and are exactly the keys that would skew a join. All others are joined.
@@ -18,9 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jamcast.llm.frames import in_slices, settle
-from jamcast.llm.kernels.ppm import gram_lists, log_probabilities, word_lists
-from jamcast.llm.kernels.ragged import as_struct
+from jamcast.llm.frames import in_slices, settle, with_fields
+from jamcast.llm.kernels.ppm import (
+    adaptive_log_probabilities,
+    gram_lists,
+    log_probabilities,
+    word_lists,
+)
+from jamcast.llm.kernels.ragged import as_struct, list_offsets
 from jamcast.llm.kernels.tallies import Tally, look_up
 from jamcast.llm.kernels.text import slices
 from jamcast.operators.skew import salted_join
@@ -32,6 +37,8 @@ MAX_SHIPPED_WORD_BYTES = 32
 GRAMS_PER_SHARD = 250_000
 
 _SLICE_BYTES = 2**21
+_ADAPTIVE_SLICE_BYTES = 2**16
+_LOG10_OF_2 = float(np.log10(2))
 
 
 @dataclass(frozen=True)
@@ -80,8 +87,7 @@ def train_language_model(docs: DataFrame, order: int = ORDER) -> LanguageModel:
     closed by an end mark. A null text is the end mark alone. A subtree of the trie has to fit in a
     task, and holds at most ``256 ** (order - 1)`` counts whatever the size of the corpus.
     """
-    if not 2 <= order <= 6:
-        raise ValueError("The order must lie between 2 and 6.")
+    _check_order(order)
     partial = docs.select("text").mapInArrow(
         lambda batches: _count(batches, order), "gram long, word string, n long"
     )
@@ -170,11 +176,38 @@ def score_documents(
             (n_words - F.col("n_unknown") + int(model.n_texts > 0)).alias("n_known"),
             (F.col("words.total") + F.col("word_rest") + end_price).alias("base_score"),
             score.alias("score"),
-            (-score / float(np.log10(2)) / F.col("grams.n_keys")).alias("bits_per_byte"),
+            (-score / _LOG10_OF_2 / F.col("grams.n_keys")).alias("bits_per_byte"),
         )
     )
 
 
+def score_adaptively(docs: DataFrame, order: int = ORDER) -> DataFrame:
+    """Add or replace ``score`` and ``bits_per_byte``, under a model of each ``text`` alone.
+
+    The trie starts empty for every row, so this measures how far a text predicts itself: repeated
+    boilerplate takes few bits a byte and noise many. It needs no training and no shuffle, and
+    memory in proportion to the longest text.
+
+    Texts are read as in training, so a null or empty one is the end mark at eight bits. All rows
+    and other columns are returned, and an empty table gives no rows.
+    """
+    _check_order(order)
+
+    def code_lengths(texts: pa.Array) -> pa.StructArray:
+        grams = gram_lists(word_lists(texts), order)
+        scores = adaptive_log_probabilities(grams, order)
+        n_bytes = np.diff(list_offsets(grams))
+        return as_struct(score=scores, bits_per_byte=-scores / _LOG10_OF_2 / n_bytes)
+
+    fields = "score double, bits_per_byte double"
+    return with_fields(docs, in_slices(code_lengths, "text", fields, _ADAPTIVE_SLICE_BYTES))
+
+
+def _check_order(order: int) -> None:
+    if not 2 <= order <= 6:
+        raise ValueError("The order must lie between 2 and 6.")
+
+
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
     """A task's counts, as rows that have either a gram or a word."""
     tallies = {"gram": Tally(), "word": Tally()}
