@@ -118,7 +118,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     form the last part. Other columns are ignored, and an empty log gives no rows.
     """
     keys = ["conv_id", "part", "turn", "message_id"]
-    part = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_PART))
+    part = _part(turns_per_part)
     event = F.struct(
         "seq",
         (F.col("kind") == DELTA).alias("appends"),
@@ -130,7 +130,7 @@ def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> Data
     whole = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         events.where(F.col("kind").isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
-        .select("conv_id", part.alias("part"), "turn", "message_id", "role", event.alias("event"))
+        .select("conv_id", part, "turn", "message_id", "role", event.alias("event"))
         .repartition("conv_id", "part")
         .select(
             *keys,
@@ -180,3 +180,26 @@ def render(messages: DataFrame, template: Template = DEFAULT_TEMPLATE) -> DataFr
             F.array_compact("turns.loss_span").alias("loss_spans"),
         )
     )
+
+
+def mark_whole(
+    rendered: DataFrame, log: DataFrame, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """Add or replace ``is_whole``: whether a part is sure to be all of its conversation.
+
+    Such a part can be used as it is, so only the others need a second shuffle to be put together.
+    Just ``conv_id`` and ``turn`` are read from the ``log``, and the rendered text stays in place.
+    Parts without a ``conv_id`` are never marked, nor those whose fellow parts were all deleted.
+    """
+    parts = log.select("conv_id", _part(turns_per_part)).distinct()
+    divided = parts.groupBy("conv_id").count().where(F.col("count") > 1)
+    marks = parts.join(divided, "conv_id", "left_semi").withColumn("is_whole", F.lit(False))
+    return (
+        rendered.drop("is_whole")
+        .join(marks.hint("shuffle_hash"), ["conv_id", "part"], "left")
+        .withColumn("is_whole", F.coalesce("is_whole", F.col("conv_id").isNotNull()))
+    )
+
+
+def _part(turns_per_part: int) -> Column:
+    return F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_PART)).alias("part")

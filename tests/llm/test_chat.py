@@ -84,8 +84,18 @@ def test_hostile_turns_are_read_back_from_the_rendered_parts(spark, template):
         assert masked == "".join(text for *who, text in read_back if who == [conv_id, "assistant"])
 
 
+def test_only_the_sole_part_of_a_known_conversation_is_whole(spark):
+    turns = [(1, 0), (1, 255), (1, 255), (2, 0), (2, 256), (3, None), (None, 0)]
+    log = frame(spark, EVENTS, [(*turn, 0, 0, chat.MESSAGE, "user", "hi") for turn in turns])
+    rendered = chat.render(chat.fold_events(log)).withColumn("is_whole", F.lit("x"))
+    assert rows(chat.mark_whole(rendered, log), "conv_id", "is_whole") == in_order(
+        [(1, True), (2, False), (2, False), (3, True), (None, False)]
+    )
+
+
 def test_an_empty_log_gives_no_rows(spark):
-    assert not rows(chat.render(chat.fold_events(frame(spark, EVENTS, []))))
+    log = frame(spark, EVENTS, [])
+    assert not rows(chat.mark_whole(chat.render(chat.fold_events(log)), log))
 
 
 @pytest.mark.parametrize(
