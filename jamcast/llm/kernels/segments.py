@@ -169,9 +169,9 @@ def _hash_strings(
     return hashes
 
 
-def _compare(anchors: np.ndarray, digests: np.ndarray, doc_ids: np.ndarray) -> tuple[
-    np.ndarray, ...
-]:
+def _compare(
+    anchors: np.ndarray, digests: np.ndarray, doc_ids: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """The segments whose anchor recurs, and for each of them three facts.
 
     These are whether an earlier document has the same segment, which of the anchor's distinct forms

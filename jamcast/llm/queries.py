@@ -165,9 +165,8 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     fields = "n_tokens long, ids_sha256 string, decoded_sha256 string"
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
-    return with_fields(
-        docs, in_slices(round_trip, "text", fields, bpe.ENCODE_SLICE_BYTES)
-    ).drop("text")
+    digested = in_slices(round_trip, "text", fields, bpe.ENCODE_SLICE_BYTES)
+    return with_fields(docs, digested).drop("text")
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
