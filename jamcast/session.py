@@ -27,6 +27,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch runs more plans than the default cache of generated code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the whole plan anew after every stage, by default in its costliest form.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the call site of every column would dominate the planning of a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -25,7 +25,6 @@ def spark():
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "20",
             "spark.sql.maxMetadataStringLength": "2000",
             # Lets the many short-lived streams share their generated code.
