@@ -376,9 +376,8 @@ class KeyedTable:
             tails = {
                 day: writes[-FOLD_WIDTH:]
                 for day, writes in seen.writes.items()
-                if len(writes) >= FOLD_WIDTH and writes[-FOLD_WIDTH].n_upserts <= writes[
-                    -1
-                ].n_upserts
+                if len(writes) >= FOLD_WIDTH
+                and writes[-FOLD_WIDTH].n_upserts <= writes[-1].n_upserts
             }
             if not tails:
                 return
