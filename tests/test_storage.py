@@ -296,3 +296,32 @@ def test_expiry_survives_a_stop_and_keeps_what_is_needed(spark, store, series, i
         kept = rows(store.registry.load_models(), "target_id", "trained_at")
         assert kept == [model[:2] for model in models[2:]]
     assert spark.read.parquet(*store.series.read().inputFiles()).count() == 2
+
+
+def file_rows(table):
+    return [pq.read_metadata(file.removeprefix("file://")).num_rows for file in table.inputFiles()]
+
+
+def test_compaction_bounds_the_rows_of_a_file_and_leaves_full_ones(store, series, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_FILE_ROWS", 1000)
+    values = sorted((f"s{i}", at(hour * 60), i, 1) for i in range(500) for hour in range(-8, 8))
+    maintenance.load_series_by_hour(series(*values), store)
+    store.series.compact(store.series.days())
+    sizes = file_rows(store.series.read())
+    assert len(sizes) == 8 and max(sizes) < 1250
+    assert content(store) == values
+
+    revision = store.series.revision()
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed_table, "TINY_FILE_BYTES", 0)
+        store.series.compact(store.series.days())
+    assert store.series.revision() == revision
+    store.series.compact(store.series.days())
+    assert len(file_rows(store.series.read())) == 6
+
+
+def test_a_busy_hour_is_loaded_by_several_tasks(store, series, monkeypatch):
+    monkeypatch.setattr(maintenance, "ROWS_PER_LOAD_TASK", 200)
+    maintenance.load_series_by_hour(series(*[(f"s{i}", at(0), i, 1) for i in range(600)]), store)
+    sizes = file_rows(store.series.read())
+    assert sum(sizes) == 600 and max(sizes) < 250
