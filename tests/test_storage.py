@@ -325,3 +325,24 @@ def test_a_busy_hour_is_loaded_by_several_tasks(store, series, monkeypatch):
     maintenance.load_series_by_hour(series(*[(f"s{i}", at(0), i, 1) for i in range(600)]), store)
     sizes = file_rows(store.series.read())
     assert sum(sizes) == 600 and max(sizes) < 250
+
+
+def test_only_the_times_that_later_writes_touch_are_merged(store, series, monkeypatch):
+    table = store.series
+    table.upsert(series(*[("a", at(minute), 10, 1) for minute in range(-300, 300)]))
+    table.add(series(("a", at(-1), 5, 1), ("b", at(0), 7, 1)), capture=Capture.TOPIC)
+    table.add(series(("a", at(0), 3, 1)))
+    table.upsert(series(("a", at(200), 0, 0)).withColumn("is_deleted", F.lit(True)))
+    readers = (table.read, table.read_with_origin, table.read_with_capture)
+    expected = [rows(read()) for read in readers]
+    newest, n_merged = table._newest, []
+
+    def counting(layers):
+        n_merged.append(layers.count())
+        return newest(layers)
+
+    monkeypatch.setattr(keyed_table, "MERGE_WHOLE_BYTES", 0)
+    monkeypatch.setattr(table, "_newest", counting)
+    assert [rows(read()) for read in readers] == expected
+    # Of 604 rows: the four later ones, and their half hours, minutes -1 to 29 and 180 to 200.
+    assert n_merged == [4 + 31 + 21] * 3
