@@ -4,9 +4,11 @@ import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from jamcast.kernels.scoring import panel_scorer
 from jamcast.operators import evaluation, forecasting, neighbors, panels
 from jamcast.plans import features, feed, series, windows
 from jamcast.plans.inputs import series_and_models
@@ -109,3 +111,23 @@ def test_actions_side_by_side_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, lambda: 1 / 0, lambda: counted.append(spark.range(5).count()))
     assert counted == [5]
+
+
+def test_scoring_holds_no_second_copy_of_its_batch():
+    def panel(n_listed):
+        return {
+            "block": 0,
+            "mask": 1,
+            "lags": 3,
+            "panel": [[50.0] * 63] * n_listed,
+            "own": [50.0] * 63,
+            "weights": [[float(level == n_listed)] * 3 * n_listed for level in range(11)],
+            "fills": [60.0] * n_listed,
+        }
+
+    batch = pa.RecordBatch.from_pylist([panel(5), panel(3)]).take(([0] * 9 + [1]) * 1000)
+    before, levels = pa.total_allocated_bytes(), []
+    for scored in panel_scorer([], 3, 60)([batch]):
+        assert pa.total_allocated_bytes() - before < batch.nbytes / 10
+        levels += scored["level"].to_pylist()
+    assert levels == [3] * 1000 + [5] * 9000
