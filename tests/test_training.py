@@ -9,6 +9,7 @@ import pytest
 
 from jamcast import schemas
 from jamcast.jobs.train import retrain_weak_models, train
+from jamcast.operators import fitting
 from jamcast.operators.fallback import congestion_risk
 from jamcast.operators.samples import TrainingSettings
 from jamcast.operators.training import fit_congestion_risk, fit_shared_model
@@ -252,6 +253,21 @@ def test_shared_model_pools_the_standard_lists(spark, odd_dir, history, speeds,
     }
 
 
+def test_the_fallback_fit_shuffles_one_row_per_target_and_hour(
+    spark, odd_dir, history, lists, monkeypatch
+):
+    spread, n_shuffled = fitting.spread, []
+
+    def counting(panels, *keys):
+        n_shuffled.append(panels.count())
+        return spread(panels, *keys)
+
+    monkeypatch.setattr(fitting, "spread", counting)
+    forecasts.forecast_with_fallback(spark, odd_dir)
+    pooled = [row for row in history if len(lists[row[0]]) == 5 and lists[row[0]][2] == row[0]]
+    assert n_shuffled == [len({(target, a.replace(minute=0)) for target, a, _, _ in pooled})]
+
+
 def test_models_trained_straight_from_the_topic(spark, odd_dir, odd_duck, lists):
     sql = f"""WITH {LIVE_SERIES}
         SELECT monitor_id AS target_id, bucket_ts AS anchor_ts, avg_speed, level, {IS_TRAIN}
