@@ -20,7 +20,7 @@ from jamcast.sources.reports import read_metrics, read_report
 from jamcast.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import log_loss, lowest_log_loss, prediction
-from tests.support import MINUTE, at, frame, records, rows
+from tests.support import MINUTE, at, frame, plan_of, records, rows
 
 HOUR = timedelta(hours=1)
 
@@ -268,6 +268,16 @@ def test_the_fallback_fit_shuffles_one_row_per_target_and_hour(
     assert n_shuffled == [len({(target, a.replace(minute=0)) for target, a, _, _ in pooled})]
 
 
+def test_serving_a_shared_model_takes_no_further_pass_over_its_samples(spark):
+    early, late = range(-120, 1), range(-59, 1)
+    minutes = [*brute_force.random_series("ab", early), *brute_force.random_series("c", late)]
+    chosen = frame(spark, schemas.RELATIONS, [(t, ["b", "x", t, "y", "z"]) for t in "ac"])
+    model = fit_shared_model(frame(spark, schemas.SERIES, minutes), chosen, at(0))
+    assert "MapInArrow" in plan_of(model.select("train_loss"))
+    assert "MapInArrow" not in plan_of(model.select("weights", "intercepts"))
+    assert rows(model, "n_targets") == [(1,)]
+
+
 def test_models_trained_straight_from_the_topic(spark, odd_dir, odd_duck, lists):
     sql = f"""WITH {LIVE_SERIES}
         SELECT monitor_id AS target_id, bucket_ts AS anchor_ts, avg_speed, level, {IS_TRAIN}
