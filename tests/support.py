@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -88,3 +89,17 @@ def plan_of(result):
 
 def count_shuffles(result):
     return len(re.findall(r"\bExchange ", plan_of(result)))
+
+
+@contextmanager
+def stages_run(spark):
+    """A list that, once the block has ended, holds Spark's counters for each stage it completed."""
+    context = spark.sparkContext._jsc.sc()
+    first, stages = context.dagScheduler().nextStageId(), []
+    yield stages
+    context.listenerBus().waitUntilEmpty()
+    planned = range(first, context.dagScheduler().nextStageId())
+    # A long session soon forgets the stages that it skipped.
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, planned)
+    attempts = map(context.statusStore().lastStageAttempt, known)
+    stages += [stage for stage in attempts if stage.status().name() == "COMPLETE"]

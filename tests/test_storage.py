@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from jamcast import schemas
 from jamcast.jobs import maintenance, transfer
 from jamcast.operators.spans import MAX_SPANS, lookback, spans_of, within
-from jamcast.session import cached, side_by_side
+from jamcast.session import cached, side_by_side, with_settings
 from jamcast.sources import keyed_table
 from jamcast.sources.files import Folder
 from jamcast.sources.keyed_table import Batch, Capture
 from jamcast.sources.reports import read_metrics, write_metrics
 from jamcast.sources.store import Store
 from tests.brute_force import random_series, random_weights
-from tests.support import at, count_shuffles, frame, plan_of, rows
+from tests.support import at, count_shuffles, frame, plan_of, rows, stages_run
 
 DAY = 1440
 
@@ -346,3 +346,59 @@ def test_only_the_times_that_later_writes_touch_are_merged(store, series, monkey
     assert [rows(read()) for read in readers] == expected
     # Of 604 rows: the four later ones, and their half hours, minutes -1 to 29 and 180 to 200.
     assert n_merged == [4 + 31 + 21] * 3
+
+
+@pytest.fixture
+def hourly_store(spark, tmp_path):
+    """A day of 200 sensors, loaded by the hour in a session with Spark's default timestamps."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.outputTimestampType", "INT96")
+    minutes = session.range(200 * DAY).selectExpr(
+        "string(id % 200) AS monitor_id",
+        "timestamp_seconds(id div 200 * 60) AS bucket_ts",
+        "50L AS speed_sum",
+        "1L AS car_count",
+    )
+    store = Store(session, f"{tmp_path}/hourly")
+    maintenance.load_series_by_hour(minutes, store)
+    return store
+
+
+def test_compaction_reads_each_row_once(spark, hourly_store):
+    table = hourly_store.series
+    with stages_run(spark) as stages:
+        table.compact(table.days())
+    assert file_rows(table.read()) == [200 * DAY]
+    assert 200 * DAY <= sum(stage.inputRecords() for stage in stages) < 201 * DAY
+
+
+def test_a_late_write_does_not_make_a_compacted_day_be_read_twice(spark, hourly_store, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MERGE_WHOLE_BYTES", 0)
+    table = hourly_store.series
+    table.compact(table.days())
+    table.add(table.read().where("unix_seconds(bucket_ts) = 0"))
+    with stages_run(spark) as stages:
+        counts = rows(table.read().groupBy("car_count").count())
+    assert counts == [(1, 200 * (DAY - 1)), (2, 200)]
+    assert sum(stage.inputRecords() for stage in stages) < 1.2 * 200 * DAY
+
+
+def test_compaction_keeps_null_ids_repeated_rows_and_stray_clocks(hourly_store):
+    store = Store(hourly_store.spark, f"{hourly_store.path}-odd")
+    # Made-up rows, some of them from a clock that is six centuries behind.
+    times = [at(minute) for start in (-220_000 * DAY, -DAY) for minute in (start, start + 90)]
+    values = [(sensor, time, None, 0) for sensor in (None, "", "a", "a") for time in times]
+    maintenance.load_series_by_hour(frame(store.spark, schemas.SERIES, values), store)
+    before = rows(store.series.read())
+    store.series.compact([])
+    store.series.compact(store.series.days())
+    assert rows(store.series.read()) == before
+    assert file_rows(store.series.read()) == [8, 8]
+
+
+def test_a_copy_of_a_session_inherits_its_settings_and_changes_none_of_them(spark):
+    original = spark.newSession()
+    original.conf.set("spark.sql.shuffle.partitions", "3")
+    before, changed = original.conf.getAll, {"spark.sql.parquet.aggregatePushdown": "true"}
+    assert with_settings(original, changed).conf.getAll == before | changed
+    assert original.conf.getAll == before
