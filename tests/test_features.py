@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from jamcast import schemas
-from jamcast.operators import features, neighbors, samples, skew
+from jamcast.operators import features, neighbors, panels, samples, skew
 from jamcast.operators.samples import TrainingSettings
 from tests import brute_force
 from tests.support import MINUTE, at, frame, rows
@@ -59,6 +59,30 @@ def test_salting_hub_sensors_changes_no_row(odd_tables, monkeypatch):
     assert [rows(operator(*odd_tables)) for operator in operators] == plain
 
 
+def test_panels_of_missing_empty_and_repeated_lists(spark):
+    totals = [("a", 10), ("a", 15), ("b", 20), ("c", 30), (None, 40), ("d", None)]
+    series = frame(spark, schemas.SERIES, [(sensor, at(-1), total, 1) for sensor, total in totals])
+    lists = [(None, ["a"]), ("x", None), ("c", []), ("d", [None, "d"]), *[("b", ["b"])] * 2]
+    lists += [("a", ["a", other]) for other in "bcdefgh"]
+    asked = [(target, at(0)) for target, _ in lists]
+    masks = panels.anchor_masks(frame(spark, "target_id string, anchor_ts timestamp", asked))
+    built = panels.build_panels(series, frame(spark, schemas.RELATIONS, lists), masks, depth=1)
+    assert rows(built.selectExpr("target_id", "transform(panel, b -> b[0])", "own[0]")) == [
+        ("a", [15, 15], 15),
+        ("b", [20], 20),
+        ("c", [], 30),
+        ("d", [None, None], None),
+    ]
+
+
+@pytest.mark.parametrize("depth", [0, 3, 15, 16, 60])
+def test_a_block_is_led_by_as_many_minutes_as_asked(spark, depth):
+    values = [("a", at(minute), 100 + minute, 1) for minute in range(-70, 60)]
+    blocks = panels.speed_blocks(frame(spark, schemas.SERIES, values), depth)
+    last_hour = blocks.where(f"speeds[{depth}] = 100")
+    assert rows(last_hour, "speeds") == [(list(range(100 - depth, 160)),)]
+
+
 def test_an_anchor_without_data_is_all_fill_and_later_data_never_leaks(spark):
     series = frame(spark, schemas.SERIES, [("b", at(minute), 10, 1) for minute in (-4, 0, 1)])
     lists = frame(spark, schemas.RELATIONS, ODD_LISTS.items())

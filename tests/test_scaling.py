@@ -12,8 +12,8 @@ from jamcast.kernels.scoring import panel_scorer
 from jamcast.operators import evaluation, forecasting, neighbors, panels
 from jamcast.plans import features, feed, series, windows
 from jamcast.plans.inputs import series_and_models
-from jamcast.session import shared_folder, side_by_side, write_scratch
-from tests.support import count_shuffles, plan_of, rows
+from jamcast.session import shared_folder, side_by_side, with_settings, write_scratch
+from tests.support import count_shuffles, plan_of, rows, stages_run
 
 
 def test_a_sensor_on_every_list_is_served_by_many_tasks(spark):
@@ -33,6 +33,39 @@ def test_a_sensor_on_every_list_is_served_by_many_tasks(spark):
     assert max(counts) < 0.7 * sum(counts)
 
 
+def test_lists_that_share_their_sensors_share_the_cost_of_shuffling_them(spark):
+    # The blocks of a real series are too large to be broadcast.
+    spark = with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    minutes = spark.range(200 * 240).selectExpr(
+        "string(id div 240) AS monitor_id",
+        "timestamp_seconds(id % 240 * 60) AS bucket_ts",
+        "pmod(xxhash64(id), 100000) AS speed_sum",
+        "997L AS car_count",
+    )
+
+    def shuffled_bytes(n_listed):
+        group = f"sequence(id - id % {n_listed}, id - id % {n_listed} + {n_listed - 1})"
+        lists = spark.range(200).selectExpr(
+            "string(id) AS target_id", f"CAST({group} AS array<string>) AS neighbor_ids"
+        )
+        with stages_run(spark) as stages:
+            built = panels.build_panels(minutes, lists, panels.observed_masks(minutes), 3)
+            assert built.toArrow().num_rows == 200 * 4
+        return stages[-1].shuffleReadBytes()
+
+    assert shuffled_bytes(10) < 3 * shuffled_bytes(1)
+
+
+@pytest.mark.parametrize("shared", ["'hub'", "string(NULL)"])
+def test_an_entry_on_every_list_makes_no_large_neighborhood(spark, shared):
+    lists = spark.range(12_000).selectExpr(
+        "string(id) AS target_id", f"array({shared}) AS neighbor_ids"
+    )
+    located = neighbors.with_neighborhood(lists, neighbors.hub_sensors(lists), ["target_id"])
+    sizes = [size for (size,) in rows(located.groupBy("neighborhood").count(), "count")]
+    assert sum(sizes) == 12_000 and max(sizes) < 400
+
+
 def test_any_number_of_requests_for_one_hour_become_one_row(spark):
     asked = spark.range(100_000).selectExpr(
         "'a' AS target_id", "timestamp_seconds(id % 3600) AS anchor_ts"
