stream_live_forecasts: drop repeated passes over each micro-batch

Symptom: Every micro-batch was scanned again for things that an earlier pass could have supplied.
Evidence: On 0.05 GB, the feed clock rescanned 142 MB of cached messages for one maximum, and the changed minutes were aggregated twice, once for hub sensors and once for the rest.
Fix: The pass that counts a batch now also finds its newest arrival, and the changed minutes are aggregated once and then salted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 973 -> 960 s, shuffle 0.83 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 5.18 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 3295 -> 2632 s, shuffle 6.20 -> 5.92 GB, spill 0.28 -> 0.28 GB, read 36.99 -> 28.64 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1039 -> 781 s, shuffle 0.83 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 5.18 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -74,10 +74,10 @@ def with_neighborhood(lists: DataFrame, hubs: DataFrame, keys: Sequence[str]) ->
     return led.select(*lists.columns, neighborhood.alias("neighborhood"))
 
 
-def send_to_targets(rows: DataFrame, lists: DataFrame) -> DataFrame:
+def send_to_targets(rows: DataFrame, lists: DataFrame, spread_all: bool = False) -> DataFrame:
     """Copy each sensor's rows to every list entry that names it, adding ``target_id``, ``pos``."""
     entries = expand_neighbors(lists).withColumnRenamed("neighbor_id", "monitor_id")
-    return fan_out_join(entries, rows, hub_sensors(lists), ["target_id", "pos"])
+    return fan_out_join(entries, rows, hub_sensors(lists), ["target_id", "pos"], spread_all)
 
 
 def neighbor_series(series: DataFrame, lists: DataFrame) -> DataFrame:

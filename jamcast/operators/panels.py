@@ -79,7 +79,8 @@ def dependent_masks(
         .withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(lags))))
         .withColumn("anchor_ts", add_minutes("bucket_ts", F.col("lag")))
     )
-    masks = send_to_targets(anchor_masks(fed, ["monitor_id"]), lists).drop("monitor_id", "pos")
+    by_sensor = anchor_masks(fed, ["monitor_id"])
+    masks = send_to_targets(by_sensor, lists, spread_all=True).drop("monitor_id", "pos")
     return merge_masks(masks.unionByName(observed_masks(series)) if with_own else masks)
 
 

@@ -85,17 +85,27 @@ def join_by_question(asked: DataFrame, answers: DataFrame, how: str = "inner") -
 
 
 def fan_out_join(
-    many: DataFrame, other: DataFrame, hot: DataFrame, spread_by: Sequence[str]
+    many: DataFrame,
+    other: DataFrame,
+    hot: DataFrame,
+    spread_by: Sequence[str],
+    spread_all: bool = False,
 ) -> DataFrame:
     """An inner join on the key of ``hot``, in which each row of ``other`` can match very many.
 
     The copies of hot rows are shuffled apart first. Salt alone would not do, for if Spark chose to
     broadcast ``many``, all their matches would come out of the one task that read them.
+
+    Picking out the hot rows computes ``other`` a second time. With ``spread_all`` the rest are
+    shuffled along with them instead, which is cheaper where few rows sum up a large input.
     """
     key = hot.columns[0]
-    ordinary = other.join(F.broadcast(hot), key, "left_anti").withColumn("shard", F.lit(0))
-    copies = to_every_shard(other.join(F.broadcast(hot), key, "left_semi"), hot)
-    salted = ordinary.unionByName(spread(copies, key, "shard"))
+    if spread_all:
+        salted = spread(to_every_shard(other, hot), key, "shard")
+    else:
+        ordinary = other.join(F.broadcast(hot), key, "left_anti").withColumn("shard", F.lit(0))
+        copies = to_every_shard(other.join(F.broadcast(hot), key, "left_semi"), hot)
+        salted = ordinary.unionByName(spread(copies, key, "shard"))
     return to_one_shard(many, hot, spread_by).join(salted, [key, "shard"]).drop("shard")
 
 

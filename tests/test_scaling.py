@@ -12,7 +12,7 @@ from jamcast.kernels.scoring import panel_scorer
 from jamcast.operators import evaluation, forecasting, neighbors, panels
 from jamcast.plans import features, feed, series, windows
 from jamcast.plans.inputs import series_and_models
-from jamcast.session import shared_folder, side_by_side, with_settings, write_scratch
+from jamcast.session import cached, shared_folder, side_by_side, with_settings, write_scratch
 from tests.support import count_shuffles, plan_of, rows, stages_run
 
 
@@ -66,6 +66,22 @@ def test_an_entry_on_every_list_makes_no_large_neighborhood(spark, shared):
     assert sum(sizes) == 12_000 and max(sizes) < 400
 
 
+def test_a_hub_does_not_make_the_changed_minutes_be_read_twice(spark):
+    lists = spark.range(300).selectExpr("string(id) AS target_id", "array('0') AS neighbor_ids")
+    changed = spark.range(60_000).selectExpr(
+        "nullif(string(id div 60), '1') AS monitor_id",
+        "timestamp_seconds(id % 60 * 60) AS bucket_ts",
+        "50L AS speed_sum",
+        "1L AS car_count",
+    )
+    with cached(changed) as changed:
+        changed.count()
+        with stages_run(spark) as stages:
+            masks = rows(panels.dependent_masks(changed, lists, 3), "block", "mask")
+    assert masks == [(0, 2**60 - 2)] * 300 + [(1, 7)] * 300
+    assert sum(stage.inputBytes() > 0 for stage in stages) == 1
+
+
 def test_any_number_of_requests_for_one_hour_become_one_row(spark):
     asked = spark.range(100_000).selectExpr(
         "'a' AS target_id", "timestamp_seconds(id % 3600) AS anchor_ts"

@@ -32,6 +32,7 @@ from tests.support import (
     plan_of,
     records,
     rows,
+    stages_run,
 )
 
 MODELS = [
@@ -130,6 +131,31 @@ def test_ingest_with_alerts(rehearsal, store):
     assert ingest.open_minute(store).replace(tzinfo=None) == newest.replace(second=0, microsecond=0)
 
 
+def ingest_delivery(store, folder, messages):
+    deliver(folder, schemas.MESSAGES, messages)
+    stream = stream_files(store.spark, str(folder), schemas.MESSAGES)
+    ingest.start_ingest(stream, store, interval=None).awaitTermination()
+
+
+def test_the_feed_clock_takes_no_pass_of_its_own_over_a_batch(spark, store, tmp_path):
+    with stages_run(spark) as stages:
+        ingest_delivery(store, tmp_path / "inbox", disorderly_messages())
+    # The batch is fetched, and its cached copy is summarised, totalled and quarantined.
+    assert sum(stage.inputBytes() > 0 for stage in stages) == 4
+
+
+def test_the_feed_clock_follows_invalid_messages_and_skips_undated_ones(store, tmp_path):
+    def clock_after(*messages):
+        ingest_delivery(store, tmp_path / "inbox", messages)
+        return rows(store.feed_clock.read(), "received_at")
+
+    # Made-up messages: one without an arrival time, and a damaged one that arrives last.
+    undated, damaged = (*message(0, "a", 9, at())[:3], None), (1, "{", None, at(7, 59))
+    assert clock_after(undated) == []
+    assert clock_after(undated, damaged, damaged, message(2, "a", 9, at())) == [(at(7),)]
+    assert clock_after() == [(at(7),)]
+
+
 def test_live_forecasts_and_accuracy_are_revised_by_late_messages(rehearsal, store):
     store.registry.publish(rehearsal.provide("trained_models", MODELS))
     followers = [live.prediction_follower(store, store.registry.current_models)]
